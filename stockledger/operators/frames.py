@@ -1,0 +1,49 @@
+"""Small helpers over whole tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stockledger.period import Period
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of a few facts about a run, such as one row per loaded table. Reading it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def clip_to_period(rows: DataFrame, date_column: str, period: Period) -> DataFrame:
+    """The rows dated within the period."""
+    return rows.where(period.contains(date_column))
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``n_rows`` for each table, empty ones included."""
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items()
+    )
+
+
+def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], *aggregates: Column) -> DataFrame:
+    """The row with the greatest ``version`` for each key, beside any aggregates over the key's rows.
+
+    Every task keeps one candidate per key before the shuffle, so a key with very many rows is no burden.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *version)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("_latest"), *aggregates)
+    fields = [name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns]
+    return latest.select(*fields, *latest.columns[len(keys) + 1 :])
