@@ -1,0 +1,2 @@
+-- Conforming the raw table restores the purchase orders.
+SELECT * FROM purchase_orders

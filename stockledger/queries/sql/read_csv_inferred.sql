@@ -1,0 +1,2 @@
+-- Inference restores the purchase orders' values.
+SELECT * FROM purchase_orders
