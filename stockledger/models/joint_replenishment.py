@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.numbers import at_least_zero, whole_quotient
+from stockledger.functions.numbers import at_least_zero, or_zero, whole_quotient
 from stockledger.models.linear import clamp
 from stockledger.operators.inventory import stock_and_transit_days
 from stockledger.operators.ledger import Ledger
@@ -40,18 +40,29 @@ class PlanSettings:
     horizon_days: int = 91
 
 
-def _needs(ledger: Ledger, products: DataFrame, suppliers: DataFrame, settings: PlanSettings) -> DataFrame:
-    """Each position with recent demand: its daily ``rate``, its stock plus transit, its supplier and its costs."""
+def _closing_positions(ledger: Ledger, settings: PlanSettings) -> DataFrame:
+    """Each position's recent daily ``rate`` of demand, and its stock plus transit as ``start_qty``."""
     recent = ledger.period.last(settings.history_days)
-    positions = (
+    recent_qty = F.sum(F.when(recent.contains("day"), F.col("requested_qty")).otherwise(0))
+    return (
         stock_and_transit_days(ledger)
         .groupBy(*POSITION)
         .agg(
-            (F.sum(F.when(recent.contains("day"), F.col("requested_qty"))) / recent.n_days).alias("rate"),
+            (recent_qty / recent.n_days).alias("rate"),
             (closing("theoretical_stock") + closing("in_transit_qty")).alias("start_qty"),
         )
-        .where(F.col("rate") > 0)
     )
+
+
+def _usable_capacities(warehouses: DataFrame, idle_positions: DataFrame) -> DataFrame:
+    """Each warehouse's capacity less the stock that nobody orders, which stays where it is."""
+    idle = idle_positions.groupBy("warehouse_id").agg(F.sum("start_qty").alias("idle_qty"))
+    usable = F.col("capacity_units") - or_zero("idle_qty")
+    return warehouses.join(idle, "warehouse_id", "left").select("warehouse_id", usable.alias("capacity_units"))
+
+
+def _needs(positions: DataFrame, products: DataFrame, suppliers: DataFrame, settings: PlanSettings) -> DataFrame:
+    """Add each position's supplier, lead time and ``holding``: the daily cost of holding a day's demand."""
     cost = F.when(F.col("unit_cost") > 0, F.col("unit_cost")).otherwise(settings.default_unit_cost)
     sourced = attach_product(attach_lead_days(positions, products, suppliers), products, "supplier_id", "unit_cost")
     # As a struct the supplier joins to itself even where it is unknown.
@@ -119,8 +130,9 @@ def joint_replenishment_plan(
     Demand is taken to go on at its recent rate, and units in transit count as on hand. On those terms no delivery
     takes a warehouse over its capacity. Lines of SKUs without a known supplier have a null ``supplier_id``.
     """
-    capacities = warehouses.select("warehouse_id", "capacity_units")
-    needs = materialize(_needs(ledger, products, suppliers, settings))
+    positions = materialize(_closing_positions(ledger, settings))
+    capacities = _usable_capacities(warehouses, positions.where(F.col("rate") == 0))
+    needs = _needs(positions.where(F.col("rate") > 0), products, suppliers, settings)
     cycles = materialize(_with_cycles(needs, capacities, settings))
     arrival, in_time = F.col("arrival_no"), whole_position().orderBy("arrival_no")
     previous_stock = F.coalesce(F.lag("stock_after").over(in_time), "start_qty")

@@ -1,9 +1,10 @@
 """Assigning stores to nearer warehouses without filling any beyond its capacity.
 
 A store takes up ``cover_days`` of its demand in its warehouse. The length of a lane is the median that carriers
-reported for it. Starting from today's assignment, overfull warehouses first give up stores. Then, pass after
-pass, every store applies to its nearest warehouse with room, and each warehouse admits those with the most to
-gain until it is full. Every pass leaves a valid plan, and a placed store only ever moves closer.
+reported for it; a lane never driven is estimated from the store's neighbours. Starting from today's assignment,
+overfull warehouses first give up stores. Then, pass after pass, every store applies to its nearest warehouse with
+room, and each warehouse admits those with the most to gain until it is full. Every pass leaves a valid plan, and a
+placed store only ever moves closer.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up
+from stockledger.operators.frames import stack
 from stockledger.operators.ledger import demand_orders
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import latest_reports
@@ -24,6 +26,9 @@ COVER_DAYS = 30
 # A move is worth its upheaval only if it shortens the route by this share.
 MIN_SAVING = 0.1
 
+# A lane is estimated only if at least this many stores of the region have been served from that warehouse.
+MIN_NEIGHBOURS = 5
+
 MAX_PASSES = 10
 
 
@@ -43,15 +48,31 @@ def _lanes(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFr
     )
 
 
-def _options(sites: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Where each store could go: over its own lanes or, if it has no warehouse, over its region's mean lanes."""
-    own = lanes.where(F.col("km").isNotNull()).select(
-        "store_id", F.col("warehouse_id").alias("target_id"), F.col("km").alias("target_km")
+def _routes(stores: DataFrame, lanes: DataFrame) -> DataFrame:
+    """The ``km`` from each store to each warehouse that serves its region, and whether that ``is_estimate``.
+
+    An estimate is the region's mean lane to the warehouse, scaled by how the store's own lanes compare with theirs.
+    """
+    regions = stores.select("store_id", F.coalesce(F.lower(F.trim("region")), F.lit("")).alias("region"))
+    measured = regions.join(lanes.where(F.col("km").isNotNull()), "store_id")
+    regional = measured.groupBy("region", "warehouse_id").agg(
+        F.round(F.avg("km"), 3).alias("regional_km"), F.count("*").alias("n_neighbours")
+    )
+    remoteness = (
+        measured.join(regional, ["region", "warehouse_id"])
+        .groupBy("store_id")
+        .agg(F.try_divide(F.sum("km"), F.sum("regional_km")).alias("remoteness"))
+    )
+    estimated = (
+        regions.join(remoteness, "store_id", "left")
+        .join(regional.where(F.col("n_neighbours") >= MIN_NEIGHBOURS), "region")
+        .withColumn("km", F.round(F.col("regional_km") * F.coalesce("remoteness", F.lit(1)), 1))
+    )
+    return (
+        stack([measured.withColumn("is_estimate", F.lit(False)), estimated.withColumn("is_estimate", F.lit(True))])
+        .groupBy("store_id", "warehouse_id")
+        .agg(F.min_by("km", "is_estimate").alias("km"), F.min("is_estimate").alias("is_estimate"))
     )
-    known = sites.join(own, "store_id")
-    regional = known.groupBy("region", "target_id").agg(F.round(F.avg("target_km"), 1).alias("target_km"))
-    estimated = sites.where(F.col("warehouse_id").isNull()).join(regional, "region")
-    return known.withColumn("is_estimate", F.lit(False)).unionByName(estimated.withColumn("is_estimate", F.lit(True)))
 
 
 def _admitted(applicants: DataFrame, warehouse: str, merit: Column) -> DataFrame:
@@ -77,18 +98,18 @@ def _within_capacity(sites: DataFrame, limits: DataFrame) -> DataFrame:
     return sites.drop("warehouse_id", "km").join(kept, "store_id", "left")
 
 
-def _applications(sites: DataFrame, lanes: DataFrame, limits: DataFrame) -> DataFrame:
+def _applications(sites: DataFrame, routes: DataFrame, limits: DataFrame) -> DataFrame:
     """For each store that has no warehouse or could be closer, the nearest one with room for it."""
     rooms = limits.join(_loads(sites), "warehouse_id", "left").select(
         F.col("warehouse_id").alias("target_id"), (F.col("capacity_units") - or_zero("used")).alias("room")
     )
     is_better = F.col("warehouse_id").isNull() | (F.col("target_km") <= (1 - MIN_SAVING) * F.col("km"))
     return (
-        _options(sites, lanes)
+        sites.join(routes.toDF("store_id", "target_id", "target_km", "is_estimate"), "store_id")
         .join(rooms, "target_id")
         .where(is_better & (F.col("load_units") <= F.col("room")))
         .groupBy("store_id", "load_units", "tonnes", "km")
-        .agg(F.min(F.struct("is_estimate", "target_km", "target_id", "room")).alias("choice"))
+        .agg(F.min(F.struct("target_km", "target_id", "room")).alias("choice"))
         .select("store_id", "load_units", "tonnes", "km", "choice.*")
     )
 
@@ -115,19 +136,20 @@ def store_reassignment(
 ) -> DataFrame:
     """Every store's current and proposed warehouse, with the route length and tonne-kilometres of both.
 
-    ``decision`` is ``stays``, ``moves``, or ``unplaced`` where no warehouse in reach has room. A warehouse whose
-    capacity is unknown may keep its present load but take no more.
+    ``decision`` is ``stays``, ``moves``, or ``unplaced`` where no warehouse in reach has room, and ``is_estimate``
+    says whether either length is estimated. A warehouse of unknown capacity may keep its load but take no more.
     """
     lanes = materialize(_lanes(sales_orders, delivery_events, products, period))
     needs = lanes.groupBy("store_id").agg(
         quotient_up(exact(F.sum("units")) * cover_days, period.n_days).alias("load_units"),
         F.round(F.sum("tonnes"), 6).alias("tonnes"),
     )
+    routes = materialize(_routes(stores, lanes))
     current = materialize(
-        stores.select("store_id", "region", "warehouse_id")
+        stores.select("store_id", "warehouse_id")
         .join(needs, "store_id", "left")
-        .join(lanes.select("store_id", "warehouse_id", "km"), ["store_id", "warehouse_id"], "left")
-        .fillna({"region": "", "load_units": 0, "tonnes": 0.0})
+        .join(routes.withColumnRenamed("is_estimate", "was_estimate"), ["store_id", "warehouse_id"], "left")
+        .fillna({"load_units": 0, "tonnes": 0.0})
         .withColumns({"current_warehouse_id": F.col("warehouse_id"), "current_km": F.col("km")})
     )
     limits = materialize(
@@ -137,7 +159,7 @@ def store_reassignment(
     )
     sites = materialize(_within_capacity(current, limits))
     for _ in range(MAX_PASSES):
-        applications = materialize(_applications(sites, lanes, limits))
+        applications = materialize(_applications(sites, routes, limits))
         if applications.isEmpty():
             break
         sites = materialize(_move(sites, applications))
@@ -145,7 +167,7 @@ def store_reassignment(
     decision = (
         F.when(proposed.isNull(), "unplaced").when(proposed == F.col("current_warehouse_id"), "stays").otherwise("moves")
     )
-    return sites.select(
+    return sites.join(routes.drop("km"), ["store_id", "warehouse_id"], "left").select(
         "store_id",
         "load_units",
         "current_warehouse_id",
@@ -155,4 +177,5 @@ def store_reassignment(
         F.col("km").alias("new_km"),
         (F.col("tonnes") * F.col("current_km")).alias("current_tonne_km"),
         (F.col("tonnes") * F.col("km")).alias("new_tonne_km"),
+        (F.col("was_estimate") | F.col("is_estimate")).alias("is_estimate"),
     )

@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import duckdb
@@ -28,6 +29,19 @@ def moment(number, **offset):
     return datetime(2025, 12, 31) + timedelta(days=number, **offset)
 
 
+@contextmanager
+def settings(spark, values):
+    """Session settings that hold within a block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(name, rows):
     """An input table from rows given as dicts, or as tuples of its leading columns; the rest is null."""
     schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in COLUMNS[name].items()})
