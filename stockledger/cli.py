@@ -26,7 +26,20 @@ from stockledger.queries import (
 )
 from stockledger.session import get_session
 
-_MODULES = [tables, loading, stock, orders, counts, purchasing, shipping, inventory, demand, planning, predictions, streams]
+_MODULES = [
+    tables,
+    loading,
+    stock,
+    orders,
+    counts,
+    purchasing,
+    shipping,
+    inventory,
+    demand,
+    planning,
+    predictions,
+    streams,
+]
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -52,7 +65,7 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
             command.add_argument(option, type=date.fromisoformat, default=day, help="of the period (%(default)s)")
     if "strict" in takes:
         command.add_argument("--strict", action="store_true", help="fail on ids missing from the master tables")
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
+    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not the screen")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_BOOLEAN = r"^(?i:true|false)\z"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+
+# What follows a comma: the inside of a properly quoted field, or else everything up to the next comma.
+_FIELD = rf',(?:"(?={_INSIDE_QUOTES}"(?:,|\z)))?((?<="){_INSIDE_QUOTES}|[^,]*+)'
 
-# The types of the raw layer, in the order they are tried.
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_BOOLEAN = r"(?i:true|false)"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIMESTAMP = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+
+# The types of the raw layer, in the order they are tried. A set of them is held as bits in this order.
 RAW_TYPES = ["bigint", "double", "boolean", "timestamp", "string"]
+ALL_TYPES = (1 << len(RAW_TYPES)) - 1
+
+# Unquoted fields that fit a type beyond doubt. A timestamp may name a day that does not exist, so none does.
+_SURE_FITS = {"bigint": r"-?[0-9]{1,18}+", "double": _DECIMAL, "boolean": _BOOLEAN, "string": r'[^,"]++'}
 
 
 def quoted(name: str) -> str:
@@ -21,20 +31,39 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _matches(value: Column, pattern: str) -> Column:
+    return value.rlike(rf"^{pattern}\z")
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def has_open_quote(line: Column) -> Column:
     """Whether a line holds an odd number of double quotes, so that it begins or ends a multi-line record."""
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return _occurrences(line, '"') % 2 == 1
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
 
 
 def csv_fields(record: Column) -> Column:
-    """The unquoted fields of a record. Unlike ``from_csv``, this shows how many there are and alters none."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+    """The fields of a record without their enclosing quotes; ``field_text`` restores the quotes inside one.
+
+    ``from_csv`` would hide how many fields there are, and it drops some characters.
+    """
+    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
+
+
+def field_count(record: Column) -> Column:
+    """How many fields a record has."""
+    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(_occurrences(record, ",") + 1)
+
+
+def field_text(field: Column) -> Column:
+    """The text that one of the ``csv_fields`` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _type_bits(*names: str) -> int:
@@ -42,27 +71,32 @@ def _type_bits(*names: str) -> int:
 
 
 def fitting_types(value: Column) -> Column:
-    """One bit for each of the ``RAW_TYPES`` that a trimmed value can be read as."""
+    """The set of ``RAW_TYPES`` that a trimmed value can be read as."""
     return (
-        F.when(value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull(), _type_bits("bigint", "double"))
-        .when(value.rlike(_DECIMAL), _type_bits("double"))
-        .when(value.rlike(_BOOLEAN), _type_bits("boolean"))
-        .when(value.rlike(_TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull(), _type_bits("timestamp"))
+        F.when(_matches(value, _INTEGER) & value.try_cast("bigint").isNotNull(), _type_bits("bigint", "double"))
+        .when(_matches(value, _DECIMAL), _type_bits("double"))
+        .when(_matches(value, _BOOLEAN), _type_bits("boolean"))
+        .when(_matches(value, _TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull(), _type_bits("timestamp"))
         .otherwise(_type_bits())
     )
 
 
 def first_fitting_type(bits: int) -> str:
-    """The first type among the bits of ``fitting_types``."""
-    return next(name for place, name in enumerate(RAW_TYPES) if bits >> place & 1)
+    """The first type in a set. Only a column without values fits ``ALL_TYPES``, and that one is text."""
+    return "string" if bits == ALL_TYPES else next(name for place, name in enumerate(RAW_TYPES) if bits >> place & 1)
+
+
+def surely_fits(record: Column, column_types: Sequence[int]) -> Column:
+    """Whether one pattern match shows that each field of a record is empty or fits its column's set of types."""
+    fields = ("" if bits == ALL_TYPES else _SURE_FITS.get(first_fitting_type(bits), "") for bits in column_types)
+    return _matches(record, ",".join(f"(?:{field})?" for field in fields))
 
 
 def read_integer(value: Column) -> Column:
     """Signed digits within 64 bits, perhaps with the ``.0`` that spreadsheets add; otherwise null."""
-    digits = F.regexp_replace(value, r"\.0\z", "")
-    return F.when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
+    return F.when(_matches(value, rf"{_INTEGER}(?:\.0)?"), F.substring_index(value, ".", 1).try_cast("bigint"))
 
 
 def read_date(value: Column) -> Column:
     """A real day written yyyy-MM-dd; otherwise null."""
-    return F.when(value.rlike(_DATE) & ~value.startswith("0000"), value.try_cast("date"))
+    return F.when(_matches(value, f"(?!0000){_DATE}"), value.try_cast("date"))

@@ -50,6 +50,7 @@ def _order_rates(history: DataFrame, decays: tuple[float, ...]) -> DataFrame:
     decay, orders = F.col("decay"), F.col("n_orders")
     weight = decay ** (-1 - F.col("week")) * (1 - decay) / (1 - decay ** -F.min("week").over(sku))
     rough_rate = F.sum(F.col("weight") * orders).over(sku)
+    smoothed = F.sum(F.col("weight") * F.col("usual_orders"))
     silent_weeks, weeks_sold = -1 - F.max("week"), F.max("week") - F.min("week") + 1
     has_ended = silent_weeks * (F.sum(orders) - 1) / weeks_sold > _ENDED_AFTER_ORDERS
     return (
@@ -60,7 +61,7 @@ def _order_rates(history: DataFrame, decays: tuple[float, ...]) -> DataFrame:
         .withColumn("usual_orders", F.least(orders, rough_rate + 2 * F.sqrt(rough_rate) + 1))
         .groupBy("sku_id", "decay")
         .agg(
-            F.when(has_ended, 0).otherwise(F.round(F.sum(F.col("weight") * F.col("usual_orders")), 6)).alias("sku_rate"),
+            F.when(has_ended, 0).otherwise(F.round(smoothed, 6)).alias("sku_rate"),
             F.sum(orders).alias("sku_orders"),
         )
     )

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero, or_zero, whole_quotient
 from stockledger.models.linear import clamp
-from stockledger.operators.inventory import stock_and_transit_days
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_lead_days, attach_product
 from stockledger.operators.policy import SAFETY_STOCK_DAYS
 from stockledger.operators.series import closing, whole_position
+from stockledger.operators.transit import stock_and_transit_days
 from stockledger.schemas import POSITION
 from stockledger.sources.scratch import materialize
 

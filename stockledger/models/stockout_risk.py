@@ -23,6 +23,13 @@ from stockledger.schemas import POSITION
 from stockledger.sources.parquet import write_table
 from stockledger.sources.scratch import materialize
 
+# A week's orders are expected to follow the last few weeks for the most part, and the whole history for the rest.
+_RECENT_WEEKS = 6
+_RECENT_WEIGHT = 0.7
+
+# The share of overdue units that is counted on for the coming week.
+_OVERDUE_WEIGHT = 0.25
+
 
 def _promise_events(ledger: Ledger) -> DataFrame:
     """Events dated on Mondays for what was known of each purchase by then.
@@ -72,14 +79,26 @@ def _weeks(ledger: Ledger) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
+def _history() -> dict[str, Column]:
+    """What the weeks before a week say about its position."""
     in_time = whole_position().orderBy("week_start")
-    ever, lately = earlier_rows(in_time), in_time.rowsBetween(-6, -1)
-    stock = F.lag("closing_qty").over(in_time)
-    supply = stock + F.col("due_qty") + F.col("overdue_qty") / 4
-    usual_orders, recent_orders = F.avg("n_orders").over(ever), F.avg("n_orders").over(lately)
-    orders = 0.7 * recent_orders + 0.3 * usual_orders + 0.02
-    order_size = (F.sum("requested_qty").over(ever) + 1) / (F.sum("n_orders").over(ever) + 0.1)
+    ever, lately = earlier_rows(in_time), in_time.rowsBetween(-_RECENT_WEEKS, -1)
+    was_short = (F.col("lost_qty") > 0).cast("int")
+    return {
+        "stock": F.lag("closing_qty").over(in_time),
+        "usual_orders": F.avg("n_orders").over(ever),
+        "recent_orders": F.avg("n_orders").over(lately),
+        "order_size": (F.sum("requested_qty").over(ever) + 1) / (F.sum("n_orders").over(ever) + 0.1),
+        "was_short": F.lag(was_short).over(in_time),
+        "short_share": F.avg(was_short).over(ever),
+    }
+
+
+def _features() -> dict[str, Column]:
+    """The model's inputs. The small constants keep them finite for a position that has not sold yet."""
+    stock, order_size, recent_orders = F.col("stock"), F.col("order_size"), F.col("recent_orders")
+    supply = stock + F.col("due_qty") + _OVERDUE_WEIGHT * F.col("overdue_qty")
+    orders = _RECENT_WEIGHT * recent_orders + (1 - _RECENT_WEIGHT) * F.col("usual_orders") + 0.02
 
     def margin(units: Column) -> Column:
         return clamp((units / order_size - orders) / F.sqrt(orders + 0.5), -3, 4)
@@ -92,8 +111,8 @@ def _features() -> dict[str, Column]:
         "log_orders": F.log(orders),
         "log_recent_orders": F.log(recent_orders + 0.05),
         "is_empty": (stock == 0).cast("int"),
-        "lost_last_week": (F.lag("lost_qty").over(in_time) > 0).cast("int"),
-        "stockout_share": F.avg((F.col("lost_qty") > 0).cast("int")).over(ever),
+        "lost_last_week": F.col("was_short"),
+        "stockout_share": F.col("short_share"),
     }
 
 
@@ -102,6 +121,7 @@ def stockout_examples(ledger: Ledger) -> DataFrame:
     period = ledger.period
     return (
         _weeks(ledger)
+        .withColumns(_history())
         .withColumns({**_features(), "had_stockout": F.col("lost_qty") > 0})
         .where((F.col("week_start") > period.start) & (F.date_add("week_start", 6) <= period.end))
         .select(*POSITION, "week_start", "had_stockout", *_features())

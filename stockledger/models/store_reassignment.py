@@ -165,7 +165,9 @@ def store_reassignment(
         sites = materialize(_move(sites, applications))
     proposed = F.col("warehouse_id")
     decision = (
-        F.when(proposed.isNull(), "unplaced").when(proposed == F.col("current_warehouse_id"), "stays").otherwise("moves")
+        F.when(proposed.isNull(), "unplaced")
+        .when(proposed == F.col("current_warehouse_id"), "stays")
+        .otherwise("moves")
     )
     return sites.join(routes.drop("km"), ["store_id", "warehouse_id"], "left").select(
         "store_id",

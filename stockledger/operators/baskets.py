@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.numbers import or_zero, quotient_up
+from stockledger.functions.numbers import or_zero
 from stockledger.operators.components import component_roots
 from stockledger.operators.frames import stack
 from stockledger.operators.ledger import is_demand
@@ -30,30 +32,45 @@ def basket_items(sales_orders: DataFrame, period: Period) -> DataFrame:
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Count the pairs of a SKU in ``skus`` with a higher one in ``other_skus``. Only counts are shuffled."""
+    """Count the pairs of a SKU in ``skus`` with one in ``other_skus``, which may be the same list.
+
+    Pairs are generated and counted in one stage, so only counts are ever stored or shuffled.
+    """
     return (
-        tiles.select(F.explode("skus").alias("sku_a"), "other_skus")
-        .select("sku_a", F.explode("other_skus").alias("sku_b"))
-        .where(F.col("sku_a") < F.col("sku_b"))
-        .groupBy(*PAIR)
+        tiles.select("is_same", F.explode("skus").alias("one"), "other_skus")
+        .select("is_same", "one", F.explode("other_skus").alias("other"))
+        .where(~F.col("is_same") | (F.col("one") < F.col("other")))
+        .groupBy(F.least("one", "other").alias("sku_a"), F.greatest("one", "other").alias("sku_b"))
         .agg(F.count("*").alias("n_together"))
     )
 
 
 def _whole_baskets(items: DataFrame) -> DataFrame:
     baskets = items.groupBy(*BASKET).agg(F.collect_list("sku_id").alias("skus"))
-    return baskets.select("skus", F.col("skus").alias("other_skus"))
+    return baskets.select("skus", F.col("skus").alias("other_skus"), F.lit(True).alias("is_same"))
 
 
 def _tiled_baskets(items: DataFrame, tile_skus: int) -> DataFrame:
-    """Cut baskets into slices, and spread the combinations of two slices evenly over the tasks."""
-    part = F.pmod(F.xxhash64("sku_id"), quotient_up(F.col("basket_size"), tile_skus))
-    slices = items.groupBy(*BASKET, part.alias("part")).agg(F.collect_list("sku_id").alias("skus"))
-    parts = slices.select(*BASKET, F.col("part").alias("other_part"))
-    others = slices.toDF(*BASKET, "other_part", "other_skus")
+    """Cut baskets into slices, and spread the combinations of two slices evenly over the tasks.
+
+    The number of slices is a power of two, so the largest baskets send a given pair to the same task, which adds
+    them up before the shuffle. Baskets with too few slices to reach all tasks that way are spread by basket too.
+    """
     n_tasks = items.sparkSession.sparkContext.defaultParallelism
-    tiles = slices.join(parts, BASKET).join(others, [*BASKET, "other_part"])
-    return tiles.repartition(n_tasks, "part", "other_part").select("skus", "other_skus")
+    grid = 2 ** math.ceil(math.log2(8 * math.sqrt(n_tasks)))
+    n_slices = (2 ** F.ceil(F.log2(F.col("basket_size") / tile_skus))).cast("bigint")
+    slices = items.groupBy(*BASKET, n_slices.alias("n_slices"), F.pmod(F.xxhash64("sku_id"), n_slices).alias("slice"))
+    slices = materialize(slices.agg(F.collect_list("sku_id").alias("skus")))
+    one, other = F.col("slice"), F.col("other_slice")
+    spread = F.when(F.col("n_slices") < grid, F.xxhash64(*BASKET))
+    return (
+        slices.repartition(n_tasks, *BASKET, one)
+        .withColumn("other_slice", F.explode(F.sequence(one, F.col("n_slices") - 1)))
+        .join(slices.drop("n_slices").toDF(*BASKET, "other_slice", "other_skus"), [*BASKET, "other_slice"])
+        .repartition(n_tasks, one % grid, other % grid, spread)
+        .sortWithinPartitions(one % grid, other % grid)
+        .select("skus", "other_skus", (one == other).alias("is_same"))
+    )
 
 
 def _add_withheld(candidates: DataFrame, large_items: DataFrame, min_baskets: int) -> DataFrame:

@@ -15,10 +15,18 @@ from stockledger.functions.counting import (
 from stockledger.functions.dates import days_between, month_start
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_curve
-from stockledger.operators.numbering import assign_ids
+from stockledger.operators.numbering import number_sorted
 from stockledger.operators.running import earlier_rows
-from stockledger.operators.series import by_day, daily_spine, each_day, on_its_day, position_days, whole_position
-from stockledger.operators.stock import movement_days, stock_days, with_stock
+from stockledger.operators.series import (
+    by_day,
+    cover_period,
+    daily_spine,
+    each_day,
+    on_its_day,
+    position_days,
+    whole_position,
+)
+from stockledger.operators.stock import movement_totals, stock_days, with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
@@ -97,8 +105,8 @@ def count_adjusted_stock(ledger: Ledger, count_observations: DataFrame) -> DataF
 
     The days after a count, up to the next one, form a ledger of their own that opens with the counted units.
     """
-    days = movement_days(ledger, count_events(count_observations, ledger.period), readings=COUNT_READINGS)
-    stretches = days.withColumns(
+    totals = movement_totals(ledger, count_events(count_observations, ledger.period), readings=COUNT_READINGS)
+    stretches = cover_period(totals, ledger.period).withColumns(
         {
             "stretch": F.count("counted_qty").over(earlier_rows(by_day())),
             "opening_qty": F.coalesce(F.lag("counted_qty").over(by_day()), "opening_qty"),
@@ -119,8 +127,21 @@ def counted_days(ledger: Ledger, count_observations: DataFrame) -> DataFrame:
     return days.where(F.col("counted_qty").isNotNull()).select(*POSITION, "day", "counted_qty", "theoretical_stock")
 
 
+def sorted_ledger_days(
+    ledger: Ledger, products: DataFrame, count_observations: DataFrame, *extra_events: DataFrame
+) -> DataFrame:
+    """``stock_days`` with ``counted_qty`` and the SKU's ``curve``, in order of position and day.
+
+    The positions are spread by range instead of by hash, so the ledger's own shuffle also sorts the table.
+    """
+    counts = count_events(count_observations, ledger.period)
+    totals = attach_curve(movement_totals(ledger, counts, *extra_events, readings=COUNT_READINGS), products)
+    days = with_stock(cover_period(totals.repartitionByRange(*POSITION), ledger.period))
+    return days.sortWithinPartitions(*POSITION, "day")
+
+
 def physical_counts(days: DataFrame) -> DataFrame:
-    """The numbered table of counts, from ledger days that carry ``counted_qty`` and the SKU's ``curve``."""
+    """The numbered table of counts, from ``sorted_ledger_days``."""
     counts = days.where(F.col("counted_qty").isNotNull()).select(
         F.col("day").alias("count_date"),
         *POSITION,
@@ -128,12 +149,12 @@ def physical_counts(days: DataFrame) -> DataFrame:
         F.col("theoretical_stock").alias("theoretical_qty_at_count"),
         count_type(F.col("curve")).alias("count_type"),
     )
-    return assign_ids(counts, [*POSITION, "count_date"], "count_id")
+    return number_sorted(counts, "count_id")
 
 
 def record_counts(ledger: Ledger, products: DataFrame, count_observations: DataFrame) -> DataFrame:
     """Every usable count of an active position, on schedule or not, beside the books and with a gap-free id."""
-    return physical_counts(attach_curve(counted_days(ledger, count_observations), products))
+    return physical_counts(sorted_ledger_days(ledger, products, count_observations))
 
 
 def rejected_counts(count_observations: DataFrame, positions: DataFrame, period: Period) -> DataFrame:

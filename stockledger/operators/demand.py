@@ -103,19 +103,19 @@ def intermittent_demand_forecast(sales_orders: DataFrame, period: Period, alpha:
 
     Exponential smoothing is a weighted sum whose weights depend only on a value's place in the series.
     """
-    place, n_days = F.row_number().over(by_day()), F.count("*").over(whole_position())
-    previous = F.coalesce(F.lag("day").over(by_day()), F.lit(period.eve))
-    weighted = daily_demand(sales_orders, period).withColumns(
+    series = daily_demand(sales_orders, period).withColumns(
         {
-            "interval": F.datediff("day", previous),
-            "weight": F.when(place == 1, 1.0).otherwise(alpha) * F.pow(1 - alpha, n_days - place),
+            "interval": F.datediff("day", F.coalesce(F.lag("day").over(by_day()), F.lit(period.eve))),
+            "place": F.row_number().over(by_day()),
+            "length": F.count("*").over(whole_position()),
         }
     )
+    weight = F.when(F.col("place") == 1, 1.0).otherwise(alpha) * F.pow(1 - alpha, F.col("length") - F.col("place"))
 
     def smoothed(name: str) -> Column:
-        return F.sum(F.col("weight") * F.col(name))
+        return F.sum(weight * F.col(name))
 
-    return weighted.groupBy(*POSITION).agg(
+    return series.groupBy(*POSITION).agg(
         F.count("*").alias("n_demand_days"),
         smoothed("requested_qty").alias("smoothed_size"),
         smoothed("interval").alias("smoothed_interval"),

@@ -23,7 +23,7 @@ from stockledger.operators.series import (
     whole_position,
 )
 from stockledger.operators.stock import stock_days, with_stock
-from stockledger.operators.transit import in_transit_qty, period_transit_events
+from stockledger.operators.transit import stock_and_transit_days
 from stockledger.schemas import POSITION
 from stockledger.sources.scratch import materialize
 
@@ -34,12 +34,6 @@ RECENT_DAYS = 28
 DEAD_STOCK_DAYS = 90
 
 
-def stock_and_transit_days(ledger: Ledger) -> DataFrame:
-    """``stock_days`` with ``in_transit_qty``."""
-    transit = period_transit_events(ledger.purchase_orders, ledger.period)
-    return stock_days(ledger, transit).withColumn("in_transit_qty", in_transit_qty())
-
-
 def inventory_valuation(ledger: Ledger, products: DataFrame) -> DataFrame:
     """Month-end value of stock on hand and in transit per warehouse and category, with subtotals."""
     month_ends = each_month_end(stock_and_transit_days(ledger), "month_end")
@@ -153,7 +147,8 @@ def projected_stock(ledger: Ledger, n_days: int = RECENT_DAYS) -> DataFrame:
         .groupBy(*POSITION)
         .agg(F.lit(horizon.start).alias("day"), closing("theoretical_stock").alias("opening_qty"))
     )
-    repeated = demand_events(ledger.sales_orders, horizon.preceding(n_days)).withColumn("day", F.date_add("day", n_days))
+    recent = demand_events(ledger.sales_orders, horizon.preceding(n_days))
+    repeated = recent.withColumn("day", F.date_add("day", n_days))
     return (
         with_stock(total_by_day([opening, expected_arrivals(ledger, n_days), repeated]))
         .groupBy(*POSITION)

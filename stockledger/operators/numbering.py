@@ -15,13 +15,13 @@ from stockledger.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def assign_ids(rows: DataFrame, order_by: Sequence[Column | str], id_column: str) -> DataFrame:
-    """Prepend a column that numbers the rows from 1 without gaps. ``order_by`` must be a total order.
+def number_sorted(rows: DataFrame, id_column: str) -> DataFrame:
+    """Prepend a column that numbers rows, already sorted across their partitions, from 1 without gaps.
 
-    A range sort spreads the rows evenly, whatever their keys. Its boundaries are sampled, so the sorted
-    rows are stored before they are counted; after that, only one count per partition is collected.
+    The boundaries of a range sort are sampled and may differ from one run to the next, so the rows are stored
+    before they are counted. After that, only one count per partition is collected.
     """
-    placed = materialize(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
@@ -30,6 +30,11 @@ def assign_ids(rows: DataFrame, order_by: Sequence[Column | str], id_column: str
     return placed.select((first_id + row_in_partition).alias(id_column), *rows.columns)
 
 
+def assign_ids(rows: DataFrame, order_by: Sequence[Column | str], id_column: str) -> DataFrame:
+    """Number the rows from 1 in a total order. The range sort spreads them evenly, whatever their keys."""
+    return number_sorted(rows.orderBy(*order_by), id_column)
+
+
 def renumber(events: DataFrame, id_column: str) -> DataFrame:
     """New gap-free ids for the distinct rows of an order table, by SKU, order date and old id."""
     distinct = events.select(F.col(id_column).alias("old_id"), "sku_id", "order_date").distinct()

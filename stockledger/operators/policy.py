@@ -13,8 +13,7 @@ from stockledger.operators.movements import daily_demand
 from stockledger.operators.purchasing import lead_times
 from stockledger.operators.running import rows_so_far
 from stockledger.operators.series import by_day, whole_position
-from stockledger.operators.stock import stock_days
-from stockledger.operators.transit import in_transit_qty, period_transit_events
+from stockledger.operators.transit import stock_and_transit_days
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
@@ -62,37 +61,29 @@ def stock_policy(
     return demand.withColumns(policy_columns(F.col("mean_order_qty"), safety_stock_days))
 
 
-def policy_days(
-    ledger: Ledger, *extra_events: DataFrame, readings: tuple[str, ...] = (), safety_stock_days: int = SAFETY_STOCK_DAYS
-) -> DataFrame:
-    """``stock_days`` with ``in_transit_qty`` and the simple policy.
-
-    The ledger has already totalled the period's orders, so only the few orders outside the period are read
-    in addition, and the policy needs no join.
-    """
-    period = ledger.period
-    other_orders = _sized_orders(ledger.sales_orders.where(~period.contains("order_date"))).select(
+def other_order_events(ledger: Ledger) -> DataFrame:
+    """The orders outside the period, as events on its first day. They move no stock but count for the policy."""
+    return _sized_orders(ledger.sales_orders.where(~ledger.period.contains("order_date"))).select(
         *POSITION,
-        F.lit(period.start).alias("day"),
+        F.lit(ledger.period.start).alias("day"),
         F.lit(1).alias("n_other_orders"),
         F.col("requested_qty").alias("other_qty"),
     )
-    transit = period_transit_events(ledger.purchase_orders, period)
+
+
+def with_policy(days: DataFrame, safety_stock_days: int = SAFETY_STOCK_DAYS) -> DataFrame:
+    """Add the simple policy to ledger days that include the ``other_order_events``, which takes no join."""
     units = F.sum(F.col("requested_qty") + or_zero("other_qty")).over(whole_position())
     n_orders = F.sum(or_zero("n_orders") + or_zero("n_other_orders")).over(whole_position())
-    return (
-        stock_days(ledger, transit, other_orders, *extra_events, readings=readings)
-        .withColumn("in_transit_qty", in_transit_qty())
-        .withColumn("mean_order_qty", F.coalesce(F.try_divide(units, n_orders), F.lit(DEFAULT_ORDER_QTY)))
-        .withColumns(policy_columns(F.col("mean_order_qty"), safety_stock_days))
-    )
+    sized = days.withColumn("mean_order_qty", F.coalesce(F.try_divide(units, n_orders), F.lit(DEFAULT_ORDER_QTY)))
+    return sized.withColumns(policy_columns(F.col("mean_order_qty"), safety_stock_days))
 
 
 def reorder_alerts(ledger: Ledger) -> DataFrame:
     """Days on which stock plus transit fell to the reorder point, with the first purchase from that day on."""
     is_low = F.col("inventory_position") <= F.col("reorder_point")
     alerts = (
-        policy_days(ledger)
+        with_policy(stock_and_transit_days(ledger, other_order_events(ledger)))
         .withColumn("inventory_position", F.col("theoretical_stock") + F.col("in_transit_qty"))
         .withColumn("is_alert", is_low & ~F.lag(is_low, 1, False).over(by_day()))
         .where("is_alert")

@@ -114,13 +114,16 @@ def supplier_otif_trend(purchase_orders: DataFrame, window_days: int = 90) -> Da
         .agg(F.count("*").alias("n"), F.count_if(F.col("on_time") & F.col("in_full")).alias("n_good"))
         .withColumn("day_no", F.unix_date("received_date"))
     )
-
-    def rates(name: str, days_back: int) -> list[Column]:
-        frame = Window.partitionBy("supplier_id").orderBy("day_no").rangeBetween(1 - window_days - days_back, -days_back)
-        n_judged = F.sum("n").over(frame)
-        return [or_zero(n_judged).alias(f"n_{name}"), (F.sum("n_good").over(frame) / n_judged).alias(f"otif_{name}")]
-
-    return daily.select("supplier_id", "received_date", *rates("recent", 0), *rates("earlier", window_days))
+    by_date = Window.partitionBy("supplier_id").orderBy("day_no")
+    frames = {
+        "recent": by_date.rangeBetween(1 - window_days, 0),
+        "earlier": by_date.rangeBetween(1 - 2 * window_days, -window_days),
+    }
+    totals = daily.withColumns(
+        {f"{count}_{name}": or_zero(F.sum(count).over(frames[name])) for name in frames for count in ("n", "n_good")}
+    )
+    rates = totals.withColumns({f"otif_{name}": F.try_divide(f"n_good_{name}", f"n_{name}") for name in frames})
+    return rates.select("supplier_id", "received_date", "n_recent", "otif_recent", "n_earlier", "otif_earlier")
 
 
 def lead_times(purchase_orders: DataFrame, *keys: str) -> DataFrame:

@@ -9,6 +9,7 @@ leading row. The segments are then independent and share one window with the ord
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -35,11 +36,11 @@ def id_block(column: str) -> Column:
 
 
 class Running(NamedTuple):
-    """A value to accumulate: how a segment's values combine, and what precedes a row in a window."""
+    """A value to accumulate: how a segment's values combine, and the window steps that give what precedes a row."""
 
     value: Column
     combine: Callable[[Column], Column]
-    before: Callable[[Column, WindowSpec], Column]
+    steps: Sequence[Callable[[Column, WindowSpec], Column]]
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -60,19 +61,18 @@ def _latest(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(earlier_rows(window))
 
 
-def _balance(change: Column, window: WindowSpec) -> Column:
-    unfloored = _total(change, window)
-    return unfloored - F.min(unfloored).over(rows_so_far(window))
+def _above_lowest(total: Column, window: WindowSpec) -> Column:
+    return total - F.min(total).over(rows_so_far(window))
 
 
 def total_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
-    return Running(value, F.sum, _total)
+    return Running(value, F.sum, [_total])
 
 
 def latest_before(value: Column) -> Running:
     """The latest earlier value that is not null. Values must ascend with the order of the rows."""
-    return Running(value, F.max, _latest)
+    return Running(value, F.max, [_latest])
 
 
 def balance_before(change: Column) -> Running:
@@ -81,7 +81,7 @@ def balance_before(change: Column) -> Running:
     That is the plain running sum less its lowest point so far (Lindley, 1952). Within any segment,
     additions must come before withdrawals, so that a segment acts like its net change.
     """
-    return Running(change, F.sum, _balance)
+    return Running(change, F.sum, [_total, _above_lowest])
 
 
 def _crowded_groups(census: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,7 +95,9 @@ def _accumulate_segments(
 ) -> DataFrame:
     def run(frame: DataFrame, *sort: Column | str) -> DataFrame:
         window = Window.partitionBy(*keys, *cuts).orderBy(*sort)
-        return frame.withColumns({name: each.before(F.col(name), window) for name, each in values.items()})
+        for steps in zip_longest(*(each.steps for each in values.values())):
+            frame = frame.withColumns({name: step(F.col(name), window) for name, step in zip(values, steps) if step})
+        return frame
 
     if not cuts:
         return run(rows, *order)

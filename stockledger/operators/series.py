@@ -57,6 +57,21 @@ def total_by_day(events: Sequence[DataFrame], readings: Sequence[str] = ()) -> D
     )
 
 
+def position_totals(
+    positions: DataFrame, events: Sequence[DataFrame], period: Period, readings: Sequence[str] = ()
+) -> DataFrame:
+    """The first half of ``position_days``: daily totals, with a marked first day for each position given."""
+    first_days = positions.select(*POSITION, F.lit(period.start).alias("day"), F.lit(1).alias("_wanted"))
+    return total_by_day([first_days, *events], readings)
+
+
+def cover_period(totals: DataFrame, period: Period) -> DataFrame:
+    """The second half of ``position_days``: keep the marked positions, and let each row last until the next."""
+    last_day = F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), F.lit(period.end))
+    spans = totals.withColumns({"_wanted": total_to_date("_wanted") > 0, "last_day": last_day})
+    return spans.where("_wanted").drop("_wanted")
+
+
 def position_days(
     positions: DataFrame, events: Sequence[DataFrame], period: Period, readings: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,18 +79,7 @@ def position_days(
 
     ``positions`` may repeat. Events must lie within the period; those of other positions are dropped.
     """
-    first_days = positions.select(*POSITION, F.lit(period.start).alias("day"), F.lit(1).alias("_wanted"))
-    return (
-        total_by_day([first_days, *events], readings)
-        .withColumns(
-            {
-                "_wanted": total_to_date("_wanted") > 0,
-                "last_day": F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), F.lit(period.end)),
-            }
-        )
-        .where("_wanted")
-        .drop("_wanted")
-    )
+    return cover_period(position_totals(positions, events, period, readings), period)
 
 
 def each_day(spans: DataFrame, name: str = "snapshot_date") -> DataFrame:

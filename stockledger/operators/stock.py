@@ -12,20 +12,20 @@ from stockledger.functions.numbers import at_least_zero
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.movements import demand_events, receipt_events
 from stockledger.operators.running import earlier_rows, rows_so_far
-from stockledger.operators.series import by_day, closing, each_day, position_days
+from stockledger.operators.series import by_day, closing, cover_period, each_day, position_days, position_totals
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
 
-def movement_days(ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
-    """The ``position_days`` of the active positions, with opening stock, receipts, demand and any extras."""
+def movement_totals(ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
+    """The ``position_totals`` of the active positions, with opening stock, receipts, demand and any extras."""
     events = [
         ledger.opening(),
         receipt_events(ledger.purchase_orders, ledger.period),
         demand_events(ledger.sales_orders, ledger.period),
         *extra_events,
     ]
-    return position_days(ledger.mentions(), events, ledger.period, readings)
+    return position_totals(ledger.mentions(), events, ledger.period, readings)
 
 
 def with_stock(days: DataFrame, window: WindowSpec | None = None) -> DataFrame:
@@ -55,8 +55,8 @@ def with_stock(days: DataFrame, window: WindowSpec | None = None) -> DataFrame:
 
 
 def stock_days(ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
-    """The sparse stock ledger that most reports start from: ``movement_days`` with their stock."""
-    return with_stock(movement_days(ledger, *extra_events, readings=readings))
+    """The sparse stock ledger that most reports start from: the active positions' days with their stock."""
+    return with_stock(cover_period(movement_totals(ledger, *extra_events, readings=readings), ledger.period))
 
 
 def daily_stock(ledger: Ledger) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero, or_zero
-from stockledger.operators.ledger import placed_orders, position_mentions
+from stockledger.operators.ledger import Ledger, placed_orders, position_mentions
 from stockledger.operators.series import each_day, on_its_day, position_days, total_by_day, total_to_date
+from stockledger.operators.stock import stock_days
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
@@ -62,3 +63,9 @@ def in_transit(purchase_orders: DataFrame, sales_orders: DataFrame, period: Peri
         "in_transit_qty",
         "in_transit_no_carry",
     )
+
+
+def stock_and_transit_days(ledger: Ledger, *extra_events: DataFrame) -> DataFrame:
+    """``stock_days`` with ``in_transit_qty``."""
+    transit = period_transit_events(ledger.purchase_orders, ledger.period)
+    return stock_days(ledger, transit, *extra_events).withColumn("in_transit_qty", in_transit_qty())

@@ -25,7 +25,8 @@ def with_file_order(stored: DataFrame) -> DataFrame:
 
 def export_sorted_events(tables: Tables, folder: str) -> DataFrame:
     """Write the distinct sales and purchase orders in sequence, and return each row's place as found in the files."""
-    stored = write_tables({name: sort_events(tables[name].distinct(), *keys) for name, keys in SORT_KEYS.items()}, folder)
+    ordered = {name: sort_events(tables[name].distinct(), *keys) for name, keys in SORT_KEYS.items()}
+    stored = write_tables(ordered, folder)
     return stack(
         with_file_order(stored[name]).select(
             F.lit(name).alias("table_name"),

@@ -35,7 +35,7 @@ class StoredAllocation:
             self.orders.upsert(allocate_orders(ledger), 0)
 
     def correct(self, ledger: Ledger, late_orders: DataFrame) -> None:
-        """Allocate the positions of the late orders again, from a ledger that includes them, and upsert what differs."""
+        """Allocate the late orders' positions again, from a ledger that includes them, and upsert what differs."""
         positions = materialize(late_orders.where(is_demand(ledger.period)).select(*POSITION).distinct())
 
         def affected(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ class StoredAllocation:
 
         inputs = map(affected, (ledger.opening_stock, ledger.purchase_orders, ledger.sales_orders))
         before = affected(self.orders.read()).select(
-            "order_id", F.col("available_qty").alias("available_before"), F.col("fulfilled_qty").alias("fulfilled_before")
+            "order_id",
+            F.col("available_qty").alias("available_before"),
+            F.col("fulfilled_qty").alias("fulfilled_before"),
         )
         differences = (
             allocate_orders(Ledger(*inputs, ledger.period))
@@ -61,7 +63,12 @@ class StoredAllocation:
             self.corrections.read()
             .where(~after.eqNullSafe(before))
             .select(
-                "order_id", *POSITION, "order_date", before.isNull().alias("is_late"), before, after.alias("fulfilled_after")
+                "order_id",
+                *POSITION,
+                "order_date",
+                before.isNull().alias("is_late"),
+                before,
+                after.alias("fulfilled_after"),
             )
         )
 

@@ -20,7 +20,9 @@ def count_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("sku_id", "abc_curve", counting.count_type(F.col("abc_curve")).alias("count_type"))
 
 
-def attach_curve(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, strict: bool = False) -> DataFrame:
+def attach_curve(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, strict: bool = False
+) -> DataFrame:
     """Daily stock with the ABC class of its SKU."""
     return lookups.attach_curve(daily_stock(spark, data_dir, period), *read(spark, data_dir, "products"), strict)
 

@@ -30,7 +30,8 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast each position's demand in the period's last four whole weeks, beside what was ordered."""
     training = weekly_demand.training_span(period)
-    return weekly_demand.demand_forecast(*read(spark, data_dir, "sales_orders"), training, output_folder(spark, out_dir))
+    [sales_orders] = read(spark, data_dir, "sales_orders")
+    return weekly_demand.demand_forecast(sales_orders, training, output_folder(spark, out_dir))
 
 
 def late_delivery_model(

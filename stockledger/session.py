@@ -20,6 +20,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their stages, so generated code is worth keeping, with its compiled form.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,6 +16,9 @@ from stockledger.sources.parquet import Tables
 
 REPLAY_BATCHES = 3
 
+# A table is not cut into files much smaller than this.
+_REPLAY_FILE_BYTES = 512 * 1024
+
 
 def read_arrivals(spark: SparkSession, folder: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in a folder, as a stream with the table's declared schema."""
@@ -30,12 +33,15 @@ def replay(tables: Tables, table_name: str, work_folder: str, n_batches: int = R
     folder, once, so that a restarted job finds the same files.
     """
     spark, source = tables.spark, tables.path(table_name)
-    n_files = len(tables[table_name].inputFiles())
-    if n_files < max(n_batches, 2):
-        source, n_files = f"{work_folder}/arrivals/{table_name}", n_batches * 2
+    stored = files.list_files(spark, source)
+    if len(stored) < max(n_batches, 2):
+        source = f"{work_folder}/arrivals/{table_name}"
         if not files.is_complete(spark, source):
+            files_per_batch = 1 + sum(file.size for file in stored) // (n_batches * _REPLAY_FILE_BYTES)
+            n_files = n_batches * min(files_per_batch, spark.sparkContext.defaultParallelism)
             tables[table_name].repartition(n_files).write.mode("overwrite").parquet(source)
-    return read_arrivals(spark, source, table_name, math.ceil(n_files / n_batches))
+        stored = files.list_files(spark, source)
+    return read_arrivals(spark, source, table_name, math.ceil(len(stored) / n_batches))
 
 
 def _first_of_each_key(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,7 +81,8 @@ class DeliveryBreaches(StreamJob):
         )
         reports = touched.where(F.col("n_events") > 0).select("order_id", "day", "n_events", "n_deliveries")
         is_timely = F.col("day").between(F.col("order_date"), F.col("deadline_date"))
-        n_timely, n_confirming = (or_zero(F.sum(F.when(is_timely, F.col(name)))) for name in ("n_events", "n_deliveries"))
+        n_timely = or_zero(F.sum(F.when(is_timely, F.col("n_events"))))
+        n_confirming = F.count_if(is_timely & (F.col("n_deliveries") > 0))
         verdicts = (
             orders.join(reports, "order_id", "left")
             .groupBy("order_id", "warehouse_id", "deadline_date")

@@ -120,12 +120,14 @@ class OrderSessions(StreamJob):
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
         orders = sales_orders.where(F.col("store_id").isNotNull() & (F.col("requested_qty") > 0))
-        return drop_resends(orders.select("order_id", *self._ROUTE, "sku_id", "recorded_at", "requested_qty"), ["order_id"])
+        columns = ["order_id", *self._ROUTE, "sku_id", "recorded_at", "requested_qty"]
+        return drop_resends(orders.select(*columns), ["order_id"])
 
     def _touched_slots(self, history: DataFrame, batch_no: int) -> DataFrame:
         """The slots of each session that has an order of this batch, with the session's ``first_slot``."""
         in_time = Window.partitionBy(*self._ROUTE).orderBy("slot")
         continues = F.col("first") <= F.lag("last").over(in_time) + F.lit(self.gap)
+        opening_slot = F.when(continues, None).otherwise(F.col("slot"))
         is_touched = F.max("is_new").over(Window.partitionBy(*self._ROUTE, "first_slot"))
         return (
             history.groupBy(*self._ROUTE, "slot")
@@ -134,7 +136,7 @@ class OrderSessions(StreamJob):
                 F.max("last_recorded_at").alias("last"),
                 F.max(F.col(BATCH_NO) == batch_no).alias("is_new"),
             )
-            .withColumn("first_slot", F.max(F.when(continues, None).otherwise(F.col("slot"))).over(rows_so_far(in_time)))
+            .withColumn("first_slot", F.max(opening_slot).over(rows_so_far(in_time)))
             .withColumn("is_touched", is_touched)
             .where("is_touched")
             .select(*self._ROUTE, "slot", "first_slot")

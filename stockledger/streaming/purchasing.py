@@ -35,7 +35,7 @@ def _postings(orders: DataFrame, sign: int) -> DataFrame:
     return (
         orders.where(is_open)
         .dropna(subset=POSITION)
-        .select(*POSITION, "promised_date", F.lit(sign).alias("n_open"), (sign * F.col("ordered_qty")).alias("open_qty"))
+        .withColumns({"n_open": F.lit(sign), "open_qty": sign * F.col("ordered_qty")})
     )
 
 

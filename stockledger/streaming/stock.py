@@ -35,7 +35,8 @@ class StockBalance(StreamJob):
         self.opening_stock = opening_stock
         self.period = period
         position = "sku_id bigint, warehouse_id bigint"
-        self.days = AppendTable(spark, f"{folder}/days", f"{position}, day date, received_qty bigint, requested_qty bigint")
+        totals = "day date, received_qty bigint, requested_qty bigint"
+        self.days = AppendTable(spark, f"{folder}/days", f"{position}, {totals}")
         balance = "stock_qty bigint, received_qty bigint, fulfilled_qty bigint, lost_qty bigint, last_event_date date"
         self.balances = UpsertTable(spark, f"{folder}/stock_balance", f"{position}, {balance}", key=POSITION)
 

@@ -8,7 +8,7 @@ import random
 
 from tests.support import day, moment, write_inputs
 
-NAMES = ["Pá larga", "  CABO-fino azul ", "NA", "", " ", 'a "b", c\\', "two\nlines", "cr\r\nlf", "📦 caixa", "x" * 40_000]
+NAMES = ["Pá", "  CABO-fino azul ", "NA", "", " ", 'a "b", c\\', "two\nlines", "cr\r\nlf", "📦 caixa", "x" * 40_000]
 CATEGORIES = ["Ótica", "Ótica ", "óTICA", "Jardim", "Ab", ""]
 CURVES = ["A", "A", "B", "C", "B ", "a", "D", ""]
 SKUS = [1, 2, 3, 4, 5, 6, 7, 12345, -3, 9_000_000_000]
@@ -99,6 +99,7 @@ class _Maker:
         maybe, choice = self.maybe, self.random.choice
         costs = [1.005, 2.675, 0.0, None, 499.99, 0.125, 10.0, 33.333, 7.5]
         weights = [25.0, 0.0125, -2.0, None, 300.0, 0.0, 12.34, 90.5, 1.0]
+        listed = [*SKUS[:-2], 500]
         suppliers = [1, 1, 2, 3, 4, 50, None, 5, 2]
         return {
             "suppliers": [
@@ -107,9 +108,14 @@ class _Maker:
             ],
             "products": [
                 (sku_id, maybe(name), maybe(choice(CATEGORIES)), *fields)
-                for sku_id, name, *fields in zip([*SKUS[:-2], 500], NAMES[1:], suppliers, costs, weights, [*CURVES, None])
+                for sku_id, name, *fields in zip(listed, NAMES[1:], suppliers, costs, weights, [*CURVES, None])
+            ],
+            "warehouses": [
+                (1, "Norte", "Sul", 4000),
+                (2, " ", None, None),
+                (3, NAMES[5], "", 0),
+                (4, None, "Sul", 900),
             ],
-            "warehouses": [(1, "Norte", "Sul", 4000), (2, " ", None, None), (3, NAMES[5], "", 0), (4, None, "Sul", 900)],
             "stores": [
                 (number, NAMES[number], choice(["Sul", "sul ", None]), warehouse_id)
                 for number, warehouse_id in enumerate([1, 1, 2, None, 99, 3], 1)

@@ -45,7 +45,8 @@ def settings(spark, values):
 def arrow_table(name, rows):
     """An input table from rows given as dicts, or as tuples of its leading columns; the rest is null."""
     schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in COLUMNS[name].items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def table(spark, name, rows):

@@ -41,10 +41,6 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
 
-def count_of(data_dir, statement):
-    return run_sql(data_dir, statement).num_rows
-
-
 def exported_tables(data_dir):
     derived = {
         "sales_orders": "resolve_orders",
@@ -99,7 +95,8 @@ def test_exported_files_are_standard_csv_and_bad_rows_are_listed(spark, awkward_
         rows = zip(*(values.to_pylist() for values in texts))
         assert sorted(records) == sorted(["" if value is None else str(value) for value in row] for row in rows)
     bad_orders = spark.read.parquet(str(tmp_path / "quality" / "bad_orders"))
-    assert set(rows_of(bad_orders, "requested_qty", "reject_reason")) == {(None, "null_quantity"), (-4, "negative_quantity")}
+    reasons = dict(rows_of(bad_orders, "requested_qty", "reject_reason"))
+    assert reasons == {None: "null_quantity", -4: "negative_quantity"}
     unlisted = rows_of(spark.read.parquet(str(tmp_path / "quality" / "unlisted_ids")))
     assert ("stores", "warehouse_id", 99, 1) in unlisted
 
@@ -158,7 +155,8 @@ def test_every_observation_is_either_recorded_or_rejected(spark, awkward_dir, tm
     recorded = counts.record_counts(spark, awkward_dir, out_dir=str(tmp_path))
     rejected = dict(spark.read.parquet(str(tmp_path / "rejected_counts")).groupBy("reject_reason").count().collect())
     assert rejected.keys() == {"null_quantity", "negative_quantity", "outside_period", "inactive_position"}
-    assert recorded.count() + sum(rejected.values()) == count_of(awkward_dir, "SELECT DISTINCT * FROM count_observations")
+    observations = run_sql(awkward_dir, "SELECT DISTINCT * FROM count_observations")
+    assert recorded.count() + sum(rejected.values()) == observations.num_rows
 
 
 def test_shipments_report_their_unlisted_carriers(spark, awkward_dir, tmp_path):
@@ -227,7 +225,8 @@ def test_compaction_bounds_the_batches_read_and_keeps_deletes(spark, tmp_path):
 def test_the_command_line_runs_a_query_for_a_period(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "result")
     cli.main(["daily_stock", "--data", awkward_dir, "--start", "2026-02-01", "--end", "2026-02-10", "--save", saved])
-    assert rows_of(spark.read.parquet(saved)) == rows_of(stock.daily_stock(spark, awkward_dir, Period(day(32), day(41))))
+    expected = stock.daily_stock(spark, awkward_dir, Period(day(32), day(41)))
+    assert rows_of(spark.read.parquet(saved)) == rows_of(expected)
 
 
 def test_the_command_line_refuses_a_reversed_period(awkward_dir, capsys):

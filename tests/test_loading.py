@@ -14,14 +14,16 @@ from stockledger.queries import loading
 from stockledger.schemas import SchemaError
 from stockledger.sources.catalog import Schema
 from stockledger.sources.jdbc import URL_VARIABLE, embedded_database, open_database
-from stockledger.sources.landing import infer_columns, read_landing, restore_landing
+from stockledger.sources.landing import infer_types, read_landing, restore_landing
 from tests.support import rows_of, run_sql, settings, table
 
+HEADER = "id,Note.Text,score,ok,seen,blank"
+
 # Deliberately damaged records, made up for the tests.
 DIRTY_FILES = {
-    "notes.csv/a 1+%.csv": 'id,Note.Text,score,ok,seen,blank\n1," a,""b""\n\nc\\",1,true,2027-01-02 03:04:05,\n\n2,NA,2,,,""\n',
-    "notes.csv/b.csv": 'id,Note.Text,score,ok,seen,blank\r\n 3 ,"x\r\ny",2.5,FALSE,,\r\n4,too few\r\n \r\n5,,,,,,\r\n',
-    "notes.csv/c.csv": "id,Note.Text,score,ok,seen,blank\n",
+    "notes.csv/a 1+%.csv": f'{HEADER}\n1," a,""b""\n\nc\\",1,true,2027-01-02 03:04:05,\n\n2,NA,2,,,""\n',
+    "notes.csv/b.csv": f'{HEADER}\r\n 3 ,"x\r\ny",2.5,FALSE,,\r\n4,too few\r\n \r\n5,,,,,,\r\n',
+    "notes.csv/c.csv": f"{HEADER}\n",
     "words.csv": "word\nword\nWord \n\n\"\"\n2027-01-02",
     "readme.txt": "not a table",
 }
@@ -74,8 +76,11 @@ def test_types_are_inferred_from_all_values(spark, sample_dir, archive):
 
 
 def test_every_landed_table_is_loaded(spark, sample_dir, archive):
+    def n_empty(columns):
+        return sum(fields.count("") for fields in columns.values())
+
     expected = [
-        (name, n_files, len(max(columns.values())), n_rejected, len(columns), sum(f.count("") for f in columns.values()))
+        (name, n_files, len(next(iter(columns.values()))), n_rejected, len(columns), n_empty(columns))
         for name, (n_files, n_rejected, columns) in archive.items()
     ]
     assert rows_of(loading.ingest_directory(spark, sample_dir)) == expected
@@ -103,6 +108,18 @@ def test_dirty_files_load_what_fits_and_quarantine_the_rest(spark, tmp_path):
     assert rejected == [("notes.csv/b.csv", text) for text in (" ", "4,too few", "5,,,,,,")]
 
 
+def test_one_odd_value_far_down_a_file_widens_its_column(spark, tmp_path):
+    usual, odd = "1,1,1,true,,2027-01-02 03:04:05", '2.5,"7",99999999999999999999,1,8,2027-02-30 00:00:00'
+    lines = ["a,b,c,d,e,f", *[usual] * 5000, odd]
+    types = infer_types(read_landing(spark, land(tmp_path, {"long.csv": "\n".join(lines)})))
+    assert types == {"long": ["double", "bigint", "double", "string", "bigint", "string"]}
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    with pytest.raises(SchemaError, match="pipes.csv has a double quote"):
+        ingest(spark, tmp_path, {"pipes.csv": 'id,size\n1,12"\n2,3\n'})
+
+
 def test_a_second_load_replaces_rows_and_columns(spark, tmp_path):
     ingest(spark, tmp_path, {"parts.csv": "a,b\n1,2\n3,4\n"})
     ingest(spark, tmp_path, {"parts.csv": "c\nx\n"})
@@ -121,7 +138,7 @@ def test_multi_line_records_survive_any_split_of_their_file(spark, tmp_path):
     csv.writer(content).writerows([("id", "text"), *records])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
         [landed] = read_landing(spark, land(tmp_path, {"long.csv": content.getvalue()}))
-    assert rows_of(landed.typed(infer_columns([landed])["long"])) == records
+    assert rows_of(landed.typed(infer_types([landed])["long"])) == records
 
 
 def test_a_file_restored_in_chunks_is_still_one_file(spark):

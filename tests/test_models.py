@@ -79,7 +79,8 @@ def test_predicted_lead_times_beat_the_promises(spark, data_dir):
 def changed_from(rows, date_column, first_day, **changes):
     """The rows in another order, with some columns changed from a date on."""
     is_later = F.col(date_column) >= first_day
-    return rows.repartition(3).withColumns({name: F.when(is_later, new).otherwise(rows[name]) for name, new in changes.items()})
+    changed = {name: F.when(is_later, new).otherwise(rows[name]) for name, new in changes.items()}
+    return rows.repartition(3).withColumns(changed)
 
 
 def test_held_out_orders_do_not_inform_the_forecast(spark, awkward_dir, tmp_path):
@@ -95,10 +96,10 @@ def test_held_out_orders_do_not_inform_the_forecast(spark, awkward_dir, tmp_path
 
 def test_held_out_deliveries_do_not_inform_their_scores(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
-    sales, events = tables["sales_orders"], tables["delivery_events"]
+    sales, events, carriers = tables["sales_orders"], tables["delivery_events"], tables["carriers"]
     dated = events.join(sales.select("order_id", "order_date").distinct(), "order_id")
     first, second = (
-        rows_of(late_delivery.late_delivery_model(sales, rows, tables["carriers"], CUTOFF, str(tmp_path)).drop("is_late"))
+        rows_of(late_delivery.late_delivery_model(sales, rows, carriers, CUTOFF, str(tmp_path)).drop("is_late"))
         for rows in (events, changed_from(dated, "order_date", CUTOFF, actual_delivery_date=day(500)))
     )
     scored = run_sql(

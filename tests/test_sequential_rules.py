@@ -145,14 +145,14 @@ def ridge_carrier_effects(data_dir):
     observed = [
         (row["carrier_id"], store_of[row["order_id"]], (row["actual_delivery_date"] - row["ship_date"]).days)
         for row in defined_rows(data_dir, "latest_reports")
-        if row["order_id"] in store_of and None not in (row["carrier_id"], row["ship_date"], row["actual_delivery_date"])
+        if None not in (store_of.get(row["order_id"]), row["carrier_id"], row["ship_date"], row["actual_delivery_date"])
     ]
     carrier, store, days = np.array([row for row in observed if row[2] >= 0]).T
     carriers, stores = np.unique(carrier), np.unique(store)
     design = np.hstack([carrier[:, None] == carriers, store[:, None] == stores]).astype(float)
     penalty = np.diag([0] * len(carriers) + [10] * len(stores))
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ days)
-    return [(each, sum(carrier == each), days[carrier == each].mean(), effect) for each, effect in zip(carriers, effects)]
+    return [(one, sum(carrier == one), days[carrier == one].mean(), effect) for one, effect in zip(carriers, effects)]
 
 
 def test_carrier_effects_minimize_the_penalized_error(spark, data_dir):

@@ -32,7 +32,11 @@ JOBS = {
         lambda tables: [expected_count(tables.spark, tables.folder)],
     ),
     "stream_delivery_status": (DeliveryStatus, ["delivery_events"], lambda tables: []),
-    "stream_delivery_breaches": (DeliveryBreaches, ["sales_orders", "delivery_events"], lambda tables: [DEFAULT_PERIOD]),
+    "stream_delivery_breaches": (
+        DeliveryBreaches,
+        ["sales_orders", "delivery_events"],
+        lambda tables: [DEFAULT_PERIOD],
+    ),
     "stream_open_po_balance": (OpenPurchaseBalance, ["po_changes"], lambda tables: [tables["purchase_orders"]]),
 }
 
@@ -106,5 +110,6 @@ def test_a_breach_waits_for_its_deadline_and_a_delayed_report_lifts_it(spark, tm
     arrive("delivery_events", (1, 2, 1, day(2), None, 50.0, moment(2)))
     arrive("sales_orders", *((order_id, 1, 1, 1, day(on), 1, day(on + 2)) for order_id, on in [(1, 1), (2, 1), (3, 9)]))
     assert rows_of(job.read(), "order_id", "breach") == [(1, "silent"), (2, "undelivered")]
-    arrive("delivery_events", (2, 1, 1, day(2), day(5), 50.0, moment(5, hours=23)), (3, 2, 1, None, day(5), 9.0, moment(6)))
+    just_timely, too_late = moment(5, hours=23), moment(6)
+    arrive("delivery_events", (2, 1, 1, day(2), day(5), 50.0, just_timely), (3, 2, 1, None, day(5), 9.0, too_late))
     assert rows_of(job.finish(), "order_id", "breach") == [(2, "undelivered"), (3, "silent")]

@@ -94,6 +94,7 @@ def test_only_served_orders_ship_and_the_latest_report_describes_them(spark, led
     ]
     tracked = orders.tracked_orders(ledger, table(spark, "delivery_events", reports), *orders.REPORT_COLUMNS)
     resolved = rows_of(orders.resolve_orders(ledger, tracked), "order_id", "fulfilled_qty", "actual_delivery_date")
-    assert resolved == [(1, 4, None), (2, 5, None), (3, 1, day(4)), (4, 0, None), (5, 9, None), (6, 0, None), (7, 39, None)]
+    fulfilled = enumerate([4, 5, 1, 0, 9, 0, 39], 1)
+    assert resolved == [(order_id, quantity, day(4) if order_id == 3 else None) for order_id, quantity in fulfilled]
     shipments = rows_of(orders.build_shipments(tracked), "shipment_id", "order_id", "carrier_id")
     assert shipments == [(1, 1, 6), (2, 2, None), (3, 3, 5), (4, 7, None), (5, 5, None)]
