@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero, or_zero, whole_quotient
 from stockledger.models.linear import clamp
+from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_lead_days, attach_product
 from stockledger.operators.policy import SAFETY_STOCK_DAYS
@@ -78,7 +79,7 @@ def _with_cycles(needs: DataFrame, capacities: DataFrame, settings: PlanSettings
     def with_base(rows: DataFrame) -> DataFrame:
         fixed_cost = settings.order_cost + F.sum(settings.line_cost / multiple)
         best = F.round(clamp(F.sqrt(2 * fixed_cost / F.sum(holding * multiple)), 1, settings.horizon_days), 3)
-        return rows.join(rows.groupBy("source").agg(best.alias("base_days")), "source")
+        return join_summary(rows, rows.groupBy("source").agg(best.alias("base_days")), "source")
 
     def level(cycle_days: Column) -> Column:
         return F.ceil(F.col("rate") * (cycle_days + settings.safety_days))
@@ -93,7 +94,8 @@ def _with_cycles(needs: DataFrame, capacities: DataFrame, settings: PlanSettings
     )
     tightest = economic.join(fits, "warehouse_id").groupBy("source").agg(F.min("fit").alias("fit"))
     cycle_days = (multiple * F.greatest(F.round(base * F.col("fit")), F.lit(1))).cast("bigint")
-    return economic.join(tightest, "source").withColumns({"cycle_days": cycle_days, "full_level": level(cycle_days)})
+    fitted = join_summary(economic, tightest, "source")
+    return fitted.withColumns({"cycle_days": cycle_days, "full_level": level(cycle_days)})
 
 
 def _demand_before(day_no: Column) -> Column:

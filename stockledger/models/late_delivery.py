@@ -16,7 +16,7 @@ from stockledger.models.linear import LinearModel, clamp, log_odds
 from stockledger.models.quality import classifier_quality
 from stockledger.operators.deliveries import delay_days
 from stockledger.operators.orders import reported_orders
-from stockledger.sources.parquet import write_table, write_tables
+from stockledger.sources.parquet import read_table, write_table, write_tables
 from stockledger.sources.scratch import materialize
 
 # The late rate assumed without any history or declaration, and how many deliveries an assumption is worth.
@@ -54,7 +54,7 @@ def _with_features(rows: DataFrame, folder: str) -> DataFrame:
         "promised_too_early": (F.col("allowed") < 0).cast("int"),
     }
     for party in ("carrier", "warehouse"):
-        odds = rows.sparkSession.read.schema(f"{party}_id bigint, {party}_odds double").parquet(f"{folder}/{party}s")
+        odds = read_table(rows.sparkSession, f"{party}_id bigint, {party}_odds double", f"{folder}/{party}s")
         rows = rows.join(odds, f"{party}_id", "left")
         features[f"{party}_odds"] = F.coalesce(f"{party}_odds", log_odds(F.lit(_DEFAULT_LATE_RATE)))
     return rows.withColumns(features)

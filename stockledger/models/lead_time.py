@@ -16,7 +16,7 @@ from stockledger.functions.numbers import at_least_zero, or_zero
 from stockledger.models.linear import LinearModel, clamp
 from stockledger.models.quality import prediction_errors
 from stockledger.operators.lookups import look_up
-from stockledger.sources.parquet import write_table
+from stockledger.sources.parquet import read_table, write_table
 
 # How many receipts the general expectation is worth, and the largest slip that one receipt may contribute.
 _PRIOR_RECEIPTS = 20
@@ -65,7 +65,7 @@ def fit(examples: DataFrame, suppliers: DataFrame, folder: str) -> None:
 def score(examples: DataFrame, suppliers: DataFrame, folder: str) -> DataFrame:
     """Each example's ``predicted_lead_days`` under the saved model."""
     spark = examples.sparkSession
-    records = spark.read.schema(_RECORD_SCHEMA).parquet(f"{folder}/suppliers")
+    records = read_table(spark, _RECORD_SCHEMA, f"{folder}/suppliers")
     expected = LinearModel.load(spark, folder).predict()
     slip = (or_zero("slip_days") + _PRIOR_RECEIPTS * expected) / (or_zero("weight") + _PRIOR_RECEIPTS)
     predicted = at_least_zero(F.col("promised_lead_days") + slip)

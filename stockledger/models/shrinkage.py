@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.operators.counts import count_losses
+from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_product
 from stockledger.sources.scratch import materialize
@@ -23,7 +24,7 @@ def shrinkage_rate_fit(ledger: Ledger, products: DataFrame, count_observations:
     rates = counts.groupBy("group").agg((F.sum(exposure * missing) / F.sum(exposure * exposure)).alias("daily_rate"))
     error = F.avg(F.abs(missing - F.col("daily_rate") * exposure))
     return (
-        counts.join(rates, "group")
+        join_summary(counts, rates, "group")
         .groupBy("group.warehouse_id", "group.category")
         .agg(
             F.count("*").alias("n_counts"),

@@ -117,14 +117,18 @@ def _features() -> dict[str, Column]:
 
 
 def stockout_examples(ledger: Ledger) -> DataFrame:
-    """Features and ``had_stockout`` for each active position and full week that has a day of history."""
+    """Features and ``had_stockout`` for each active position and full week that has a day of history.
+
+    ``first_week`` is the week of the position's first order.
+    """
     period = ledger.period
+    first_week = F.min(F.when(F.col("n_orders") > 0, F.col("week_start"))).over(whole_position())
     return (
         _weeks(ledger)
         .withColumns(_history())
-        .withColumns({**_features(), "had_stockout": F.col("lost_qty") > 0})
+        .withColumns({**_features(), "had_stockout": F.col("lost_qty") > 0, "first_week": first_week})
         .where((F.col("week_start") > period.start) & (F.date_add("week_start", 6) <= period.end))
-        .select(*POSITION, "week_start", "had_stockout", *_features())
+        .select(*POSITION, "week_start", "first_week", "had_stockout", *_features())
     )
 
 
@@ -143,7 +147,8 @@ def score(examples: DataFrame, folder: str) -> DataFrame:
 def stockout_risk_model(ledger: Ledger, cutoff: date, folder: str) -> DataFrame:
     """Learn from weeks that start before the cutoff and score the rest; stores ``model``, ``scores``, ``quality``."""
     examples = materialize(stockout_examples(ledger))
-    fit(examples.where(F.col("week_start") < cutoff), f"{folder}/model")
+    # That a position will sell later on is knowledge of the future too, so such positions teach nothing.
+    fit(examples.where((F.col("week_start") < cutoff) & (F.col("first_week") < cutoff)), f"{folder}/model")
     scores = write_table(score(examples.where(F.col("week_start") >= cutoff), f"{folder}/model"), f"{folder}/scores")
     write_table(classifier_quality(scores, "had_stockout", "stockout_probability"), f"{folder}/quality")
     return scores

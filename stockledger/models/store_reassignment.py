@@ -9,7 +9,7 @@ placed store only ever moves closer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up
@@ -29,6 +29,9 @@ MIN_SAVING = 0.1
 # A lane is estimated only if at least this many stores of the region have been served from that warehouse.
 MIN_NEIGHBOURS = 5
 
+# A warehouse's mean lane into a region starts from the region's mean, which counts for this many stores.
+PRIOR_STORES = 20
+
 MAX_PASSES = 10
 
 
@@ -55,8 +58,13 @@ def _routes(stores: DataFrame, lanes: DataFrame) -> DataFrame:
     """
     regions = stores.select("store_id", F.coalesce(F.lower(F.trim("region")), F.lit("")).alias("region"))
     measured = regions.join(lanes.where(F.col("km").isNotNull()), "store_id")
-    regional = measured.groupBy("region", "warehouse_id").agg(
-        F.round(F.avg("km"), 3).alias("regional_km"), F.count("*").alias("n_neighbours")
+    region = Window.partitionBy("region")
+    region_km = F.sum("total_km").over(region) / F.sum("n_stores").over(region)
+    mean_km = (F.col("total_km") + PRIOR_STORES * region_km) / (F.col("n_stores") + PRIOR_STORES)
+    regional = materialize(
+        measured.groupBy("region", "warehouse_id")
+        .agg(F.sum("km").alias("total_km"), F.count("*").alias("n_stores"))
+        .select("region", "warehouse_id", "n_stores", F.round(mean_km, 3).alias("regional_km"))
     )
     remoteness = (
         measured.join(regional, ["region", "warehouse_id"])
@@ -65,7 +73,7 @@ def _routes(stores: DataFrame, lanes: DataFrame) -> DataFrame:
     )
     estimated = (
         regions.join(remoteness, "store_id", "left")
-        .join(regional.where(F.col("n_neighbours") >= MIN_NEIGHBOURS), "region")
+        .join(regional.where(F.col("n_stores") >= MIN_NEIGHBOURS), "region")
         .withColumn("km", F.round(F.col("regional_km") * F.coalesce("remoteness", F.lit(1)), 1))
     )
     return (

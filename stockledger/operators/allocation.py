@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.dates import days_between
 from stockledger.functions.numbers import at_least_zero, exact, whole_quotient
-from stockledger.operators.frames import stack
+from stockledger.operators.frames import join_summary, stack
 from stockledger.operators.ledger import ORDER_COLUMNS, Ledger
 from stockledger.operators.running import (
     Running,
     accumulate,
     balance_before,
+    crowded_groups,
     id_block,
     latest_before,
     total_before,
@@ -122,7 +123,7 @@ def _largest_remainder_shares(orders: DataFrame) -> DataFrame:
         n_ahead=total_before(F.lit(1)),
     )
     gets_spare = (F.col("n_ahead") < F.col("spare_qty")).cast("int")
-    return ranked.join(spare, POSITION_DAY).withColumn("fulfilled_qty", F.col("share_qty") + gets_spare)
+    return join_summary(ranked, spare, POSITION_DAY).withColumn("fulfilled_qty", F.col("share_qty") + gets_spare)
 
 
 def fair_share_allocation(ledger: Ledger) -> DataFrame:
@@ -167,13 +168,13 @@ def _reserve_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _contenders(short: DataFrame) -> DataFrame:
-    """The short orders that can touch the reserve.
+    """The short orders, less those of crowded positions that cannot touch the reserve.
 
     The reserve stays below the position's largest short order and only falls once a day's stock is gone. So
     after a day's orders of one size add up to that much, the rest of that size are certain to be refused.
     What remains depends on the days and order sizes, not on how many orders the position has.
     """
-    ceilings = short.groupBy(*POSITION).agg(F.max("requested_qty").alias("ceiling"))
+    ceilings = crowded_groups(short, POSITION, F.max("requested_qty").alias("ceiling"))
     queued = accumulate(
         short,
         [*POSITION_DAY, "requested_qty"],
@@ -181,7 +182,8 @@ def _contenders(short: DataFrame) -> DataFrame:
         cuts=[id_block("order_id")],
         same_size_ahead=total_before(F.col("requested_qty")),
     )
-    return queued.join(ceilings, POSITION).where(F.col("same_size_ahead") < F.col("ceiling"))
+    ceiling = F.col("ceiling")
+    return queued.join(ceilings, POSITION, "left").where(ceiling.isNull() | (F.col("same_size_ahead") < ceiling))
 
 
 def whole_order_allocation(ledger: Ledger) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.operators.frames import join_summary
 from stockledger.sources.scratch import materialize
 
 
@@ -18,13 +19,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    moved = join_summary(edges, _lowest_neighbours(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours to its lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "high"), "high")
+    moved = join_summary(edges, _lowest_neighbours(edges, "high"), "high")
     child = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(child.alias("high"), F.col("lowest").alias("low")).distinct()
 

@@ -13,6 +13,7 @@ from stockledger.functions.counting import (
     is_count_due,
 )
 from stockledger.functions.dates import days_between, month_start
+from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_curve
 from stockledger.operators.numbering import number_sorted
@@ -166,7 +167,7 @@ def rejected_counts(count_observations: DataFrame, positions: DataFrame, period:
         .when(F.col("_active").isNull(), "inactive_position")
     )
     return (
-        count_observations.join(positions.withColumn("_active", F.lit(True)), POSITION, "left")
+        join_summary(count_observations, positions.distinct().withColumn("_active", F.lit(True)), POSITION, "left")
         .select(*count_observations.columns, reason.alias("reject_reason"))
         .where(F.col("reject_reason").isNotNull())
         .distinct()

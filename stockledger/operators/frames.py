@@ -38,6 +38,15 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by its own keys, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from the join's shuffle. An aggregate
+    is already partitioned by its keys and would skip that shuffle, so it is redistributed first.
+    """
+    return rows.join(summary.hint("rebalance"), keys, how)
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], *aggregates: Column) -> DataFrame:
     """The row with the greatest ``version`` for each key, beside any aggregates over the key's rows.
 

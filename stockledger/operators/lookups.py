@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.operators.frames import join_summary
+
 # The lead time assumed for planning where a supplier's terms are unknown or implausible, and the longest believed.
 DEFAULT_LEAD_DAYS = 7
 MAX_PLANNING_LEAD_DAYS = 365
@@ -38,10 +40,11 @@ def look_up(rows: DataFrame, master: DataFrame, id_column: str, strict: bool = F
     return rows.join(master, id_column, "left")
 
 
-def flag_listed(rows: DataFrame, master: DataFrame, id_column: str, flag: str) -> DataFrame:
-    """Add a boolean column that says whether the row's id is in the master table."""
-    listed = master.select(id_column, F.lit(True).alias(flag))
-    return look_up(rows, listed, id_column).withColumn(flag, F.col(flag).isNotNull())
+def flag_listed(rows: DataFrame, master: DataFrame, id_column: str, flag: str, may_repeat: bool = False) -> DataFrame:
+    """Add a boolean column that says whether the row's id is in the master table, whose ids ``may_repeat``."""
+    ids = master.select(id_column, F.lit(True).alias(flag))
+    flagged = join_summary(rows, ids.distinct(), id_column, "left") if may_repeat else look_up(rows, ids, id_column)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
 def attach_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:

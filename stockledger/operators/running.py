@@ -84,10 +84,10 @@ def balance_before(change: Column) -> Running:
     return Running(change, F.sum, [_total, _above_lowest])
 
 
-def _crowded_groups(census: DataFrame, keys: list[str]) -> DataFrame:
-    sizes = census.groupBy(*keys).count().where(F.col("count") > segment_rows())
-    largest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_CROWDED_GROUPS)
-    return F.broadcast(largest.select(*keys, F.lit(True).alias("_crowded")))
+def crowded_groups(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """The keys and aggregates of the groups that are larger than a segment, ready for a broadcast join."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *aggregates).where(F.col("_size") > segment_rows())
+    return F.broadcast(groups.orderBy(F.desc("_size"), *keys).limit(MAX_CROWDED_GROUPS).drop("_size"))
 
 
 def _accumulate_segments(
@@ -126,7 +126,7 @@ def accumulate(
     judged crowded by counting the rows of ``census``, by default ``rows``; a table that is cheaper to scan
     will do, since that choice only spreads the work and never changes the result.
     """
-    crowded = _crowded_groups(rows if census is None else census, keys)
+    crowded = crowded_groups(rows if census is None else census, keys, F.lit(True).alias("_crowded"))
     segments = {f"_cut_{level}": F.when(F.col("_crowded"), cut) for level, cut in enumerate(cuts)}
     marked = rows.join(crowded, keys, "left").withColumns(
         {**segments, **{name: each.value for name, each in values.items()}}

@@ -9,6 +9,7 @@ from stockledger.functions.dates import days_between, month_start
 from stockledger.functions.numbers import or_zero, value_at_cost
 from stockledger.operators.allocation import POSITION_DAY, allocate_orders
 from stockledger.operators.deliveries import delay_days
+from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import is_served, tracked_orders
@@ -105,8 +106,7 @@ def lost_sales_attribution(ledger: Ledger) -> DataFrame:
     """
     overdue = overdue_days(ledger.purchase_orders, ledger.period).withColumnRenamed("day", "order_date")
     return (
-        _short_orders(ledger)
-        .join(overdue, POSITION_DAY, "left")
+        join_summary(_short_orders(ledger), overdue, POSITION_DAY, "left")
         .select("order_id", _lost_qty().alias("lost_qty"), "n_overdue", "overdue_qty", "po_id", "supplier_id")
         .fillna(0, ["n_overdue", "overdue_qty"])
     )

@@ -40,7 +40,7 @@ def write_physical_counts(ledger: Ledger, products: DataFrame, count_observation
     """Store ``physical_counts``, and the observations left out in ``rejected_counts``."""
     outputs = {
         "physical_counts": counts.record_counts(ledger, products, count_observations),
-        "rejected_counts": counts.rejected_counts(count_observations, ledger.mentions().distinct(), ledger.period),
+        "rejected_counts": counts.rejected_counts(count_observations, ledger.mentions(), ledger.period),
     }
     return write_tables(outputs, folder)["physical_counts"]
 

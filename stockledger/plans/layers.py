@@ -1,10 +1,12 @@
-"""The catalog's layers: raw tables, staging and intermediate views, and a mart table."""
+"""The catalog's layers over the raw tables: staging and intermediate views, and mart tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators.stock import monthly_roll_forward
 from stockledger.period import Period
@@ -12,13 +14,15 @@ from stockledger.session import run_together
 from stockledger.sources.catalog import Schema
 from stockledger.sources.parquet import Tables
 
-LAYERS = ["raw", "staging", "intermediate", "marts"]
+# The layers in the order they build on each other.
+STAGING, INTERMEDIATE, MARTS = LAYERS = ("staging", "intermediate", "marts")
+
 LEDGER_TABLES = ["opening_stock", "purchase_orders", "sales_orders"]
 
 ACTIVE_POSITIONS_VIEW = """
-SELECT sku_id, warehouse_id FROM staging.purchase_orders GROUP BY sku_id, warehouse_id
+SELECT DISTINCT sku_id, warehouse_id FROM staging.purchase_orders
 UNION
-SELECT sku_id, warehouse_id FROM staging.sales_orders GROUP BY sku_id, warehouse_id
+SELECT DISTINCT sku_id, warehouse_id FROM staging.sales_orders
 """
 
 STOCK_MOVEMENTS_VIEW = """
@@ -36,18 +40,46 @@ WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}' AND requested_qty > 0
 """
 
 
-def publish_layers(tables: Tables, period: Period, folder: str | None = None) -> DataFrame:
-    """Replace each layer after the one it reads, and return ``marts.stock_roll_forward`` from the catalog.
+@dataclass(frozen=True)
+class Model:
+    """A result in one of the ``LAYERS``, defined in SQL over the catalog. A mart may be a function instead."""
+
+    layer: str
+    name: str
+    definition: str | Callable[[SparkSession], DataFrame]
+
+
+def publish(spark: SparkSession, models: Iterable[Model], folder: str | None = None) -> None:
+    """Replace the models layer by layer, and in the given order within one: marts as tables, the rest as views."""
+    schemas = {layer: Schema(spark, layer, folder) for layer in LAYERS}
+    for model in sorted(models, key=lambda model: LAYERS.index(model.layer)):
+        if model.layer == MARTS:
+            rows = model.definition(spark) if callable(model.definition) else spark.sql(model.definition)
+            schemas[MARTS].replace_table(rows, model.name)
+        else:
+            schemas[model.layer].replace_view(model.definition, model.name)
+
 
-    Staging drops repeated rows, and intermediate lists the active positions and the movements of their stock.
-    """
+def stock_models(period: Period) -> list[Model]:
+    """Staging drops repeated rows, intermediate lists positions and their movements, and the mart rolls them up."""
+
+    def roll_forward(spark: SparkSession) -> DataFrame:
+        positions, movements = spark.table("intermediate.active_positions"), spark.table("intermediate.stock_movements")
+        return monthly_roll_forward(positions, movements, period)
+
+    return [
+        *(Model(STAGING, name, f"SELECT DISTINCT * FROM raw.{name}") for name in LEDGER_TABLES),
+        Model(INTERMEDIATE, "active_positions", ACTIVE_POSITIONS_VIEW),
+        Model(INTERMEDIATE, "stock_movements", STOCK_MOVEMENTS_VIEW.format(start=period.start, end=period.end)),
+        Model(MARTS, "stock_roll_forward", roll_forward),
+    ]
+
+
+def publish_layers(tables: Tables, period: Period, folder: str | None = None) -> DataFrame:
+    """Store the ledger's inputs as raw tables, publish the ``stock_models``, and return the mart from the catalog."""
+    spark = tables.spark
     tables.check_schemas(LEDGER_TABLES)
-    raw, staging, intermediate, marts = (Schema(tables.spark, layer, folder) for layer in LAYERS)
-    run_together(tables.spark, [partial(raw.replace_table, tables[name], name) for name in LEDGER_TABLES])
-    for name in LEDGER_TABLES:
-        staging.replace_view(f"SELECT DISTINCT * FROM raw.{name}", name)
-    positions = intermediate.replace_view(ACTIVE_POSITIONS_VIEW, "active_positions")
-    movements = intermediate.replace_view(
-        STOCK_MOVEMENTS_VIEW.format(start=period.start, end=period.end), "stock_movements"
-    )
-    return marts.replace_table(monthly_roll_forward(positions, movements, period), "stock_roll_forward")
+    raw = Schema(spark, folder=folder)
+    run_together(spark, [partial(raw.replace_table, tables[name], name) for name in LEDGER_TABLES])
+    publish(spark, stock_models(period), folder)
+    return spark.table("marts.stock_roll_forward")

@@ -17,6 +17,7 @@ from stockledger.operators.stock import with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.sources import files
+from stockledger.sources.parquet import read_table
 from stockledger.sources.scratch import materialize
 
 _CLOSE_SCHEMA = (
@@ -38,7 +39,7 @@ class MonthCloses:
         return f"{self.folder}/{month.start:%Y-%m}"
 
     def _read(self, *months: Period) -> DataFrame:
-        return self.spark.read.schema(_CLOSE_SCHEMA).parquet(*map(self._path, months))
+        return read_table(self.spark, _CLOSE_SCHEMA, *map(self._path, months))
 
     def _movements(self, span: Period) -> DataFrame:
         return total_by_day(

@@ -34,12 +34,18 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Start independent Spark actions in order, so that small ones leave no cores idle, and await them all."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
-    def inheriting(action: Callable[[], Result]) -> Callable[[], Result]:
-        return inheritable_thread_target(spark)(action)
+def java_class(spark: SparkSession, name: str):
+    """A class in the session's JVM, for the file system and JDBC calls that PySpark does not wrap."""
+    return getattr(spark._jvm, name)
 
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Start independent Spark actions in order, so that small ones leave no cores idle, and await them all."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheriting(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]

@@ -1,7 +1,8 @@
 """Parquet tables that change one numbered batch at a time.
 
 Each batch is a folder of its own and counts only once Spark has marked it complete. Readers therefore always
-see whole batches, and writing a batch number a second time changes nothing.
+see whole batches, and writing a batch number a second time changes nothing. Once a read would have to open
+``max_batches`` folders, the next batch stores the whole table, and the folders before it are no longer read.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from stockledger.operators.frames import latest_per_key, stack
 from stockledger.sources import files
+from stockledger.sources.parquet import read_table
 
 BATCH_NO = "_batch_no"
 IS_DELETED = "is_deleted"
+MAX_BATCHES = 32
 
 _WHOLE_TABLE = "-whole"
 
@@ -24,39 +27,50 @@ def _number(batch_name: str) -> int:
     return int(batch_name.split("-")[1])
 
 
-class _BatchFolders:
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+class _BatchedTable:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, max_batches: int | None = MAX_BATCHES) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = f"{schema}, {BATCH_NO} bigint"
+        self.max_batches = max_batches
 
     def next_batch_no(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
-        names = self._complete()
+        names = self._live()
         return _number(names[-1]) + 1 if names else 0
 
-    def _complete(self) -> list[str]:
-        return files.complete_folders(self.spark, self.folder)
+    def _live(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table. Batches are written in turn, so only the last can be incomplete."""
+        names = [name for name in files.list_names(self.spark, self.folder) if before is None or _number(name) < before]
+        if names and not files.is_complete(self.spark, f"{self.folder}/{names[-1]}"):
+            names.pop()
+        whole = [place for place, name in enumerate(names) if name.endswith(_WHOLE_TABLE)]
+        return names[max(whole, default=0) :]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = [files.literal_pattern(f"{self.folder}/{name}") for name in names]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_table(self.spark, self.schema, *(f"{self.folder}/{name}" for name in names))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _write(self, rows: DataFrame, batch_no: int, suffix: str = "") -> None:
-        if batch_no < self.next_batch_no():
+    def _store(self, rows: DataFrame, batch_no: int) -> None:
+        live, name = self._live(), f"batch-{batch_no:010d}"
+        if live and batch_no <= _number(live[-1]):
             # A stream that replays a batch still has to compute it, or its state would not be saved.
             rows.write.format("noop").mode("overwrite").save()
-        else:
-            numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
-            numbered.write.mode("overwrite").parquet(f"{self.folder}/batch-{batch_no:010d}{suffix}")
+            return
+        numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
+        if self.max_batches and len(live) >= self.max_batches:
+            numbered, name = self._merge(stack([numbered, self._scan(live)])), name + _WHOLE_TABLE
+        numbered.write.mode("overwrite").parquet(f"{self.folder}/{name}")
 
 
-class AppendTable(_BatchFolders):
-    """A table to which each batch adds rows."""
+class AppendTable(_BatchedTable):
+    """A table to which each batch adds rows. With ``max_batches=None`` its rows are never rewritten."""
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows, unless this batch has been added already."""
-        self._write(rows, batch_no)
+        self._store(rows, batch_no)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -64,18 +78,17 @@ class AppendTable(_BatchFolders):
 
     def read_numbered(self) -> DataFrame:
         """All rows, each with the number of its batch in ``BATCH_NO``."""
-        return self._scan(self._complete())
+        return self._scan(self._live())
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan([name for name in self._complete() if _number(name) == batch_no]).drop(BATCH_NO)
+        return self._scan(self._live(batch_no + 1)[-1:]).where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
 
 
-class UpsertTable(_BatchFolders):
+class UpsertTable(_BatchedTable):
     """A table with one row per key: the one with the greatest ``version``, or else from the latest batch.
 
-    A batch stores only its own rows, and a row with ``IS_DELETED`` set removes its key. Once a read would have to
-    merge ``max_batches``, the next batch stores the whole table; older folders are then no longer read.
+    A batch stores only its own rows, and a row with ``IS_DELETED`` set removes its key.
     """
 
     def __init__(
@@ -85,33 +98,29 @@ class UpsertTable(_BatchFolders):
         schema: str,
         key: Sequence[str],
         version: Sequence[str] = (),
-        max_batches: int = 16,
+        max_batches: int = MAX_BATCHES,
     ) -> None:
-        super().__init__(spark, folder, f"{schema}, {IS_DELETED} boolean")
+        super().__init__(spark, folder, f"{schema}, {IS_DELETED} boolean", max_batches)
         self.key = list(key)
         self.version = [*version, BATCH_NO]
-        self.max_batches = max_batches
 
-    def _live(self, before: int | None) -> list[str]:
-        names = [name for name in self._complete() if before is None or _number(name) < before]
-        whole = [place for place, name in enumerate(names) if name.endswith(_WHOLE_TABLE)]
-        return names[max(whole, default=0) :]
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Apply rows with distinct keys, unless this batch has been applied already."""
-        live = self._live(batch_no)
-        if len(live) < self.max_batches:
-            self._write(rows, batch_no)
-        else:
-            merged = stack([self._scan(live), rows.withColumn(BATCH_NO, F.lit(batch_no))])
-            self._write(latest_per_key(merged, self.key, self.version), batch_no, _WHOLE_TABLE)
+        self._store(rows, batch_no)
+
+    def read_versions(self) -> DataFrame:
+        """Every stored row, superseded or not. That takes no shuffle, and filters on any column reach the files."""
+        return self._scan(self._live())
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were ``before`` a batch; ``matching`` narrows them down by key columns."""
         live = self._live(before)
         rows = self._scan(live)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
         if len(live) > 1:
-            rows = latest_per_key(rows, self.key, self.version)
+            rows = self._merge(rows)
         return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED, BATCH_NO)

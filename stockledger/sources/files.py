@@ -8,7 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from stockledger.session import java_class
+
 _COMMIT_MARKER = "_SUCCESS"
+_HIDDEN = ("_", ".")
 
 
 class Entry(NamedTuple):
@@ -22,10 +25,16 @@ class Entry(NamedTuple):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -41,11 +50,22 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     for status in system.listStatus(location):
         found = status.getPath().toString()
         name = found.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
+        if not name.startswith(_HIDDEN):
             entries.append(Entry(name, found, status.isDirectory(), status.getLen(), status.getModificationTime()))
     return sorted(entries)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Just the names of ``list_entries``, fetched from the JVM in one piece however many there are."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    _, *names = f",{listing[1:-1]}".split(f",{qualified(spark, folder)}/")
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
 def list_files(spark: SparkSession, path: str) -> list[Entry]:
     """The data files at or below the path, in name order."""
     files = []
@@ -64,12 +84,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names, in order, of the folders in ``parent`` to which a Spark write has finished."""
-    system, pattern = _locate(spark, f"{literal_pattern(parent)}/*/{_COMMIT_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name under ``parent``, to be removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -6,9 +6,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stockledger.schemas import COLUMNS, check_schema, ddl
 from stockledger.session import run_together
+from stockledger.sources.files import literal_pattern
+
+
+def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read Parquet whose schema is known, which spares the job that would look it up."""
+    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
 
 
 class Tables:
@@ -23,12 +30,12 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(COLUMNS[name])).parquet(self.path(name))
+        return read_table(self.spark, ddl(COLUMNS[name]), self.path(name))
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` unless the stored tables have their declared columns and types."""
         for name in names:
-            check_schema(self.spark.read.parquet(self.path(name)), name)
+            check_schema(self.spark.read.parquet(literal_pattern(self.path(name))), name)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +43,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_table(rows.sparkSession, rows.schema, path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

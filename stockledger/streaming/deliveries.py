@@ -70,12 +70,18 @@ class DeliveryBreaches(StreamJob):
         )
         return drop_resends(stack([orders, reports]), ["order_id", "event_id"])
 
+    def _touched_entries(self, batch_no: int) -> DataFrame:
+        """All log entries of the batch's orders. Ids grow with time, so their lowest lets Spark skip older files."""
+        order_ids = self.log.read_batch(batch_no).select("order_id")
+        [lowest] = order_ids.agg(F.min("order_id")).first()
+        return self.log.read().where(F.col("order_id") >= F.lit(lowest)).join(order_ids, "order_id", "left_semi")
+
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         entries = rows.groupBy("order_id", "warehouse_id", "deadline_date", "day").agg(
             F.count("event_id").alias("n_events"), F.count("actual_delivery_date").alias("n_deliveries")
         )
         self.log.append(entries, batch_no)
-        touched = self.log.read().join(self.log.read_batch(batch_no).select("order_id"), "order_id", "left_semi")
+        touched = self._touched_entries(batch_no)
         orders = touched.where(F.col("n_events") == 0).select(
             "order_id", "warehouse_id", "deadline_date", F.col("day").alias("order_date")
         )

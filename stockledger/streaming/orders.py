@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.dates import days_between, time_slot, week_start
 from stockledger.functions.numbers import at_least_zero, or_zero
-from stockledger.operators.frames import stack
+from stockledger.operators.frames import join_summary, stack
 from stockledger.operators.ledger import ORDER_COLUMNS
 from stockledger.operators.lookups import flag_listed
 from stockledger.operators.running import rows_so_far
@@ -29,9 +29,9 @@ class OrderIntake(StreamJob):
         self.stores = stores
         order_schema = ddl(COLUMNS["sales_orders"])
         judged_schema = f"{order_schema}, intake_status string, days_late bigint"
-        self.received = AppendTable(spark, f"{folder}/received", order_schema)
-        self.accepted = AppendTable(spark, f"{folder}/accepted", judged_schema)
-        self.quarantined = AppendTable(spark, f"{folder}/quarantined", judged_schema)
+        self.received = AppendTable(spark, f"{folder}/received", order_schema, max_batches=None)
+        self.accepted = AppendTable(spark, f"{folder}/accepted", judged_schema, max_batches=None)
+        self.quarantined = AppendTable(spark, f"{folder}/quarantined", judged_schema, max_batches=None)
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
         return drop_resends(sales_orders, ["order_id"])
@@ -114,15 +114,25 @@ class OrderSessions(StreamJob):
             "first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz, n_orders bigint"
         )
         self.slots = AppendTable(spark, f"{folder}/slots", f"{span}, sku_id bigint, requested_qty bigint")
-        self.sessions = UpsertTable(
-            spark, f"{folder}/live_sessions", f"{span}, n_skus bigint, requested_qty bigint", key=[*self._ROUTE, "slot"]
-        )
+        session = f"{span}, n_skus bigint, requested_qty bigint, last_slot bigint"
+        self.sessions = UpsertTable(spark, f"{folder}/live_sessions", session, key=[*self._ROUTE, "slot"])
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
         orders = sales_orders.where(F.col("store_id").isNotNull() & (F.col("requested_qty") > 0))
         columns = ["order_id", *self._ROUTE, "sku_id", "recorded_at", "requested_qty"]
         return drop_resends(orders.select(*columns), ["order_id"])
 
+    def _history(self, batch_no: int) -> DataFrame:
+        """The stored slots that the batch can affect: on its routes, and from the oldest session it can reach."""
+        batch = self.slots.read_batch(batch_no)
+        [earliest] = batch.agg(F.min("slot")).first()
+        if earliest is None:
+            return self.slots.read_numbered().limit(0)
+        reachable = self.sessions.read_versions().where(F.col("last_slot") >= earliest - 1)
+        [since] = reachable.agg(F.least(F.min("slot"), F.lit(earliest))).first()
+        routes = batch.select(*self._ROUTE).distinct()
+        return join_summary(self.slots.read_numbered().where(F.col("slot") >= since), routes, self._ROUTE, "left_semi")
+
     def _touched_slots(self, history: DataFrame, batch_no: int) -> DataFrame:
         """The slots of each session that has an order of this batch, with the session's ``first_slot``."""
         in_time = Window.partitionBy(*self._ROUTE).orderBy("slot")
@@ -151,8 +161,7 @@ class OrderSessions(StreamJob):
             F.sum("requested_qty").alias("requested_qty"),
         )
         self.slots.append(new_slots, batch_no)
-        routes = self.slots.read_batch(batch_no).select(*self._ROUTE).distinct()
-        history = self.slots.read_numbered().join(routes, self._ROUTE, "left_semi")
+        history = self._history(batch_no)
         touched = self._touched_slots(history, batch_no)
         sessions = (
             history.join(touched, [*self._ROUTE, "slot"])
@@ -163,6 +172,7 @@ class OrderSessions(StreamJob):
                 F.sum("n_orders").alias("n_orders"),
                 F.count_distinct("sku_id").alias("n_skus"),
                 F.sum("requested_qty").alias("requested_qty"),
+                F.max("slot").alias("last_slot"),
             )
         )
         absorbed = touched.where(F.col("slot") != F.col("first_slot")).drop("first_slot")
@@ -171,8 +181,8 @@ class OrderSessions(StreamJob):
     def read(self) -> DataFrame:
         """The closed sessions: those that the latest order seen is more than the gap beyond."""
         latest = self.slots.read().agg(F.max("last_recorded_at")).scalar()
-        return self.sessions.read().where(F.col("last_recorded_at") + F.lit(self.gap) < latest).drop("slot")
+        return self.sessions.read().where(F.col("last_recorded_at") + F.lit(self.gap) < latest).drop("slot", "last_slot")
 
     def finish(self) -> DataFrame:
         """Close the sessions that are still open, and store all of them as the table ``sessions``."""
-        return write_table(self.sessions.read().drop("slot"), f"{self.folder}/sessions")
+        return write_table(self.sessions.read().drop("slot", "last_slot"), f"{self.folder}/sessions")

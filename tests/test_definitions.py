@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, run_sql
 DEFINED_QUERIES = sorted(commands().keys() & set(defined_names()))
 
 # These replace the same tables of the catalog, so they take turns.
-CATALOG_QUERIES = {"conform", "publish_layers", "replace_table"}
+CATALOG_QUERIES = {"publish_layers", "replace_table"}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])

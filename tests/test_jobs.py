@@ -15,13 +15,14 @@ from stockledger.operators.frames import small_table
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import UnlistedIdError
 from stockledger.plans import export
+from stockledger.plans.layers import Model, publish
 from stockledger.plans.month_close import MonthCloses
 from stockledger.plans.purchase_order_table import PurchaseOrderTable
 from stockledger.plans.restatement import StoredAllocation
 from stockledger.queries import counts, orders, purchasing, shipping, stock, tables
 from stockledger.queries.definitions import sql_definition
 from stockledger.schemas import SchemaError
-from stockledger.sources.batches import UpsertTable
+from stockledger.sources.batches import AppendTable, UpsertTable
 from stockledger.sources.catalog import Schema
 from stockledger.sources.parquet import Tables
 from tests.support import assert_matches_definition, day, defined_rows, rows_of, run_sql, write_inputs
@@ -169,6 +170,18 @@ def test_events_come_in_serving_order(spark, awkward_dir):
     assert order_ids == [row["order_id"] for row in defined_rows(awkward_dir, "sort_events")]
 
 
+def test_models_are_published_in_layer_order_and_replaced(spark, tmp_path):
+    for n_rows in (3, 5):
+        models = [
+            Model("marts", "demo_total", "SELECT count(*) AS n FROM staging.demo_rows"),
+            Model("staging", "demo_rows", f"SELECT * FROM range({n_rows})"),
+        ]
+        publish(spark, models, str(tmp_path))
+        assert rows_of(spark.table("marts.demo_total")) == [(n_rows,)]
+    kinds = [spark.catalog.getTable(name).tableType for name in ("staging.demo_rows", "marts.demo_total")]
+    assert kinds == ["VIEW", "EXTERNAL"]
+
+
 def test_later_months_close_without_the_events_of_earlier_ones(spark, awkward_dir, tmp_path):
     ledger = Ledger.of(Tables(spark, awkward_dir), DEFAULT_PERIOD)
     closes = MonthCloses(ledger, str(tmp_path))
@@ -222,6 +235,14 @@ def test_compaction_bounds_the_batches_read_and_keeps_deletes(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2
 
 
+def test_a_compacted_log_keeps_its_rows_and_their_batches(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path / "odd [name]"), "id bigint", max_batches=2)
+    for number in (0, 1, 2, 2, 3):
+        log.append(spark.range(number, number + 1), number)
+    assert rows_of(log.read()) == [(0,), (1,), (2,), (3,)]
+    assert [rows_of(log.read_batch(number)) for number in range(4)] == [[(0,)], [(1,)], [(2,)], [(3,)]]
+
+
 def test_the_command_line_runs_a_query_for_a_period(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "result")
     cli.main(["daily_stock", "--data", awkward_dir, "--start", "2026-02-01", "--end", "2026-02-10", "--save", saved])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stockledger.plans.ingest import ingest_directory, load_database
 from stockledger.plans.order_files import FILE_COLUMNS, conform_order_files
 from stockledger.queries import loading
-from stockledger.schemas import SchemaError
+from stockledger.schemas import COLUMNS, SchemaError, conform
 from stockledger.sources.catalog import Schema
+from stockledger.sources.csv import read_csv_inferred, widen_raw_types
 from stockledger.sources.jdbc import URL_VARIABLE, embedded_database, open_database
 from stockledger.sources.landing import infer_types, read_landing, restore_landing
 from tests.support import rows_of, run_sql, settings, table
@@ -126,6 +127,23 @@ def test_a_second_load_replaces_rows_and_columns(spark, tmp_path):
     assert [row.asDict() for row in spark.table("raw.parts").collect()] == [{"c": "x"}]
 
 
+def test_inferred_types_widen_to_the_raw_layer(spark, tmp_path):
+    landing = land(tmp_path, {"mixed.csv": 'day,n,x,flag,note.text\n2026-01-01,1,98.0,True,NA\n,,,,"a\nb"\n'})
+    raw = widen_raw_types(read_csv_inferred(spark, landing, multi_line=True))
+    assert [data_type for _, data_type in raw.dtypes] == ["string", "bigint", "double", "boolean", "string"]
+    assert rows_of(raw) == [(None, None, None, None, "a\nb"), ("2026-01-01", 1, 98.0, True, "NA")]
+
+
+def test_a_raw_table_is_conformed_to_its_declared_columns(spark):
+    raw = spark.sql(
+        """SELECT '2026-01-02 03:00:00' AS recorded_at, 98.0D AS counted_qty, '2026-01-02' AS count_date,
+                  'ignored' AS remark, 2 AS warehouse_id, 1 AS sku_id"""
+    )
+    conformed = conform(raw, "count_observations")
+    assert conformed.dtypes == list(COLUMNS["count_observations"].items())
+    assert rows_of(conformed) == [(1, 2, date(2026, 1, 2), 98, datetime(2026, 1, 2, 3))]
+
+
 def test_an_empty_folder_loads_nothing(spark, tmp_path):
     assert ingest(spark, tmp_path, {}).collect() == []
     with embedded_database(spark) as database:

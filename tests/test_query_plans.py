@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stockledger import DEFAULT_PERIOD
 from stockledger.cli import commands
 from stockledger.operators.allocation import allocate_orders
+from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.running import DEFAULT_SEGMENT_ROWS
 from stockledger.sources.scratch import SHARED_FOLDER_SETTING, materialize
-from tests.support import day, table
+from tests.support import day, settings, table
 
 REPORTS = [
     "allocate_orders",
@@ -72,6 +73,22 @@ def test_one_position_on_one_day_is_allocated_by_many_tasks(spark):
     assert max(right_per_task) < n_orders / 3
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, capsys):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(300_000, numPartitions=8).withColumns({"key": key, "payload": F.xxhash64("id")})
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(spark, as_if_large):
+        joined = join_summary(rows, rows.groupBy("key").count(), "key").agg(F.max("count"), F.max("payload"))
+        assert joined.collect()[0][0] == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     [path] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

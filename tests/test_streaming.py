@@ -99,6 +99,16 @@ def test_a_late_order_joins_two_sessions_and_the_last_one_closes_at_the_end(spar
     assert rows_of(job.finish(), "first_recorded_at", "n_orders") == [(eight, 3), (just_too_late, 1)]
 
 
+def test_a_session_grows_over_batches_that_arrive_in_time_order(spark, tmp_path):
+    job, inbox = OrderSessions(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "sales_orders")
+    for minutes in ([0, 600, 625, 650, 675], [600], [705, 730]):
+        rows = [(minute, minute % 2, 1, 1, day(1), 1, None, moment(1, minutes=minute)) for minute in minutes]
+        inbox.deliver("sales_orders", arrow_table("sales_orders", rows))
+        sessions = job.run(*inbox.streams)
+    expected = [(moment(1), 1, 1), (moment(1, hours=10), 6, 2)]
+    assert rows_of(sessions, "first_recorded_at", "n_orders", "n_skus") == expected
+
+
 def test_a_breach_waits_for_its_deadline_and_a_delayed_report_lifts_it(spark, tmp_path):
     job = DeliveryBreaches(spark, str(tmp_path / "job"), DEFAULT_PERIOD)
     inbox = Inbox(spark, tmp_path, "sales_orders", "delivery_events")
