@@ -12,11 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockledger.period import Period
+from stockledger.session import apply_plan_settings
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    apply_plan_settings(stacked.sparkSession)
+    return stacked
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

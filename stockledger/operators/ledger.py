@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero
+from stockledger.operators.frames import stack
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.sources.parquet import Tables
@@ -50,7 +51,7 @@ def placed_orders(purchase_orders: DataFrame, *extra: str) -> DataFrame:
 
 def position_mentions(purchase_orders: DataFrame, sales_orders: DataFrame) -> DataFrame:
     """The position of every purchase and sales row, whatever its date or quantity, repeats included."""
-    return purchase_orders.select(*POSITION).unionByName(sales_orders.select(*POSITION))
+    return stack([purchase_orders.select(*POSITION), sales_orders.select(*POSITION)])
 
 
 def active_keys(purchase_orders: DataFrame, sales_orders: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ class Ledger:
         """All that enters stock, as ``lot_date`` and ``lot_qty``: receipts, and opening stock with no ``po_id``."""
         received = self.receipts(*extra).withColumnsRenamed({"received_date": "lot_date", "received_qty": "lot_qty"})
         opening = self.opening().withColumnsRenamed({"day": "lot_date", "opening_qty": "lot_qty"})
-        return received.unionByName(opening.where(F.col("lot_qty") > 0), allowMissingColumns=True)
+        return stack([received, opening.where(F.col("lot_qty") > 0)])
 
     def mentions(self) -> DataFrame:
         """The position of every purchase and sales row."""

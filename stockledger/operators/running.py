@@ -108,7 +108,8 @@ def _accumulate_segments(
     )
     starts = _accumulate_segments(summaries, keys, cuts[:-1], cuts[-1:], values)
     seeded = stack([rows.withColumn("_own", F.lit(True)), starts.withColumn("_own", F.lit(False))])
-    return run(seeded, "_own", *order).where("_own").drop("_own")
+    # Rows that come partitioned by their keys would satisfy the window as they are, and a crowd would stay together.
+    return run(seeded.repartition(*keys, *cuts), "_own", *order).where("_own").drop("_own")
 
 
 def accumulate(

@@ -13,13 +13,17 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# What the library's plans rely on. They are applied to whichever session the library is used with.
+_PLAN_SETTINGS = {
+    # Spark 4.1 may plan on a union keeping its inputs' partitioning and then run it without, which gives wrong rows.
+    "spark.sql.unionOutputPartitioning": "false",
+    # Split a skewed join even where the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their stages, so generated code is worth keeping, with its compiled form.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -30,10 +34,23 @@ _SETTINGS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("stockledger").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("stockledger").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that the session leaves open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+def apply_plan_settings(spark: SparkSession) -> None:
+    """Give a session the settings that the library's plans rely on, unless it has chosen otherwise."""
+    apply_defaults(spark, _PLAN_SETTINGS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

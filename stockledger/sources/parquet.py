@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockledger.schemas import COLUMNS, check_schema, ddl
-from stockledger.session import run_together
+from stockledger.session import apply_plan_settings, run_together
 from stockledger.sources.files import literal_pattern
 
 
@@ -22,6 +22,7 @@ class Tables:
     """The input tables in a folder, each a file or folder ``NAME.parquet``, read as ``tables[NAME]``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        apply_plan_settings(spark)
         self.spark = spark
         self.folder = folder
 

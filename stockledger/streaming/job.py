@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockledger.session import is_local
+from stockledger.session import apply_defaults, is_local
 
 # State that is never evicted belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -27,13 +27,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    applied = apply_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 

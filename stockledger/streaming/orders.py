@@ -181,7 +181,8 @@ class OrderSessions(StreamJob):
     def read(self) -> DataFrame:
         """The closed sessions: those that the latest order seen is more than the gap beyond."""
         latest = self.slots.read().agg(F.max("last_recorded_at")).scalar()
-        return self.sessions.read().where(F.col("last_recorded_at") + F.lit(self.gap) < latest).drop("slot", "last_slot")
+        is_closed = F.col("last_recorded_at") + F.lit(self.gap) < latest
+        return self.sessions.read().where(is_closed).drop("slot", "last_slot")
 
     def finish(self) -> DataFrame:
         """Close the sessions that are still open, and store all of them as the table ``sessions``."""

@@ -7,17 +7,18 @@ import pytest
 from stockledger.operators.running import SEGMENT_ROWS_SETTING
 from stockledger.session import get_session
 from tests.awkward import write_awkward_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    for_tests = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*]", for_tests)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -25,9 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def short_segments(spark):
     """Makes every group of more than four rows crowded, so that small inputs take the paths meant for hot keys."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(SEGMENT_ROWS_SETTING)
+    with settings(spark, {SEGMENT_ROWS_SETTING: "4"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -32,14 +32,17 @@ def moment(number, **offset):
 @contextmanager
 def settings(spark, values):
     """Session settings that hold within a block."""
-    earlier = {key: spark.conf.get(key) for key in values}
+    earlier = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def arrow_table(name, rows):

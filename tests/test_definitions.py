@@ -9,10 +9,13 @@ import pytest
 from stockledger.cli import commands
 from stockledger.operators.running import SEGMENT_ROWS_SETTING
 from stockledger.queries.definitions import defined_names, sql_definition
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 DEFINED_QUERIES = sorted(commands().keys() & set(defined_names()))
 
+# Gives small tables the plans of large ones: groups are cut into segments, and joins shuffle.
+AS_IF_LARGE = {SEGMENT_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # These replace the same tables of the catalog, so they take turns.
 CATALOG_QUERIES = {"publish_layers", "replace_table"}
 
@@ -21,18 +24,16 @@ CATALOG_QUERIES = {"publish_layers", "replace_table"}
 def results(request, spark):
     """Spark's and DuckDB's result of each selected query. Small queries mostly plan, so several run at once."""
     data_dir, catalog = request.getfixturevalue(request.param), Lock()
-    if request.param == "awkward_dir":
-        spark.conf.set(SEGMENT_ROWS_SETTING, "16")
 
     def both(name):
         with catalog if name in CATALOG_QUERIES else nullcontext():
             return commands()[name](spark, data_dir).toArrow(), run_sql(data_dir, sql_definition(name))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {case["name"]: pool.submit(both, case["name"]) for case in selected if case["results"] == request.param}
-    pool.shutdown(cancel_futures=True)
-    spark.conf.unset(SEGMENT_ROWS_SETTING)
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
+        pool = ThreadPoolExecutor(4)
+        yield {case["name"]: pool.submit(both, case["name"]) for case in selected if case["results"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED_QUERIES)

@@ -65,6 +65,7 @@ def test_one_position_on_one_day_is_allocated_by_many_tasks(spark):
     one = F.lit(1).cast("bigint")
     sales = spark.range(n_orders).toDF("order_id")
     sales = sales.withColumns({"sku_id": one, "warehouse_id": one, "order_date": F.lit(day(9)), "requested_qty": one})
+    sales = materialize(sales).repartition("sku_id", "warehouse_id")
     opening = table(spark, "opening_stock", [(1, 1, 1_000_000)])
     allocated = allocate_orders(Ledger(opening, table(spark, "purchase_orders", []), sales, DEFAULT_PERIOD))
     is_right = F.col("available_qty") == F.greatest(1_000_000 - F.col("order_id"), F.lit(0))
