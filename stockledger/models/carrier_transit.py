@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import small_table
 from stockledger.operators.deliveries import transit_days
-from stockledger.operators.frames import small_table
 from stockledger.operators.orders import reported_orders
 from stockledger.sources.scratch import materialize
 

@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.numbers import at_least_zero, or_zero, whole_quotient
-from stockledger.models.linear import clamp
-from stockledger.operators.frames import join_summary
+from stockledger.frames import join_summary
+from stockledger.functions.numbers import at_least_zero, clamp, or_zero, whole_quotient
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_lead_days, attach_product
 from stockledger.operators.policy import SAFETY_STOCK_DAYS

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.numbers import or_zero
-from stockledger.models.linear import LinearModel, clamp, log_odds
+from stockledger.functions.numbers import clamp, or_zero
+from stockledger.models.linear import LinearModel, log_odds
 from stockledger.models.quality import classifier_quality
 from stockledger.operators.deliveries import delay_days
 from stockledger.operators.orders import reported_orders

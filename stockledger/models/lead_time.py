@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.dates import days_between
-from stockledger.functions.numbers import at_least_zero, or_zero
-from stockledger.models.linear import LinearModel, clamp
+from stockledger.functions.numbers import at_least_zero, clamp, or_zero
+from stockledger.models.linear import LinearModel
 from stockledger.models.quality import prediction_errors
 from stockledger.operators.lookups import look_up
 from stockledger.sources.parquet import read_table, write_table

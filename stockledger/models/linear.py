@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.functions.numbers import clamp
 from stockledger.sources import files
 
 # Keeps the fit finite when features are collinear or separate the labels perfectly.
@@ -62,11 +63,6 @@ class LinearModel:
         return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value held between two bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def log_odds(probability: Column) -> Column:
     """The log-odds of a probability, kept finite."""
     bounded = clamp(probability, 0.001, 0.999)

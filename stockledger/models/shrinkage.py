@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import join_summary
 from stockledger.operators.counts import count_losses
-from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_product
 from stockledger.sources.scratch import materialize

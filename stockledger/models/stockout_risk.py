@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.dates import week_start
-from stockledger.functions.numbers import or_zero
-from stockledger.models.linear import LinearModel, clamp
+from stockledger.functions.numbers import clamp, or_zero
+from stockledger.models.linear import LinearModel
 from stockledger.models.quality import classifier_quality
 from stockledger.operators.ledger import Ledger, placed_orders
 from stockledger.operators.running import earlier_rows

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up
-from stockledger.operators.frames import stack
 from stockledger.operators.ledger import demand_orders
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import latest_reports

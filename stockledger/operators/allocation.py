@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import join_summary, stack
 from stockledger.functions.dates import days_between
 from stockledger.functions.numbers import at_least_zero, exact, whole_quotient
-from stockledger.operators.frames import join_summary, stack
 from stockledger.operators.ledger import ORDER_COLUMNS, Ledger
 from stockledger.operators.running import (
     Running,

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.numbers import or_zero
 from stockledger.operators.components import component_roots
-from stockledger.operators.frames import stack
 from stockledger.operators.ledger import is_demand
 from stockledger.period import Period
 from stockledger.sources.scratch import materialize

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.dates import time_slot
-from stockledger.operators.frames import stack
 from stockledger.operators.running import Running, accumulate, id_block, latest_before, total_before
 from stockledger.schemas import COLUMNS
 from stockledger.sources.scratch import materialize

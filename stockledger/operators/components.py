@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import join_summary
+from stockledger.frames import join_summary
 from stockledger.sources.scratch import materialize
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import join_summary
 from stockledger.functions.counting import (
     DAILY_SHRINKAGE_RATE,
     count_type,
@@ -13,7 +14,6 @@ from stockledger.functions.counting import (
     is_count_due,
 )
 from stockledger.functions.dates import days_between, month_start
-from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_curve
 from stockledger.operators.numbering import number_sorted

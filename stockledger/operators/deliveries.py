@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import latest_per_key, stack
 from stockledger.functions import freight
 from stockledger.functions.dates import days_between, month_start
 from stockledger.functions.numbers import or_zero, share
 from stockledger.operators.allocation import allocate_orders
-from stockledger.operators.frames import latest_per_key, stack
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import REPORT_VERSION, latest_reports, reported_orders, shippable_orders

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.numbers import at_least_zero
-from stockledger.operators.frames import stack
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.sources.parquet import Tables

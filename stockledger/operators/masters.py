@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.labels import site_label, sku_code
-from stockledger.operators.frames import stack
 
 
 def _labelled(rows: DataFrame, kind: str, label: Column) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import latest_per_key
 from stockledger.operators.allocation import allocate_orders
-from stockledger.operators.frames import latest_per_key
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import look_up
 from stockledger.operators.numbering import assign_ids

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.dates import days_between
 from stockledger.functions.numbers import or_zero
-from stockledger.operators.frames import stack
 from stockledger.operators.ledger import ORDER_COLUMNS, Ledger, active_keys
 from stockledger.operators.movements import daily_demand
 from stockledger.operators.purchasing import lead_times

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import stack
+from stockledger.frames import stack
 from stockledger.operators.running import accumulate, id_block, latest_before
 
 

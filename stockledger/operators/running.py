@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.numbers import or_zero, whole_quotient
-from stockledger.operators.frames import stack
 
 SEGMENT_ROWS_SETTING = "spark.stockledger.segmentRows"
 DEFAULT_SEGMENT_ROWS = 65_536

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.numbers import or_zero
-from stockledger.operators.frames import stack
 from stockledger.operators.running import rows_so_far
 from stockledger.period import Period
 from stockledger.schemas import POSITION

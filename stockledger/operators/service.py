@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import join_summary
 from stockledger.functions.dates import days_between, month_start
 from stockledger.functions.numbers import or_zero, value_at_cost
 from stockledger.operators.allocation import POSITION_DAY, allocate_orders
 from stockledger.operators.deliveries import delay_days
-from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import is_served, tracked_orders
@@ -62,15 +62,17 @@ def order_outcomes(ledger: Ledger, delivery_events: DataFrame, stores: DataFrame
         .when(delay_days() > 0, "late")
         .otherwise("perfect")
     )
-    return (
+    counts = {"n_orders": F.count("*"), **{f"n_{name}": F.count_if(F.col("outcome") == name) for name in OUTCOMES}}
+    per_store = (
         tracked_orders(ledger, delivery_events, "actual_delivery_date")
-        .select("store_id", month_start("order_date").alias("month_start"), outcome.alias("outcome"))
-        .join(stores.select("store_id", F.col("region").alias("store_region")), "store_id", "left")
+        .withColumn("outcome", outcome)
+        .groupBy("store_id", month_start("order_date").alias("month_start"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return (
+        per_store.join(stores.select("store_id", F.col("region").alias("store_region")), "store_id", "left")
         .groupBy("store_region", "month_start")
-        .agg(
-            F.count("*").alias("n_orders"),
-            *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("perfect_rate", F.col("n_perfect") / F.col("n_orders"))
     )
 

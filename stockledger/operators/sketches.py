@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import clip_to_period
 from stockledger.functions.dates import days_between, month_start
-from stockledger.operators.frames import clip_to_period
 from stockledger.operators.ledger import is_demand
 from stockledger.operators.orders import reported_orders
 from stockledger.period import Period

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import stack
+from stockledger.frames import stack
 from stockledger.operators.numbering import sort_events
 from stockledger.sources.parquet import Tables, write_tables
 

@@ -7,9 +7,9 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.dates import month_start
 from stockledger.functions.numbers import or_zero
-from stockledger.operators.frames import stack
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.movements import demand_events, receipt_events
 from stockledger.operators.series import closing, total_by_day
@@ -17,7 +17,7 @@ from stockledger.operators.stock import with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.sources import files
-from stockledger.sources.parquet import read_table
+from stockledger.sources.parquet import read_table, write_table
 from stockledger.sources.scratch import materialize
 
 _CLOSE_SCHEMA = (
@@ -57,12 +57,13 @@ class MonthCloses:
 
     def _close(self, month: Period, movements: DataFrame) -> None:
         days = with_stock(stack([self._brought_forward(month).withColumn("day", F.lit(month.eve)), movements]))
-        days.groupBy(*POSITION).agg(
+        close = days.groupBy(*POSITION).agg(
             month_start(F.lit(month.start)).alias("month_start"),
             closing("theoretical_stock").alias("closing_qty"),
             F.sum(or_zero("fulfilled_to_date") + F.col("fulfilled_qty")).alias("fulfilled_to_date"),
             F.sum(or_zero("lost_to_date") + F.col("lost_qty")).alias("lost_to_date"),
-        ).write.mode("overwrite").parquet(self._path(month))
+        )
+        write_table(close, self._path(month))
 
     def is_closed(self, month: Period) -> bool:
         """Whether the month's close has been stored completely."""

@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.frames import small_table, stack
 from stockledger.functions.text import csv_fields, read_date, read_integer
-from stockledger.operators.frames import small_table, stack
 from stockledger.schemas import COLUMNS, SchemaError
 from stockledger.sources.landing import read_landing
 from stockledger.sources.parquet import write_tables

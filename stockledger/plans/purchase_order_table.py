@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockledger.frames import latest_per_key
 from stockledger.operators.changes import PO_COLUMNS, PO_VERSION, changed_states, starting_states
-from stockledger.operators.frames import latest_per_key
 from stockledger.schemas import COLUMNS, ddl
 from stockledger.sources.batches import UpsertTable
 

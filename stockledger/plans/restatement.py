@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.allocation import allocate_orders
-from stockledger.operators.ledger import Ledger, is_demand
+from stockledger.operators.ledger import ORDER_COLUMNS, Ledger, is_demand
 from stockledger.schemas import POSITION
 from stockledger.sources.batches import AppendTable, UpsertTable
 from stockledger.sources.scratch import materialize
@@ -41,14 +41,15 @@ class StoredAllocation:
         def affected(rows: DataFrame) -> DataFrame:
             return rows.join(positions, POSITION, "left_semi")
 
-        inputs = map(affected, (ledger.opening_stock, ledger.purchase_orders, ledger.sales_orders))
+        sales_orders = materialize(affected(ledger.sales_orders.select(*ORDER_COLUMNS)))
+        narrowed = Ledger(affected(ledger.opening_stock), affected(ledger.purchase_orders), sales_orders, ledger.period)
         before = affected(self.orders.read()).select(
             "order_id",
             F.col("available_qty").alias("available_before"),
             F.col("fulfilled_qty").alias("fulfilled_before"),
         )
         differences = (
-            allocate_orders(Ledger(*inputs, ledger.period))
+            allocate_orders(narrowed)
             .join(before, "order_id", "left")
             .where(~F.col("available_qty").eqNullSafe(F.col("available_before")))
         )

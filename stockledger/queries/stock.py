@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.operators import frames, ledger, movements, policy, series, stock, transit
+from stockledger import frames
+from stockledger.operators import ledger, movements, policy, series, stock, transit
 from stockledger.operators.numbering import sort_snapshots as in_snapshot_order
 from stockledger.period import DEFAULT_PERIOD, Period
 from stockledger.plans import derive

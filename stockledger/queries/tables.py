@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import frames, masters, numbering
+from stockledger import frames
+from stockledger.operators import masters, numbering
 from stockledger.period import DEFAULT_PERIOD, Period
 from stockledger.plans import event_export, export, input_check, layers, rebuild
 from stockledger.queries._inputs import output_folder, read

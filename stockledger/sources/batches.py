@@ -1,6 +1,6 @@
 """Parquet tables that change one numbered batch at a time.
 
-Each batch is a folder of its own and counts only once Spark has marked it complete. Readers therefore always
+Each batch is a folder of its own and counts only once it is marked complete. Readers therefore always
 see whole batches, and writing a batch number a second time changes nothing. Once a read would have to open
 ``max_batches`` folders, the next batch stores the whole table, and the folders before it are no longer read.
 """
@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import latest_per_key, stack
+from stockledger.frames import latest_per_key, stack
 from stockledger.sources import files
-from stockledger.sources.parquet import read_table
+from stockledger.sources.parquet import read_table, write_table
 
 BATCH_NO = "_batch_no"
 IS_DELETED = "is_deleted"
@@ -62,7 +62,7 @@ class _BatchedTable:
         numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
         if self.max_batches and len(live) >= self.max_batches:
             numbered, name = self._merge(stack([numbered, self._scan(live)])), name + _WHOLE_TABLE
-        numbered.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+        write_table(numbered, f"{self.folder}/{name}")
 
 
 class AppendTable(_BatchedTable):

@@ -84,6 +84,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that a write has finished, on clusters where Spark is set not to do so itself."""
+    if not is_complete(spark, folder):
+        write_text(spark, f"{folder}/{_COMMIT_MARKER}", "")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name under ``parent``, to be removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

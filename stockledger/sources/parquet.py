@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from stockledger.schemas import COLUMNS, check_schema, ddl
 from stockledger.session import apply_plan_settings, run_together
-from stockledger.sources.files import literal_pattern
+from stockledger.sources.files import literal_pattern, mark_complete
 
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
@@ -44,6 +44,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    mark_complete(rows.sparkSession, path)
     return read_table(rows.sparkSession, rows.schema, path)
 
 

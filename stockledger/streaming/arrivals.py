@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.schemas import COLUMNS, ddl
 from stockledger.sources import files
-from stockledger.sources.parquet import Tables
+from stockledger.sources.parquet import Tables, write_table
 
 REPLAY_BATCHES = 3
 
@@ -39,7 +39,7 @@ def replay(tables: Tables, table_name: str, work_folder: str, n_batches: int = R
         if not files.is_complete(spark, source):
             files_per_batch = 1 + sum(file.size for file in stored) // (n_batches * _REPLAY_FILE_BYTES)
             n_files = n_batches * min(files_per_batch, spark.sparkContext.defaultParallelism)
-            tables[table_name].repartition(n_files).write.mode("overwrite").parquet(source)
+            write_table(tables[table_name].repartition(n_files), source)
         stored = files.list_files(spark, source)
     return read_arrivals(spark, source, table_name, math.ceil(len(stored) / n_batches))
 

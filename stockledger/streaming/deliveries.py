@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.frames import latest_per_key, stack
 from stockledger.functions.numbers import or_zero
-from stockledger.operators.frames import latest_per_key, stack
 from stockledger.operators.ledger import is_demand
 from stockledger.operators.orders import REPORT_COLUMNS, REPORT_VERSION
 from stockledger.period import Period

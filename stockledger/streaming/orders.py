@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import join_summary, stack
 from stockledger.functions.dates import days_between, time_slot, week_start
 from stockledger.functions.numbers import at_least_zero, or_zero
-from stockledger.operators.frames import join_summary, stack
 from stockledger.operators.ledger import ORDER_COLUMNS
 from stockledger.operators.lookups import flag_listed
 from stockledger.operators.running import rows_so_far

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import stack
+from stockledger.frames import stack
 from stockledger.plans.purchase_order_table import PurchaseOrderTable
 from stockledger.schemas import POSITION
 from stockledger.sources.batches import IS_DELETED, AppendTable, UpsertTable

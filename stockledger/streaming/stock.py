@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.functions.numbers import at_least_zero
-from stockledger.operators.frames import stack
 from stockledger.operators.ledger import is_demand, is_receipt
 from stockledger.operators.series import closing, total_by_day
 from stockledger.operators.stock import with_stock

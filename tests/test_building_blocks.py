@@ -9,8 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stockledger.frames import small_table
 from stockledger.operators.components import component_roots
-from stockledger.operators.frames import small_table
 from stockledger.operators.numbering import assign_ids
 from stockledger.operators.queues import match_queues
 from stockledger.operators.running import accumulate, balance_before, id_block, latest_before, total_before

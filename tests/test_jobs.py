@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockledger import DEFAULT_PERIOD, Period, cli
-from stockledger.operators.frames import small_table
+from stockledger.frames import small_table
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import UnlistedIdError
 from stockledger.plans import export

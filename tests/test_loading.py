@@ -6,16 +6,18 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockledger.plans.ingest import ingest_directory, load_database
 from stockledger.plans.order_files import FILE_COLUMNS, conform_order_files
 from stockledger.queries import loading
 from stockledger.schemas import COLUMNS, SchemaError, conform
+from stockledger.sources.archive import restore_landing
 from stockledger.sources.catalog import Schema
 from stockledger.sources.csv import read_csv_inferred, widen_raw_types
 from stockledger.sources.jdbc import URL_VARIABLE, embedded_database, open_database
-from stockledger.sources.landing import infer_types, read_landing, restore_landing
+from stockledger.sources.landing import infer_types, read_landing
 from tests.support import rows_of, run_sql, settings, table
 
 HEADER = "id,Note.Text,score,ok,seen,blank"
@@ -223,6 +225,21 @@ def test_a_failed_database_load_leaves_the_earlier_table(spark, tmp_path):
         assert rows_of(database.table("words"), "id") == [(number,) for number in range(50)]
 
 
+def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, name, **options):
+        monkeypatch.undo()
+        write(writer, url, name, **options)
+        write(writer, url, name, mode="append", **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    with embedded_database(spark) as database:
+        database.create_schema()
+        database.replace_table(spark.range(20), "numbers")
+        assert database.table("numbers").count() == 20
+
+
 def test_the_environment_may_name_the_database(spark, monkeypatch):
     with embedded_database(spark) as named:
         monkeypatch.setenv(URL_VARIABLE, named.url)

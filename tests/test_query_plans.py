@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stockledger import DEFAULT_PERIOD
 from stockledger.cli import commands
+from stockledger.frames import join_summary
 from stockledger.operators.allocation import allocate_orders
-from stockledger.operators.frames import join_summary
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.running import DEFAULT_SEGMENT_ROWS
 from stockledger.sources.scratch import SHARED_FOLDER_SETTING, materialize

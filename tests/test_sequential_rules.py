@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from stockledger import DEFAULT_PERIOD
+from stockledger.frames import small_table
 from stockledger.models.carrier_transit import carrier_adjusted_transit
 from stockledger.operators.baskets import co_ordered_skus
-from stockledger.operators.frames import small_table
 from stockledger.operators.loads import pack_loads
 from stockledger.queries import orders, planning, shipping
 from stockledger.sources.parquet import Tables
