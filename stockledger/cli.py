@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stockledger.operators.lookups import UnlistedIdError
 from stockledger.period import DEFAULT_PERIOD, Period
 from stockledger.queries import (
     counts,
@@ -24,6 +26,7 @@ from stockledger.queries import (
     streams,
     tables,
 )
+from stockledger.schemas import SchemaError
 from stockledger.session import get_session
 
 _MODULES = [
@@ -65,6 +68,10 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
             command.add_argument(option, type=date.fromisoformat, default=day, help="of the period (%(default)s)")
     if "strict" in takes:
         command.add_argument("--strict", action="store_true", help="fail on ids missing from the master tables")
+    for name, parameter in takes.items():
+        if (number := type(parameter.default)) in (int, float):
+            option = f"--{name.replace('_', '-')}"
+            command.add_argument(option, type=number, default=parameter.default, metavar="N", help="(%(default)s)")
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not the screen")
 
 
@@ -86,7 +93,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             options["period"] = Period(options.pop("start"), options.pop("end"))
         except ValueError as error:
             parser.error(str(error))
-    result = query(get_session(), **options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        result = query(get_session(), **options)
+    except (SchemaError, UnlistedIdError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
         result.write.parquet(save)
     else:

@@ -41,7 +41,7 @@ def _occurrences(text: Column, character: str) -> Column:
 
 def has_open_quote(line: Column) -> Column:
     """Whether a line holds an odd number of double quotes, so that it begins or ends a multi-line record."""
-    return _occurrences(line, '"') % 2 == 1
+    return line.contains('"') & (_occurrences(line, '"') % 2 == 1)
 
 
 def _quoted_fields(record: Column) -> Column:

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from stockledger.operators import counts, orders, snapshots
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import require_listed, unlisted_ids
+from stockledger.operators.policy import SAFETY_STOCK_DAYS
 from stockledger.operators.validation import bad_quantities
 from stockledger.sources.parquet import write_table, write_tables
 
 
 def write_snapshots(
-    ledger: Ledger, products: DataFrame, count_observations: DataFrame, folder: str, strict: bool = False
+    ledger: Ledger,
+    products: DataFrame,
+    count_observations: DataFrame,
+    folder: str,
+    strict: bool = False,
+    safety_stock_days: int = SAFETY_STOCK_DAYS,
 ) -> DataFrame:
     """Store ``inventory_snapshots`` and the ``unlisted_skus`` among them; in strict mode those are an error."""
     if strict:
         require_listed(ledger.mentions(), products, "sku_id")
-    days = snapshots.snapshot_days(ledger, products, count_observations)
+    days = snapshots.snapshot_days(ledger, products, count_observations, safety_stock_days)
     outputs = {
         "inventory_snapshots": snapshots.inventory_snapshots(days),
         "unlisted_skus": unlisted_ids(ledger.mentions(), products, "sku_id"),

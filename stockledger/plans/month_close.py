@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from stockledger.sources import files
 from stockledger.sources.parquet import read_table, write_table
 from stockledger.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _CLOSE_SCHEMA = (
     "sku_id bigint, warehouse_id bigint, month_start date, "
     "closing_qty bigint, fulfilled_to_date bigint, lost_to_date bigint"
@@ -64,6 +67,7 @@ class MonthCloses:
             F.sum(or_zero("lost_to_date") + F.col("lost_qty")).alias("lost_to_date"),
         )
         write_table(close, self._path(month))
+        _log.info("closed the month ending %s", month.end)
 
     def is_closed(self, month: Period) -> bool:
         """Whether the month's close has been stored completely."""

@@ -43,9 +43,15 @@ def days_since_count(spark: SparkSession, data_dir: str, period: Period = DEFAUL
     return count_schedule(spark, data_dir, period).drop("count_type", "is_due")
 
 
-def expected_count(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def expected_count(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    daily_shrinkage_rate: float = counting.DAILY_SHRINKAGE_RATE,
+) -> DataFrame:
     """What each scheduled count should find once normal shrinkage is allowed for."""
-    return counts.expected_count(read_ledger(spark, data_dir, period), *read(spark, data_dir, "products"))
+    [products] = read(spark, data_dir, "products")
+    return counts.expected_count(read_ledger(spark, data_dir, period), products, daily_shrinkage_rate)
 
 
 def last_known_physical(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

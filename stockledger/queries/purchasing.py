@@ -22,9 +22,11 @@ def promise_date(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return purchasing.promise_date(*read(spark, data_dir, "purchase_orders", "products", "suppliers"), strict)
 
 
-def replenishment_calendar(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Twelve order dates per SKU, spread so that the last delivery still falls within the period."""
-    return purchasing.replenishment_calendar(*read(spark, data_dir, "products", "suppliers"), period)
+def replenishment_calendar(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n_orders: int = purchasing.ORDERS_PER_PERIOD
+) -> DataFrame:
+    """Order dates for each SKU, spread evenly so that the last delivery still falls within the period."""
+    return purchasing.replenishment_calendar(*read(spark, data_dir, "products", "suppliers"), period, n_orders)
 
 
 def classify_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,9 @@ def attach_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.attach_demand(active_keys(spark, data_dir), mean_order_size(spark, data_dir))
 
 
-def stock_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_policy(spark: SparkSession, data_dir: str, safety_stock_days: int = policy.SAFETY_STOCK_DAYS) -> DataFrame:
     """Safety stock and reorder point of each active position under the simple, order-size rule."""
-    return policy.stock_policy(*read(spark, data_dir, "purchase_orders", "sales_orders"))
+    return policy.stock_policy(*read(spark, data_dir, "purchase_orders", "sales_orders"), safety_stock_days)
 
 
 def inventory_snapshots(
@@ -100,10 +100,12 @@ def inventory_snapshots(
     period: Period = DEFAULT_PERIOD,
     out_dir: str | None = None,
     strict: bool = False,
+    safety_stock_days: int = policy.SAFETY_STOCK_DAYS,
 ) -> DataFrame:
     """Store the daily inventory table, which joins up stock, policy, transit, class and shelf count."""
     others = read(spark, data_dir, "products", "count_observations")
-    return derive.write_snapshots(read_ledger(spark, data_dir, period), *others, output_folder(spark, out_dir), strict)
+    folder = output_folder(spark, out_dir)
+    return derive.write_snapshots(read_ledger(spark, data_dir, period), *others, folder, strict, safety_stock_days)
 
 
 def incremental_month_close(

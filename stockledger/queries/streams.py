@@ -1,6 +1,6 @@
 """The streaming jobs, fed from the stored tables until they have caught up.
 
-A second run with the same ``out_dir`` resumes the job and takes in the files added to a table's folder since.
+A second run with the same ``out_dir`` resumes the job and takes in the rows added to the tables since.
 """
 
 from __future__ import annotations

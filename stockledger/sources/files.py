@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from typing import NamedTuple
@@ -74,6 +75,11 @@ def list_files(spark: SparkSession, path: str) -> list[Entry]:
     return files
 
 
+def fingerprint(*facts: object) -> str:
+    """A short name for a state of the inputs, such as their listings, that changes when they do."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:20]
+
+
 def literal_pattern(path: str) -> str:
     """The pattern that matches just this path, for readers that would expand its wildcard characters."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

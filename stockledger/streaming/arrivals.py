@@ -21,7 +21,7 @@ _REPLAY_FILE_BYTES = 512 * 1024
 
 
 def read_arrivals(spark: SparkSession, folder: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, as a stream with the table's declared schema."""
+    """The files that arrive in a folder, or in those matching a pattern, as a stream with the table's declared schema."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(ddl(COLUMNS[table_name])).options(**options).parquet(folder)
 
@@ -29,19 +29,20 @@ def read_arrivals(spark: SparkSession, folder: str, table_name: str, files_per_b
 def replay(tables: Tables, table_name: str, work_folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
 
-    A folder with enough files is streamed where it lies. Any other table is first cut into files in the work
-    folder, once, so that a restarted job finds the same files.
+    A folder with enough files is streamed where it lies. Any other table is cut into files in the work folder, and
+    again whenever it has changed; the jobs take the rows they have seen before as resends.
     """
-    spark, source = tables.spark, tables.path(table_name)
-    stored = files.list_files(spark, source)
-    if len(stored) < max(n_batches, 2):
-        source = f"{work_folder}/arrivals/{table_name}"
-        if not files.is_complete(spark, source):
-            files_per_batch = 1 + sum(file.size for file in stored) // (n_batches * _REPLAY_FILE_BYTES)
-            n_files = n_batches * min(files_per_batch, spark.sparkContext.defaultParallelism)
-            write_table(tables[table_name].repartition(n_files), source)
-        stored = files.list_files(spark, source)
-    return read_arrivals(spark, source, table_name, math.ceil(len(stored) / n_batches))
+    spark, stored = tables.spark, files.list_files(tables.spark, tables.path(table_name))
+    copies = f"{work_folder}/arrivals/{table_name}"
+    if len(stored) >= max(n_batches, 2) and not files.exists(spark, copies):
+        source = files.literal_pattern(tables.path(table_name))
+        return read_arrivals(spark, source, table_name, math.ceil(len(stored) / n_batches))
+    n_bytes = sum(file.size for file in stored)
+    files_per_batch = min(1 + n_bytes // (n_batches * _REPLAY_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    copy = f"{copies}/{files.fingerprint(stored)}"
+    if not files.is_complete(spark, copy):
+        write_table(tables[table_name].repartition(n_batches * files_per_batch), copy)
+    return read_arrivals(spark, f"{files.literal_pattern(copies)}/*", table_name, files_per_batch)
 
 
 def _first_of_each_key(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -254,3 +254,9 @@ def test_the_command_line_refuses_a_reversed_period(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily_stock", "--data", awkward_dir, "--start", "2027-01-01"])
     assert "reversed period" in capsys.readouterr().err
+
+
+def test_the_command_line_ends_with_a_message_when_strict_mode_fails(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["route_orders", "--data", awkward_dir, "--strict"])
+    assert "stockledger: unlisted store_id" in capsys.readouterr().err

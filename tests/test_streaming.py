@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from stockledger import DEFAULT_PERIOD
 from stockledger.queries.counts import expected_count
+from stockledger.queries.streams import stream_delivery_status
 from stockledger.sources.parquet import Tables
 from stockledger.streaming.arrivals import read_arrivals
 from stockledger.streaming.deliveries import DeliveryBreaches, DeliveryStatus
 from stockledger.streaming.orders import OrderIntake, OrderSessions, RollingDemand
 from stockledger.streaming.purchasing import OpenPurchaseBalance
 from stockledger.streaming.stock import CountAlerts, StockBalance
-from tests.support import arrow_table, assert_matches_definition, day, moment, rows_of, settings
+from tests.support import arrow_table, assert_matches_definition, day, moment, rows_of, settings, write_inputs
 
 # Each job with the tables it streams, and its other arguments.
 JOBS = {
@@ -82,6 +83,22 @@ def test_a_job_resumes_after_writing_a_batch_that_was_never_confirmed(spark, awk
     assert_matches_definition(run(job_class, 1), awkward_dir, name)
 
 
+def test_a_second_catch_up_takes_in_rows_added_to_the_table(spark, tmp_path):
+    reports = [(1, 7, 1, day(2), None, 50.0, moment(2)), (2, 7, 1, day(2), day(4), 50.0, moment(4))]
+    for n_reports, status in ((1, "shipped"), (2, "delivered")):
+        data_dir = write_inputs(tmp_path / "data", delivery_events=reports[:n_reports])
+        states = stream_delivery_status(spark, data_dir, out_dir=str(tmp_path / "job"))
+        assert rows_of(states, "order_id", "delivery_status") == [(7, status)]
+
+
+def test_a_folder_of_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    Tables(spark, awkward_dir)["delivery_events"].repartition(6).write.parquet(f"{tmp_path}/delivery_events.parquet")
+    states = stream_delivery_status(spark, str(tmp_path), out_dir=str(tmp_path / "job"))
+    assert_matches_definition(states, awkward_dir, "stream_delivery_status")
+    assert not (tmp_path / "job" / "arrivals").exists()
+    assert len(list((tmp_path / "job" / "delivery_status").iterdir())) == 3
+
+
 def test_a_late_order_joins_two_sessions_and_the_last_one_closes_at_the_end(spark, tmp_path):
     job, inbox = OrderSessions(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "sales_orders")
 
