@@ -17,7 +17,7 @@ from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotien
 from stockledger.operators.ledger import demand_orders
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import latest_reports
-from stockledger.operators.running import accumulate, id_block, total_before
+from stockledger.operators.running import accumulate, id_cuts, total_before
 from stockledger.period import Period
 from stockledger.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def _admitted(applicants: DataFrame, warehouse: str, merit: Column) -> DataFrame
         applicants.withColumn("turn", -F.floor(10 * F.log1p(1000 * merit))),
         [warehouse],
         order=["turn", "store_id"],
-        cuts=[F.col("turn"), id_block("store_id")],
+        cuts=[F.col("turn"), *id_cuts("store_id")],
         units_ahead=total_before(F.col("load_units")),
     )
     return queued.where(F.col("units_ahead") + F.col("load_units") <= F.col("room"))

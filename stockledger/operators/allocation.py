@@ -17,7 +17,7 @@ from stockledger.operators.running import (
     accumulate,
     balance_before,
     crowded_groups,
-    id_block,
+    id_cuts,
     latest_before,
     total_before,
 )
@@ -31,7 +31,7 @@ POSITION_DAY = [*POSITION, "order_date"]
 def _in_serving_order(rows: DataFrame, census: DataFrame, *ties: str, **values: Running) -> DataFrame:
     """Accumulate per position by date and order id. A row without an order id comes first on its day."""
     order = ["order_date", "order_id", *ties]
-    return accumulate(rows, POSITION, order, [F.col("order_date"), id_block("order_id")], census, **values)
+    return accumulate(rows, POSITION, order, [F.col("order_date"), *id_cuts("order_id")], census, **values)
 
 
 def _orders_and_supply(ledger: Ledger, *extra: str) -> DataFrame:
@@ -87,7 +87,7 @@ def backorder_allocation(ledger: Ledger) -> DataFrame:
         queued.withColumn("unit", F.when(is_order, last_unit).otherwise(F.col("supplied_before") + 1)),
         POSITION,
         order=["unit", "order_id"],
-        cuts=[id_block("unit")],
+        cuts=id_cuts("unit"),
         last_supply=latest_before(F.when(~is_order, supply)),
     ).where(is_order)
 
@@ -119,7 +119,7 @@ def _largest_remainder_shares(orders: DataFrame) -> DataFrame:
         shares,
         POSITION_DAY,
         order=["priority", "order_id"],
-        cuts=[F.col("priority"), id_block("order_id")],
+        cuts=[F.col("priority"), *id_cuts("order_id")],
         n_ahead=total_before(F.lit(1)),
     )
     gets_spare = (F.col("n_ahead") < F.col("spare_qty")).cast("int")
@@ -175,11 +175,13 @@ def _contenders(short: DataFrame) -> DataFrame:
     What remains depends on the days and order sizes, not on how many orders the position has.
     """
     ceilings = crowded_groups(short, POSITION, F.max("requested_qty").alias("ceiling"))
+    if ceilings is None:
+        return short
     queued = accumulate(
         short,
         [*POSITION_DAY, "requested_qty"],
         order=["order_id"],
-        cuts=[id_block("order_id")],
+        cuts=id_cuts("order_id"),
         same_size_ahead=total_before(F.col("requested_qty")),
     )
     ceiling = F.col("ceiling")

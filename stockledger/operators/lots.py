@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockledger.operators.allocation import serve_orders
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.queues import match_queues
-from stockledger.operators.running import accumulate, id_block, total_before
+from stockledger.operators.running import accumulate, id_cuts, total_before
 from stockledger.operators.series import total_to_date, whole_position
 from stockledger.operators.stock import stock_days
 from stockledger.schemas import POSITION
@@ -27,7 +27,7 @@ def fifo_lot_trace(ledger: Ledger) -> DataFrame:
         ledger.lots("supplier_id").withColumnRenamed("lot_qty", "qty"),
         POSITION,
         order=["lot_date", "po_id"],
-        cuts=[F.col("lot_date"), id_block("po_id")],
+        cuts=[F.col("lot_date"), *id_cuts("po_id")],
         census=ledger.purchase_orders,
         ahead=total_before(F.col("qty")),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.frames import stack
-from stockledger.operators.running import accumulate, id_block, latest_before
+from stockledger.operators.running import accumulate, id_cuts, latest_before
 
 
 def _marks(queue: DataFrame, keys: list[str], side: str) -> DataFrame:
@@ -32,7 +32,7 @@ def match_queues(
         stack([_marks(takers, keys, "taker"), _marks(givers, keys, "giver")]),
         keys,
         order=["ahead", "is_taker"],
-        cuts=[id_block("ahead")],
+        cuts=id_cuts("ahead"),
         census=census,
         current_taker=latest_before(F.col("taker")),
         current_giver=latest_before(F.col("giver")),

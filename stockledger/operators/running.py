@@ -1,9 +1,9 @@
 """Running totals over groups of any size.
 
 A window sorts each group in one task, which is fine until a single position holds a large part of the
-table. ``accumulate`` therefore cuts crowded groups into segments. It sums up each segment, runs over
-those summaries to find the value that each segment starts from, and adds that value to the segment as a
-leading row. The segments are then independent and share one window with the ordinary groups.
+table. ``accumulate`` therefore counts the groups first and cuts the crowded ones into segments. It sums up
+each segment, runs over those summaries to find the value that each segment starts from, and adds that value
+to the segment as a leading row. The segments are then independent and share one window with the other groups.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockledger.frames import stack
+from stockledger.frames import small_table, stack
 from stockledger.functions.numbers import or_zero, whole_quotient
 
 SEGMENT_ROWS_SETTING = "spark.stockledger.segmentRows"
@@ -35,6 +35,11 @@ def id_block(column: str) -> Column:
     return whole_quotient(F.col(column), segment_rows())
 
 
+def id_cuts(column: str) -> list[Column]:
+    """A coarse and a fine cut on ids. However 64-bit ids are scattered, neither level has more than 2**24 parts."""
+    return [F.shiftright(id_block(column), 24), id_block(column)]
+
+
 class Running(NamedTuple):
     """A value to accumulate: how a segment's values combine, and the window steps that give what precedes a row."""
 
@@ -84,10 +89,12 @@ def balance_before(change: Column) -> Running:
     return Running(change, F.sum, [_total, _above_lowest])
 
 
-def crowded_groups(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """The keys and aggregates of the groups that are larger than a segment, ready for a broadcast join."""
+def crowded_groups(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame | None:
+    """The keys and aggregates of the groups larger than a segment, ready for a broadcast join; None without any."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *aggregates).where(F.col("_size") > segment_rows())
-    return F.broadcast(groups.orderBy(F.desc("_size"), *keys).limit(MAX_CROWDED_GROUPS).drop("_size"))
+    largest = groups.orderBy(F.desc("_size")).limit(MAX_CROWDED_GROUPS).drop("_size")
+    found = largest.collect()
+    return F.broadcast(small_table(rows.sparkSession, found, largest.schema.toDDL())) if found else None
 
 
 def _accumulate_segments(
@@ -123,13 +130,14 @@ def accumulate(
     """Add one column per keyword: its value accumulated over the earlier rows of the row's group.
 
     ``order`` must be a total order within a group. ``cuts`` say where a crowded group may be divided, from
-    coarse to fine, and must ascend with ``order``: for example the date, then an ``id_block``. Groups are
+    coarse to fine, and must ascend with ``order``: for example the date, then ``id_cuts``. Groups are
     judged crowded by counting the rows of ``census``, by default ``rows``; a table that is cheaper to scan
     will do, since that choice only spreads the work and never changes the result.
     """
     crowded = crowded_groups(rows if census is None else census, keys, F.lit(True).alias("_crowded"))
+    valued = rows.withColumns({name: each.value for name, each in values.items()})
+    if crowded is None:
+        return _accumulate_segments(valued, keys, [], order, values)
     segments = {f"_cut_{level}": F.when(F.col("_crowded"), cut) for level, cut in enumerate(cuts)}
-    marked = rows.join(crowded, keys, "left").withColumns(
-        {**segments, **{name: each.value for name, each in values.items()}}
-    )
-    return _accumulate_segments(marked, keys, list(segments), order, values).drop("_crowded", *segments)
+    marked = valued.join(crowded, keys, "left").withColumns(segments)
+    return _accumulate_segments(marked, keys, list(segments), order, values).select(*valued.columns)

@@ -21,7 +21,7 @@ _REPLAY_FILE_BYTES = 512 * 1024
 
 
 def read_arrivals(spark: SparkSession, folder: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, or in those matching a pattern, as a stream with the table's declared schema."""
+    """The files that arrive in a folder, which may be a pattern, as a stream with the table's declared schema."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(ddl(COLUMNS[table_name])).options(**options).parquet(folder)
 

@@ -40,7 +40,7 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_stay_in_the_jvm_with_equi_joins_and_partitioned_windows(plan_of, name):
+def test_reports_stay_in_the_jvm_with_equi_joins_and_partitioned_windows(plan_of, short_segments, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(name))
 
 
@@ -60,15 +60,16 @@ def test_the_top_ten_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_lost_skus"))
 
 
-def test_one_position_on_one_day_is_allocated_by_many_tasks(spark):
+@pytest.mark.parametrize("id_step", [1, 2**31])
+def test_one_position_on_one_day_is_allocated_by_many_tasks(spark, id_step):
     n_orders = 24 * DEFAULT_SEGMENT_ROWS
     one = F.lit(1).cast("bigint")
-    sales = spark.range(n_orders).toDF("order_id")
+    sales = spark.range(0, n_orders * id_step, id_step).toDF("order_id")
     sales = sales.withColumns({"sku_id": one, "warehouse_id": one, "order_date": F.lit(day(9)), "requested_qty": one})
     sales = materialize(sales).repartition("sku_id", "warehouse_id")
     opening = table(spark, "opening_stock", [(1, 1, 1_000_000)])
     allocated = allocate_orders(Ledger(opening, table(spark, "purchase_orders", []), sales, DEFAULT_PERIOD))
-    is_right = F.col("available_qty") == F.greatest(1_000_000 - F.col("order_id"), F.lit(0))
+    is_right = F.col("available_qty") == F.greatest(1_000_000 - F.col("order_id") / id_step, F.lit(0))
     right_per_task = [row[1] for row in allocated.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
     assert sum(right_per_task) == n_orders
     assert max(right_per_task) < n_orders / 3
