@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockledger.frames import stack
-from stockledger.functions.numbers import at_least_zero
+from stockledger.functions.numbers import at_least_zero, whole_quotient
 from stockledger.operators.ledger import is_demand, is_receipt
-from stockledger.operators.series import closing, total_by_day
+from stockledger.operators.series import by_day, closing
 from stockledger.operators.stock import with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
@@ -22,23 +28,47 @@ NOISE_PCT = 1
 NOISE_UNITS = 1
 NOISE_MULTIPLE = 3
 
+# Neighbouring SKUs share one state entry, which spreads the cost of a Python call over their positions.
+_SKUS_PER_STATE = 16
+
+_DAY = [*POSITION, "day_no"]
+_TOTALS = ["received_qty", "requested_qty"]
+_DAY_SCHEMA = "sku_id bigint, warehouse_id bigint, day_no bigint, received_qty bigint, requested_qty bigint"
+
+
+def _total_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total a task's events by day before the shuffle, so that a hot position reaches its state as few rows."""
+    for batch in batches:
+        totals = pa.table(batch).group_by(_DAY, use_threads=False).aggregate([(name, "sum") for name in _TOTALS])
+        yield from totals.rename_columns([*_DAY, *_TOTALS]).to_batches()
+
+
+def _remember_days(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new daily totals to those in the state, and emit all days of the positions that got any."""
+    columns = [*_DAY, *_TOTALS]
+    new = pd.concat(arrivals)[columns]
+    known = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(columns))
+    days = pd.concat([pd.DataFrame(known, columns=columns), new]).groupby(_DAY, as_index=False).sum()
+    state.update((days.to_numpy(dtype="<i8").tobytes(),))
+    yield days.merge(new[POSITION].drop_duplicates())
+
 
 class StockBalance(StreamJob):
     """Keeps the stock of every position that has moved, from the streams of purchase and sales orders.
 
-    A back-dated row changes all that follows it, so the job stores daily totals and runs the ledger again for
-    just the positions that a batch touches.
+    A back-dated row changes all that follows it, so the state holds each position's daily totals, at most one per
+    day of the period. A batch runs the ledger again for just the positions that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, opening_stock: DataFrame, period: Period) -> None:
         super().__init__(spark, folder)
         self.opening_stock = opening_stock
         self.period = period
-        position = "sku_id bigint, warehouse_id bigint"
-        totals = "day date, received_qty bigint, requested_qty bigint"
-        self.days = AppendTable(spark, f"{folder}/days", f"{position}, {totals}")
-        balance = "stock_qty bigint, received_qty bigint, fulfilled_qty bigint, lost_qty bigint, last_event_date date"
-        self.balances = UpsertTable(spark, f"{folder}/stock_balance", f"{position}, {balance}", key=POSITION)
+        schema = (
+            "sku_id bigint, warehouse_id bigint, stock_qty bigint, "
+            "received_qty bigint, fulfilled_qty bigint, lost_qty bigint, last_event_date date"
+        )
+        self.balances = UpsertTable(spark, f"{folder}/stock_balance", schema, key=POSITION)
 
     def transform(self, purchase_orders: DataFrame, sales_orders: DataFrame) -> DataFrame:
         receipts = purchase_orders.where(is_receipt(self.period)).select(
@@ -47,17 +77,21 @@ class StockBalance(StreamJob):
         orders = sales_orders.where(is_demand(self.period)).select(
             "order_id", *POSITION, F.col("order_date").alias("day"), "requested_qty"
         )
-        return drop_resends(stack([receipts, orders]), ["po_id", "order_id"]).drop("po_id", "order_id")
+        return (
+            drop_resends(stack([receipts, orders]), ["po_id", "order_id"])
+            .select(*POSITION, F.unix_date("day").cast("bigint").alias("day_no"), *_TOTALS)
+            .fillna(0, _TOTALS)
+            .mapInArrow(_total_locally, _DAY_SCHEMA)
+            .withColumn("sku_block", whole_quotient(F.col("sku_id"), _SKUS_PER_STATE))
+            .groupBy("sku_block")
+            .applyInPandasWithState(_remember_days, _DAY_SCHEMA, "days binary", "append", GroupStateTimeout.NoTimeout)
+            .withColumn("day", F.date_from_unix_date(F.col("day_no").cast("int")))
+        )
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.days.append(total_by_day([rows]), batch_no)
-        touched = self.days.read_batch(batch_no).select(*POSITION).distinct()
-        opening = self.opening_stock.select(
-            *POSITION, F.lit(self.period.eve).alias("day"), at_least_zero("opening_qty").alias("opening_qty")
-        )
-        events = stack([opening, self.days.read()]).join(touched, POSITION, "left_semi")
+        opening = F.when(F.row_number().over(by_day()) == 1, at_least_zero("opening_qty"))
         balances = (
-            with_stock(total_by_day([events]))
+            with_stock(rows.join(self.opening_stock, POSITION, "left").withColumn("opening_qty", opening))
             .groupBy(*POSITION)
             .agg(
                 closing("theoretical_stock").alias("stock_qty"),
