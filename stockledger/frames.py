@@ -8,7 +8,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockledger.period import Period
@@ -24,9 +23,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of a few facts about a run, such as one row per loaded table. Reading it starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def clip_to_period(rows: DataFrame, date_column: str, period: Period) -> DataFrame:

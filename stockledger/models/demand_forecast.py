@@ -108,7 +108,10 @@ def _learn_settings(weekly: DataFrame, n_weeks: int) -> tuple[float, float]:
 
 def training_span(period: Period, n_weeks: int = HORIZON_WEEKS) -> Period:
     """The period up to its last ``n_weeks`` whole weeks from Monday to Sunday, which are held out."""
-    return Period(period.start, period.end - timedelta(days=period.end.isoweekday() % 7, weeks=n_weeks))
+    last_day = period.end - timedelta(days=period.end.isoweekday() % 7, weeks=n_weeks)
+    if last_day < period.start:
+        raise ValueError(f"the period is too short to hold out {n_weeks} whole weeks")
+    return Period(period.start, last_day)
 
 
 def demand_forecast(sales_orders: DataFrame, training: Period, folder: str, n_weeks: int = HORIZON_WEEKS) -> DataFrame:

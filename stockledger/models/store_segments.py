@@ -50,12 +50,14 @@ def _cluster(profiles: DataFrame, n_segments: int) -> DataFrame:
         .persist()
     )
 
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_segments, seed=seed, initSteps=5, maxIter=100, tol=1e-6, predictionCol="segment").fit(points)
+
     def looseness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), round(model.summary.trainingCost / n_stores, 9)
 
     try:
-        solvers = [KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment") for seed in _SEEDS]
-        best = min(run_together(points.sparkSession, [partial(each.fit, points) for each in solvers]), key=looseness)
+        best = min(run_together(points.sparkSession, [partial(fit, seed) for seed in _SEEDS]), key=looseness)
         return materialize(best.transform(points).drop("features"))
     finally:
         points.unpersist()

@@ -97,31 +97,38 @@ def _add_withheld(candidates: DataFrame, large_items: DataFrame, min_baskets: in
     return counts.groupBy(*PAIR).agg(F.sum("n_together").alias("n_together"))
 
 
-def _frequent_pairs(items: DataFrame, supports: DataFrame, min_baskets: int, tile_skus: int) -> DataFrame:
-    """Exactly the pairs that share at least ``min_baskets`` baskets, with ``n_together``.
+def _mark_withheld(large_items: DataFrame, n_withheld: int) -> DataFrame:
+    """Flag each SKU's ``n_withheld`` largest baskets. Spark applies the rank limit before it shuffles."""
+    largest_first = Window.partitionBy("sku_id").orderBy(*(F.desc(name) for name in ("basket_size", *BASKET)))
+    ranked = large_items.select(*BASKET, "sku_id", F.row_number().over(largest_first).alias("place"))
+    marked = large_items.join(ranked.where(F.col("place") <= n_withheld), [*BASKET, "sku_id"], "left")
+    return marked.withColumn("is_withheld", F.col("place").isNotNull())
+
+
+def _withholding_pays(large_items: DataFrame, n_withheld: int) -> bool:
+    """Whether withholding saves more pairs than the probes it may cost, ``n_withheld`` for each pair left."""
+    sizes = large_items.groupBy(*BASKET).agg(F.count("*").alias("all"), F.count_if(~F.col("is_withheld")).alias("left"))
+    all_pairs, pairs_left = sizes.agg(F.sum(F.col("all") ** 2), F.sum(F.col("left") ** 2)).first()
+    return all_pairs - pairs_left > n_withheld * pairs_left
+
+
+def _shared_baskets(items: DataFrame, min_baskets: int, tile_skus: int) -> DataFrame:
+    """The exact ``n_together`` of every pair that shares at least ``min_baskets`` baskets, and of some others.
 
-    SKUs in too few baskets cannot be in such a pair and are dropped first. A frequent pair must also meet in a
-    basket that is not among the ``min_baskets - 1`` largest of either SKU (prefix filtering), so every SKU
-    withholds that many of its large baskets from pairing; they are only probed for the pairs found elsewhere.
+    Such a pair must meet in a basket that is not among the ``min_baskets - 1`` largest of either SKU (prefix
+    filtering). Where a few baskets dwarf the rest, every SKU therefore withholds that many of its large baskets
+    from pairing, and they are only probed for the pairs found elsewhere.
     """
-    frequent = items.join(supports.where(F.col("n_baskets") >= min_baskets), "sku_id", "left_semi")
-    sizes = frequent.groupBy(*BASKET).agg(F.count("*").alias("basket_size"))
+    sizes = items.groupBy(*BASKET).agg(F.count("*").alias("basket_size"))
     large = materialize(sizes.where(F.col("basket_size") > tile_skus))
     if large.isEmpty():
-        return _count_pairs(_whole_baskets(frequent)).where(F.col("n_together") >= min_baskets)
-
-    in_large = frequent.join(large, BASKET)
-    largest_first = Window.partitionBy("sku_id").orderBy(*(F.desc(name) for name in ("basket_size", *BASKET)))
-    ranked = in_large.select(*BASKET, "sku_id", F.row_number().over(largest_first).alias("place"))
-    large_items = materialize(
-        in_large.join(ranked.where(F.col("place") < min_baskets), [*BASKET, "sku_id"], "left").withColumn(
-            "is_withheld", F.col("place").isNotNull()
-        )
-    )
-    tiles = _whole_baskets(frequent.join(large, BASKET, "left_anti")).unionByName(
-        _tiled_baskets(large_items.where(~F.col("is_withheld")), tile_skus)
-    )
-    return _add_withheld(_count_pairs(tiles), large_items, min_baskets).where(F.col("n_together") >= min_baskets)
+        return _count_pairs(_whole_baskets(items))
+    small_baskets = _whole_baskets(items.join(large, BASKET, "left_anti"))
+    large_items = materialize(_mark_withheld(items.join(large, BASKET), min_baskets - 1))
+    if not _withholding_pays(large_items, min_baskets - 1):
+        return _count_pairs(stack([_tiled_baskets(large_items, tile_skus), small_baskets]))
+    offered = _tiled_baskets(large_items.where(~F.col("is_withheld")), tile_skus)
+    return _add_withheld(_count_pairs(stack([offered, small_baskets])), large_items, min_baskets)
 
 
 def _supports(items: DataFrame) -> DataFrame:
@@ -129,8 +136,11 @@ def _supports(items: DataFrame) -> DataFrame:
 
 
 def _pair_counts(items: DataFrame, supports: DataFrame, min_baskets: int, tile_skus: int) -> DataFrame:
+    """The frequent pairs with the baskets of each SKU and of either. A SKU in too few baskets is in no such pair."""
+    frequent_items = items.join(supports.where(F.col("n_baskets") >= min_baskets), "sku_id", "left_semi")
     return (
-        _frequent_pairs(items, supports, min_baskets, tile_skus)
+        _shared_baskets(frequent_items, min_baskets, tile_skus)
+        .where(F.col("n_together") >= min_baskets)
         .join(supports.toDF("sku_a", "n_a"), "sku_a")
         .join(supports.toDF("sku_b", "n_b"), "sku_b")
         .withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_together"))

@@ -129,6 +129,13 @@ def test_a_second_load_replaces_rows_and_columns(spark, tmp_path):
     assert [row.asDict() for row in spark.table("raw.parts").collect()] == [{"c": "x"}]
 
 
+def test_a_table_in_the_warehouse_is_complete_after_a_failed_load_is_repeated(spark):
+    schema = Schema(spark, "trial")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        schema.replace_table(spark.range(9).select((1 / F.col("id")).alias("ratio")), "numbers")
+    assert schema.replace_table(spark.range(9), "numbers").count() == 9
+
+
 def test_inferred_types_widen_to_the_raw_layer(spark, tmp_path):
     landing = land(tmp_path, {"mixed.csv": 'day,n,x,flag,note.text\n2026-01-01,1,98.0,True,NA\n,,,,"a\nb"\n'})
     raw = widen_raw_types(read_csv_inferred(spark, landing, multi_line=True))

@@ -174,6 +174,19 @@ def test_store_segments_are_tight_and_repeatable(spark, data_dir, tmp_path):
     assert rows_of(again, "store_id", "segment") == list(zip(store_id, segment))
 
 
+@pytest.mark.parametrize(("garden_orders", "n_segments"), [([0], 1), ([0, 0, 100], 2), ([0] * 60 + [98, 99, 100], 4)])
+def test_every_different_profile_can_have_its_own_segment(spark, tmp_path, garden_orders, n_segments):
+    sales = [
+        (100 * store + number, 1 if number < n_garden else 2, store, 1, day(5), 1)
+        for store, n_garden in enumerate(garden_orders)
+        for number in range(100)
+    ]
+    data_dir = write_inputs(tmp_path, products=[(1, "", "Jardim"), (2, "", "Ótica")], sales_orders=sales)
+    segments, distances = zip(*rows_of(predictions.store_segments(spark, data_dir), "segment", "squared_distance"))
+    assert len(set(segments)) == n_segments
+    assert max(distances) == pytest.approx(0)
+
+
 @pytest.mark.parametrize("source", ["large_sample_dir", "awkward_dir"])
 def test_reassignment_keeps_every_warehouse_within_capacity(spark, request, source):
     folder = request.getfixturevalue(source)

@@ -127,7 +127,7 @@ def test_the_base_stock_is_the_lowest_level_that_fills_the_target(spark, data_di
         assert 100 * served_at(level - 1, lead, demand) < 95 * sum(demand) <= 100 * fulfilled
 
 
-@pytest.mark.parametrize(("n_large", "min_baskets"), [(1, 5), (4, 5), (12, 5), (6, 1)])
+@pytest.mark.parametrize(("n_large", "min_baskets"), [(1, 5), (4, 5), (8, 5), (12, 5), (40, 5), (6, 1)])
 def test_pairs_are_exact_when_baskets_are_large(spark, n_large, min_baskets):
     draw, order_ids = random.Random(n_large), count()
     baskets = [draw.sample(range(30), draw.randint(6, 28)) for _ in range(n_large)]
