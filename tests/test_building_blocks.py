@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,11 +14,8 @@ from stockledger.operators.components import component_roots
 from stockledger.operators.numbering import assign_ids
 from stockledger.operators.queues import match_queues
 from stockledger.operators.running import accumulate, balance_before, id_block, latest_before, total_before
-from tests.support import rows_of
+from tests.support import few_examples, rows_of
 
-few_examples = settings(
-    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
-)
 movements = st.dictionaries(
     st.integers(-40, 40) | st.integers(-(2**63), 2**63 - 1),
     st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(1, 4), st.integers(-9, 9)),
