@@ -9,6 +9,8 @@ placed store only ever moves closer.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ MIN_NEIGHBOURS = 5
 # A warehouse's mean lane into a region starts from the region's mean, which counts for this many stores.
 PRIOR_STORES = 20
 
+# Later passes only hand on the little room that the one before freed, so the search may end before they run out.
 MAX_PASSES = 10
 
 
@@ -141,6 +144,7 @@ def store_reassignment(
     delivery_events: DataFrame,
     period: Period,
     cover_days: int = COVER_DAYS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Every store's current and proposed warehouse, with the route length and tonne-kilometres of both.
 
@@ -166,9 +170,11 @@ def store_reassignment(
         )
     )
     sites = materialize(_within_capacity(current, limits))
-    for _ in range(MAX_PASSES):
+    for n_passes in count():
         applications = materialize(_applications(sites, routes, limits))
-        if applications.isEmpty():
+        # A store without a warehouse keeps the search going for as long as there is room for it.
+        pressing = applications if n_passes < max_passes else applications.where(F.col("km").isNull())
+        if pressing.isEmpty():
             break
         sites = materialize(_move(sites, applications))
     proposed = F.col("warehouse_id")

@@ -1,7 +1,7 @@
 """Parquet tables that change one numbered batch at a time.
 
 Each batch is a folder of its own and counts only once it is marked complete. Readers therefore always
-see whole batches, and writing a batch number a second time changes nothing. Once a read would have to open
+see whole batches, and writing the last batch a second time changes nothing. Once a read would have to open
 ``max_batches`` folders, the next batch stores the whole table, and the folders before it are no longer read.
 """
 
@@ -55,7 +55,10 @@ class _BatchedTable:
 
     def _store(self, rows: DataFrame, batch_no: int) -> None:
         live, name = self._live(), f"batch-{batch_no:010d}"
-        if live and batch_no <= _number(live[-1]):
+        latest = _number(live[-1]) if live else -1
+        if batch_no < latest:
+            raise ValueError(f"{self.folder} is past batch {batch_no}; has its stream's checkpoint been reset?")
+        if batch_no == latest:
             # A stream that replays a batch still has to compute it, or its state would not be saved.
             rows.write.format("noop").mode("overwrite").save()
             return

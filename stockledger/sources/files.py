@@ -57,13 +57,13 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Just the names of ``list_entries``, fetched from the JVM in one piece however many there are."""
+    """The names in a folder, which must hold no commas. However many there are, they leave the JVM in one call."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    _, *names = f",{listing[1:-1]}".split(f",{qualified(spark, folder)}/")
+    names = re.findall(r"/([^/,]+)(?:,[\w+.-]+:(?=/)|}$)", listing)
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 

@@ -236,8 +236,10 @@ def test_compaction_bounds_the_batches_read_and_keeps_deletes(spark, tmp_path):
 
 
 def test_a_compacted_log_keeps_its_rows_and_their_batches(spark, tmp_path):
-    log = AppendTable(spark, str(tmp_path / "odd [name]"), "id bigint", max_batches=2)
+    log = AppendTable(spark, str(tmp_path / "odd, [name]"), "id bigint", max_batches=2)
     for number in (0, 1, 2, 2, 3):
         log.append(spark.range(number, number + 1), number)
+    with pytest.raises(ValueError, match="is past batch 1"):
+        log.append(spark.range(9), 1)
     assert rows_of(log.read()) == [(0,), (1,), (2,), (3,)]
     assert [rows_of(log.read_batch(number)) for number in range(4)] == [[(0,)], [(1,)], [(2,)], [(3,)]]
