@@ -76,7 +76,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> C
         return pa.concat_arrays([kernel(texts[rows]) for rows in text_slices(texts)])
 
     # The mark keeps the optimizer from copying the call into filters, which would compute it twice.
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,13 @@ occurrence of a line is the first row of its run. The outcome is a run-length bi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.columns import WHITESPACE, ascii_lower, bind, or_empty, text_hash
-from stockledger.llm.rows import attach, shuffle_partitions
+from stockledger.llm.rows import attach, shuffle_partitions, unused_name
 from stockledger.sources.scratch import materialize
 
 
@@ -82,14 +84,19 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     )
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row with ``text`` cut down to the lines that stay, and with its bitmap's columns.
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Every row with ``text`` cut down to the lines that stay. One that is null, or has no bitmap, is unchanged.
 
-    These replace columns of the same names. A text that loses nothing, or has no bitmap, is unchanged, even if null.
+    ``details`` names columns of the bitmaps to add, in place of any with the same names. No other column changes.
     """
-    marked = attach(docs, bitmaps, {"doc_id": F.col("doc_id"), "text_hash": text_hash()})
-    kept = bind(
-        _lines(), lambda lines: F.transform("keep_runs", lambda run: F.slice(lines, run["start"] + 1, run["length"]))
-    )
-    shortened = F.when(F.col("n_dropped") > 0, F.array_join(F.flatten(kept), "\n"))
-    return marked.withColumn("text", shortened.otherwise(F.col("text")))
+    runs = unused_name(docs, "_keep_runs")
+    wanted = bitmaps.select("doc_id", "text_hash", *details, F.col("keep_runs").alias(runs))
+    marked = attach(docs, wanted, {"doc_id": F.col("doc_id"), "text_hash": text_hash()})
+    kept = bind(_lines(), lambda lines: F.transform(runs, lambda run: F.slice(lines, run["start"] + 1, run["length"])))
+    shortened = F.when(F.col("text").isNotNull(), F.array_join(F.flatten(kept), "\n"))
+    return marked.withColumn("text", F.coalesce(shortened, "text")).drop(runs)
+
+
+def deduplicate(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+    """Every row, without the lines that ``keep_bitmaps`` takes from it."""
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_chars))

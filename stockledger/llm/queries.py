@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.frames import small_table
-from stockledger.llm import lines, quality, search, urls, warc
-from stockledger.llm.columns import or_empty
+from stockledger.llm import language, lines, mixing, pieces, quality, search, toxicity, urls, warc
+from stockledger.llm.columns import in_fold, or_empty
+from stockledger.llm.jaccard import JaccardJoin
 from stockledger.sources.files import literal_pattern
 from stockledger.sources.scratch import materialize, scratch_folder
 
@@ -19,12 +22,31 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+LOW_QUALITY = "low_quality"
+# Shares of the mixed corpus's tokens: good prose by language, and a little of everything else.
+DOMAIN_WEIGHTS = {"en": 0.46, "de": 0.18, "fr": 0.18, "es": 0.15, LOW_QUALITY: 0.03}
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The corpus table ``NAME.parquet`` of a folder."""
     return spark.read.parquet(literal_pattern(f"{data_dir}/{name}.parquet"))
 
 
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
+    """The production SentencePiece model, in the given folder or else in ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def fit_production_mixture(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
+    """Rates for ``DOMAIN_WEIGHTS``. A labelled document's domain is its language if its quality is good."""
+    domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
+    domains = docs.select("doc_id", "lang").join(labels.select("doc_id", "quality"), "doc_id")
+    model = mixing.fit_domain_model(docs, domains.select("doc_id", domain.alias("domain")))
+    return mixing.fit_mixture(docs, model, DOMAIN_WEIGHTS)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", search.quantize("embedding").alias("vector"))
@@ -41,7 +63,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, with a digest of the text that is left."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    kept = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs))
+    kept = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs), details=["n_lines", "n_dropped"])
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
 
 
@@ -60,3 +82,45 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.apply_cutoffs(measured, cutoffs, "lang")
     return judged.select("doc_id", *measures, "base_failed", "kept")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece tokens, with digests of their ids and of the text they decode to."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode(docs, piece_model_path(tokenizer_dir), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is ``held_out``."""
+    docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), in_fold("doc_id", 5, 0)
+    model = toxicity.fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, F.size("matches").alias("n_matches")
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's posteriors over the domains, its sampling rate for the target weights, and the copies drawn."""
+    docs = read(spark, data_dir, "documents")
+    mixture = fit_production_mixture(docs, read(spark, data_dir, "labels"))
+    domains = F.array(*map(F.lit, mixture.model.domains)).cast("array<string>").alias("domain")
+    membership = F.arrays_zip(domains, F.col("posteriors").alias("posterior")).alias("membership")
+    return mixing.assign_rates(docs, mixture).select("doc_id", "source", "n_tokens", "rate", "n_copies", membership)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, where documents link at 85% of their four-word shingles."""
+    return JaccardJoin(read(spark, data_dir, "documents"), width=4, percent=85).components()
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    identified = language.identify(docs, language.fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -57,26 +57,31 @@ def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column
 
 
 def label_counts(rows: DataFrame, label: str, max_labels: int) -> dict:
-    """The number of rows of each non-null label, in label order. More labels than ``max_labels`` are an error."""
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().limit(max_labels + 1).collect()
+    """The number of documents of each non-null label, in label order. More labels than ``max_labels`` are an error."""
+    labelled = rows.where(F.col(label).isNotNull()).select("doc_id", label).distinct()
+    counts = labelled.groupBy(label).count().limit(max_labels + 1).collect()
     if len(counts) > max_labels:
         raise ValueError(f"{label} has more than {max_labels} different values")
     return dict(sorted(map(tuple, counts)))
 
 
-def lookup(values: Mapping, key: Column | str) -> Column:
-    """The entry of a small, non-empty mapping for a column's value, or null."""
-    entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
-    return F.try_element_at(entries, F.col(key) if isinstance(key, str) else key)
-
-
 def sample_per_label(rows: DataFrame, label: str, counts: Mapping, size: int) -> DataFrame:
     """A repeatable sample of at most ``size`` distinct rows of each counted label, numbered from 1 in ``place``.
 
-    Rows are thinned where they lie, so only a few times ``size`` per label are shuffled, however common it is.
+    Rows are thinned where they lie, so little more than ``size`` per label are shuffled, however common it is.
     """
-    draw = uniform(*rows.columns)
-    rates = {value: (1.25 * size + 50) / count for value, count in counts.items()}
-    thinned = rows.where(draw < lookup(rates, label)).distinct()
+    draw, rate = uniform(*rows.columns), F.when(F.lit(False), 0.0)
+    for value, count in counts.items():
+        rate = rate.when(F.col(label) == value, (1.25 * size + 50) / count)
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    return thinned.withColumn("place", place).where(F.col("place") <= size)
+    return rows.where(draw < rate).distinct().withColumn("place", place).where(F.col("place") <= size)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, counts: Mapping, size: int) -> DataFrame:
+    """The distinct pairs of ``text`` and label for a sample of at most ``size`` documents of each counted label.
+
+    The sample's bound lets it be broadcast, so the corpus is not shuffled. A repeated id gives its greatest text.
+    """
+    chosen = sample_per_label(labels.select("doc_id", label), label, counts, size)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", label).agg(F.max("text").alias("text")).select("text", label).dropna().distinct()
