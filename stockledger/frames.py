@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,14 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockledger.period import Period
-from stockledger.session import apply_plan_settings
+
+MAX_BROADCAST_ROWS = 500_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-    apply_plan_settings(stacked.sparkSession)
-    return stacked
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def unfold(rows: DataFrame, keep: Sequence[str], variants: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """What stacking one selection per variant would give, from a single pass over the rows."""
+    numbered = rows.withColumn("_variant", F.explode(F.lit(list(range(len(variants))))))
+    cases: dict[str, Column] = {}
+    for number, variant in enumerate(variants):
+        is_current = F.col("_variant") == number
+        for name, value in variant.items():
+            cases[name] = cases[name].when(is_current, value) if name in cases else F.when(is_current, value)
+    return numbered.select(*keep, *(value.alias(name) for name, value in cases.items()))
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if its counted size allows; a larger one is joined by a shuffle."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -75,7 +75,7 @@ class Ledger:
     @classmethod
     def of(cls, tables: Tables, period: Period) -> Ledger:
         """The ledger over a folder of input tables."""
-        return cls(tables["opening_stock"], tables["purchase_orders"], tables["sales_orders"], period)
+        return cls(*tables.read("opening_stock", "purchase_orders", "sales_orders"), period)
 
     def opening(self) -> DataFrame:
         """``opening_qty`` of each listed position, 0 if null or negative, with the period's first ``day``."""

@@ -10,32 +10,14 @@ from stockledger.operators.allocation import allocate_orders
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import look_up
 from stockledger.operators.numbering import assign_ids
+from stockledger.schemas import EXPORTED_COLUMNS
 
 # Carriers restate a whole shipment in every report, so the latest report alone describes it.
 REPORT_VERSION = ["recorded_at", "event_id"]
 REPORT_COLUMNS = ["carrier_id", "ship_date", "actual_delivery_date", "distance_km"]
 
-RESOLVED_COLUMNS = [
-    "order_id",
-    "sku_id",
-    "store_id",
-    "warehouse_id",
-    "order_date",
-    "requested_qty",
-    "fulfilled_qty",
-    "promised_delivery_date",
-    "actual_delivery_date",
-]
-SHIPMENT_COLUMNS = [
-    "order_id",
-    "carrier_id",
-    "warehouse_id",
-    "store_id",
-    "ship_date",
-    "promised_delivery_date",
-    "actual_delivery_date",
-    "distance_km",
-]
+RESOLVED_COLUMNS = list(EXPORTED_COLUMNS["sales_orders"])
+SHIPMENT_COLUMNS = [name for name in EXPORTED_COLUMNS["shipments"] if name != "shipment_id"]
 
 
 def route_orders(sales_orders: DataFrame, stores: DataFrame, strict: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ def validate_inputs(tables: Tables, folder: str, strict: bool = False) -> DataFr
 
     In strict mode any broken reference is an error, raised once the failing rows are there to look at.
     """
-    tables.check_schemas(sorted({*RULES, *(master for _, master in REFERENCES.values())}))
+    tables.read(*sorted({*RULES, *(master for _, master in REFERENCES.values())}))
     failures = write_table(failing_rows(tables), f"{folder}/failing_rows")
     if strict and not failures.where(F.col("rule_name").isin(*REFERENCES)).isEmpty():
         raise UnlistedIdError(f"the inputs have broken references; see {folder}/failing_rows")

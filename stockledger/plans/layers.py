@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators.stock import monthly_roll_forward
 from stockledger.period import Period
+from stockledger.schemas import COLUMNS
 from stockledger.session import run_together
 from stockledger.sources.catalog import Schema
 from stockledger.sources.parquet import Tables
@@ -20,22 +21,22 @@ STAGING, INTERMEDIATE, MARTS = LAYERS = ("staging", "intermediate", "marts")
 LEDGER_TABLES = ["opening_stock", "purchase_orders", "sales_orders"]
 
 ACTIVE_POSITIONS_VIEW = """
-SELECT DISTINCT sku_id, warehouse_id FROM staging.purchase_orders
+SELECT DISTINCT sku_id, warehouse_id FROM staging.input_purchase_orders
 UNION
-SELECT DISTINCT sku_id, warehouse_id FROM staging.sales_orders
+SELECT DISTINCT sku_id, warehouse_id FROM staging.input_sales_orders
 """
 
 STOCK_MOVEMENTS_VIEW = """
 SELECT sku_id, warehouse_id, DATE '{start}' AS day,
        greatest(opening_qty, 0) AS opening_qty, 0 AS received_qty, 0 AS requested_qty
-FROM staging.opening_stock
+FROM staging.input_opening_stock
 UNION ALL
 SELECT sku_id, warehouse_id, received_date, 0, received_qty, 0
-FROM staging.purchase_orders
+FROM staging.input_purchase_orders
 WHERE received_date BETWEEN DATE '{start}' AND DATE '{end}' AND received_qty > 0
 UNION ALL
 SELECT sku_id, warehouse_id, order_date, 0, 0, requested_qty
-FROM staging.sales_orders
+FROM staging.input_sales_orders
 WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}' AND requested_qty > 0
 """
 
@@ -68,7 +69,10 @@ def stock_models(period: Period) -> list[Model]:
         return monthly_roll_forward(positions, movements, period)
 
     return [
-        *(Model(STAGING, name, f"SELECT DISTINCT * FROM raw.{name}") for name in LEDGER_TABLES),
+        *(
+            Model(STAGING, f"input_{name}", f"SELECT DISTINCT {', '.join(COLUMNS[name])} FROM raw.input_{name}")
+            for name in LEDGER_TABLES
+        ),
         Model(INTERMEDIATE, "active_positions", ACTIVE_POSITIONS_VIEW),
         Model(INTERMEDIATE, "stock_movements", STOCK_MOVEMENTS_VIEW.format(start=period.start, end=period.end)),
         Model(MARTS, "stock_roll_forward", roll_forward),
@@ -76,10 +80,12 @@ def stock_models(period: Period) -> list[Model]:
 
 
 def publish_layers(tables: Tables, period: Period, folder: str | None = None) -> DataFrame:
-    """Store the ledger's inputs as raw tables, publish the ``stock_models``, and return the mart from the catalog."""
-    spark = tables.spark
-    tables.check_schemas(LEDGER_TABLES)
+    """Store the ledger's inputs as raw tables, publish the ``stock_models``, and return the mart from the catalog.
+
+    The inputs are named ``input_NAME``, so they can share a catalog with the tables that the loaders replace.
+    """
+    spark, inputs = tables.spark, zip(LEDGER_TABLES, tables.read(*LEDGER_TABLES))
     raw = Schema(spark, folder=folder)
-    run_together(spark, [partial(raw.replace_table, tables[name], name) for name in LEDGER_TABLES])
+    run_together(spark, [partial(raw.replace_table, rows, f"input_{name}") for name, rows in inputs])
     publish(spark, stock_models(period), folder)
     return spark.table("marts.stock_roll_forward")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from itertools import dropwhile
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from stockledger.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
+_SPAN_FILE = "_span"
 _CLOSE_SCHEMA = (
     "sku_id bigint, warehouse_id bigint, month_start date, "
     "closing_qty bigint, fulfilled_to_date bigint, lost_to_date bigint"
@@ -30,7 +31,10 @@ _CLOSE_SCHEMA = (
 
 
 class MonthCloses:
-    """The stored closes of a ledger, one folder per month. A position stays once it has entered."""
+    """The stored closes of a ledger, one folder per month. A position stays once it has entered.
+
+    Each close records the days that it covers, so one made for part of its month, or from another start, is made again.
+    """
 
     def __init__(self, ledger: Ledger, folder: str) -> None:
         self.ledger = ledger
@@ -41,6 +45,9 @@ class MonthCloses:
     def _path(self, month: Period) -> str:
         return f"{self.folder}/{month.start:%Y-%m}"
 
+    def _span(self, month: Period) -> str:
+        return f"{self.ledger.period.start} to {month.end}"
+
     def _read(self, *months: Period) -> DataFrame:
         return read_table(self.spark, _CLOSE_SCHEMA, *map(self._path, months))
 
@@ -67,11 +74,13 @@ class MonthCloses:
             F.sum(or_zero("lost_to_date") + F.col("lost_qty")).alias("lost_to_date"),
         )
         write_table(close, self._path(month))
+        files.write_text(self.spark, f"{self._path(month)}/{_SPAN_FILE}", self._span(month))
         _log.info("closed the month ending %s", month.end)
 
     def is_closed(self, month: Period) -> bool:
-        """Whether the month's close has been stored completely."""
-        return files.is_complete(self.spark, self._path(month))
+        """Whether the month's close is stored completely, and covers just the ledger's days up to its end."""
+        stored_span = files.read_text(self.spark, f"{self._path(month)}/{_SPAN_FILE}")
+        return stored_span == self._span(month) and files.is_complete(self.spark, self._path(month))
 
     def close(self, month: Period) -> None:
         """Close one month, or close it again, from the previous close and its own events. Others are untouched."""
@@ -88,5 +97,5 @@ class MonthCloses:
             self._close(month, by_month.where(F.col("month") == month.start.replace(day=1)))
 
     def read(self) -> DataFrame:
-        """The closes stored so far."""
-        return self._read(*filter(self.is_closed, self.months))
+        """The closes stored so far, up to the first month that is not closed."""
+        return self._read(*takewhile(self.is_closed, self.months))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.frames import latest_per_key
 from stockledger.operators.changes import PO_COLUMNS, PO_VERSION, changed_states, starting_states
-from stockledger.schemas import COLUMNS, ddl
-from stockledger.sources.batches import UpsertTable
+from stockledger.schemas import COLUMNS, POSITION, ddl
+from stockledger.sources.batches import UpsertTable, id_ranges
 
 _STATE_SCHEMA = ddl({name: COLUMNS["po_changes"][name] for name in (*PO_COLUMNS, *PO_VERSION)})
 
@@ -20,7 +20,7 @@ class PurchaseOrderTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.states = UpsertTable(spark, folder, _STATE_SCHEMA, key=["po_id"], version=PO_VERSION)
+        self.states = UpsertTable(spark, folder, _STATE_SCHEMA, ["po_id"], PO_VERSION, id_ranges("po_id"))
 
     def start(self, purchase_orders: DataFrame) -> None:
         """Store the starting table, unless there is one."""
@@ -35,3 +35,8 @@ class PurchaseOrderTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The orders that exist now or ``before`` a batch; ``matching`` narrows them down by ``po_id``."""
         return self.states.read(before, matching).select(*PO_COLUMNS)
+
+    def read_positions(self, positions: DataFrame, before: int | None = None) -> DataFrame:
+        """The orders of some distinct positions. Three columns are scanned to find them, and only they are merged."""
+        named = self.states.read_numbered(before).join(positions, POSITION, "left_semi").select("po_id")
+        return self.read(before, named).join(positions, POSITION, "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockledger.operators.allocation import allocate_orders
 from stockledger.operators.ledger import ORDER_COLUMNS, Ledger, is_demand
 from stockledger.schemas import POSITION
-from stockledger.sources.batches import AppendTable, UpsertTable
+from stockledger.sources.batches import BATCH_NO, AppendTable, UpsertTable, id_ranges
 from stockledger.sources.scratch import materialize
 
 # An order is late if it was recorded more than this many days after its date.
@@ -26,8 +26,9 @@ class StoredAllocation:
     """A stored first-come, first-served allocation, with the trail of its corrections."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.orders = UpsertTable(spark, f"{folder}/allocation", _ALLOCATION_SCHEMA, key=["order_id"])
-        self.corrections = AppendTable(spark, f"{folder}/corrections", f"{_ALLOCATION_SCHEMA}, fulfilled_before bigint")
+        by_order, correction = id_ranges("order_id"), f"{_ALLOCATION_SCHEMA}, fulfilled_before bigint"
+        self.orders = UpsertTable(spark, f"{folder}/allocation", _ALLOCATION_SCHEMA, ["order_id"], part=by_order)
+        self.corrections = AppendTable(spark, f"{folder}/corrections", correction, part=by_order)
 
     def start(self, ledger: Ledger) -> None:
         """Store the first allocation, unless there is one."""
@@ -58,10 +59,12 @@ class StoredAllocation:
         self.orders.upsert(self.corrections.read_batch(batch_no).drop("fulfilled_before"), batch_no)
 
     def changed_outcomes(self) -> DataFrame:
-        """Each order that a correction added, or whose fulfilled quantity it changed."""
+        """Each order that the corrections, taken together, have added or given another fulfilled quantity."""
         before, after = F.col("fulfilled_before"), F.col("fulfilled_qty")
         return (
-            self.corrections.read()
+            self.corrections.read_numbered()
+            .groupBy("order_id", *POSITION, "order_date")
+            .agg(F.min_by(before, BATCH_NO).alias("fulfilled_before"), F.max_by(after, BATCH_NO).alias("fulfilled_qty"))
             .where(~after.eqNullSafe(before))
             .select(
                 "order_id",

@@ -12,8 +12,7 @@ from stockledger.sources.scratch import scratch_folder
 
 def read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named input tables."""
-    tables = Tables(spark, data_dir)
-    return [tables[name] for name in names]
+    return Tables(spark, data_dir).read(*names)
 
 
 def read_ledger(spark: SparkSession, data_dir: str, period: Period) -> Ledger:

@@ -1,9 +1,10 @@
-"""Declared columns and types of the input tables."""
+"""Declared columns and types of the input tables and of the exported ones."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Stock is kept per SKU and warehouse; such a pair is called a position.
 POSITION = ["sku_id", "warehouse_id"]
@@ -80,6 +81,75 @@ COLUMNS: dict[str, dict[str, str]] = {
         **_PURCHASE_ORDER,
     },
     "landing_lines": {"line_id": "bigint", "file_path": "string", "line_no": "bigint", "raw_line": "string"},
+    "store_lanes": {"store_id": "bigint", "warehouse_id": "bigint", "distance_km": "double"},
+    "supplier_costs": {
+        "supplier_id": "bigint",
+        "order_cost": "double",
+        "line_cost": "double",
+        "holding_rate": "double",
+    },
+}
+
+MASTER_TABLES = ["suppliers", "products", "warehouses", "stores", "carriers"]
+
+# The ten tables that a rebuild exports and loads. Its sales orders are the resolved ones.
+EXPORTED_COLUMNS: dict[str, dict[str, str]] = {
+    **{name: COLUMNS[name] for name in MASTER_TABLES},
+    "purchase_orders": _PURCHASE_ORDER,
+    "sales_orders": {
+        "order_id": "bigint",
+        "sku_id": "bigint",
+        "store_id": "bigint",
+        "warehouse_id": "bigint",
+        "order_date": "date",
+        "requested_qty": "bigint",
+        "fulfilled_qty": "bigint",
+        "promised_delivery_date": "date",
+        "actual_delivery_date": "date",
+    },
+    "inventory_snapshots": {
+        "snapshot_date": "date",
+        "sku_id": "bigint",
+        "warehouse_id": "bigint",
+        "theoretical_stock": "bigint",
+        "safety_stock": "bigint",
+        "reorder_point": "bigint",
+        "in_transit_qty": "bigint",
+        "avg_daily_demand": "double",
+        "curve": "string",
+        "physical_stock": "bigint",
+        "is_counted": "boolean",
+    },
+    "physical_counts": {
+        "count_id": "bigint",
+        "count_date": "date",
+        "sku_id": "bigint",
+        "warehouse_id": "bigint",
+        "counted_qty": "bigint",
+        "theoretical_qty_at_count": "bigint",
+        "count_type": "string",
+    },
+    "shipments": {
+        "shipment_id": "bigint",
+        "order_id": "bigint",
+        "carrier_id": "bigint",
+        "warehouse_id": "bigint",
+        "store_id": "bigint",
+        "ship_date": "date",
+        "promised_delivery_date": "date",
+        "actual_delivery_date": "date",
+        "distance_km": "double",
+    },
+}
+
+# How a value's text is read as each declared type; null if it does not fit. Plain casts would cut 98.7 to 98.
+_READERS = {
+    "bigint": (
+        "coalesce(try_cast({text} AS bigint), CASE WHEN try_cast({text} AS decimal(38, 19)) % 1 = 0 "
+        "THEN try_cast(try_cast({text} AS decimal(38, 19)) AS bigint) END)"
+    ),
+    "date": "CASE WHEN length(trim({text})) = 10 THEN try_cast({text} AS date) END",
+    **{name: f"try_cast({{text}} AS {name})" for name in ("double", "boolean", "timestamp_ntz", "string")},
 }
 
 
@@ -104,6 +174,26 @@ def check_schema(rows: DataFrame, table_name: str) -> None:
         raise SchemaError(f"{table_name}: {'; '.join(faults)}")
 
 
-def conform(rows: DataFrame, table_name: str) -> DataFrame:
-    """Select a table's declared columns in order and cast them, such as dates that were loaded as text."""
-    return rows.select(*(F.col(name).cast(data_type) for name, data_type in COLUMNS[table_name].items()))
+def conforming_columns(rows: DataFrame, table_name: str, columns: Mapping[str, str] | None = None) -> list[str]:
+    """The SQL behind ``conform``. It stays right in a view whose table is later loaded with other types."""
+    columns, found = columns or (COLUMNS | EXPORTED_COLUMNS)[table_name], dict(rows.dtypes)
+    if missing := [name for name in columns if name not in found]:
+        raise SchemaError("; ".join(f"{table_name}.{name} is missing" for name in missing))
+
+    def restored(name: str, data_type: str) -> str:
+        text = f"CAST({name} AS string)"
+        refusal = f"raise_error(concat('{table_name}.{name} should be {data_type} but holds ', {text}))"
+        typed = f"WHEN typeof({name}) = '{data_type}' THEN CAST({name} AS {data_type})"
+        read = f"WHEN {text} <> '' THEN coalesce({_READERS[data_type].format(text=text)}, {refusal})"
+        return f"CASE {typed if found[name] == data_type != 'string' else ''} {read} END AS {name}"
+
+    return [restored(*column) for column in columns.items()]
+
+
+def conform(rows: DataFrame, table_name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Give a raw table its declared columns, in order, and their types: those it is exported with, unless given.
+
+    Dates that were loaded as text are dates again, 98.0 is the integer 98, and empty text is null. A missing column
+    raises ``SchemaError``. A value that does not fit, such as 98.7, fails the job that reads it and names its column.
+    """
+    return rows.selectExpr(*conforming_columns(rows, table_name, columns))

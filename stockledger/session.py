@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# What the library's plans rely on. They are applied to whichever session the library is used with.
+# What the library's plans rely on.
 _PLAN_SETTINGS = {
     # Spark 4.1 may plan on a union keeping its inputs' partitioning and then run it without, which gives wrong rows.
     "spark.sql.unionOutputPartitioning": "false",
@@ -22,6 +22,7 @@ _PLAN_SETTINGS = {
 }
 
 _SETTINGS = {
+    **_PLAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The jobs share most of their stages, so generated code is worth keeping, with its compiled form.
@@ -51,6 +52,11 @@ def apply_plan_settings(spark: SparkSession) -> None:
     apply_defaults(spark, _PLAN_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle, which is sized for the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

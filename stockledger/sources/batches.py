@@ -1,61 +1,84 @@
 """Parquet tables that change one numbered batch at a time.
 
-Each batch is a folder of its own and counts only once it is marked complete. Readers therefore always
-see whole batches, and writing the last batch a second time changes nothing. Once a read would have to open
-``max_batches`` folders, the next batch stores the whole table, and the folders before it are no longer read.
+Each batch is a folder of its own and counts only once its index is there. Readers therefore always see whole batches,
+and writing the last batch a second time changes nothing.
+
+Rows are divided into parts, such as ranges of ids or weeks, and the index says which batches hold each part. A job
+thus reads only the parts that it touches. A part that has spread over ``max_batches`` folders is gathered into the
+next batch; the others are never rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.frames import latest_per_key, stack
 from stockledger.sources import files
-from stockledger.sources.parquet import read_table, write_table
+from stockledger.sources.parquet import read_table
 
 BATCH_NO = "_batch_no"
 IS_DELETED = "is_deleted"
 MAX_BATCHES = 32
 
-_WHOLE_TABLE = "-whole"
+IDS_PER_PART = 1 << 20
+SKUS_PER_PART = 1 << 12
+# Part numbers wrap around, which bounds the index however the ids are scattered.
+MAX_PARTS = 4096
+
+_PART = "part"
+_INDEX = "_index"
+
+Index = dict[int, list[int]]
+
+
+def id_ranges(column: str, width: int = IDS_PER_PART) -> str:
+    """Parts that are ranges of a whole-number column."""
+    return f"{column} DIV {width}"
 
 
-def _number(batch_name: str) -> int:
-    return int(batch_name.split("-")[1])
+def weeks(column: str) -> str:
+    """Parts that are seven days of a date column."""
+    return f"unix_date({column}) DIV 7"
 
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: str, max_batches: int | None = MAX_BATCHES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, part: str = "0", max_batches: int | None = MAX_BATCHES
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = f"{schema}, {BATCH_NO} bigint"
+        self.part = part
         self.max_batches = max_batches
 
-    def next_batch_no(self) -> int:
-        """The number after that of the last complete batch; 0 for a new table."""
-        names = self._live()
-        return _number(names[-1]) + 1 if names else 0
-
-    def _live(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table. Batches are written in turn, so only the last can be incomplete."""
-        names = [name for name in files.list_names(self.spark, self.folder) if before is None or _number(name) < before]
-        if names and not files.is_complete(self.spark, f"{self.folder}/{names[-1]}"):
-            names.pop()
-        whole = [place for place, name in enumerate(names) if name.endswith(_WHOLE_TABLE)]
-        return names[max(whole, default=0) :]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        return read_table(self.spark, self.schema, *(f"{self.folder}/{name}" for name in names))
+    def _path(self, batch_no: int) -> str:
+        return f"{self.folder}/batch-{batch_no:010d}"
+
+    def _latest(self, before: int | None = None) -> tuple[int, Index]:
+        """The last complete batch, or -1, and the batches that then held each part."""
+        numbers = [int(name.removeprefix("batch-")) for name in files.list_names(self.spark, self.folder)]
+        for number in reversed([number for number in numbers if before is None or number < before]):
+            if text := files.read_text(self.spark, f"{self._path(number)}/{_INDEX}"):
+                part, index = json.loads(text)
+                if part != self.part:
+                    raise ValueError(f"{self.folder} is divided by {part}, not by {self.part}")
+                return number, dict(index)
+        return -1, {}
+
+    def _scan(self, index: Index, parts: Collection[int] | None = None) -> DataFrame:
+        wanted = index.keys() if parts is None else index.keys() & parts
+        folders = (f"{self._path(number)}/{_PART}={part}" for part in wanted for number in index[part])
+        return read_table(self.spark, self.schema, *folders)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _store(self, rows: DataFrame, batch_no: int) -> None:
-        live, name = self._live(), f"batch-{batch_no:010d}"
-        latest = _number(live[-1]) if live else -1
+        (latest, index), path = self._latest(), self._path(batch_no)
         if batch_no < latest:
             raise ValueError(f"{self.folder} is past batch {batch_no}; has its stream's checkpoint been reset?")
         if batch_no == latest:
@@ -63,9 +86,30 @@ class _BatchedTable:
             rows.write.format("noop").mode("overwrite").save()
             return
         numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
-        if self.max_batches and len(live) >= self.max_batches:
-            numbered, name = self._merge(stack([numbered, self._scan(live)])), name + _WHOLE_TABLE
-        write_table(numbered, f"{self.folder}/{name}")
+        if scattered := [part for part in index if self.max_batches and len(index[part]) >= self.max_batches]:
+            numbered = self._merge(stack([numbered, self._scan({part: index.pop(part) for part in scattered})]))
+        divided = numbered.withColumn(_PART, self.part_number()).hint("rebalance", _PART)
+        divided.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=_PART)
+        for name in files.list_names(self.spark, path):
+            index.setdefault(int(name.removeprefix(f"{_PART}=")), []).append(batch_no)
+        files.write_text(self.spark, f"{path}/{_INDEX}.new", json.dumps([self.part, list(index.items())]))
+        files.rename(self.spark, f"{path}/{_INDEX}.new", f"{path}/{_INDEX}")
+
+    def next_batch_no(self) -> int:
+        """The number after that of the last complete batch; 0 for a new table."""
+        return self._latest()[0] + 1
+
+    def part_number(self) -> Column:
+        """The part that a row belongs to."""
+        return F.pmod(F.expr(self.part), F.lit(MAX_PARTS))
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts, at most ``MAX_PARTS``, that these rows would belong to."""
+        return {part for (part,) in rows.select(self.part_number()).distinct().collect()}
+
+    def read_numbered(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """Every stored row with its ``BATCH_NO``: now or ``before`` a batch, and in all parts or just in some."""
+        return self._scan(self._latest(before)[1], parts)
 
 
 class AppendTable(_BatchedTable):
@@ -75,23 +119,20 @@ class AppendTable(_BatchedTable):
         """Add the rows, unless this batch has been added already."""
         self._store(rows, batch_no)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.read_numbered().drop(BATCH_NO)
-
-    def read_numbered(self) -> DataFrame:
-        """All rows, each with the number of its batch in ``BATCH_NO``."""
-        return self._scan(self._live())
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows now or ``before`` a batch; with ``near``, only the parts that those rows would belong to."""
+        return self.read_numbered(before, None if near is None else self.parts_of(near)).drop(BATCH_NO)
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan(self._live(batch_no + 1)[-1:]).where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
+        own = {part: [batch_no] for part, numbers in self._latest(batch_no + 1)[1].items() if batch_no in numbers}
+        return self._scan(own).where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
 
 
 class UpsertTable(_BatchedTable):
     """A table with one row per key: the one with the greatest ``version``, or else from the latest batch.
 
-    A batch stores only its own rows, and a row with ``IS_DELETED`` set removes its key.
+    A batch stores only its own rows, and a row with ``IS_DELETED`` set removes its key. The key decides the part.
     """
 
     def __init__(
@@ -101,9 +142,10 @@ class UpsertTable(_BatchedTable):
         schema: str,
         key: Sequence[str],
         version: Sequence[str] = (),
+        part: str = "0",
         max_batches: int = MAX_BATCHES,
     ) -> None:
-        super().__init__(spark, folder, f"{schema}, {IS_DELETED} boolean", max_batches)
+        super().__init__(spark, folder, f"{schema}, {IS_DELETED} boolean", part, max_batches)
         self.key = list(key)
         self.version = [*version, BATCH_NO]
 
@@ -114,16 +156,12 @@ class UpsertTable(_BatchedTable):
         """Apply rows with distinct keys, unless this batch has been applied already."""
         self._store(rows, batch_no)
 
-    def read_versions(self) -> DataFrame:
-        """Every stored row, superseded or not. That takes no shuffle, and filters on any column reach the files."""
-        return self._scan(self._live())
-
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now, or as they were ``before`` a batch; ``matching`` narrows them down by key columns."""
-        live = self._live(before)
-        rows = self._scan(live)
+        """The rows now or ``before`` a batch; ``matching`` narrows them, and the parts read, down by key columns."""
+        index = self._latest(before)[1]
+        rows = self._scan(index, None if matching is None else self.parts_of(matching))
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
-        if len(live) > 1:
+        if any(len(numbers) > 1 for numbers in index.values()):
             rows = self._merge(rows)
         return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED, BATCH_NO)

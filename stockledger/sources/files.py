@@ -7,7 +7,7 @@ import re
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.session import java_class
 
@@ -20,9 +20,6 @@ class Entry(NamedTuple):
 
     name: str
     path: str
-    is_folder: bool
-    size: int
-    modified: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,36 +40,35 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, in name order, without the names that Spark hides. A file lists itself."""
+    """What a folder holds, in name order, without the names that Spark hides. A file lists itself.
+
+    However many entries there are, they leave the JVM in one call.
+    """
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    entries = []
-    for status in system.listStatus(location):
-        found = status.getPath().toString()
-        name = found.rpartition("/")[2]
-        if not name.startswith(_HIDDEN):
-            entries.append(Entry(name, found, status.isDirectory(), status.getLen(), status.getModificationTime()))
-    return sorted(entries)
+    found = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(found)[1:-1]
+    scheme = f"{system.getUri().getScheme()}:/"
+    entries = (Entry(each.rpartition("/")[2], each) for each in re.split(f",(?={re.escape(scheme)})", joined) if each)
+    return sorted(entry for entry in entries if not entry.name.startswith(_HIDDEN))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, which must hold no commas. However many there are, they leave the JVM in one call."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    names = re.findall(r"/([^/,]+)(?:,[\w+.-]+:(?=/)|}$)", listing)
-    return sorted(name for name in names if not name.startswith(_HIDDEN))
-
-
-def list_files(spark: SparkSession, path: str) -> list[Entry]:
-    """The data files at or below the path, in name order."""
-    files = []
-    for entry in list_entries(spark, path):
-        files.extend(list_files(spark, entry.path) if entry.is_folder else [entry])
-    return files
+    """The names of the folder's ``list_entries``."""
+    return [entry.name for entry in list_entries(spark, folder)]
+
+
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_path``, ``file_size`` and ``file_modification_time`` of the data files at or below the paths."""
+    stored = spark.read.load(list(map(literal_pattern, paths)), "binaryFile", recursiveFileLookup=True)
+    return stored.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes stored at or below the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def fingerprint(*facts: object) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,24 +19,35 @@ def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> Da
 
 
 class Tables:
-    """The input tables in a folder, each a file or folder ``NAME.parquet``, read as ``tables[NAME]``."""
+    """The input tables in a folder, each a file or folder ``NAME.parquet``, read as ``tables[NAME]``.
+
+    A table that lacks a declared column, or stores it as another type, raises ``SchemaError`` when it is first read.
+    Opening the tables is also where a session that the library did not create gets its plan settings.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         apply_plan_settings(spark)
         self.spark = spark
         self.folder = folder
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where the table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def as_stored(self, name: str) -> DataFrame:
+        """Any table of the folder, with the columns that its files have."""
+        return self.spark.read.parquet(literal_pattern(self.path(name)))
+
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._checked:
+            check_schema(self.as_stored(name), name)
+            self._checked.add(name)
         return read_table(self.spark, ddl(COLUMNS[name]), self.path(name))
 
-    def check_schemas(self, names: Iterable[str]) -> None:
-        """Raise ``SchemaError`` unless the stored tables have their declared columns and types."""
-        for name in names:
-            check_schema(self.spark.read.parquet(literal_pattern(self.path(name))), name)
+    def read(self, *names: str) -> list[DataFrame]:
+        """Several tables, checked side by side."""
+        return run_together(self.spark, [partial(self.__getitem__, name) for name in names])
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

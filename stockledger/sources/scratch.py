@@ -21,7 +21,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockledger-"))
+    context.setCheckpointDir(files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}", "stockledger"))
     return context.getCheckpointDir()
 
 
@@ -33,3 +33,11 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage, by writing them to a scratch table."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a checkpoint, which keeps the partitions and their order and so spares a sort."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    return rows.checkpoint()

@@ -3,63 +3,77 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockledger.schemas import COLUMNS, ddl
+from stockledger.frames import broadcast_if_few
+from stockledger.schemas import COLUMNS, check_schema, ddl
 from stockledger.sources import files
-from stockledger.sources.parquet import Tables, write_table
+from stockledger.sources.parquet import Tables, read_table, write_table
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 8 << 30
 
-# A table is not cut into files much smaller than this.
-_REPLAY_FILE_BYTES = 512 * 1024
+_FILE_BYTES = 64 << 20
 
 
-def read_arrivals(spark: SparkSession, folder: str, table_name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, which may be a pattern, as a stream with the table's declared schema."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl(COLUMNS[table_name])).options(**options).parquet(folder)
+def _stream(spark: SparkSession, pattern: str, table_name: str, max_batch_bytes: int) -> DataFrame:
+    reader = spark.readStream.schema(ddl(COLUMNS[table_name]))
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
-def replay(tables: Tables, table_name: str, work_folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
+def read_arrivals(
+    spark: SparkSession, folder: str, table_name: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The files that arrive in a folder, as a stream with the table's declared schema, in batches of bounded size.
 
-    A folder with enough files is streamed where it lies. Any other table is cut into files in the work folder, and
-    again whenever it has changed; the jobs take the rows they have seen before as resends.
+    If the folder already holds files, they must have the declared columns, or ``SchemaError`` is raised.
     """
-    spark, stored = tables.spark, files.list_files(tables.spark, tables.path(table_name))
-    copies = f"{work_folder}/arrivals/{table_name}"
-    if len(stored) >= max(n_batches, 2) and not files.exists(spark, copies):
-        source = files.literal_pattern(tables.path(table_name))
-        return read_arrivals(spark, source, table_name, math.ceil(len(stored) / n_batches))
-    n_bytes = sum(file.size for file in stored)
-    files_per_batch = min(1 + n_bytes // (n_batches * _REPLAY_FILE_BYTES), spark.sparkContext.defaultParallelism)
-    copy = f"{copies}/{files.fingerprint(stored)}"
-    if not files.is_complete(spark, copy):
-        write_table(tables[table_name].repartition(n_batches * files_per_batch), copy)
-    return read_arrivals(spark, f"{files.literal_pattern(copies)}/*", table_name, files_per_batch)
-
-
-def _first_of_each_key(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        placed = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(batch.num_rows)))
-        firsts = placed.group_by(keys, use_threads=False).aggregate([("place", "min")])
-        yield batch.take(firsts["place_min"].combine_chunks())
-
-
-def drop_local_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Thin out copies in the tasks that read them, so that a flood of one row cannot swamp the task owning its key.
-
-    A batch query gets this from partial aggregation; a stream's joins and deduplication shuffle every row.
+    if files.list_names(spark, folder):
+        check_schema(spark.read.parquet(files.literal_pattern(folder)), table_name)
+    return _stream(spark, files.literal_pattern(folder), table_name, max_batch_bytes)
+
+
+def _copy_changes(tables: Tables, table_name: str, copies: str) -> None:
+    """Copy the rows of the table's new and changed files to the next numbered folder, and then list those files.
+
+    The files are listed before they are read, so one that changes meanwhile is taken again by the next call.
+    """
+    spark, earlier, sources = tables.spark, files.list_names(tables.spark, copies), f"{copies}.sources"
+    changed, rows = files.listing(spark, tables.path(table_name)), tables[table_name]
+    if taken := [f"{sources}/{name}" for name in earlier if files.is_complete(spark, f"{sources}/{name}")]:
+        changed = changed.join(read_table(spark, changed.schema, *taken), changed.columns, "left_anti")
+    n_files, n_bytes, oldest = changed.agg(
+        F.count("*"), F.sum("file_size"), F.min(F.unix_micros("file_modification_time"))
+    ).first()
+    if not n_files:
+        return
+    recent = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+    name, n_copies = f"{len(earlier):010d}", REPLAY_BATCHES * math.ceil(n_bytes / _FILE_BYTES)
+    (
+        recent.select("*", "_metadata.file_path")
+        .join(broadcast_if_few(changed, n_files), "file_path", "left_semi")
+        .drop("file_path")
+        .write.option("maxRecordsPerFile", math.ceil(recent.count() / n_copies))
+        .parquet(f"{copies}/{name}")
+    )
+    write_table(changed, f"{sources}/{name}")
+
+
+def replay(tables: Tables, table_name: str, work_folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """A stored table as a stream of several batches of bounded size, to backfill a streaming job.
+
+    The table's files are tracked by name, size and time. Whichever are new or changed since the last call with this
+    work folder are copied into it and streamed; the jobs take the rows that they have seen before as resends.
     """
-    return stream.mapInArrow(partial(_first_of_each_key, keys), stream.schema)
+    spark, copies = tables.spark, f"{work_folder}/arrivals/{table_name}"
+    _copy_changes(tables, table_name, copies)
+    # Files are not all of one size, so a batch may hold somewhat more than its even share.
+    share = math.ceil(1.3 * files.total_size(spark, copies) / REPLAY_BATCHES)
+    return _stream(spark, f"{files.literal_pattern(copies)}/*", table_name, min(share, max_batch_bytes))
 
 
 def drop_resends(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Let each key through once. A resend may come at any time, so there is no watermark and no key is forgotten."""
-    return drop_local_copies(stream, keys).dropDuplicates(keys)
+    return stream.dropDuplicates(keys)

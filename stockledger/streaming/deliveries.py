@@ -11,11 +11,13 @@ from stockledger.operators.ledger import is_demand
 from stockledger.operators.orders import REPORT_COLUMNS, REPORT_VERSION
 from stockledger.period import Period
 from stockledger.schemas import COLUMNS, ddl
-from stockledger.sources.batches import IS_DELETED, AppendTable, UpsertTable
+from stockledger.sources.batches import IS_DELETED, AppendTable, UpsertTable, id_ranges
 from stockledger.sources.parquet import write_table
 from stockledger.streaming.arrivals import drop_resends
 from stockledger.streaming.job import StreamJob
 
+_BY_ORDER = id_ranges("order_id")
+
 
 class DeliveryStatus(StreamJob):
     """Keeps each order's latest report. Rows carry their version, so the job needs no state of its own."""
@@ -23,7 +25,7 @@ class DeliveryStatus(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{ddl(COLUMNS['delivery_events'])}, delivery_status string"
-        self.states = UpsertTable(spark, f"{folder}/delivery_status", schema, key=["order_id"], version=REPORT_VERSION)
+        self.states = UpsertTable(spark, f"{folder}/delivery_status", schema, ["order_id"], REPORT_VERSION, _BY_ORDER)
 
     def transform(self, delivery_events: DataFrame) -> DataFrame:
         status = (
@@ -52,10 +54,10 @@ class DeliveryBreaches(StreamJob):
         self.period = period
         self.grace_days = grace_days
         order = "order_id bigint, warehouse_id bigint, deadline_date date"
-        self.log = AppendTable(spark, f"{folder}/log", f"{order}, day date, n_events bigint, n_deliveries bigint")
-        self.unconfirmed = UpsertTable(
-            spark, f"{folder}/unconfirmed", f"{order}, n_timely_events bigint, breach string", key=["order_id"]
-        )
+        entry = f"{order}, day date, n_events bigint, n_deliveries bigint"
+        verdict = f"{order}, n_timely_events bigint, breach string"
+        self.log = AppendTable(spark, f"{folder}/log", entry, part=_BY_ORDER)
+        self.unconfirmed = UpsertTable(spark, f"{folder}/unconfirmed", verdict, ["order_id"], part=_BY_ORDER)
 
     def transform(self, sales_orders: DataFrame, delivery_events: DataFrame) -> DataFrame:
         promised = F.col("promised_delivery_date")
@@ -71,10 +73,9 @@ class DeliveryBreaches(StreamJob):
         return drop_resends(stack([orders, reports]), ["order_id", "event_id"])
 
     def _touched_entries(self, batch_no: int) -> DataFrame:
-        """All log entries of the batch's orders. Ids grow with time, so their lowest lets Spark skip older files."""
+        """All log entries of the batch's orders, from the ranges of ids that they lie in."""
         order_ids = self.log.read_batch(batch_no).select("order_id")
-        [lowest] = order_ids.agg(F.min("order_id")).first()
-        return self.log.read().where(F.col("order_id") >= F.lit(lowest)).join(order_ids, "order_id", "left_semi")
+        return self.log.read(near=order_ids).join(order_ids, "order_id", "left_semi")
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         entries = rows.groupBy("order_id", "warehouse_id", "deadline_date", "day").agg(

@@ -14,7 +14,7 @@ from stockledger.operators.ledger import ORDER_COLUMNS
 from stockledger.operators.lookups import flag_listed
 from stockledger.operators.running import rows_so_far
 from stockledger.schemas import COLUMNS, POSITION, ddl
-from stockledger.sources.batches import BATCH_NO, IS_DELETED, AppendTable, UpsertTable
+from stockledger.sources.batches import BATCH_NO, IS_DELETED, SKUS_PER_PART, AppendTable, UpsertTable, id_ranges
 from stockledger.sources.parquet import write_table
 from stockledger.streaming.arrivals import drop_resends
 from stockledger.streaming.job import StreamJob
@@ -29,9 +29,10 @@ class OrderIntake(StreamJob):
         self.stores = stores
         order_schema = ddl(COLUMNS["sales_orders"])
         judged_schema = f"{order_schema}, intake_status string, days_late bigint"
+        by_order = id_ranges("order_id")
         self.received = AppendTable(spark, f"{folder}/received", order_schema, max_batches=None)
-        self.accepted = AppendTable(spark, f"{folder}/accepted", judged_schema, max_batches=None)
-        self.quarantined = AppendTable(spark, f"{folder}/quarantined", judged_schema, max_batches=None)
+        self.accepted = AppendTable(spark, f"{folder}/accepted", judged_schema, part=by_order)
+        self.quarantined = AppendTable(spark, f"{folder}/quarantined", judged_schema, part=by_order)
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
         return drop_resends(sales_orders, ["order_id"])
@@ -73,7 +74,8 @@ class RollingDemand(StreamJob):
             "sku_id bigint, warehouse_id bigint, window_start date, window_end date, "
             "n_orders bigint, requested_qty bigint, max_order_qty bigint"
         )
-        self.totals = UpsertTable(spark, f"{folder}/rolling_demand", schema, key=[*POSITION, "window_start"])
+        key, by_sku = [*POSITION, "window_start"], id_ranges("sku_id", SKUS_PER_PART)
+        self.totals = UpsertTable(spark, f"{folder}/rolling_demand", schema, key, part=by_sku)
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
         orders = drop_resends(sales_orders.where(F.col("requested_qty") > 0).select(*ORDER_COLUMNS), ["order_id"])
@@ -105,6 +107,7 @@ class OrderSessions(StreamJob):
     """
 
     _ROUTE = ["store_id", "warehouse_id"]
+    _SLOTS_PER_PART = 1024
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
@@ -113,25 +116,33 @@ class OrderSessions(StreamJob):
             "store_id bigint, warehouse_id bigint, slot bigint, "
             "first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz, n_orders bigint"
         )
-        self.slots = AppendTable(spark, f"{folder}/slots", f"{span}, sku_id bigint, requested_qty bigint")
-        session = f"{span}, n_skus bigint, requested_qty bigint, last_slot bigint"
-        self.sessions = UpsertTable(spark, f"{folder}/live_sessions", session, key=[*self._ROUTE, "slot"])
+        by_time = id_ranges("slot", self._SLOTS_PER_PART)
+        self.slots = AppendTable(spark, f"{folder}/slots", f"{span}, sku_id bigint, requested_qty bigint", part=by_time)
+        session = f"{span}, n_skus bigint, requested_qty bigint"
+        self.sessions = UpsertTable(spark, f"{folder}/live_sessions", session, [*self._ROUTE, "slot"], part=by_time)
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
         orders = sales_orders.where(F.col("store_id").isNotNull() & (F.col("requested_qty") > 0))
         columns = ["order_id", *self._ROUTE, "sku_id", "recorded_at", "requested_qty"]
         return drop_resends(orders.select(*columns), ["order_id"])
 
-    def _history(self, batch_no: int) -> DataFrame:
-        """The stored slots that the batch can affect: on its routes, and from the oldest session it can reach."""
+    def _parts_around(self, slots: DataFrame) -> set[int]:
+        neighbours = F.sequence(F.col("slot") - 1, F.col("slot") + 1)
+        return self.slots.parts_of(slots.select(F.explode(neighbours).alias("slot")))
+
+    def _affected(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """The stored slots on the batch's routes and near its times, and the ``_touched_slots`` among them.
+
+        Only the parts around the batch's own slots are read, and more of them while a session reaches their edge.
+        """
         batch = self.slots.read_batch(batch_no)
-        [earliest] = batch.agg(F.min("slot")).first()
-        if earliest is None:
-            return self.slots.read_numbered().limit(0)
-        reachable = self.sessions.read_versions().where(F.col("last_slot") >= earliest - 1)
-        [since] = reachable.agg(F.least(F.min("slot"), F.lit(earliest))).first()
-        routes = batch.select(*self._ROUTE).distinct()
-        return join_summary(self.slots.read_numbered().where(F.col("slot") >= since), routes, self._ROUTE, "left_semi")
+        routes, parts = batch.select(*self._ROUTE).distinct(), self._parts_around(batch)
+        while True:
+            history = join_summary(self.slots.read_numbered(parts=parts), routes, self._ROUTE, "left_semi")
+            touched = write_table(self._touched_slots(history, batch_no), f"{self.folder}/touched_slots")
+            if (reached := self._parts_around(touched)) <= parts:
+                return history, touched
+            parts |= reached
 
     def _touched_slots(self, history: DataFrame, batch_no: int) -> DataFrame:
         """The slots of each session that has an order of this batch, with the session's ``first_slot``."""
@@ -161,8 +172,7 @@ class OrderSessions(StreamJob):
             F.sum("requested_qty").alias("requested_qty"),
         )
         self.slots.append(new_slots, batch_no)
-        history = self._history(batch_no)
-        touched = self._touched_slots(history, batch_no)
+        history, touched = self._affected(batch_no)
         sessions = (
             history.join(touched, [*self._ROUTE, "slot"])
             .groupBy(*self._ROUTE, F.col("first_slot").alias("slot"))
@@ -172,7 +182,6 @@ class OrderSessions(StreamJob):
                 F.sum("n_orders").alias("n_orders"),
                 F.count_distinct("sku_id").alias("n_skus"),
                 F.sum("requested_qty").alias("requested_qty"),
-                F.max("slot").alias("last_slot"),
             )
         )
         absorbed = touched.where(F.col("slot") != F.col("first_slot")).drop("first_slot")
@@ -182,8 +191,8 @@ class OrderSessions(StreamJob):
         """The closed sessions: those that the latest order seen is more than the gap beyond."""
         latest = self.slots.read().agg(F.max("last_recorded_at")).scalar()
         is_closed = F.col("last_recorded_at") + F.lit(self.gap) < latest
-        return self.sessions.read().where(is_closed).drop("slot", "last_slot")
+        return self.sessions.read().where(is_closed).drop("slot")
 
     def finish(self) -> DataFrame:
         """Close the sessions that are still open, and store all of them as the table ``sessions``."""
-        return write_table(self.sessions.read().drop("slot", "last_slot"), f"{self.folder}/sessions")
+        return write_table(self.sessions.read().drop("slot"), f"{self.folder}/sessions")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockledger.frames import stack
 from stockledger.plans.purchase_order_table import PurchaseOrderTable
 from stockledger.schemas import POSITION
-from stockledger.sources.batches import IS_DELETED, AppendTable, UpsertTable
+from stockledger.sources.batches import IS_DELETED, SKUS_PER_PART, AppendTable, UpsertTable, id_ranges
 from stockledger.streaming.job import StreamJob
 
 
@@ -55,8 +55,9 @@ class OpenPurchaseBalance(PurchaseOrderMerge):
     def __init__(self, spark: SparkSession, folder: str, purchase_orders: DataFrame) -> None:
         super().__init__(spark, folder, purchase_orders)
         totals = "sku_id bigint, warehouse_id bigint, n_open bigint, open_qty bigint"
-        self.postings = AppendTable(spark, f"{folder}/postings", f"{totals}, promised_date date")
-        self.balances = UpsertTable(spark, f"{folder}/open_balance", f"{totals}, next_promised_date date", key=POSITION)
+        by_sku, balance = id_ranges("sku_id", SKUS_PER_PART), f"{totals}, next_promised_date date"
+        self.postings = AppendTable(spark, f"{folder}/postings", f"{totals}, promised_date date", part=by_sku)
+        self.balances = UpsertTable(spark, f"{folder}/open_balance", balance, POSITION, part=by_sku)
         if self.balances.next_batch_no() == 0:
             self._post(_postings(self.orders.read(before=1), +1), 0)
 
@@ -64,7 +65,7 @@ class OpenPurchaseBalance(PurchaseOrderMerge):
         self.postings.append(_net(postings), table_batch_no)
         touched = self.postings.read_batch(table_batch_no).select(*POSITION)
         balances = (
-            _net(self.postings.read().join(touched, POSITION, "left_semi"))
+            _net(self.postings.read(near=touched).join(touched, POSITION, "left_semi"))
             .groupBy(*POSITION)
             .agg(
                 F.sum("n_open").alias("n_open"),

@@ -18,9 +18,9 @@ from stockledger.operators.series import by_day, closing
 from stockledger.operators.stock import with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
-from stockledger.sources.batches import AppendTable, UpsertTable
-from stockledger.sources.scratch import materialize
-from stockledger.streaming.arrivals import drop_local_copies, drop_resends
+from stockledger.sources.batches import SKUS_PER_PART, AppendTable, UpsertTable, id_ranges, weeks
+from stockledger.sources.scratch import scratch_folder
+from stockledger.streaming.arrivals import drop_resends
 from stockledger.streaming.job import StreamJob
 
 # Counting noise is normally one percent of book stock plus one unit; a count may be off by three times that.
@@ -68,7 +68,8 @@ class StockBalance(StreamJob):
             "sku_id bigint, warehouse_id bigint, stock_qty bigint, "
             "received_qty bigint, fulfilled_qty bigint, lost_qty bigint, last_event_date date"
         )
-        self.balances = UpsertTable(spark, f"{folder}/stock_balance", schema, key=POSITION)
+        by_sku = id_ranges("sku_id", SKUS_PER_PART)
+        self.balances = UpsertTable(spark, f"{folder}/stock_balance", schema, POSITION, part=by_sku)
 
     def transform(self, purchase_orders: DataFrame, sales_orders: DataFrame) -> DataFrame:
         receipts = purchase_orders.where(is_receipt(self.period)).select(
@@ -108,33 +109,34 @@ class StockBalance(StreamJob):
 class CountAlerts(StreamJob):
     """Appends an alert for each scheduled count that shrinkage and counting noise cannot explain.
 
-    ``expected`` is the result of ``expected_count``. It is stored once, so that no batch runs the ledger.
+    ``expected`` is the result of ``expected_count``. It is stored once, by week, and a batch reads only the weeks
+    of its own counts. A resent count is recognized among the stored alerts, so the job needs no state of its own.
     """
 
     _KEY = [*POSITION, "count_date"]
 
     def __init__(self, spark: SparkSession, folder: str, expected: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.expected = materialize(expected.select(*self._KEY, "theoretical_stock", "expected_qty"))
-        schema = (
-            "sku_id bigint, warehouse_id bigint, count_date date, counted_qty bigint, "
-            "theoretical_stock bigint, expected_qty bigint, difference_qty bigint"
-        )
-        self.alerts = AppendTable(spark, f"{folder}/count_alerts", schema)
+        key, by_week = "sku_id bigint, warehouse_id bigint, count_date date", weeks("count_date")
+        books = "theoretical_stock bigint, expected_qty bigint"
+        self.expected = AppendTable(spark, scratch_folder(spark), f"{key}, {books}", part=by_week)
+        self.expected.append(expected.select(*self._KEY, "theoretical_stock", "expected_qty"), 0)
+        alert = f"{key}, counted_qty bigint, {books}, difference_qty bigint"
+        self.alerts = AppendTable(spark, f"{folder}/count_alerts", alert, part=by_week)
 
     def transform(self, count_observations: DataFrame) -> DataFrame:
-        counts = count_observations.where(F.col("counted_qty") >= 0).select(*self._KEY, "counted_qty")
+        return count_observations.where(F.col("counted_qty") >= 0).select(*self._KEY, "counted_qty")
+
+    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         allowed_hundredths = NOISE_MULTIPLE * (NOISE_PCT * F.col("theoretical_stock") + 100 * NOISE_UNITS)
-        return (
-            drop_local_copies(counts, self._KEY)
-            .join(self.expected, self._KEY)
+        alerts = (
+            rows.distinct()
+            .join(self.expected.read(near=rows), self._KEY)
             .withColumn("difference_qty", F.col("counted_qty") - F.col("expected_qty"))
             .where(100 * F.abs("difference_qty") > allowed_hundredths)
-            .dropDuplicates(self._KEY)
+            .join(self.alerts.read(before=batch_no, near=rows), self._KEY, "left_anti")
         )
-
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.alerts.append(rows, batch_no)
+        self.alerts.append(alerts, batch_no)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -140,4 +140,8 @@ def write_awkward_tables(folder, seed=7):
         count_observations=make.with_copies([(*key, make.quantity(60), moment(370)) for key in sorted(counted)]),
         delivery_events=make.with_copies([make.report(event_id, sales) for event_id in make.ids(2500)]),
         po_changes=make.with_copies([make.change(change_id, purchases) for change_id in make.ids(400)]),
+        store_lanes=make.with_copies(
+            [(store, at, make.maybe(50.0 * make.between(-1, 9))) for store in STORES[1:] for at in [*WAREHOUSES, 4]]
+        ),
+        supplier_costs=[(1, 300.0, 5.0, 0.2), (2, 0.0, 0.0, 0.3), (3, None, -1.0, -1.0), (60, 150.0, 4.0, None)],
     )

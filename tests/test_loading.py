@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from stockledger.plans.ingest import ingest_directory, load_database
 from stockledger.plans.order_files import FILE_COLUMNS, conform_order_files
 from stockledger.queries import loading
 from stockledger.schemas import COLUMNS, SchemaError, conform
+from stockledger.sources import landing as landing_reader
 from stockledger.sources.archive import restore_landing
 from stockledger.sources.catalog import Schema
 from stockledger.sources.csv import read_csv_inferred, widen_raw_types
@@ -129,11 +131,13 @@ def test_a_second_load_replaces_rows_and_columns(spark, tmp_path):
     assert [row.asDict() for row in spark.table("raw.parts").collect()] == [{"c": "x"}]
 
 
-def test_a_table_in_the_warehouse_is_complete_after_a_failed_load_is_repeated(spark):
+def test_a_failed_catalog_load_leaves_the_earlier_table_and_can_be_repeated(spark):
     schema = Schema(spark, "trial")
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        schema.replace_table(spark.range(9).select((1 / F.col("id")).alias("ratio")), "numbers")
-    assert schema.replace_table(spark.range(9), "numbers").count() == 9
+    for n_rows in (9, 10, 11):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            schema.replace_table(spark.range(9).select((1 / F.col("id")).alias("ratio")), "numbers")
+        assert schema.table("numbers").count() == n_rows - 1 if n_rows > 9 else not schema.has_table("numbers")
+        assert schema.replace_table(spark.range(n_rows), "numbers").count() == n_rows
 
 
 def test_inferred_types_widen_to_the_raw_layer(spark, tmp_path):
@@ -153,6 +157,46 @@ def test_a_raw_table_is_conformed_to_its_declared_columns(spark):
     assert rows_of(conformed) == [(1, 2, date(2026, 1, 2), 98, datetime(2026, 1, 2, 3))]
 
 
+@pytest.mark.parametrize(
+    "value, data_type",
+    [("98.7D", "bigint"), ("'12 un'", "bigint"), ("1E19", "bigint"), ("'2027-02-30'", "date"), ("2027", "date")],
+)
+def test_a_value_that_does_not_fit_is_refused(spark, value, data_type):
+    with pytest.raises(Exception, match=f"notes.held should be {data_type} but holds"):
+        conform(spark.sql(f"SELECT {value} AS held"), "notes", {"held": data_type}).collect()
+
+
+def test_conforming_keeps_large_integers_and_needs_every_column(spark):
+    raw = spark.sql("SELECT 1.2E10 AS rounded, '9223372036854775807' AS largest")
+    assert rows_of(conform(raw, "notes", dict.fromkeys(raw.columns, "bigint"))) == [(12 * 10**9, 2**63 - 1)]
+    with pytest.raises(SchemaError, match="shipments.ship_date is missing"):
+        conform(raw, "shipments")
+
+
+def test_calls_into_the_jvm_do_not_grow_with_the_number_of_files(spark, monkeypatch):
+    def n_calls(n_files):
+        paths = [f"notes.csv/{number}.csv" for number in range(n_files)]
+        lines = table(spark, "landing_lines", [(0, path, line_no, "id") for path in paths for line_no in (1, 2)])
+        calls, call = [], JavaMember.__call__
+        with monkeypatch.context() as patch:
+            patch.setattr(JavaMember, "__call__", lambda member, *args: calls.append(member) or call(member, *args))
+            [landed] = read_landing(spark, restore_landing(lines))
+        assert landed.n_files == landed.records.count() == n_files
+        return len(calls)
+
+    assert n_calls(3) >= n_calls(60) - 10
+
+
+def test_only_the_blocks_around_a_multi_line_record_are_joined_up(spark, tmp_path, monkeypatch):
+    join_up, joined = landing_reader._join_up, []
+    monkeypatch.setattr(landing_reader, "_join_up", lambda *args: joined.append(join_up(*args)) or joined[0])
+    lines = ["id,text", *["1,plain"] * 5000, '2,"two\nlines"', *["3,plain"] * 5000]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        [landed] = read_landing(spark, land(tmp_path, {"long.csv": "\n".join(lines)}))
+        assert "hashpartitioning" not in landed.records._jdf.queryExecution().executedPlan().toString()
+    assert landed.records.count() == 10_001 and joined[0].count() <= 1001
+
+
 def test_an_empty_folder_loads_nothing(spark, tmp_path):
     assert ingest(spark, tmp_path, {}).collect() == []
     with embedded_database(spark) as database:
@@ -232,6 +276,16 @@ def test_a_failed_database_load_leaves_the_earlier_table(spark, tmp_path):
         assert rows_of(database.table("words"), "id") == [(number,) for number in range(50)]
 
 
+@pytest.mark.parametrize("spread", ["IF(id > 4, concat(\"it's \", id), NULL)", "id / 7", "id"])
+def test_a_database_table_is_read_by_several_tasks_whatever_its_columns(spark, spread):
+    rows = spark.range(200).selectExpr("id % 2 AS narrow", "id > 9 AS flag", f"{spread} AS spread")
+    with embedded_database(spark) as database:
+        database.create_schema()
+        database.replace_table(rows, "mixed")
+        assert rows_of(database.table("mixed")) == rows_of(rows)
+        assert max(size for _, size in database.table("mixed").groupBy(F.spark_partition_id()).count().collect()) < 40
+
+
 def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
