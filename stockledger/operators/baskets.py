@@ -12,6 +12,7 @@ from stockledger.functions.numbers import or_zero
 from stockledger.operators.components import component_roots
 from stockledger.operators.ledger import is_demand
 from stockledger.period import Period
+from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 BASKET = ["store_id", "order_date"]
@@ -56,7 +57,7 @@ def _tiled_baskets(items: DataFrame, tile_skus: int) -> DataFrame:
     The number of slices is a power of two, so the largest baskets send a given pair to the same task, which adds
     them up before the shuffle. Baskets with too few slices to reach all tasks that way are spread by basket too.
     """
-    n_tasks = items.sparkSession.sparkContext.defaultParallelism
+    n_tasks = shuffle_partitions(items.sparkSession)
     grid = 2 ** math.ceil(math.log2(8 * math.sqrt(n_tasks)))
     n_slices = (2 ** F.ceil(F.log2(F.col("basket_size") / tile_skus))).cast("bigint")
     slices = items.groupBy(*BASKET, n_slices.alias("n_slices"), F.pmod(F.xxhash64("sku_id"), n_slices).alias("slice"))

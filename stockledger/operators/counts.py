@@ -27,7 +27,7 @@ from stockledger.operators.series import (
     position_days,
     whole_position,
 )
-from stockledger.operators.stock import movement_totals, stock_days, with_stock
+from stockledger.operators.stock import each_day_of_stock, movement_totals, stock_days, with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
@@ -94,11 +94,16 @@ def last_known_physical(positions: DataFrame, count_observations: DataFrame, per
     )
 
 
-def attach_counts(snapshots: DataFrame, count_observations: DataFrame, period: Period) -> DataFrame:
-    """Add ``physical_stock`` and ``is_counted`` to any table with a position and a ``snapshot_date``."""
-    counts = count_events(count_observations, period).distinct().toDF(*POSITION, "snapshot_date", "physical_stock")
-    attached = snapshots.join(counts, [*POSITION, "snapshot_date"], "left")
-    return attached.withColumn("is_counted", F.col("physical_stock").isNotNull())
+def count_columns() -> list[Column]:
+    """After ``each_day``: ``physical_stock`` and ``is_counted``."""
+    physical_stock = on_its_day("counted_qty")
+    return [physical_stock.alias("physical_stock"), physical_stock.isNotNull().alias("is_counted")]
+
+
+def attach_counts(ledger: Ledger, count_observations: DataFrame) -> DataFrame:
+    """Daily stock with ``physical_stock`` and ``is_counted``. Counts enter as events, so there is no join."""
+    days = stock_days(ledger, count_events(count_observations, ledger.period), readings=COUNT_READINGS)
+    return each_day_of_stock(days, *count_columns())
 
 
 def count_adjusted_stock(ledger: Ledger, count_observations: DataFrame) -> DataFrame:
@@ -129,14 +134,14 @@ def counted_days(ledger: Ledger, count_observations: DataFrame) -> DataFrame:
 
 
 def sorted_ledger_days(
-    ledger: Ledger, products: DataFrame, count_observations: DataFrame, *extra_events: DataFrame
+    ledger: Ledger, products: DataFrame, count_observations: DataFrame, with_transit: bool = False
 ) -> DataFrame:
     """``stock_days`` with ``counted_qty`` and the SKU's ``curve``, in order of position and day.
 
     The positions are spread by range instead of by hash, so the ledger's own shuffle also sorts the table.
     """
     counts = count_events(count_observations, ledger.period)
-    totals = attach_curve(movement_totals(ledger, counts, *extra_events, readings=COUNT_READINGS), products)
+    totals = attach_curve(movement_totals(ledger, counts, readings=COUNT_READINGS, with_transit=with_transit), products)
     days = with_stock(cover_period(totals.repartitionByRange(*POSITION), ledger.period))
     return days.sortWithinPartitions(*POSITION, "day")
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.operators.ledger import demand_orders, position_mentions, receipts
-from stockledger.operators.series import gap_fill, total_by_day
+from stockledger.frames import unfold
+from stockledger.operators.ledger import (
+    ORDER_COLUMNS,
+    demand_orders,
+    is_demand,
+    is_receipt,
+    position_mentions,
+    receipts,
+)
+from stockledger.operators.series import first_day_mark, gap_fill, total_by_day
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
@@ -25,6 +33,43 @@ def demand_events(sales_orders: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def _events(rows: DataFrame, variants: list[dict[str, Column]]) -> DataFrame:
+    return unfold(rows.distinct(), POSITION, variants).where(F.col("day").isNotNull())
+
+
+def sales_activity(sales_orders: DataFrame, period: Period) -> DataFrame:
+    """All that the ledger takes from the sales orders, in one scan: the active positions and the ``demand_events``.
+
+    Orders outside the period move no stock. They count on its first day, as ``n_other_orders`` and ``other_qty``.
+    """
+    quantity = F.col("requested_qty")
+    is_other = (quantity > 0) & ~period.contains("order_date")
+    others = {"n_other_orders": F.when(is_other, 1), "other_qty": F.when(is_other, quantity)}
+    demand = {"day": F.when(is_demand(period), F.col("order_date")), "n_orders": F.lit(1), "requested_qty": quantity}
+    return _events(sales_orders.select(*ORDER_COLUMNS), [first_day_mark(period) | others, demand])
+
+
+def transit_measures(day: Column, delta: Column, period: Period) -> dict[str, Column]:
+    """A change in transit as an event of the period. An earlier one is ``transit_carried_in`` on its first day."""
+    return {
+        "day": F.when(day <= period.end, F.greatest(day, F.lit(period.start))),
+        "transit_delta": F.when(day >= period.start, delta),
+        "transit_carried_in": F.when(day < period.start, delta),
+    }
+
+
+def purchase_activity(purchase_orders: DataFrame, period: Period, with_transit: bool = False) -> DataFrame:
+    """All that the ledger takes from the purchase orders, in one scan: active positions, receipts and maybe transit."""
+    columns = ["po_id", *POSITION, "received_date", "received_qty"]
+    receipt = {"day": F.when(is_receipt(period), F.col("received_date")), "received_qty": F.col("received_qty")}
+    variants = [first_day_mark(period), receipt]
+    if with_transit:
+        columns, ordered = [*columns, "order_date", "ordered_qty"], F.col("ordered_qty")
+        for day, delta in (("order_date", ordered), ("received_date", -ordered)):
+            variants.append(transit_measures(F.when(ordered > 0, F.col(day)), delta, period))
+    return _events(purchase_orders.select(*columns), variants)
+
+
 def daily_receipts(purchase_orders: DataFrame, period: Period) -> DataFrame:
     """Receipts and their units for each position and ``day`` that has any."""
     return total_by_day([receipt_events(purchase_orders, period)])

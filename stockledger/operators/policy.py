@@ -28,13 +28,10 @@ REORDER_FACTOR = 1.5
 SERVICE_Z = 1.645
 
 
-def _sized_orders(sales_orders: DataFrame) -> DataFrame:
-    return sales_orders.where(F.col("requested_qty") > 0).select(*ORDER_COLUMNS).distinct()
-
-
 def mean_order_size(sales_orders: DataFrame) -> DataFrame:
     """``mean_order_qty`` of each position over its distinct orders with a positive quantity, of any date."""
-    return _sized_orders(sales_orders).groupBy(*POSITION).agg(F.avg("requested_qty").alias("mean_order_qty"))
+    orders = sales_orders.where(F.col("requested_qty") > 0).select(*ORDER_COLUMNS).distinct()
+    return orders.groupBy(*POSITION).agg(F.avg("requested_qty").alias("mean_order_qty"))
 
 
 def attach_demand(positions: DataFrame, means: DataFrame, default: float = DEFAULT_ORDER_QTY) -> DataFrame:
@@ -61,18 +58,8 @@ def stock_policy(
     return demand.withColumns(policy_columns(F.col("mean_order_qty"), safety_stock_days))
 
 
-def other_order_events(ledger: Ledger) -> DataFrame:
-    """The orders outside the period, as events on its first day. They move no stock but count for the policy."""
-    return _sized_orders(ledger.sales_orders.where(~ledger.period.contains("order_date"))).select(
-        *POSITION,
-        F.lit(ledger.period.start).alias("day"),
-        F.lit(1).alias("n_other_orders"),
-        F.col("requested_qty").alias("other_qty"),
-    )
-
-
 def with_policy(days: DataFrame, safety_stock_days: int = SAFETY_STOCK_DAYS) -> DataFrame:
-    """Add the simple policy to ledger days that include the ``other_order_events``, which takes no join."""
+    """Add the simple policy to the days of the stock ledger, which hold all that it needs."""
     units = F.sum(F.col("requested_qty") + or_zero("other_qty")).over(whole_position())
     n_orders = F.sum(or_zero("n_orders") + or_zero("n_other_orders")).over(whole_position())
     sized = days.withColumn("mean_order_qty", F.coalesce(F.try_divide(units, n_orders), F.lit(DEFAULT_ORDER_QTY)))
@@ -83,7 +70,7 @@ def reorder_alerts(ledger: Ledger) -> DataFrame:
     """Days on which stock plus transit fell to the reorder point, with the first purchase from that day on."""
     is_low = F.col("inventory_position") <= F.col("reorder_point")
     alerts = (
-        with_policy(stock_and_transit_days(ledger, other_order_events(ledger)))
+        with_policy(stock_and_transit_days(ledger))
         .withColumn("inventory_position", F.col("theoretical_stock") + F.col("in_transit_qty"))
         .withColumn("is_alert", is_low & ~F.lag(is_low, 1, False).over(by_day()))
         .where("is_alert")

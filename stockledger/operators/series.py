@@ -18,6 +18,7 @@ from stockledger.functions.numbers import or_zero
 from stockledger.operators.running import rows_so_far
 from stockledger.period import Period
 from stockledger.schemas import POSITION
+from stockledger.session import shuffle_partitions
 
 
 def whole_position() -> WindowSpec:
@@ -57,16 +58,13 @@ def total_by_day(events: Sequence[DataFrame], readings: Sequence[str] = ()) -> D
     )
 
 
-def position_totals(
-    positions: DataFrame, events: Sequence[DataFrame], period: Period, readings: Sequence[str] = ()
-) -> DataFrame:
-    """The first half of ``position_days``: daily totals, with a marked first day for each position given."""
-    first_days = positions.select(*POSITION, F.lit(period.start).alias("day"), F.lit(1).alias("_wanted"))
-    return total_by_day([first_days, *events], readings)
+def first_day_mark(period: Period) -> dict[str, Column]:
+    """The event that marks a position as one to be covered."""
+    return {"day": F.lit(period.start), "_wanted": F.lit(1)}
 
 
 def cover_period(totals: DataFrame, period: Period) -> DataFrame:
-    """The second half of ``position_days``: keep the marked positions, and let each row last until the next."""
+    """Keep the daily totals of the positions that have a ``first_day_mark``, and let each row last until the next."""
     last_day = F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), F.lit(period.end))
     spans = totals.withColumns({"_wanted": total_to_date("_wanted") > 0, "last_day": last_day})
     return spans.where("_wanted").drop("_wanted")
@@ -79,7 +77,8 @@ def position_days(
 
     ``positions`` may repeat. Events must lie within the period; those of other positions are dropped.
     """
-    return cover_period(position_totals(positions, events, period, readings), period)
+    marks = positions.select(*POSITION).withColumns(first_day_mark(period))
+    return cover_period(total_by_day([marks, *events], readings), period)
 
 
 def each_day(spans: DataFrame, name: str = "snapshot_date") -> DataFrame:
@@ -103,7 +102,7 @@ def on_its_day(measure: Column | str, date_column: str = "snapshot_date") -> Col
 
 def daily_spine(keys: DataFrame, period: Period, name: str = "snapshot_date") -> DataFrame:
     """Repeat each row for every day of the period. The rows are spread first, as they grow many times over."""
-    spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, *keys.columns)
+    spread = keys.repartition(shuffle_partitions(keys.sparkSession), *keys.columns)
     spans = spread.withColumns({"day": F.lit(period.start), "last_day": F.lit(period.end)})
     return each_day(spans, name).select(*keys.columns, name)
 

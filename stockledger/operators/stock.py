@@ -4,28 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stockledger.functions.dates import month_start
 from stockledger.functions.numbers import at_least_zero
 from stockledger.operators.ledger import Ledger
-from stockledger.operators.movements import demand_events, receipt_events
+from stockledger.operators.movements import purchase_activity, sales_activity
 from stockledger.operators.running import earlier_rows, rows_so_far
-from stockledger.operators.series import by_day, closing, cover_period, each_day, position_days, position_totals
+from stockledger.operators.series import by_day, closing, cover_period, each_day, position_days, total_by_day
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
 
-def movement_totals(ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
-    """The ``position_totals`` of the active positions, with opening stock, receipts, demand and any extras."""
-    events = [
-        ledger.opening(),
-        receipt_events(ledger.purchase_orders, ledger.period),
-        demand_events(ledger.sales_orders, ledger.period),
-        *extra_events,
-    ]
-    return position_totals(ledger.mentions(), events, ledger.period, readings)
+def movement_totals(
+    ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str] = (), with_transit: bool = False
+) -> DataFrame:
+    """Daily totals of opening stock, receipts, demand and any extras, with the active positions marked."""
+    purchases = purchase_activity(ledger.purchase_orders, ledger.period, with_transit)
+    sales = sales_activity(ledger.sales_orders, ledger.period)
+    return total_by_day([ledger.opening(), purchases, sales, *extra_events], readings)
 
 
 def with_stock(days: DataFrame, window: WindowSpec | None = None) -> DataFrame:
@@ -59,9 +57,14 @@ def stock_days(ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str]
     return with_stock(cover_period(movement_totals(ledger, *extra_events, readings=readings), ledger.period))
 
 
+def each_day_of_stock(days: DataFrame, *extra: Column | str) -> DataFrame:
+    """``stock_days`` spelled out as the book stock of every day, with any extra columns."""
+    return each_day(days).select(*POSITION, "snapshot_date", "theoretical_stock", *extra)
+
+
 def daily_stock(ledger: Ledger) -> DataFrame:
     """End-of-day book stock of every active position on every day of the period."""
-    return each_day(stock_days(ledger)).select(*POSITION, "snapshot_date", "theoretical_stock")
+    return each_day_of_stock(stock_days(ledger))
 
 
 def monthly_roll_forward(positions: DataFrame, movements: DataFrame, period: Period) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import at_least_zero, or_zero
 from stockledger.operators.ledger import Ledger, placed_orders, position_mentions
-from stockledger.operators.series import each_day, on_its_day, position_days, total_by_day, total_to_date
-from stockledger.operators.stock import stock_days
+from stockledger.operators.movements import transit_measures
+from stockledger.operators.series import cover_period, each_day, on_its_day, position_days, total_by_day, total_to_date
+from stockledger.operators.stock import movement_totals, with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
@@ -31,17 +32,8 @@ def daily_transit_delta(purchase_orders: DataFrame) -> DataFrame:
 
 def period_transit_events(purchase_orders: DataFrame, period: Period) -> DataFrame:
     """The transit events of a period. Earlier ones move to its first day, as ``transit_carried_in``."""
-    is_earlier = F.col("day") < period.start
-    return (
-        transit_events(purchase_orders)
-        .where(F.col("day") <= period.end)
-        .select(
-            *POSITION,
-            F.greatest("day", F.lit(period.start)).alias("day"),
-            F.when(~is_earlier, F.col("transit_delta")).alias("transit_delta"),
-            F.when(is_earlier, F.col("transit_delta")).alias("transit_carried_in"),
-        )
-    )
+    measures = transit_measures(F.col("day"), F.col("transit_delta"), period)
+    return transit_events(purchase_orders).withColumns(measures).dropna(subset="day")
 
 
 def in_transit_qty(carry_in: bool = True) -> Column:
@@ -65,7 +57,7 @@ def in_transit(purchase_orders: DataFrame, sales_orders: DataFrame, period: Peri
     )
 
 
-def stock_and_transit_days(ledger: Ledger, *extra_events: DataFrame) -> DataFrame:
+def stock_and_transit_days(ledger: Ledger) -> DataFrame:
     """``stock_days`` with ``in_transit_qty``."""
-    transit = period_transit_events(ledger.purchase_orders, ledger.period)
-    return stock_days(ledger, transit, *extra_events).withColumn("in_transit_qty", in_transit_qty())
+    days = cover_period(movement_totals(ledger, with_transit=True), ledger.period)
+    return with_stock(days).withColumn("in_transit_qty", in_transit_qty())

@@ -25,11 +25,10 @@ def write_snapshots(
     if strict:
         require_listed(ledger.mentions(), products, "sku_id")
     days = snapshots.snapshot_days(ledger, products, count_observations, safety_stock_days)
-    outputs = {
-        "inventory_snapshots": snapshots.inventory_snapshots(days),
-        "unlisted_skus": unlisted_ids(ledger.mentions(), products, "sku_id"),
-    }
-    return write_tables(outputs, folder)["inventory_snapshots"]
+    stored = write_table(snapshots.inventory_snapshots(days), f"{folder}/inventory_snapshots")
+    unlisted = unlisted_ids(stored.where(F.col("curve").isNull()), products, "sku_id")
+    write_table(unlisted, f"{folder}/unlisted_skus")
+    return stored
 
 
 def write_resolved_orders(ledger: Ledger, delivery_events: DataFrame, folder: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stockledger.functions import counting
 from stockledger.models import shrinkage
 from stockledger.operators import counts, lookups, sampling
+from stockledger.operators.stock import each_day_of_stock, stock_days
 from stockledger.period import DEFAULT_PERIOD, Period
 from stockledger.plans import derive
 from stockledger.queries._inputs import output_folder, read, read_ledger
-from stockledger.queries.stock import active_keys, daily_stock
+from stockledger.queries.stock import active_keys
 
 
 def count_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +25,13 @@ def attach_curve(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, strict: bool = False
 ) -> DataFrame:
     """Daily stock with the ABC class of its SKU."""
-    return lookups.attach_curve(daily_stock(spark, data_dir, period), *read(spark, data_dir, "products"), strict)
+    days = stock_days(read_ledger(spark, data_dir, period))
+    return each_day_of_stock(lookups.attach_curve(days, *read(spark, data_dir, "products"), strict), "curve")
 
 
 def attach_counts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Daily stock with the shelf count of the days that had one."""
-    stock = daily_stock(spark, data_dir, period)
-    return counts.attach_counts(stock, *read(spark, data_dir, "count_observations"), period)
+    return counts.attach_counts(read_ledger(spark, data_dir, period), *read(spark, data_dir, "count_observations"))
 
 
 def count_schedule(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -11,6 +11,8 @@ from stockledger.frames import join_summary
 from stockledger.operators.allocation import allocate_orders
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.running import DEFAULT_SEGMENT_ROWS
+from stockledger.operators.snapshots import snapshot_days
+from stockledger.sources.parquet import Tables
 from stockledger.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.support import day, settings, table
 
@@ -50,7 +52,18 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert not re.search("ReadSchema: .*(recorded_at|store_id|promised)", plan)
 
 
-@pytest.mark.parametrize("name", ["daily_stock", "in_transit", "daily_movements", "count_schedule", "days_of_cover"])
+def test_the_snapshots_scan_each_table_once(spark, sample_dir, capsys):
+    tables = Tables(spark, sample_dir)
+    days = snapshot_days(Ledger.of(tables, DEFAULT_PERIOD), *tables.read("products", "count_observations"))
+    days.explain("formatted")
+    scanned = re.findall(r"(\w+)\.parquet", capsys.readouterr().out)
+    assert sorted(scanned) == ["count_observations", "opening_stock", "products", "purchase_orders", "sales_orders"]
+
+
+DAILY_SERIES = ["daily_stock", "in_transit", "daily_movements", "count_schedule", "days_of_cover"]
+
+
+@pytest.mark.parametrize("name", [*DAILY_SERIES, "attach_counts", "attach_curve"])
 def test_quiet_days_are_filled_in_after_the_last_shuffle(plan_of, name):
     operators = re.findall("Generate|Exchange", plan_of(name))
     assert operators[0] == "Generate"
