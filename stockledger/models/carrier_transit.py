@@ -8,85 +8,46 @@ carrier effects, each store's effect has a closed form; substituting it leaves o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.frames import small_table
+from stockledger.frames import join_summary
 from stockledger.operators.deliveries import transit_days
 from stockledger.operators.orders import reported_orders
 from stockledger.sources.scratch import materialize
 
 STORE_PENALTY = 10
 
-# Up to this many carriers the equations are collected and solved directly; beyond it they are solved in place.
-MAX_DIRECT_CARRIERS = 512
-
-_RELATIVE_RESIDUAL = 1e-12
-
-
-def _coupling_terms(carrier_ids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's share of the matrix that couples carriers through the stores they have in common."""
-    coupling = np.zeros((len(carrier_ids), len(carrier_ids)))
-    for batch in batches:
-        carrier_id, n = (field.to_numpy() for field in batch["served_by"].flatten().flatten())
-        counts = np.zeros((batch.num_rows, len(carrier_ids)))
-        counts[batch["served_by"].value_parent_indices().to_numpy(), np.searchsorted(carrier_ids, carrier_id)] = n
-        coupling += counts.T @ (counts / batch["store_weight"].to_numpy()[:, None])
-    cells = np.flatnonzero(coupling)
-    yield pa.record_batch({"cell": cells, "term": coupling.flat[cells]})
+_RELATIVE_RESIDUAL = 1e-11
+# Conjugate gradients need not improve at every step, but this many steps without a new best mean that they are stuck.
+_PATIENCE = 25
 
 
-def _solve_directly(lanes: DataFrame, equations: DataFrame) -> DataFrame:
-    known = equations.toArrow().sort_by("carrier_id")
-    carrier_ids = known["carrier_id"].to_numpy()
-    coupling = (
-        lanes.groupBy("store_id", "store_weight")
-        .agg(F.collect_list(F.struct("carrier_id", "n")).alias("served_by"))
-        .mapInArrow(partial(_coupling_terms, carrier_ids), "cell bigint, term double")
-        .groupBy("cell")
-        .agg(F.sum("term").alias("term"))
-        .toArrow()
-    )
-    matrix = np.diag(known["n_deliveries"].to_numpy().astype(float))
-    matrix.flat[coupling["cell"].to_numpy()] -= coupling["term"].to_numpy()
-    effects = np.linalg.solve(matrix, known["target"].to_numpy())
-    solution = small_table(lanes.sparkSession, zip(carrier_ids, effects), "carrier_id bigint, effect double")
-    return equations.join(solution, "carrier_id")
-
-
-def _solve_in_place(lanes: DataFrame, equations: DataFrame) -> DataFrame:
+def _solve(lanes: DataFrame, equations: DataFrame) -> DataFrame:
     """Conjugate gradients, preconditioned by the delivery counts, with every vector held as a column."""
-    n_deliveries, residual, direction = F.col("n_deliveries"), F.col("residual"), F.col("direction")
+    n_deliveries, residual, direction, image = map(F.col, ("n_deliveries", "residual", "direction", "image"))
     state = equations.withColumns(
         {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / n_deliveries}
     )
-    size = initial_size = state.agg(F.sum(residual * residual / n_deliveries)).first()[0]
-    while size > initial_size * _RELATIVE_RESIDUAL**2:
+    sizes = [state.agg(F.sum(residual * residual / n_deliveries)).first()[0] or 0.0]
+    while not sizes[-1] <= sizes[0] * _RELATIVE_RESIDUAL**2:
+        if len(sizes) > _PATIENCE and not min(sizes[-_PATIENCE:]) < min(sizes[:-_PATIENCE]):
+            raise ArithmeticError(f"the carrier effects have stopped converging after {len(sizes)} steps")
         shift = F.sum(F.col("n") * direction / F.col("store_weight")).alias("shift")
         shifts = lanes.join(state, "carrier_id").groupBy("store_id").agg(shift)
         pull = F.sum(F.col("n") * F.col("shift")).alias("pull")
         pulls = lanes.join(shifts, "store_id").groupBy("carrier_id").agg(pull)
-        image = n_deliveries * direction - F.col("pull")
-        state = materialize(state.join(pulls, "carrier_id").withColumn("image", image).drop("pull"))
-        step = size / state.agg(F.sum(direction * F.col("image"))).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("image")}
-        )
-        size, previous_size = state.agg(F.sum(residual * residual / n_deliveries)).first()[0], size
-        state = state.withColumn("direction", residual / n_deliveries + size / previous_size * direction)
+        state = state.join(pulls, "carrier_id").withColumn("image", n_deliveries * direction - F.col("pull"))
+        state = materialize(state.drop("pull"))
+        step = sizes[-1] / state.agg(F.sum(direction * image)).first()[0]
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+        sizes.append(state.agg(F.sum(residual * residual / n_deliveries)).first()[0])
+        state = state.withColumn("direction", residual / n_deliveries + sizes[-1] / sizes[-2] * direction)
     return state
 
 
 def carrier_adjusted_transit(
-    sales_orders: DataFrame,
-    delivery_events: DataFrame,
-    store_penalty: float = STORE_PENALTY,
-    max_direct_carriers: int = MAX_DIRECT_CARRIERS,
+    sales_orders: DataFrame, delivery_events: DataFrame, store_penalty: float = STORE_PENALTY
 ) -> DataFrame:
     """Each observed carrier's plain mean transit time, and what it would take to a store of average difficulty."""
     orders = sales_orders.select("order_id", "store_id").dropna()
@@ -99,7 +60,7 @@ def carrier_adjusted_transit(
     stores = totals.groupBy("store_id").agg(
         (F.sum("n") + float(store_penalty)).alias("store_weight"), F.sum("days").alias("store_days")
     )
-    lanes = totals.join(stores, "store_id")
+    lanes = materialize(join_summary(totals, stores, "store_id"))
     equations = materialize(
         lanes.groupBy("carrier_id").agg(
             F.sum("n").alias("n_deliveries"),
@@ -107,7 +68,6 @@ def carrier_adjusted_transit(
             F.sum(F.col("days") - F.col("n") * (F.col("store_days") / F.col("store_weight"))).alias("target"),
         )
     )
-    solve = _solve_directly if equations.count() <= max_direct_carriers else _solve_in_place
-    return solve(lanes, equations).select(
+    return _solve(lanes, equations).select(
         "carrier_id", "n_deliveries", "mean_transit_days", F.col("effect").alias("adjusted_transit_days")
     )

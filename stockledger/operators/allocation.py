@@ -1,10 +1,7 @@
-"""Sharing stock out among sales orders, under four policies."""
+"""Sharing stock out among sales orders, under three policies that fill orders in part."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +9,7 @@ from stockledger.frames import join_summary, stack
 from stockledger.functions.dates import days_between
 from stockledger.functions.numbers import at_least_zero, exact, whole_quotient
 from stockledger.operators.ledger import ORDER_COLUMNS, Ledger
-from stockledger.operators.running import (
-    Running,
-    accumulate,
-    balance_before,
-    crowded_groups,
-    id_cuts,
-    latest_before,
-    total_before,
-)
+from stockledger.operators.running import Running, accumulate, balance_before, id_cuts, latest_before, total_before
 from stockledger.operators.stock import stock_days
 from stockledger.schemas import POSITION
 from stockledger.sources.scratch import materialize
@@ -28,7 +17,7 @@ from stockledger.sources.scratch import materialize
 POSITION_DAY = [*POSITION, "order_date"]
 
 
-def _in_serving_order(rows: DataFrame, census: DataFrame, *ties: str, **values: Running) -> DataFrame:
+def in_serving_order(rows: DataFrame, census: DataFrame, *ties: str, **values: Running) -> DataFrame:
     """Accumulate per position by date and order id. A row without an order id comes first on its day."""
     order = ["order_date", "order_id", *ties]
     return accumulate(rows, POSITION, order, [F.col("order_date"), *id_cuts("order_id")], census, **values)
@@ -42,7 +31,7 @@ def _orders_and_supply(ledger: Ledger, *extra: str) -> DataFrame:
 
 def serve_orders(ledger: Ledger, *extra: str) -> DataFrame:
     """``allocate_orders``, plus ``issued_before``: the units that the position's earlier orders took."""
-    moves = _in_serving_order(
+    moves = in_serving_order(
         _orders_and_supply(ledger, *extra),
         ledger.sales_orders,
         available_qty=balance_before(F.coalesce("supplied_qty", -F.col("requested_qty"))),
@@ -73,7 +62,7 @@ def backorder_allocation(ledger: Ledger) -> DataFrame:
     complete when the supply that holds its last unit arrives.
     """
     queued = materialize(
-        _in_serving_order(
+        in_serving_order(
             _orders_and_supply(ledger),
             ledger.sales_orders,
             requested_before=total_before(F.col("requested_qty")),
@@ -150,65 +139,3 @@ def fair_share_allocation(ledger: Ledger) -> DataFrame:
             _largest_remainder_shares(orders.where(F.col("day_stock") > 0)),
         ]
     ).select(*ORDER_COLUMNS, "fulfilled_qty", F.col("day_stock").isNotNull().alias("is_rationed"))
-
-
-def _reserve_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk short orders in serving order and note what each one does to its position's reserve."""
-    current, reserve = None, 0
-    for batch in batches:
-        changes = []
-        columns = (batch[name].to_numpy().tolist() for name in (*POSITION, "available_qty", "requested_qty"))
-        for sku_id, warehouse_id, available, requested in zip(*columns):
-            if (sku_id, warehouse_id) != current:
-                current, reserve = (sku_id, warehouse_id), 0
-            change = available - requested if available + reserve >= requested else available
-            reserve += change
-            changes.append(change)
-        yield batch.select([*POSITION_DAY, "order_id"]).append_column("change", pa.array(changes, pa.int64()))
-
-
-def _contenders(short: DataFrame) -> DataFrame:
-    """The short orders, less those of crowded positions that cannot touch the reserve.
-
-    The reserve stays below the position's largest short order and only falls once a day's stock is gone. So
-    after a day's orders of one size add up to that much, the rest of that size are certain to be refused.
-    What remains depends on the days and order sizes, not on how many orders the position has.
-    """
-    ceilings = crowded_groups(short, POSITION, F.max("requested_qty").alias("ceiling"))
-    if ceilings is None:
-        return short
-    queued = accumulate(
-        short,
-        [*POSITION_DAY, "requested_qty"],
-        order=["order_id"],
-        cuts=id_cuts("order_id"),
-        same_size_ahead=total_before(F.col("requested_qty")),
-    )
-    ceiling = F.col("ceiling")
-    return queued.join(ceilings, POSITION, "left").where(ceiling.isNull() | (F.col("same_size_ahead") < ceiling))
-
-
-def whole_order_allocation(ledger: Ledger) -> DataFrame:
-    """Serve each order in full or not at all; a refused order leaves the stock to later, smaller ones.
-
-    Stock under this policy is the stock under partial fills plus a reserve: the units that refused orders
-    left behind. Orders that partial fills serve completely are served here too and leave the reserve alone,
-    so only a few short orders have to be walked through one by one.
-    """
-    partial = materialize(allocate_orders(ledger).drop("fulfilled_qty"))
-    changes = (
-        _contenders(partial.where(F.col("available_qty") < F.col("requested_qty")))
-        .select(*partial.columns)
-        .repartition(*POSITION)
-        .sortWithinPartitions(*POSITION_DAY, "order_id")
-        .mapInArrow(
-            _reserve_changes, "sku_id bigint, warehouse_id bigint, order_date date, order_id bigint, change bigint"
-        )
-        .where(F.col("change") != 0)
-    )
-    orders = _in_serving_order(
-        stack([partial, materialize(changes)]), partial, "change", reserve=total_before(F.col("change"))
-    ).where(F.col("change").isNull())
-    available = F.col("available_qty") + F.col("reserve")
-    fulfilled = F.when(available >= F.col("requested_qty"), F.col("requested_qty")).otherwise(0)
-    return orders.select(*ORDER_COLUMNS, available.alias("available_qty"), fulfilled.alias("fulfilled_qty"))

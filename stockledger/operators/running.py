@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import small_table, stack
 from stockledger.functions.numbers import or_zero, whole_quotient
+from stockledger.sources.scratch import materialize
 
 SEGMENT_ROWS_SETTING = "spark.stockledger.segmentRows"
 DEFAULT_SEGMENT_ROWS = 65_536
 
-# Bounds the broadcast list of crowded groups. A group beyond it holds under 1/100,000 of the rows.
-MAX_CROWDED_GROUPS = 100_000
+# Up to this many crowded groups are listed in a broadcast table. More of them are stored and joined by a shuffle.
+MAX_LISTED_GROUPS = 100_000
 
 
 def segment_rows() -> int:
@@ -90,11 +91,13 @@ def balance_before(change: Column) -> Running:
 
 
 def crowded_groups(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame | None:
-    """The keys and aggregates of the groups larger than a segment, ready for a broadcast join; None without any."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *aggregates).where(F.col("_size") > segment_rows())
-    largest = groups.orderBy(F.desc("_size")).limit(MAX_CROWDED_GROUPS).drop("_size")
-    found = largest.collect()
-    return F.broadcast(small_table(rows.sparkSession, found, largest.schema.toDDL())) if found else None
+    """The keys and aggregates of all groups larger than a segment, ready for a join; None without any."""
+    sized = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *aggregates)
+    groups = sized.where(F.col("_size") > segment_rows()).drop("_size")
+    found = groups.orderBy(*keys).take(MAX_LISTED_GROUPS + 1)
+    if len(found) > MAX_LISTED_GROUPS:
+        return materialize(groups)
+    return F.broadcast(small_table(rows.sparkSession, found, groups.schema.toDDL())) if found else None
 
 
 def _accumulate_segments(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.operators import allocation, lots, orders, service
+from stockledger.operators import allocation, lots, orders, service, whole_orders
 from stockledger.period import DEFAULT_PERIOD, Period
 from stockledger.plans import derive, restatement
 from stockledger.queries._inputs import output_folder, read, read_ledger
@@ -32,7 +32,7 @@ def fair_share_allocation(spark: SparkSession, data_dir: str, period: Period = D
 
 def whole_order_allocation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Which orders would be served if none could ship in part."""
-    return allocation.whole_order_allocation(read_ledger(spark, data_dir, period))
+    return whole_orders.whole_order_allocation(read_ledger(spark, data_dir, period))
 
 
 def shippable_orders(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockledger.frames import small_table
+from stockledger.operators import running
 from stockledger.operators.components import component_roots
 from stockledger.operators.numbering import assign_ids
 from stockledger.operators.queues import match_queues
@@ -46,6 +47,12 @@ def test_accumulating_in_segments_equals_one_pass(spark, short_segments, drawn):
     assert rows_of(result, "id", "total", "balance", "last_addition") == sorted(expected)
 
 
+def test_all_crowded_groups_are_found_however_many_there_are(spark, short_segments, monkeypatch):
+    monkeypatch.setattr(running, "MAX_LISTED_GROUPS", 2)
+    rows = spark.range(34).select((F.col("id") % 7).alias("key"))
+    assert rows_of(running.crowded_groups(rows, ["key"])) == [(key,) for key in range(6)]
+
+
 @few_examples
 @given(st.lists(st.integers(1, 6), min_size=8), st.lists(st.integers(1, 12)))
 def test_queues_are_matched_unit_by_unit(spark, short_segments, takers, givers):

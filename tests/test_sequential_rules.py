@@ -9,12 +9,14 @@ import pytest
 
 from stockledger import DEFAULT_PERIOD
 from stockledger.frames import small_table
-from stockledger.models.carrier_transit import carrier_adjusted_transit
+from stockledger.models import carrier_transit
 from stockledger.operators.baskets import co_ordered_skus
 from stockledger.operators.loads import pack_loads
+from stockledger.operators.running import SEGMENT_ROWS_SETTING
+from stockledger.operators.whole_orders import contenders
 from stockledger.queries import orders, planning, shipping
 from stockledger.sources.parquet import Tables
-from tests.support import day, defined_rows, rows_of, run_sql, table
+from tests.support import day, defined_rows, rows_of, run_sql, settings, table, write_inputs
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -32,7 +34,7 @@ def mapping(data_dir, statement):
     return dict(zip(*run_sql(data_dir, statement).to_pydict().values()))
 
 
-def test_whole_orders_ship_complete_or_not_at_all(spark, data_dir):
+def assert_whole_orders_match_the_plain_loop(spark, data_dir):
     moves = [(lot["lot_date"], False, 0, position(lot), lot["qty"]) for lot in defined_rows(data_dir, "lots")]
     for order in defined_rows(data_dir, "demand_orders"):
         moves.append((order["order_date"], True, order["order_id"], position(order), order["requested_qty"]))
@@ -46,6 +48,21 @@ def test_whole_orders_ship_complete_or_not_at_all(spark, data_dir):
     assert rows_of(result, "order_id", "available_qty", "fulfilled_qty") == sorted(expected)
 
 
+def test_whole_orders_ship_complete_or_not_at_all(spark, data_dir):
+    assert_whole_orders_match_the_plain_loop(spark, data_dir)
+
+
+def test_a_bulk_order_does_not_send_its_whole_position_through_one_task(spark, tmp_path):
+    draw = random.Random(8)
+    sales = [(order_id, 1, 1, 1, day(1 + order_id // 2000), draw.randint(1, 60)) for order_id in range(100_000)]
+    receipts = [(on, 1, 1, 1, day(0), None, day(on), 1, 15_000 if on == 3 else 500) for on in range(1, 50, 2)]
+    data_dir = write_inputs(tmp_path, purchase_orders=receipts, sales_orders=[(-1, 1, 1, 1, day(3), 20_000), *sales])
+    with settings(spark, {SEGMENT_ROWS_SETTING: "5000"}):
+        assert_whole_orders_match_the_plain_loop(spark, data_dir)
+        short = orders.allocate_orders(spark, data_dir).where("available_qty < requested_qty")
+        assert short.count() > 95_000 and contenders(short).count() < 5000
+
+
 def next_fit(parcels, limit):
     """From (order_id, warehouse_id, order_date, store_id, weight) to (order_id, weight, load_no, load_weight)."""
     packed = []
@@ -160,7 +177,8 @@ def test_carrier_effects_minimize_the_penalized_error(spark, data_dir):
     np.testing.assert_allclose(result, ridge_carrier_effects(data_dir), rtol=1e-9)
 
 
-def test_carrier_effects_are_the_same_when_solved_in_place(spark, awkward_dir):
-    tables = Tables(spark, awkward_dir)
-    result = carrier_adjusted_transit(tables["sales_orders"], tables["delivery_events"], max_direct_carriers=1)
-    np.testing.assert_allclose(rows_of(result), ridge_carrier_effects(awkward_dir), rtol=1e-9)
+def test_a_solver_that_stops_converging_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(carrier_transit, "_PATIENCE", 2)
+    inputs = Tables(spark, awkward_dir).read("sales_orders", "delivery_events")
+    with pytest.raises(ArithmeticError, match="stopped converging"):
+        carrier_transit.carrier_adjusted_transit(*inputs, store_penalty=float("nan"))
