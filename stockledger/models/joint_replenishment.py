@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockledger.frames import join_summary
 from stockledger.functions.numbers import at_least_zero, clamp, or_zero, whole_quotient
 from stockledger.operators.ledger import Ledger
-from stockledger.operators.lookups import attach_lead_days, attach_product
+from stockledger.operators.lookups import attach_lead_days, attach_product, look_up
 from stockledger.operators.policy import SAFETY_STOCK_DAYS
 from stockledger.operators.series import closing, whole_position
 from stockledger.operators.transit import stock_and_transit_days
@@ -29,7 +29,7 @@ _FILL_STEPS = range(100, 0, -5)
 
 @dataclass(frozen=True)
 class PlanSettings:
-    """The costs, in the currency of ``unit_cost``, and the horizons that a plan is made with."""
+    """The horizons of a plan, and the costs, in the currency of ``unit_cost``, that hold where none are known."""
 
     order_cost: float = 200.0
     line_cost: float = 10.0
@@ -61,13 +61,25 @@ def _usable_capacities(warehouses: DataFrame, idle_positions: DataFrame) -> Data
     return warehouses.join(idle, "warehouse_id", "left").select("warehouse_id", usable.alias("capacity_units"))
 
 
-def _needs(positions: DataFrame, products: DataFrame, suppliers: DataFrame, settings: PlanSettings) -> DataFrame:
-    """Add each position's supplier, lead time and ``holding``: the daily cost of holding a day's demand."""
-    cost = F.when(F.col("unit_cost") > 0, F.col("unit_cost")).otherwise(settings.default_unit_cost)
+def _needs(
+    positions: DataFrame, products: DataFrame, suppliers: DataFrame, supplier_costs: DataFrame, settings: PlanSettings
+) -> DataFrame:
+    """Add each position's supplier with its costs and lead time, and ``holding``: the daily cost of a day's demand."""
+
+    def known(cost: str, is_usable: Column, default: float) -> Column:
+        return F.when(is_usable, F.col(cost)).otherwise(default)
+
+    unit_cost = known("unit_cost", F.col("unit_cost") > 0, settings.default_unit_cost)
+    holding_rate = known("holding_rate", F.col("holding_rate") > 0, settings.yearly_holding_rate)
     sourced = attach_product(attach_lead_days(positions, products, suppliers), products, "supplier_id", "unit_cost")
-    # As a struct the supplier joins to itself even where it is unknown.
-    return sourced.withColumns(
-        {"source": F.struct("supplier_id"), "holding": F.col("rate") * cost * settings.yearly_holding_rate / 365}
+    return look_up(sourced, supplier_costs, "supplier_id").withColumns(
+        {
+            # As a struct the supplier joins to itself even where it is unknown.
+            "source": F.struct("supplier_id"),
+            "order_cost": known("order_cost", F.col("order_cost") >= 0, settings.order_cost),
+            "line_cost": known("line_cost", F.col("line_cost") >= 0, settings.line_cost),
+            "holding": F.col("rate") * unit_cost * holding_rate / 365,
+        }
     )
 
 
@@ -76,14 +88,14 @@ def _with_cycles(needs: DataFrame, capacities: DataFrame, settings: PlanSettings
     holding, multiple, base = F.col("holding"), F.col("multiple"), F.col("base_days")
 
     def with_base(rows: DataFrame) -> DataFrame:
-        fixed_cost = settings.order_cost + F.sum(settings.line_cost / multiple)
+        fixed_cost = F.max("order_cost") + F.sum(F.col("line_cost") / multiple)
         best = F.round(clamp(F.sqrt(2 * fixed_cost / F.sum(holding * multiple)), 1, settings.horizon_days), 3)
         return join_summary(rows, rows.groupBy("source").agg(best.alias("base_days")), "source")
 
     def level(cycle_days: Column) -> Column:
         return F.ceil(F.col("rate") * (cycle_days + settings.safety_days))
 
-    own_cycle = F.least(F.sqrt(2 * settings.line_cost / holding), F.lit(settings.horizon_days))
+    own_cycle = F.least(F.sqrt(2 * F.col("line_cost") / holding), F.lit(settings.horizon_days))
     together = with_base(needs.withColumn("multiple", F.lit(1)))
     staggered = together.withColumn("multiple", 2 ** at_least_zero(F.round(F.log2(own_cycle / base))))
     economic = materialize(with_base(staggered.drop("base_days")))
@@ -108,7 +120,8 @@ def _stock_after_top_up(day_no: Column, fill_pct: Column | int) -> Column:
 
 def _weekly_fill(cycles: DataFrame, capacities: DataFrame, settings: PlanSettings) -> DataFrame:
     """Per warehouse and ``week``, the largest ``fill_pct`` at which all its positions could peak at once and fit."""
-    weeks = cycles.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit((settings.horizon_days - 1) // 7))))
+    last_arrival = settings.horizon_days - 1 + (cycles.agg(F.max("lead_days")).first()[0] or 0)
+    weeks = cycles.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(last_arrival // 7))))
     peaks = weeks.groupBy("warehouse_id", "week").agg(
         *(F.sum(_stock_after_top_up(7 * F.col("week"), pct)).alias(f"peak_{pct}") for pct in _FILL_STEPS)
     )
@@ -123,17 +136,19 @@ def joint_replenishment_plan(
     ledger: Ledger,
     products: DataFrame,
     suppliers: DataFrame,
+    supplier_costs: DataFrame,
     warehouses: DataFrame,
     settings: PlanSettings = PlanSettings(),
 ) -> DataFrame:
-    """The order lines that arrive within the horizon after the period, with the stock that each one leads to.
+    """The order lines to place within the horizon after the period, with the stock that each one leads to.
 
+    Every position with recent demand is planned, however long after the horizon its orders arrive.
     Demand is taken to go on at its recent rate, and units in transit count as on hand. On those terms no delivery
     takes a warehouse over its capacity. Lines of SKUs without a known supplier have a null ``supplier_id``.
     """
     positions = materialize(_closing_positions(ledger, settings))
     capacities = _usable_capacities(warehouses, positions.where(F.col("rate") == 0))
-    needs = _needs(positions.where(F.col("rate") > 0), products, suppliers, settings)
+    needs = _needs(positions.where(F.col("rate") > 0), products, suppliers, supplier_costs, settings)
     cycles = materialize(_with_cycles(needs, capacities, settings))
     arrival, in_time = F.col("arrival_no"), whole_position().orderBy("arrival_no")
     previous_stock = F.coalesce(F.lag("stock_after").over(in_time), "start_qty")
@@ -143,8 +158,8 @@ def joint_replenishment_plan(
         return F.date_add(F.lit(ledger.period.end), day_no.cast("int") + 1)
 
     return (
-        cycles.where(F.col("lead_days") < settings.horizon_days)
-        .withColumn("arrival_no", F.explode(F.sequence("lead_days", F.lit(settings.horizon_days - 1), "cycle_days")))
+        cycles.withColumn("order_no", F.explode(F.sequence(F.lit(0), F.lit(settings.horizon_days - 1), "cycle_days")))
+        .withColumn("arrival_no", F.col("order_no") + F.col("lead_days"))
         .withColumn("week", whole_quotient(arrival, 7))
         .join(_weekly_fill(cycles, capacities, settings), ["warehouse_id", "week"])
         .withColumn("stock_after", _stock_after_top_up(arrival, F.col("fill_pct")))
@@ -152,7 +167,7 @@ def joint_replenishment_plan(
         .where(F.col("order_qty") > 0)
         .select(
             "supplier_id",
-            date_of(arrival - F.col("lead_days")).alias("order_date"),
+            date_of(F.col("order_no")).alias("order_date"),
             date_of(arrival).alias("arrival_date"),
             *POSITION,
             "order_qty",

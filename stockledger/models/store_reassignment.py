@@ -1,21 +1,29 @@
 """Assigning stores to nearer warehouses without filling any beyond its capacity.
 
-A store takes up ``cover_days`` of its demand in its warehouse. The length of a lane is the median that carriers
-reported for it; a lane never driven is estimated from the store's neighbours. Starting from today's assignment,
-overfull warehouses first give up stores. Then, pass after pass, every store applies to its nearest warehouse with
-room, and each warehouse admits those with the most to gain until it is full. Every pass leaves a valid plan, and a
-placed store only ever moves closer.
+A store takes up ``cover_days`` of its demand in its warehouse. Starting from today's assignment, overfull warehouses
+first give up stores. Two kinds of pass then alternate until neither finds anything:
+
+- In an exchange, stores are dealt into groups of bounded size. Each group holds the room that its stores take up and
+  a share of the free room, and trades places within that.
+- In a pass of applications, every store applies to its nearest warehouse with room, and each warehouse admits those
+  with the most to gain until it is full.
+
+Every pass leaves a valid plan and either places a store or shortens the freight, so the search ends by itself.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.frames import stack
-from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up
+from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up, whole_quotient
 from stockledger.operators.ledger import demand_orders
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import latest_reports
@@ -24,22 +32,14 @@ from stockledger.period import Period
 from stockledger.sources.scratch import materialize
 
 COVER_DAYS = 30
+STORES_PER_GROUP = 1000
 
-# A move is worth its upheaval only if it shortens the route by this share.
-MIN_SAVING = 0.1
-
-# A lane is estimated only if at least this many stores of the region have been served from that warehouse.
-MIN_NEIGHBOURS = 5
+# Gains in tonne-kilometres below this are rounding noise.
+_NO_GAIN = 1e-6
 
-# A warehouse's mean lane into a region starts from the region's mean, which counts for this many stores.
-PRIOR_STORES = 20
 
-# Later passes only hand on the little room that the one before freed, so the search may end before they run out.
-MAX_PASSES = 10
-
-
-def _lanes(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFrame, period: Period) -> DataFrame:
-    """Units, tonnes and length in ``km`` between each store and each warehouse it has ordered from."""
+def _traffic(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+    """Units, tonnes and median reported ``km`` between each store and each warehouse it has ordered from."""
     orders = demand_orders(sales_orders, period, "store_id").where(F.col("store_id").isNotNull())
     measured = orders.join(latest_reports(delivery_events, "distance_km"), "order_id", "left")
     weight_kg = F.col("requested_qty") * at_least_zero("weight_kg").cast("decimal(15,3)")
@@ -54,36 +54,17 @@ def _lanes(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFr
     )
 
 
-def _routes(stores: DataFrame, lanes: DataFrame) -> DataFrame:
-    """The ``km`` from each store to each warehouse that serves its region, and whether that ``is_estimate``.
-
-    An estimate is the region's mean lane to the warehouse, scaled by how the store's own lanes compare with theirs.
-    """
-    regions = stores.select("store_id", F.coalesce(F.lower(F.trim("region")), F.lit("")).alias("region"))
-    measured = regions.join(lanes.where(F.col("km").isNotNull()), "store_id")
-    region = Window.partitionBy("region")
-    region_km = F.sum("total_km").over(region) / F.sum("n_stores").over(region)
-    mean_km = (F.col("total_km") + PRIOR_STORES * region_km) / (F.col("n_stores") + PRIOR_STORES)
-    regional = materialize(
-        measured.groupBy("region", "warehouse_id")
-        .agg(F.sum("km").alias("total_km"), F.count("*").alias("n_stores"))
-        .select("region", "warehouse_id", "n_stores", F.round(mean_km, 3).alias("regional_km"))
-    )
-    remoteness = (
-        measured.join(regional, ["region", "warehouse_id"])
-        .groupBy("store_id")
-        .agg(F.try_divide(F.sum("km"), F.sum("regional_km")).alias("remoteness"))
-    )
-    estimated = (
-        regions.join(remoteness, "store_id", "left")
-        .join(regional.where(F.col("n_stores") >= MIN_NEIGHBOURS), "region")
-        .withColumn("km", F.round(F.col("regional_km") * F.coalesce("remoteness", F.lit(1)), 1))
-    )
-    return (
-        stack([measured.withColumn("is_estimate", F.lit(False)), estimated.withColumn("is_estimate", F.lit(True))])
-        .groupBy("store_id", "warehouse_id")
-        .agg(F.min_by("km", "is_estimate").alias("km"), F.min("is_estimate").alias("is_estimate"))
+def _routes(stores: DataFrame, store_lanes: DataFrame, traffic: DataFrame, min_saving: float) -> DataFrame:
+    """The ``km`` of each lane, as listed or else as reported, and its ``weighed_km``, longer for all but today's."""
+    listed = store_lanes.select("store_id", "warehouse_id", F.col("distance_km").alias("km"), F.lit(0).alias("rank"))
+    lanes = (
+        stack([listed, traffic.withColumn("rank", F.lit(1))])
+        .where(F.col("km") > 0)
+        .groupBy("store_id", F.col("warehouse_id").alias("target_id"))
+        .agg(F.min_by("km", "rank").alias("km"))
     )
+    weighed = F.when(F.col("target_id") == F.col("warehouse_id"), F.col("km")).otherwise(F.col("km") / (1 - min_saving))
+    return lanes.join(stores, "store_id").select("store_id", "target_id", "km", weighed.alias("weighed_km"))
 
 
 def _admitted(applicants: DataFrame, warehouse: str, merit: Column) -> DataFrame:
@@ -109,58 +90,128 @@ def _within_capacity(sites: DataFrame, limits: DataFrame) -> DataFrame:
     return sites.drop("warehouse_id", "km").join(kept, "store_id", "left")
 
 
-def _applications(sites: DataFrame, routes: DataFrame, limits: DataFrame) -> DataFrame:
-    """For each store that has no warehouse or could be closer, the nearest one with room for it."""
+def _options(sites: DataFrame, routes: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each store beside every listed warehouse that it has a lane to, with the ``room`` that is free there."""
     rooms = limits.join(_loads(sites), "warehouse_id", "left").select(
         F.col("warehouse_id").alias("target_id"), (F.col("capacity_units") - or_zero("used")).alias("room")
     )
-    is_better = F.col("warehouse_id").isNull() | (F.col("target_km") <= (1 - MIN_SAVING) * F.col("km"))
-    return (
-        sites.join(routes.toDF("store_id", "target_id", "target_km", "is_estimate"), "store_id")
-        .join(rooms, "target_id")
-        .where(is_better & (F.col("load_units") <= F.col("room")))
+    targets = routes.select("store_id", "target_id", F.col("weighed_km").alias("target_km"))
+    return sites.join(targets, "store_id").join(rooms, "target_id")
+
+
+def _applications(options: DataFrame) -> DataFrame:
+    """The moves of one pass. Stores without a warehouse come first, then those that save most per unit of room."""
+    is_better = F.col("warehouse_id").isNull() | (F.col("target_km") < F.col("km"))
+    applicants = materialize(
+        options.where(is_better & (F.col("load_units") <= F.col("room")))
         .groupBy("store_id", "load_units", "tonnes", "km")
         .agg(F.min(F.struct("target_km", "target_id", "room")).alias("choice"))
         .select("store_id", "load_units", "tonnes", "km", "choice.*")
     )
+    saving = F.col("tonnes") * (F.col("km") - F.col("target_km")) / F.greatest("load_units", F.lit(1))
+    return _admitted(applicants, "target_id", F.coalesce(saving, F.lit(1e12)))
 
 
-def _move(sites: DataFrame, applications: DataFrame) -> DataFrame:
-    """Admit stores without a warehouse first, then by the tonne-kilometres saved per unit of room."""
-    saving = F.col("tonnes") * (F.col("km") - F.col("target_km")) / F.greatest("load_units", F.lit(1))
-    moves = _admitted(applications, "target_id", F.coalesce(saving, F.lit(1e12)))
-    return (
-        sites.join(moves.select("store_id", "target_id", "target_km"), "store_id", "left")
-        .withColumns({"warehouse_id": F.coalesce("target_id", "warehouse_id"), "km": F.coalesce("target_km", "km")})
-        .select(*sites.columns)
+def trade_places(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Improve an assignment until no step lowers its ``costs``, which have a row per store and a column per warehouse.
+
+    In a step, a store takes free room, or takes the place of another store, which goes wherever there is room for it.
+    That includes the place just left, so two stores in full warehouses can swap.
+    """
+    places, room, stores, is_settled = places.copy(), room.copy(), np.arange(len(places)), False
+    while not is_settled:
+        is_settled = True
+        for store in np.argsort(costs.min(axis=1) - costs[stores, places], kind="stable"):
+            gains = costs[store, places[store]] - costs[store]
+            room[places[store]] += loads[store]
+            alone = np.where(room >= loads[store], gains, -np.inf)
+            others = np.flatnonzero((gains[places] > _NO_GAIN) & (room[places] + loads >= loads[store]))
+            ousting = (gains[places[others]] + costs[others, places[others]])[:, None] - costs[others]
+            ousting[room < loads[others, None]] = -np.inf
+            ousting[np.arange(len(others)), places[others]] = -np.inf
+            if ousting.max(initial=0) > max(alone.max(), _NO_GAIN):
+                other, refuge = np.unravel_index(ousting.argmax(), ousting.shape)
+                other, is_settled = others[other], False
+                room[[places[other], refuge]] += [loads[other], -loads[other]]
+                places[store], places[other] = places[other], refuge
+            elif alone.max() > _NO_GAIN:
+                places[store], is_settled = alone.argmax(), False
+            room[places[store]] -= loads[store]
+    return places
+
+
+def _trade_in_group(options: pa.Table) -> pa.Table:
+    column = {name: options[name].to_numpy() for name in options.column_names}
+    _, own_row, store = np.unique(column["store_id"], return_index=True, return_inverse=True)
+    targets, target_row, target = np.unique(column["target_id"], return_index=True, return_inverse=True)
+    costs = np.full((len(own_row), len(targets)), np.inf)
+    costs[store, target] = column["tonnes"] * column["target_km"]
+    before = np.searchsorted(targets, column["warehouse_id"][own_row])
+    after = trade_places(costs, column["load_units"][own_row], before, column["room"][target_row])
+    return options.filter((target == after[store]) & (target != before[store]))
+
+
+def _exchanges(options: DataFrame, n_groups: int) -> DataFrame:
+    """The moves of one exchange, among the placed stores whose lane is known."""
+    shares = options.where(F.col("km").isNotNull()).select(
+        *("store_id", "warehouse_id", "load_units", "tonnes", "target_id", "target_km"),
+        whole_quotient(F.col("room"), n_groups).alias("room"),
+        F.pmod(F.xxhash64("store_id"), F.lit(n_groups)).alias("group"),
     )
+    return shares.groupBy("group").applyInArrow(_trade_in_group, shares.schema.toNullable())
+
+
+def _settle(sites: DataFrame, routes: DataFrame, limits: DataFrame, n_groups: int) -> DataFrame:
+    """Place the stores without a warehouse, and then alternate the two kinds of pass until neither moves a store."""
+
+    def advance(find_moves: Callable[[DataFrame], DataFrame]) -> bool:
+        nonlocal sites
+        moves = materialize(find_moves(_options(sites, routes, limits)).select("store_id", "target_id", "target_km"))
+        if moves.isEmpty():
+            return False
+        moved = {"warehouse_id": F.coalesce("target_id", "warehouse_id"), "km": F.coalesce("target_km", "km")}
+        sites = materialize(sites.join(moves, "store_id", "left").withColumns(moved).select(*sites.columns))
+        return True
+
+    while advance(lambda options: _applications(options.where(F.col("warehouse_id").isNull()))):
+        pass
+    while advance(partial(_exchanges, n_groups=n_groups)) | advance(_applications):
+        pass
+    return sites
 
 
 def store_reassignment(
     stores: DataFrame,
     warehouses: DataFrame,
+    store_lanes: DataFrame,
     products: DataFrame,
     sales_orders: DataFrame,
     delivery_events: DataFrame,
     period: Period,
     cover_days: int = COVER_DAYS,
-    max_passes: int = MAX_PASSES,
+    min_saving: float = 0.0,
+    stores_per_group: int = STORES_PER_GROUP,
 ) -> DataFrame:
     """Every store's current and proposed warehouse, with the route length and tonne-kilometres of both.
 
-    ``decision`` is ``stays``, ``moves``, or ``unplaced`` where no warehouse in reach has room, and ``is_estimate``
-    says whether either length is estimated. A warehouse of unknown capacity may keep its load but take no more.
+    A lane is as long as ``store_lanes`` says, or else as carriers have reported; one of unknown length is not opened,
+    and a store on such a lane stays if it can. ``decision`` is ``stays``, ``moves``, or ``unplaced`` where no warehouse
+    in reach has room. A warehouse of unknown capacity may keep its load but take no more. ``min_saving`` prices the
+    upheaval of a move: a new lane must be shorter by this share to count as equal to the present one.
     """
-    lanes = materialize(_lanes(sales_orders, delivery_events, products, period))
-    needs = lanes.groupBy("store_id").agg(
+    if not 0 <= min_saving < 1:
+        raise ValueError("min_saving must be at least 0 and below 1")
+    traffic = materialize(_traffic(sales_orders, delivery_events, products, period))
+    needs = traffic.groupBy("store_id").agg(
         quotient_up(exact(F.sum("units")) * cover_days, period.n_days).alias("load_units"),
         F.round(F.sum("tonnes"), 6).alias("tonnes"),
     )
-    routes = materialize(_routes(stores, lanes))
+    routes = materialize(_routes(stores, store_lanes, traffic, min_saving))
+    lengths = routes.select("store_id", F.col("target_id").alias("warehouse_id"), "km")
     current = materialize(
         stores.select("store_id", "warehouse_id")
         .join(needs, "store_id", "left")
-        .join(routes.withColumnRenamed("is_estimate", "was_estimate"), ["store_id", "warehouse_id"], "left")
+        .join(lengths, ["store_id", "warehouse_id"], "left")
         .fillna({"load_units": 0, "tonnes": 0.0})
         .withColumns({"current_warehouse_id": F.col("warehouse_id"), "current_km": F.col("km")})
     )
@@ -169,21 +220,15 @@ def store_reassignment(
             "warehouse_id", F.coalesce("capacity_units", "used", F.lit(0)).alias("capacity_units")
         )
     )
-    sites = materialize(_within_capacity(current, limits))
-    for n_passes in count():
-        applications = materialize(_applications(sites, routes, limits))
-        # A store without a warehouse keeps the search going for as long as there is room for it.
-        pressing = applications if n_passes < max_passes else applications.where(F.col("km").isNull())
-        if pressing.isEmpty():
-            break
-        sites = materialize(_move(sites, applications))
+    n_groups = max(1, math.ceil(current.count() / stores_per_group))
+    sites = _settle(materialize(_within_capacity(current, limits)), routes, limits, n_groups)
     proposed = F.col("warehouse_id")
     decision = (
         F.when(proposed.isNull(), "unplaced")
         .when(proposed == F.col("current_warehouse_id"), "stays")
         .otherwise("moves")
     )
-    return sites.join(routes.drop("km"), ["store_id", "warehouse_id"], "left").select(
+    return sites.drop("km").join(lengths, ["store_id", "warehouse_id"], "left").select(
         "store_id",
         "load_units",
         "current_warehouse_id",
@@ -193,5 +238,4 @@ def store_reassignment(
         F.col("km").alias("new_km"),
         (F.col("tonnes") * F.col("current_km")).alias("current_tonne_km"),
         (F.col("tonnes") * F.col("km")).alias("new_tonne_km"),
-        (F.col("was_estimate") | F.col("is_estimate")).alias("is_estimate"),
     )

@@ -37,13 +37,15 @@ def base_stock_search(spark: SparkSession, data_dir: str, period: Period = DEFAU
     return backtests.base_stock_search(*read(spark, data_dir, "sales_orders", "products", "suppliers"), period)
 
 
-def store_reassignment(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def store_reassignment(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, min_saving: float = 0.0
+) -> DataFrame:
     """A warehouse for every store that shortens freight and keeps all warehouses within capacity."""
-    inputs = read(spark, data_dir, "stores", "warehouses", "products", "sales_orders", "delivery_events")
-    return reassignment.store_reassignment(*inputs, period)
+    names = ["stores", "warehouses", "store_lanes", "products", "sales_orders", "delivery_events"]
+    return reassignment.store_reassignment(*read(spark, data_dir, *names), period, min_saving=min_saving)
 
 
 def joint_replenishment_plan(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The next quarter's purchases, on dates that each supplier's SKUs share and within warehouse capacity."""
-    masters = read(spark, data_dir, "products", "suppliers", "warehouses")
+    masters = read(spark, data_dir, "products", "suppliers", "supplier_costs", "warehouses")
     return joint_replenishment.joint_replenishment_plan(read_ledger(spark, data_dir, period), *masters)

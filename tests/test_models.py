@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockledger import DEFAULT_PERIOD, Period
 from stockledger.models import demand_forecast, late_delivery, lead_time, stockout_risk, store_segments
+from stockledger.models.store_reassignment import store_reassignment, trade_places
 from stockledger.operators.ledger import Ledger
 from stockledger.queries import planning, predictions
 from stockledger.sources.parquet import Tables
@@ -197,7 +199,7 @@ def test_reassignment_keeps_every_warehouse_within_capacity(spark, request, sour
     assert all(load <= capacity[at] for at, load in plan.groupby("new_warehouse_id").load_units.sum().items())
     if source == "large_sample_dir":
         measured = plan.dropna()
-        assert measured.new_tonne_km.sum() < measured.current_tonne_km.sum()
+        assert measured.new_tonne_km.sum() < 0.85 * measured.current_tonne_km.sum()
         assert "unplaced" not in set(plan.decision)
 
 
@@ -216,6 +218,69 @@ def test_stores_move_into_the_room_that_others_leave(spark, tmp_path):
     assert plan == [(1, 60, 2), (2, 60, 3), (3, 60, 1), (4, 60, 4), (5, 60, 1)]
 
 
+def reassign(spark, folder, lanes, capacities, **options):
+    """The new warehouses of stores that each take up 30 units and start on the first of their lanes."""
+    data_dir = write_inputs(
+        folder,
+        products=[{"sku_id": 1, "weight_kg": 2.0}],
+        warehouses=[(number, "", "", capacity) for number, capacity in enumerate(capacities)],
+        stores=[(store, "", "", next(iter(reach))) for store, reach in enumerate(lanes)],
+        store_lanes=[(store, *lane) for store, reach in enumerate(lanes) for lane in reach.items()],
+        sales_orders=[(store, 1, store, 0, day(5), 365) for store in range(len(lanes))],
+    )
+    names = ["stores", "warehouses", "store_lanes", "products", "sales_orders", "delivery_events"]
+    plan = store_reassignment(*Tables(spark, data_dir).read(*names), DEFAULT_PERIOD, **options)
+    return [warehouse for _, warehouse in rows_of(plan, "store_id", "new_warehouse_id")]
+
+
+@pytest.mark.parametrize("stores_per_group", [1000, 4])
+def test_a_chain_of_stores_moves_up_into_an_unused_warehouse(spark, tmp_path, stores_per_group):
+    lanes = [{store: 500, store + 1: 100} for store in range(12)]
+    assert reassign(spark, tmp_path, lanes, [30] * 13, stores_per_group=stores_per_group) == list(range(1, 13))
+
+
+@pytest.mark.parametrize("min_saving, expected", [(0, [1, 0, 3]), (0.1, [1, 0, 2])])
+def test_stores_in_full_warehouses_swap_and_small_savings_may_be_forgone(spark, tmp_path, min_saving, expected):
+    lanes = [{0: 900, 1: 20}, {1: 900, 0: 20}, {2: 100, 3: 95}]
+    assert reassign(spark, tmp_path, lanes, [30] * 4, min_saving=min_saving) == expected
+
+
+def test_trading_places_comes_close_to_the_best_assignment():
+    draw, gaps = np.random.default_rng(4), []
+    plans, stores = np.array(list(product(range(3), repeat=9))), np.arange(9)
+    for _ in range(50):
+        loads, start = draw.integers(20, 40, 9), stores % 3
+        costs, used = loads[:, None] * draw.uniform(200, 900, (9, 3)), np.bincount(start, loads).astype(int)
+        fits = np.all([(plans == at) @ loads <= used[at] + 15 for at in range(3)], axis=0)
+        found = trade_places(costs, loads, start, np.full(3, 15))
+        assert (np.bincount(found, loads, 3) <= used + 15).all()
+        gaps.append(costs[stores, found].sum() / costs[stores, plans[fits]].sum(axis=1).min() - 1)
+    assert np.median(gaps) == 0 and np.mean(gaps) < 0.01 and max(gaps) < 0.16
+
+
+def plan_for_two_suppliers(spark, folder, lead_days, order_costs):
+    data_dir = write_inputs(
+        folder,
+        suppliers=[(number, "", "", 0.9, lead) for number, lead in enumerate(lead_days)],
+        supplier_costs=[(number, cost, 0.0, 0.25) for number, cost in enumerate(order_costs)],
+        products=[(number, "", "", number, 100.0) for number in range(2)],
+        warehouses=[(1, "", "", 10_000)],
+        sales_orders=[(number, number, 1, 1, day(360), 910) for number in range(2)],
+    )
+    plan = planning.joint_replenishment_plan(spark, data_dir)
+    return [rows_of(plan.where(f"sku_id = {number}"), "order_date", "arrival_date") for number in range(2)]
+
+
+def test_a_lead_time_beyond_the_horizon_is_planned_for(spark, tmp_path):
+    quick, slow = plan_for_two_suppliers(spark, tmp_path, lead_days=[5, 365], order_costs=[200.0, 200.0])
+    assert slow[0] == (day(366), day(731)) and [line[0] for line in slow] == [line[0] for line in quick]
+
+
+def test_a_supplier_that_charges_more_per_order_gets_fewer(spark, tmp_path):
+    cheap, dear = plan_for_two_suppliers(spark, tmp_path, lead_days=[5, 5], order_costs=[35.0, 560.0])
+    assert [(lines[1][0] - lines[0][0]).days for lines in (cheap, dear)] == [10, 40]
+
+
 def replay_plan(data_dir, plan):
     """Run each position through the plan: the stock of each warehouse after a day's deliveries, and the fill rate."""
     rates, starts, arrivals = Counter(), {}, defaultdict(dict)
@@ -228,13 +293,15 @@ def replay_plan(data_dir, plan):
         arrivals[line.sku_id, line.warehouse_id][line.arrival_date] = line
     held, served, demanded = Counter(), 0, 0
     for position, stock in starts.items():
-        for offset in range(91):
+        for offset in range(91 + 365):
             if line := arrivals[position].get(day(366 + offset)):
                 stock += line.order_qty
                 assert stock == line.stock_after
             held[position[1], day(366 + offset)] += stock
             wanted = math.floor(rates[position] / 91 * (offset + 1)) - math.floor(rates[position] / 91 * offset)
-            served, demanded, stock = served + min(stock, wanted), demanded + wanted, max(0, stock - wanted)
+            if offset < 91:
+                served, demanded = served + min(stock, wanted), demanded + wanted
+            stock = max(0, stock - wanted)
     return held, served / demanded
 
 
