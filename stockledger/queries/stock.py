@@ -12,7 +12,9 @@ from stockledger.plans import derive
 from stockledger.plans.event_export import with_file_order
 from stockledger.plans.month_close import MonthCloses
 from stockledger.queries._inputs import output_folder, read, read_ledger
-from stockledger.sources.parquet import write_table
+from stockledger.sources.parquet import Tables, write_table
+from stockledger.streaming.arrivals import replay
+from stockledger.streaming.snapshots import SnapshotRestatement
 
 
 def active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,8 @@ def sort_snapshots(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
     """Write daily stock in order of SKU, warehouse and date, and return each row with its place in the files."""
-    ordered = in_snapshot_order(daily_stock(spark, data_dir, period))
+    days = stock.stock_days(read_ledger(spark, data_dir, period))
+    ordered = stock.each_day_of_stock(in_snapshot_order(days, "day"))
     return with_file_order(write_table(ordered, f"{output_folder(spark, out_dir)}/daily_stock"))
 
 
@@ -115,3 +118,12 @@ def incremental_month_close(
     closes = MonthCloses(read_ledger(spark, data_dir, period), f"{output_folder(spark, out_dir)}/month_closes")
     closes.catch_up()
     return closes.read()
+
+
+def restate_snapshots(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
+    """Correct the stored daily inventory table for changed purchase orders, and report every day that changed."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    job = SnapshotRestatement(folder, ledger.Ledger.of(tables, period), *tables.read("products", "count_observations"))
+    return job.run(replay(tables, "po_changes", folder))

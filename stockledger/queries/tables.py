@@ -1,4 +1,7 @@
-"""Whole tables: checking, labelling, numbering, exporting and publishing them."""
+"""Whole tables: checking, labelling, numbering, exporting and publishing them.
+
+Catalog tables lie under ``out_dir``, or without one in Spark's warehouse.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger import frames
-from stockledger.operators import masters, numbering
+from stockledger.operators import masters, numbering, profiles
 from stockledger.period import DEFAULT_PERIOD, Period
-from stockledger.plans import event_export, export, input_check, layers, rebuild
+from stockledger.plans import event_export, export, input_check, layers, rebuild, scorecard
 from stockledger.queries._inputs import output_folder, read
 from stockledger.sources import csv
 from stockledger.sources.catalog import Schema
@@ -81,11 +84,32 @@ def rebuild_and_load(
 ) -> DataFrame:
     """Export the ten tables and load them into the raw schema, going on from where a stopped run left off."""
     folder = output_folder(spark, out_dir)
-    return rebuild.rebuild_and_load(Tables(spark, data_dir), period, folder, Schema(spark, folder=folder), strict)
+    return rebuild.rebuild_and_load(Tables(spark, data_dir), period, folder, Schema(spark, folder=out_dir), strict)
 
 
 def publish_layers(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the raw, staging, intermediate and mart layers, and return the monthly stock roll-forward."""
-    return layers.publish_layers(Tables(spark, data_dir), period, output_folder(spark, out_dir))
+    return layers.publish_layers(Tables(spark, data_dir), period, out_dir)
+
+
+def stage_raw_tables(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the ten raw tables, publish a view of each with its declared types, and measure every column."""
+    rebuild_and_load(spark, data_dir, period, out_dir)
+    return frames.stack(profiles.control_totals(*view) for view in scorecard.stage_raw_tables(spark, out_dir).items())
+
+
+def rebuild_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Rebuild, load and stage the ten tables, and publish each warehouse's monthly stock and service scorecard."""
+    rebuild_and_load(spark, data_dir, period, out_dir, strict)
+    scorecard.stage_raw_tables(spark, out_dir)
+    return scorecard.publish_scorecard(spark, period, out_dir)

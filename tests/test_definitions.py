@@ -17,7 +17,7 @@ DEFINED_QUERIES = sorted(commands().keys() & set(defined_names()))
 AS_IF_LARGE = {SEGMENT_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # These replace the same tables of the catalog, so they take turns.
-CATALOG_QUERIES = {"publish_layers", "replace_table"}
+CATALOG_QUERIES = {"publish_layers", "rebuild_and_publish", "replace_table"}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])

@@ -3,6 +3,8 @@
 import csv
 import shutil
 from dataclasses import replace
+from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,22 +12,31 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockledger import DEFAULT_PERIOD
+from stockledger import DEFAULT_PERIOD, Period
 from stockledger.frames import small_table
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import UnlistedIdError
-from stockledger.plans import export
+from stockledger.plans import export, scorecard
 from stockledger.plans.layers import Model, publish
 from stockledger.plans.month_close import MonthCloses
 from stockledger.plans.purchase_order_table import PurchaseOrderTable
 from stockledger.plans.restatement import StoredAllocation
-from stockledger.queries import counts, orders, purchasing, shipping, stock, tables
+from stockledger.queries import counts, loading, orders, purchasing, shipping, stock, streams, tables
 from stockledger.queries.definitions import sql_definition
-from stockledger.schemas import SchemaError
-from stockledger.sources.batches import AppendTable, UpsertTable
+from stockledger.schemas import COLUMNS, SchemaError, conform
+from stockledger.sources.batches import AppendTable, UpsertTable, id_ranges
 from stockledger.sources.catalog import Schema
 from stockledger.sources.parquet import Tables
-from tests.support import assert_matches_definition, day, defined_rows, rows_of, run_sql, write_inputs
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    day,
+    defined_rows,
+    moment,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 RAW_TYPES = {pa.int64(): "bigint", pa.float64(): "double", pa.bool_(): "boolean"}
 
@@ -80,7 +91,47 @@ def test_a_stopped_rebuild_resumes_and_a_finished_one_starts_afresh(spark, awkwa
     assert rebuild() == raw_profile(awkward_dir)
     assert before.items() < file_times(tmp_path).items()
     assert rebuild() == raw_profile(awkward_dir)
-    assert not before.keys() & file_times(tmp_path).keys()
+    in_use = {Path(file).name for name in export.EXPORTED_TABLES for file in spark.table(f"raw.{name}").inputFiles()}
+    assert not before.keys() & file_times(tmp_path / "export").keys() and not in_use & {path.name for path in before}
+
+
+def staging_profile(data_dir):
+    addends = {"bigint": int, "boolean": int, "string": len, "date": lambda value: (value - date(1970, 1, 1)).days}
+    for name, rows in exported_tables(data_dir).items():
+        for ordinal, (column, held) in enumerate(zip(rows.column_names, rows.columns), 1):
+            data_type = (RAW_TYPES | {pa.date32(): "date"}).get(held.type, "string")
+            values = [value for value in held.to_pylist() if value not in (None, "")]
+            total = sum(map(addends[data_type], values)) if data_type in addends else None
+            yield name, column, ordinal, data_type, len(values), len(set(values)), total
+
+
+def test_loading_staging_and_publishing_share_one_catalog(spark, awkward_dir, tmp_path):
+    roll_forward = rows_of(tables.publish_layers(spark, awkward_dir))
+    movements = rows_of(spark.table("intermediate.stock_movements"))
+    assert rows_of(tables.stage_raw_tables(spark, awkward_dir)) == sorted(staging_profile(awkward_dir))
+    for name, expected in exported_tables(awkward_dir).items():
+        texts = [pc.if_else(pc.equal(held, ""), None, held) if held.type == pa.string() else held for held in expected]
+        assert_same_rows(conform(spark.table(f"raw.{name}"), name).toArrow(), pa.table(texts, expected.column_names))
+    assert rows_of(spark.table("intermediate.stock_movements")) == movements
+
+    assert rows_of(tables.publish_layers(spark, awkward_dir)) == roll_forward
+    assert_matches_definition(scorecard.publish_scorecard(spark, DEFAULT_PERIOD), awkward_dir, "rebuild_and_publish")
+    scratch = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    for name in ("raw.shipments", "raw.input_sales_orders", "marts.stock_roll_forward", "marts.warehouse_scorecard"):
+        assert not any(scratch in file for file in spark.table(name).inputFiles())
+
+    header = ",".join(COLUMNS["purchase_orders"])
+    (tmp_path / "purchase_orders.csv").write_text(f"{header}\n1,,2,3,2026-01-05,,,98.0,\n")
+    loading.ingest_directory(spark, awkward_dir, landing_dir=str(tmp_path))
+    assert rows_of(spark.table("staging.purchase_orders")) == [(1, None, 2, 3, day(5), None, None, 98, None)]
+    assert rows_of(spark.table("intermediate.stock_movements")) == movements
+    assert not spark.table("intermediate.warehouse_months").isEmpty()
+
+    (tmp_path / "purchase_orders.csv").write_text(f"{header}\n1,,2,3,2026-01-05,,,98.7,\n")
+    loading.ingest_directory(spark, awkward_dir, landing_dir=str(tmp_path))
+    for attempt in (spark.table("staging.purchase_orders").collect, lambda: scorecard.stage_raw_tables(spark)):
+        with pytest.raises(Exception, match="purchase_orders.ordered_qty should be bigint but holds 98.7"):
+            attempt()
 
 
 def test_exported_files_are_standard_csv_and_bad_rows_are_listed(spark, awkward_dir, tmp_path):
@@ -118,6 +169,16 @@ def test_an_input_with_the_wrong_columns_is_refused(spark, tmp_path, job):
         job(spark, data_dir)
 
 
+@pytest.mark.parametrize("query", [orders.fill_rate, stock.daily_stock, streams.stream_stock_balance])
+@pytest.mark.parametrize("fault", ["missing", "double"])
+def test_every_read_checks_the_columns(spark, tmp_path, query, fault):
+    data_dir, path = write_inputs(tmp_path), tmp_path / "purchase_orders.parquet"
+    name = "received_units" if fault == "missing" else "received_qty"
+    pq.write_table(pq.read_table(path).drop("received_qty").append_column(name, pa.array([], pa.float64())), path)
+    with pytest.raises(SchemaError, match=f"purchase_orders: received_qty should be bigint but is {fault}"):
+        query(spark, data_dir)
+
+
 STRICT_JOBS = [
     tables.derive_and_export_tables,
     tables.validate_inputs,
@@ -203,6 +264,23 @@ def test_later_months_close_without_the_events_of_earlier_ones(spark, awkward_di
     assert_matches_definition(closes.read(), awkward_dir, "incremental_month_close")
 
 
+def test_a_month_closed_in_part_or_from_another_start_is_closed_again(spark, awkward_dir, tmp_path):
+    for period in (Period(day(10), day(59)), Period(day(1), day(15)), Period(day(1), day(39)), DEFAULT_PERIOD):
+        closes = stock.incremental_month_close(spark, awkward_dir, period, str(tmp_path))
+    assert_matches_definition(closes, awkward_dir, "incremental_month_close")
+
+
+def test_two_waves_of_late_orders_give_one_row_per_order(spark, tmp_path):
+    sales = [(10, 1, 1, 1, day(5), 10, None, moment(5))]
+    for order_id in (11, 12):
+        sales.append((order_id, 1, 1, 1, day(2), 3, None, moment(order_id)))
+        data_dir = write_inputs(tmp_path / str(order_id), opening_stock=[(1, 1, 10)], sales_orders=sales)
+        report = orders.restate_late_orders(spark, data_dir, out_dir=str(tmp_path / "job"))
+    outcomes = rows_of(report, "order_id", "is_late", "fulfilled_before", "fulfilled_after")
+    assert outcomes == [(10, False, 10, 4), (11, True, None, 3), (12, True, None, 3)]
+    assert rows_of(report) == rows_of(orders.restate_late_orders(spark, data_dir))
+
+
 def test_a_restated_allocation_is_the_full_one_however_often_it_is_corrected(spark, awkward_dir, tmp_path):
     for _ in range(2):
         report = orders.restate_late_orders(spark, awkward_dir, out_dir=str(tmp_path))
@@ -243,3 +321,14 @@ def test_a_compacted_log_keeps_its_rows_and_their_batches(spark, tmp_path):
         log.append(spark.range(9), 1)
     assert rows_of(log.read()) == [(0,), (1,), (2,), (3,)]
     assert [rows_of(log.read_batch(number)) for number in range(4)] == [[(0,)], [(1,)], [(2,)], [(3,)]]
+
+
+def test_only_the_parts_that_batches_keep_touching_are_rewritten(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), "id bigint", part=id_ranges("id", 10), max_batches=2)
+    for number, rows in enumerate([spark.range(25), spark.range(25, 26), spark.range(26, 27)]):
+        log.append(rows, number)
+    assert rows_of(log.read()) == [(number,) for number in range(27)]
+    assert rows_of(log.read(near=spark.range(12, 13))) == [(number,) for number in range(10, 20)]
+    assert [path.name for path in tmp_path.glob("batch-*2/part=*")] == ["part=2"]
+    with pytest.raises(ValueError, match="is divided by id DIV 10"):
+        AppendTable(spark, str(tmp_path), "id bigint").read()

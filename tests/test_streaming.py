@@ -1,21 +1,39 @@
 """Streaming jobs give the same result whatever the arrival order, and after being stopped in the middle of a batch."""
 
+from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stockledger import DEFAULT_PERIOD
+from stockledger.operators.ledger import Ledger
+from stockledger.operators.snapshots import inventory_snapshots, snapshot_days
 from stockledger.queries.counts import expected_count
 from stockledger.queries.streams import stream_delivery_status
-from stockledger.sources.parquet import Tables
-from stockledger.streaming.arrivals import read_arrivals
+from stockledger.sources import batches
+from stockledger.sources.batches import IDS_PER_PART, SKUS_PER_PART
+from stockledger.sources.parquet import Tables, read_table
+from stockledger.streaming.arrivals import read_arrivals, replay
 from stockledger.streaming.deliveries import DeliveryBreaches, DeliveryStatus
 from stockledger.streaming.orders import OrderIntake, OrderSessions, RollingDemand
 from stockledger.streaming.purchasing import OpenPurchaseBalance
+from stockledger.streaming.snapshots import SnapshotRestatement
 from stockledger.streaming.stock import CountAlerts, StockBalance
-from tests.support import arrow_table, assert_matches_definition, day, moment, rows_of, settings, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    assert_same_rows,
+    day,
+    moment,
+    rows_of,
+    settings,
+    write_inputs,
+)
 
 # Each job with the tables it streams, and its other arguments.
 JOBS = {
@@ -83,20 +101,108 @@ def test_a_job_resumes_after_writing_a_batch_that_was_never_confirmed(spark, awk
     assert_matches_definition(run(job_class, 1), awkward_dir, name)
 
 
-def test_a_second_catch_up_takes_in_rows_added_to_the_table(spark, tmp_path):
-    reports = [(1, 7, 1, day(2), None, 50.0, moment(2)), (2, 7, 1, day(2), day(4), 50.0, moment(4))]
-    for n_reports, status in ((1, "shipped"), (2, "delivered")):
-        data_dir = write_inputs(tmp_path / "data", delivery_events=reports[:n_reports])
-        states = stream_delivery_status(spark, data_dir, out_dir=str(tmp_path / "job"))
-        assert rows_of(states, "order_id", "delivery_status") == [(7, status)]
-
-
-def test_a_folder_of_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+def test_restated_snapshots_equal_a_rebuild_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    tables, inbox = Tables(spark, awkward_dir), Inbox(spark, tmp_path, "po_changes")
+    ledger, others = Ledger.of(tables, DEFAULT_PERIOD), tables.read("products", "count_observations")
+    job = SnapshotRestatement(str(tmp_path / "job"), ledger, *others)
+    changes = pq.read_table(tables.path("po_changes")).sort_by([("changed_at", "descending")])
+    inbox.deliver("po_changes", changes[:300])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost an executor"):
+        failing = job.snapshots.read().withColumn("curve", F.raise_error(F.lit("lost an executor")).cast("string"))
+        patch.setattr(job, "_derive", lambda *args: failing)
+        job.run(*inbox.streams)
+    assert_matches_definition(job.snapshots.read(), awkward_dir, "inventory_snapshots")
+    inbox.deliver("po_changes", changes[250:])
+    assert_matches_definition(job.run(*inbox.streams), awkward_dir, "restate_snapshots")
+    merged = replace(ledger, purchase_orders=job.orders.read().dropna(subset=["sku_id", "warehouse_id", "order_date"]))
+    assert_same_rows(job.snapshots.read().toArrow(), inventory_snapshots(snapshot_days(merged, *others)).toArrow())
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3, 6])
+def test_a_second_catch_up_takes_in_just_the_rewritten_file(spark, tmp_path, n_files):
+    def write(number, *reports):
+        pq.write_table(arrow_table("delivery_events", reports), tmp_path / "delivery_events.parquet" / f"{number} .pq")
+
+    def catch_up():
+        states = stream_delivery_status(spark, str(tmp_path), out_dir=str(tmp_path / "job"))
+        return [status for _, status in rows_of(states, "order_id", "delivery_status")]
+
+    (tmp_path / "delivery_events.parquet").mkdir()
+    shipped = [(number, number, 1, day(2), None, 50.0, moment(2)) for number in range(n_files)]
+    for number, report in enumerate(shipped):
+        write(number, report)
+    assert catch_up() == ["shipped"] * n_files
+    write(0, shipped[0], (10, 0, 1, day(2), day(4), 50.0, moment(4)), (11, 11, 1, None, None, 50.0, moment(4)))
+    assert catch_up() == catch_up() == ["delivered", *["shipped"] * (n_files - 1), "unknown"]
+    assert pq.read_table(tmp_path / "job" / "arrivals" / "delivery_events").num_rows == n_files + 3
+
+
+@pytest.mark.parametrize("max_batch_bytes, n_batches", [(1 << 30, 3), (1000, 6)])
+def test_a_table_is_replayed_in_batches_of_bounded_size(spark, awkward_dir, tmp_path, max_batch_bytes, n_batches):
     Tables(spark, awkward_dir)["delivery_events"].repartition(6).write.parquet(f"{tmp_path}/delivery_events.parquet")
-    states = stream_delivery_status(spark, str(tmp_path), out_dir=str(tmp_path / "job"))
+    job = DeliveryStatus(spark, str(tmp_path / "job"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "6"}):
+        states = job.run(replay(Tables(spark, str(tmp_path)), "delivery_events", job.folder, max_batch_bytes))
     assert_matches_definition(states, awkward_dir, "stream_delivery_status")
-    assert not (tmp_path / "job" / "arrivals").exists()
-    assert len(list((tmp_path / "job" / "delivery_status").iterdir())) == 3
+    assert job.states.next_batch_no() == n_batches
+
+
+def rows_at(step):
+    """A row of each table. Those of different steps lie in different ranges of ids, SKUs and time."""
+    row_id, sku_id, on = step * IDS_PER_PART, step * SKUS_PER_PART, 10 + 50 * step
+    purchase = (row_id, 1, sku_id, 1, day(on), day(on + 5), None, 10, None)
+    return {
+        "products": {"sku_id": sku_id, "abc_curve": "A"},
+        "purchase_orders": purchase,
+        "po_changes": (step, "update", moment(400), *purchase),
+        "sales_orders": (row_id, sku_id, 1, 1, day(on), 5, day(on + 2), moment(on)),
+        "delivery_events": (step, row_id, 1, day(on), None, 50.0, moment(on)),
+        "count_observations": (sku_id, 1, day(on), 99, moment(on)),
+    }
+
+
+@pytest.mark.parametrize(
+    "name, late_row",
+    [
+        ("stream_count_alerts", (0, 1, day(11), 50, moment(360))),
+        ("stream_open_po_balance", (99, "update", moment(401), 0, 1, 0, 1, day(10), day(15), None, 77, None)),
+        ("stream_delivery_breaches", (1, 0, 1, 1, day(10), 5, day(12), moment(10))),
+        ("stream_order_sessions", (1, 0, 1, 1, day(10), 5, day(12), moment(10))),
+    ],
+)
+def test_a_batch_with_a_very_late_row_reads_only_the_parts_it_touches(spark, tmp_path, monkeypatch, name, late_row):
+    job_class, table_names, arguments = JOBS[name]
+    history = {table_name: [rows_at(step)[table_name] for step in range(7)] for table_name in rows_at(0)}
+    data_dir = write_inputs(tmp_path / "data", **history | {table_names[0]: [*history[table_names[0]], late_row]})
+    job = job_class(spark, str(tmp_path / "job"), *arguments(Tables(spark, data_dir)))
+    inbox, latest = Inbox(spark, tmp_path, *table_names), history[table_names[0]].pop()
+    for table_name in table_names:
+        inbox.deliver(table_name, arrow_table(table_name, history[table_name]))
+    job.start(*inbox.streams).awaitTermination()
+
+    parts_read = defaultdict(set)
+
+    def read_and_note(session, schema, *paths):
+        for path in map(Path, paths):
+            parts_read[path.parents[1]].add(path.name)
+        return read_table(session, schema, *paths)
+
+    inbox.deliver(table_names[0], arrow_table(table_names[0], [latest, late_row]))
+    with monkeypatch.context() as patch:
+        patch.setattr(batches, "read_table", read_and_note)
+        job.start(*inbox.streams).awaitTermination()
+    assert max(map(len, parts_read.values())) == 2
+    assert_matches_definition(job.finish(), data_dir, name)
+
+
+def test_a_session_may_span_many_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(OrderSessions, "_SLOTS_PER_PART", 3)
+    job, inbox = OrderSessions(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "sales_orders")
+    for steps in ([*range(7), *range(8, 14)], [7]):
+        rows = [(step, 1, 1, 1, day(1), 1, None, moment(1, minutes=30 * step)) for step in steps]
+        inbox.deliver("sales_orders", arrow_table("sales_orders", rows))
+        sessions = job.run(*inbox.streams)
+    assert rows_of(sessions, "first_recorded_at", "n_orders") == [(moment(1), 14)]
 
 
 def test_a_late_order_joins_two_sessions_and_the_last_one_closes_at_the_end(spark, tmp_path):
