@@ -27,7 +27,7 @@ _ROWS_PER_BATCH = 50_000
 
 
 class _Links(NamedTuple):
-    """The sets of two blocks, and for each link between them its two ends and their overlap."""
+    """The sets of one comparison, and for each link found its two ends and their overlap."""
 
     set_ids: np.ndarray
     n_copies: np.ndarray
@@ -95,6 +95,31 @@ def _collapse_copies(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
     return materialize(join_summary(documents, copies, "digest", "left").withColumns(alone).drop("digest"))
 
 
+def _gather(members: DataFrame, block_pairs: DataFrame, block_bytes: int) -> DataFrame:
+    """A row of ``sets`` per comparison: of a block with itself, or with a bundle of its lighter partners.
+
+    A heavy block thus travels once per ``block_bytes`` of partners, however many light blocks those are.
+    """
+    weights = block_pairs.groupBy("left").agg(F.sum("right.weight").alias("weight"))
+    bundle = F.pmod("right.number", F.ceil(F.col("weight") / block_bytes))
+    sides = (
+        join_summary(block_pairs, weights, "left")
+        .select(
+            F.col("left.number").alias("left"),
+            F.when(F.col("left") != F.col("right"), bundle).otherwise(-1).alias("bundle"),
+            F.explode(F.array("left.number", "right.number")).alias("number"),
+        )
+        .distinct()
+    )
+    entry = F.struct("set_id", "n_copies", "text", (F.col("number") != F.col("left")).alias("on_right"))
+    return (
+        sides.join(members.withColumn("number", F.col("block.number")), "number")
+        .repartition(shuffle_partitions(members), "left", "bundle")
+        .groupBy("left", "bundle")
+        .agg(F.collect_list(entry).alias("sets"))
+    )
+
+
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have at least ``percent`` in common, of their union.
 
@@ -114,14 +139,7 @@ class JaccardJoin:
         self._members = _collapse_copies(docs, width, bands)
         sets = self._sets_that_may_link(bands)
         blocks, block_pairs = candidate_blocks(sets, width, bands, block_bytes)
-        sides = block_pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-        entry = F.struct("set_id", "n_copies", "text", (F.col("block") != F.col("left")).alias("on_right"))
-        self._comparisons = (
-            sides.join(sets.join(blocks, "set_id"), "block")
-            .repartition(shuffle_partitions(docs), "left", "right")
-            .groupBy("left", "right")
-            .agg(F.collect_list(entry).alias("sets"))
-        )
+        self._comparisons = _gather(sets.join(blocks, "set_id"), materialize(block_pairs), block_bytes)
 
     def _one_row_each(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}

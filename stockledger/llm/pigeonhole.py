@@ -2,7 +2,7 @@
 
 Similar sets differ in at most H shingles. If a set spends H + 1 units on its segments, at most two on each, then in
 some segment its partner has fewer differences than it has units. One unit finds the sets with the same subset there;
-two also find those one deletion away. Every set spends its units where the inverted lists are shortest, which steers
+two also find those one deletion away. Every set spends its units where the inverted lists cost least, which steers
 it around empty segments and passages that many documents share.
 """
 
@@ -12,17 +12,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.frames import join_summary
+from stockledger.frames import join_summary, stack
+from stockledger.functions.numbers import or_zero
 from stockledger.llm.buffers import binary_array, offsets_of, scramble, text_bytes, text_chunks
 from stockledger.llm.rows import shuffle_partitions
 from stockledger.llm.shingles import Bands, ShingleSets
 from stockledger.sources.scratch import materialize
 
-# Reading a list of up to this many sets is always cheaper than looking up a neighbourhood.
-SHORT_LIST = 16
+# What looking up a neighbourhood costs by itself, in sets compared. Lists that cost less are *cheap*.
+NEIGHBOURHOOD_COST = 16
 _SHINGLES_PER_SHARD = 2_000_000
 _ONE = np.uint64(1)
 
@@ -94,82 +95,89 @@ def _signatures(sets: DataFrame, width: int, bands: Bands, deletions: bool) -> D
     return sets.select("set_id", "text").mapInArrow(unfold, columns)
 
 
-def _surroundings(subsets: DataFrame) -> DataFrame:
-    """Per set: its ``leader``, the set that heads most of its lists, and whether it is ``crowded``.
+def _form_blocks(sets: DataFrame, subsets: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``group``, ``group_size`` and ``block`` of each set that shares any subset.
 
-    A set is crowded if long lists alone could hold all that it has in common with a partner. Every set reads all its
-    short lists before it spends a second unit anywhere, so only the neighbourhoods of crowded sets are ever needed.
+    A set's leader heads most of its lists, and its group is its leader's leader, which keeps near copies together.
+    Groups are cut into blocks of at most about ``block_bytes`` and 1,000 sets, each with a ``weight`` and a ``number``.
     """
-    is_long, guest = F.col("length") > SHORT_LIST, F.col("is_guest")
-    crowded = [F.count_if(is_long & side) >= F.min(F.when(side, F.col("min_matches"))) for side in (guest, ~guest)]
-    return (
-        subsets.where(F.col("length") > 1)
-        .groupBy("set_id")
-        .agg(F.mode("head", deterministic=True).alias("leader"), (crowded[0] | crowded[1]).alias("crowded"))
-    )
+    shared = subsets.where(F.col("length") > 1)
+    leaders = materialize(shared.groupBy("set_id").agg(F.mode("head", deterministic=True).alias("leader")))
+    weights = sets.select("set_id", F.greatest(F.octet_length("text"), F.lit(block_bytes // 1000)).alias("weight"))
+    grouped = leaders.join(leaders.toDF("leader", "group"), "leader").join(weights, "set_id")
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("group_size"), F.sum("weight").alias("group_weight"))
+    n_blocks = F.ceil(F.col("group_weight") / block_bytes)
+    number = F.xxhash64("group", F.pmod(F.xxhash64("set_id"), n_blocks))
+    block = F.struct(F.ceil(F.col("group_weight") / n_blocks).alias("weight"), number.alias("number")).alias("block")
+    return materialize(join_summary(grouped, sizes, "group").select("set_id", "group", "group_size", block))
+
+
+def _mixing_cost() -> Column:
+    """Aggregate over a list: its cost beyond its length. Each further group in it has to meet the largest one whole."""
+    return (F.count_distinct("group") - 1) * F.max("group_size")
+
+
+def _crowded_sets(subsets: DataFrame) -> DataFrame:
+    """The sets that could have a partner without sharing any cheap list with it.
+
+    A set reads all its cheap lists before it spends a second unit anywhere, so no other neighbourhoods are needed.
+    """
+    dear = subsets.where(F.col("cost") >= NEIGHBOURHOOD_COST).groupBy("set_id", "is_guest", "min_matches").count()
+    return materialize(dear.where(F.col("count") >= F.col("min_matches")).select("set_id"))
 
 
 def _allocate(subsets: DataFrame, neighbours: DataFrame, crowded: DataFrame) -> DataFrame:
     """The lists that each set reads with its cheapest units: ``signature``, in the index of deletions or of subsets."""
 
-    def lookups(rows: DataFrame, unit: int, in_deletions: bool, n_found, surcharge=0) -> DataFrame:
+    def lookups(rows: DataFrame, unit: int, in_deletions: bool, cost: Column, surcharge: Column | int = 0) -> DataFrame:
         return rows.where(~F.col("is_guest")).select(
-            *("set_id", "n_units", "segment", "signature"),
+            *("set_id", "block", "n_units", "segment", "signature"),
             F.lit(unit).alias("unit"),
             F.lit(in_deletions).alias("is_deletion"),
-            n_found.alias("n_found"),
-            (n_found + surcharge).alias("cost"),
+            (cost > 0).alias("finds_any"),
+            (cost + surcharge).alias("cost"),
         )
 
-    others = F.col("length") - 1
-    supersets = neighbours.groupBy("signature").agg(F.count("*").alias("n_supersets"))
+    cost = F.col("cost")
+    supersets = neighbours.groupBy("signature").agg((F.count("*") + _mixing_cost()).alias("superset_cost"))
     extended = join_summary(subsets.join(crowded, "set_id", "semi"), supersets, "signature", "left")
-    # The surcharge puts a segment's second unit after its first, and after every short list.
+    # The surcharge puts a segment's second unit after its first, and after every cheap list.
     options = (
-        lookups(subsets, 1, False, others)
-        .unionByName(lookups(extended, 2, True, F.coalesce("n_supersets", F.lit(0)), others + SHORT_LIST))
-        .unionByName(lookups(neighbours, 2, False, F.col("length")))
+        lookups(subsets, 1, False, cost)
+        .unionByName(lookups(extended, 2, True, or_zero("superset_cost"), cost + NEIGHBOURHOOD_COST))
+        .unionByName(lookups(neighbours, 2, False, cost + 1))
         .repartition("set_id")
         .withColumn("price", F.sum("cost").over(Window.partitionBy("set_id", "segment", "unit")))
         .withColumn("place", F.dense_rank().over(Window.partitionBy("set_id").orderBy("price", "unit", "segment")))
     )
-    chosen = options.where((F.col("place") <= F.col("n_units")) & (F.col("n_found") > 0))
-    return chosen.select("set_id", "signature", "is_deletion")
-
-
-def _form_blocks(sets: DataFrame, leaders: DataFrame, block_bytes: int) -> DataFrame:
-    """The ``block`` of each set: sets with the same leader's leader, cut to about ``block_bytes`` and 1,000 sets."""
-    above = leaders.select(F.col("set_id").alias("leader"), F.col("leader").alias("group"))
-    weights = sets.select("set_id", F.greatest(F.octet_length("text"), F.lit(block_bytes // 1000)).alias("weight"))
-    grouped = leaders.join(above, "leader").join(weights, "set_id")
-    parts = grouped.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_parts"))
-    block = F.xxhash64("group", F.pmod(F.xxhash64("set_id"), "n_parts"))
-    return materialize(join_summary(grouped, parts, "group").select("set_id", block.alias("block")))
+    return options.where((F.col("place") <= F.col("n_units")) & F.col("finds_any"))
 
 
 def candidate_blocks(sets: DataFrame, width: int, bands: Bands, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Deal stored sets into blocks; returns each set's ``block``, and the pairs ``left <= right`` to be compared.
+    """Deal stored sets into blocks; returns each set's ``block``, and the pairs ``left >= right`` to be compared.
 
     Every similar pair of sets lies in exactly one such pair of blocks. Lists are joined by block instead of by set,
     so a large group of near copies yields a few pairs of blocks and never its pairs of documents.
     """
     unlisted = _signatures(sets, width, bands, deletions=False)
     lists = unlisted.groupBy("signature").agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
-    subsets = materialize(join_summary(unlisted, lists, "signature"))
-    surroundings = materialize(_surroundings(subsets))
-    crowded = surroundings.where("crowded").select("set_id")
-    lengths = subsets.where(F.col("set_id") == F.col("head")).select("signature", "length")
+    listed = materialize(join_summary(unlisted, lists, "signature"))
+    blocks = _form_blocks(sets, listed, block_bytes)
+    placed = listed.join(blocks, "set_id")
+    mixed = placed.where(F.col("length") > 1).groupBy("signature").agg(_mixing_cost().alias("mixing_cost"))
+    subsets = join_summary(placed, mixed.where(F.col("mixing_cost") > 0), "signature", "left")
+    subsets = materialize(subsets.withColumn("cost", F.col("length") - 1 + or_zero("mixing_cost")))
+
+    crowded = _crowded_sets(subsets)
+    costs = subsets.where(F.col("set_id") == F.col("head")).select("signature", "cost")
     deletions = _signatures(sets.join(crowded, "set_id", "semi"), width, bands, deletions=True)
-    neighbours = materialize(deletions.join(lengths, "signature"))
-    blocks = _form_blocks(sets, surroundings.select("set_id", "leader"), block_bytes)
+    neighbours = materialize(deletions.join(costs, "signature").join(blocks, "set_id"))
 
     def by_block(rows: DataFrame, name: str) -> DataFrame:
-        listed = rows.join(blocks, "set_id").select("signature", "is_deletion", F.col("block").alias(name))
-        return listed.distinct().hint("rebalance")
+        return rows.select("signature", "is_deletion", F.col("block").alias(name)).distinct().hint("rebalance")
 
-    index = subsets.select("set_id", "signature", F.lit(False).alias("is_deletion"))
-    index = index.unionByName(neighbours.select("set_id", "signature", F.lit(True).alias("is_deletion")))
+    index = stack(rows.withColumn("is_deletion", F.lit(rows is neighbours)) for rows in (subsets, neighbours))
     readers = by_block(_allocate(subsets, neighbours, crowded), "reader")
     met = readers.join(by_block(index, "holder"), ["signature", "is_deletion"])
-    ends = [F.least("reader", "holder").alias("left"), F.greatest("reader", "holder").alias("right")]
-    return blocks, met.select(*ends).distinct()
+    ends = [F.greatest("reader", "holder").alias("left"), F.least("reader", "holder").alias("right")]
+    return blocks.select("set_id", "block"), met.select(*ends).distinct()

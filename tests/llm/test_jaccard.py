@@ -66,8 +66,8 @@ def candidate_pairs(spark, texts, width, percent):
     return {frozenset([a, b]) for left, right in pairs.collect() for a in members[left] for b in members[right] if a != b}
 
 
-def test_deletion_neighbourhoods_lose_no_link_where_every_list_counts_as_long(spark, monkeypatch):
-    monkeypatch.setattr(pigeonhole, "SHORT_LIST", 1)
+def test_deletion_neighbourhoods_lose_no_link_where_no_shared_list_is_cheap(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "NEIGHBOURHOOD_COST", 1)
     passage = " ".join(f"p{number}" for number in range(60))
     texts = [f"{passage} {own}" for own in edited_families(10, range(8, 40), 5)]
     assert {frozenset(link[:2]) for link in all_links(texts, 2, 85)[1]} <= candidate_pairs(spark, texts, 2, 85)
