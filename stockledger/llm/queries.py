@@ -11,7 +11,7 @@ from stockledger.frames import small_table
 from stockledger.llm import language, lines, mixing, pieces, quality, search, toxicity, urls, warc
 from stockledger.llm.columns import in_fold, or_empty
 from stockledger.llm.jaccard import JaccardJoin
-from stockledger.sources.files import literal_pattern
+from stockledger.sources.parquet import Tables
 from stockledger.sources.scratch import materialize, scratch_folder
 
 # Host, start of the path, and action.
@@ -31,7 +31,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The corpus table ``NAME.parquet`` of a folder."""
-    return spark.read.parquet(literal_pattern(f"{data_dir}/{name}.parquet"))
+    return Tables(spark, data_dir).as_stored(name)
 
 
 def piece_model_path(tokenizer_dir: str | None = None) -> str:
