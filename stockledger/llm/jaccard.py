@@ -18,9 +18,10 @@ from stockledger.frames import join_summary
 from stockledger.llm.buffers import text_chunks
 from stockledger.llm.columns import text_hash
 from stockledger.llm.pigeonhole import candidate_blocks, shared_segments
-from stockledger.llm.rows import filter_by_keys, shuffle_partitions
+from stockledger.llm.rows import filter_by_keys
 from stockledger.llm.shingles import Bands, ShingleSets, overlaps
 from stockledger.operators.components import component_roots
+from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 _ROWS_PER_BATCH = 50_000
@@ -114,7 +115,7 @@ def _gather(members: DataFrame, block_pairs: DataFrame, block_bytes: int) -> Dat
     entry = F.struct("set_id", "n_copies", "text", (F.col("number") != F.col("left")).alias("on_right"))
     return (
         sides.join(members.withColumn("number", F.col("block.number")), "number")
-        .repartition(shuffle_partitions(members), "left", "bundle")
+        .repartition(shuffle_partitions(members.sparkSession), "left", "bundle")
         .groupBy("left", "bundle")
         .agg(F.collect_list(entry).alias("sets"))
     )

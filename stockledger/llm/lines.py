@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.columns import WHITESPACE, ascii_lower, bind, or_empty, text_hash
-from stockledger.llm.rows import attach, shuffle_partitions, unused_name
+from stockledger.llm.rows import attach, unused_name
+from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 
@@ -39,7 +40,7 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     A line's documents are first dealt into as many lanes as there are tasks, so a very common line spreads over
     many ranges. Only the first document of each lane goes on to meet the others.
     """
-    lane = F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(occurrences)))
+    lane = F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(occurrences.sparkSession)))
     by_lane = _mark_first_holders(occurrences.withColumn("lane", lane), "hash", "lane")
     overall = _mark_first_holders(by_lane.where("is_first"), "hash")
     return by_lane.unionByName(overall).where(~F.col("is_first"))

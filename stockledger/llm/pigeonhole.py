@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from stockledger.frames import join_summary, stack
 from stockledger.functions.numbers import or_zero
 from stockledger.llm.buffers import binary_array, offsets_of, scramble, text_bytes, text_chunks
-from stockledger.llm.rows import shuffle_partitions
 from stockledger.llm.shingles import Bands, ShingleSets
+from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 # What looking up a neighbourhood costs by itself, in sets compared. Lists that cost less are *cheap*.
@@ -63,7 +63,7 @@ def shared_segments(sets: DataFrame, width: int, bands: Bands, n_shingles: int)
     A set with fewer than ``Bands.min_matches`` in both has no partner. This is the one step that shuffles something
     for every segment of the corpus, so its postings travel packed, in shards of bounded size.
     """
-    n_shards = max(shuffle_partitions(sets), n_shingles // _SHINGLES_PER_SHARD)
+    n_shards = max(shuffle_partitions(sets.sparkSession), n_shingles // _SHINGLES_PER_SHARD)
     postings = sets.select("set_id", "text").mapInArrow(
         lambda batches: (_pack_postings(chunk, width, bands, n_shards) for chunk in text_chunks(batches)),
         "shard long, signatures binary, holders binary",

@@ -7,15 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import broadcast_if_few
 from stockledger.llm.columns import uniform
 
-MAX_BROADCAST_KEYS = 500_000
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name that the rows do not have."""
@@ -49,11 +43,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> Dat
 def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str = "semi") -> DataFrame:
     """The rows whose keys are in a stored list, or with ``how="anti"`` those whose keys are not.
 
-    The list is counted first. Up to ``MAX_BROADCAST_KEYS`` it is broadcast, which leaves wide rows where they are;
-    a longer one is joined by a shuffle.
+    The list is counted first. A short one is broadcast, which leaves wide rows where they are; a long one is joined
+    by a shuffle.
     """
     renamed, _, same = _keyed(rows, listed.select(*keys), keys)
-    return rows.join(F.broadcast(renamed) if listed.count() <= MAX_BROADCAST_KEYS else renamed, same, how)
+    return rows.join(broadcast_if_few(renamed, listed.count()), same, how)
 
 
 def label_counts(rows: DataFrame, label: str, max_labels: int) -> dict:

@@ -62,7 +62,7 @@ class DamagedArchive(ValueError):
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """The file system of a path as Spark prints it, and the path within that."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _record_id(*facts: object) -> str:

@@ -1,13 +1,14 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockledger.llm import definitions, pigeonhole, queries, rows
+from stockledger import frames
+from stockledger.llm import definitions, pigeonhole, queries
 from stockledger.llm.jaccard import JaccardJoin
 from stockledger.llm.shingles import Bands, ShingleSets, overlaps
 from tests.llm.support import ascii_lower, documents, run_sql, words_of
@@ -44,17 +45,17 @@ def edited_families(seed, sizes, members):
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent, block_bytes):
     texts = edited_families(width, [1, 3, 6, 9, 13, 20, 27, 38, 55, 75, 140], 6) + edited_families(9, [30, 52], 45)
     sets, links = all_links(texts, width, percent)
-    roots = list(range(len(texts)))
+    roots, originals = list(range(len(texts))), set(map(sets.index, sets))
     for one, other, *_ in links:
         low, high = sorted([roots[one], roots[other]])
         roots = [low if root == high else root for root in roots]
     n_links = np.bincount([end for link in links for end in link[:2]], minlength=len(texts))
 
-    monkeypatch.setattr(rows, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         join = JaccardJoin(documents(spark, enumerate(texts)), width, percent, block_bytes)
         assert rows_of(join.components()) == list(zip(range(len(texts)), map(len, sets), roots, n_links))
-        assert rows_of(join.pairs()) == [link for link in links if all(sets.index(sets[end]) == end for end in link[:2])]
+        assert rows_of(join.pairs()) == [link for link in links if originals.issuperset(link[:2])]
 
 
 def candidate_pairs(spark, texts, width, percent):
@@ -63,7 +64,8 @@ def candidate_pairs(spark, texts, width, percent):
     members = {}
     for set_id, block in blocks.collect():
         members.setdefault(block, []).append(set_id)
-    return {frozenset([a, b]) for left, right in pairs.collect() for a in members[left] for b in members[right] if a != b}
+    met = (frozenset(pair) for left, right in pairs.collect() for pair in product(members[left], members[right]))
+    return {pair for pair in met if len(pair) == 2}
 
 
 def test_deletion_neighbourhoods_lose_no_link_where_no_shared_list_is_cheap(spark, monkeypatch):

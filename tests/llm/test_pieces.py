@@ -65,7 +65,8 @@ def test_odd_rows_survive_a_round_trip(spark):
     assert rows["decoded"] == [text or "" for text in texts]
     assert rows["ids"][:2] == [[], []] and rows["offsets"][:3] == [[0], [0], [0, 5, 7, 10, 12]]
     assert rows_of(pieces.decode(pieces.encode(documents(spark, []), path), path)) == []
-    assert rows_of(pieces.encode(documents(spark, [(None, None)]), path, round_trip=True)) == [(None, None, [], [0], "")]
+    nulls = documents(spark, [(None, None)])
+    assert rows_of(pieces.encode(nulls, path, round_trip=True)) == [(None, None, [], [0], "")]
 
 
 def test_the_query_digests_what_the_library_gives(spark, sample_dir):

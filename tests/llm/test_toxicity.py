@@ -52,8 +52,8 @@ def test_the_automaton_finds_the_closest_term():
             9 * (not word.startswith(term.text[:-1])) if term.text.endswith("*") else edit_distance(word, term.text)
             for term in terms
         ]
-        fitting = [(distances[at], -term.weight, at) for at, term in enumerate(terms) if distances[at] <= term.max_edits]
-        edits, _, number = min(fitting, default=(0, 0, NO_TERM))
+        near = [(distances[at], -term.weight, at) for at, term in enumerate(terms) if distances[at] <= term.max_edits]
+        edits, _, number = min(near, default=(0, 0, NO_TERM))
         return number, edits
 
     assert list(zip(*Matcher(terms).match(pa.array(words)))) == list(map(closest, words))
