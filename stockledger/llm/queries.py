@@ -57,7 +57,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule of its own or through an alias."""
     pages = read(spark, data_dir, "pages")
     rules = small_table(spark, URL_RULES, "host string, path string, action string")
-    return urls.judge_urls(pages.select("page_id", "url"), rules, urls.declared_links(pages)).drop("url")
+    links = urls.declared_links(pages).unionByName(urls.implied_links(pages))
+    return urls.judge_urls(pages.select("page_id", "url"), rules, links).drop("url")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,21 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return references.where(F.col("reference") != "").select("url", target, "kind").dropna()
 
 
+def implied_links(pages: DataFrame) -> DataFrame:
+    """Links like those of ``declared_links``, from each ``url`` to its usual canonical form, where that is another.
+
+    That form has no ``www.`` or ``m.`` before its host, no ``utm_`` parameters and no slash at the end of its path.
+    """
+    address = address_of(F.col("url"))
+    host = F.regexp_replace(host_of(F.col("url")), r"\A(www|m)\.(?=.+\.)", "")
+    parameters = F.split(F.substr(_part(F.col("url"), 3), F.lit(2)), "&")
+    query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.startswith("utm_")), "&")
+    path = F.concat(F.lit("/"), F.regexp_replace(path_of(F.col("url")), r"\A/|/\z", ""))
+    canonical = F.concat_ws("?", F.concat(host, path), F.nullif(query, F.lit("")))
+    target = F.concat(F.substring_index("url", "://", 1), F.lit("://"), canonical).alias("target")
+    return pages.where((host != "") & (canonical != address)).select("url", target, F.lit("implied").alias("kind"))
+
+
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """``address``, ``rule`` and ``allowed`` for the addresses that a rule fits."""
     usable = rules.where(F.col("host").isNotNull() & F.col("action").isin("allow", "block")).select(
@@ -110,8 +125,8 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .where(F.col("path").startswith(F.col("prefix")))
     )
     rule = F.concat("domain", "prefix")
-    longest = fitting.groupBy("address").agg(F.max(F.struct(F.length(rule), "allowed", rule.alias("rule"))).alias("won"))
-    return longest.select("address", "won.rule", "won.allowed")
+    longest = F.max(F.struct(F.length(rule), "allowed", rule.alias("rule"))).alias("longest")
+    return fitting.groupBy("address").agg(longest).select("address", "longest.rule", "longest.allowed")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -120,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     ``rules`` has ``host``, ``path`` and ``action`` (allow or block). A rule fits its host and all subdomains where
     the URL's path starts with its own. The longest rule gives the verdict, and allow wins a tie.
 
-    ``links`` has ``url`` and ``target``: those of ``declared_links``, a crawler's redirect log, or both. Chains,
+    ``links`` has ``url`` and ``target``: declared links, implied ones, a crawler's redirect log, or all. Chains,
     cycles and addresses that were never crawled all count. A URL without a rule is blocked if a rule blocks any of
     its aliases, the first of which is then ``blocked_by``, and is otherwise allowed. An allow rule protects the URLs
     that it fits, but does not clear their aliases. ``alias_group`` is the first address among the aliases.

@@ -87,6 +87,17 @@ def test_links_are_read_from_the_markup(spark):
     ]
 
 
+def test_variants_of_an_address_imply_its_canonical_form(spark):
+    variants = {
+        "https://WWW.a.test/b/?utm_source=x&page=2#top": "https://a.test/b?page=2",
+        "http://m.a.test/b?utm_medium=y": "http://a.test/b",
+        "http://a.test": "http://a.test/",
+    }
+    canonical = ["http://a.test/", "http://m.test/b?page=2#top", "no scheme", "", None]
+    pages = small_table(spark, [(url,) for url in [*variants, *canonical]], "url string")
+    assert dict(rows_of(urls.implied_links(pages), "url", "target")) == variants
+
+
 def test_empty_tables(spark):
     assert rows_of(judge(spark, [])) == []
     assert rows_of(judge(spark, ["http://a.net/"], rules=[]), "rule", "verdict") == [(None, "allow")]
