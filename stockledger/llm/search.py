@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.buffers import owners, ranges
+from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
-_QUERIES_AT_ONCE = 128
+_SCORES_AT_ONCE = 1 << 20
 _NO_SCORE = -np.iinfo(np.int64).max
 
 
@@ -51,7 +52,8 @@ class SortedLists:
         from_top = self.rows[::-1][depths][:, (queries > 0).any(axis=0)]
         from_bottom = self.rows[depths][:, (queries < 0).any(axis=0)]
         # A query without weights reads the first list, so that it still meets every row.
-        return np.unique(np.concatenate([from_top.ravel(), from_bottom.ravel(), self.rows[depths, 0]]))
+        reached = np.concatenate([from_top.ravel(), from_bottom.ravel(), self.rows[depths, 0]])
+        return np.flatnonzero(np.bincount(reached))
 
     def _threshold(self, queries: np.ndarray, depth: int) -> np.ndarray:
         """For each query, the highest score that a row not reached above this depth could have."""
@@ -106,8 +108,9 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool)
     if len(queries) and len(shard):
         width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard)))
         lists = SortedLists(shard["vec_id"].to_numpy(), _padded(shard["vector"], width))
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            asking = queries.slice(start, _QUERIES_AT_ONCE)
+        n_at_once = max(1, _SCORES_AT_ONCE // (len(shard) + k))
+        for start in range(0, len(queries), n_at_once):
+            asking = queries.slice(start, n_at_once)
             query_ids = asking["vec_id"].to_numpy()
             scores, ids, _ = lists.search(_padded(asking["vector"], width), k, query_ids if skip_own_id else None)
             filled = scores != _NO_SCORE
@@ -115,34 +118,30 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool)
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def _dealt(vectors: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, int]:
+def _dealt(vectors: DataFrame, part: str, part_size: int, min_parts: int = 1) -> tuple[DataFrame, int]:
     """One usable vector per id, each with the number of its part, and the number of parts."""
     usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     stored = materialize(by_id.agg(F.max(F.col("vector").cast("array<long>")).alias("vector")))
-    n_parts = max(1, math.ceil(stored.count() / rows_per_part))
+    [n_components] = stored.agg(F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(16))).first()
+    n_parts = max(1, min_parts, math.ceil(n_components / part_size))
     return stored.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts
 
 
 def top_k(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int = 10,
-    skip_own_id: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 8192,
+    queries: DataFrame, candidates: DataFrame, k: int = 10, skip_own_id: bool = True, part_size: int = 1 << 21
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's k highest inner products; all, if fewer.
 
     Both tables have ``vec_id`` and an integer array ``vector``, as ``quantize`` makes it; other columns are ignored.
     Ties go to the smaller id. Rows with a null id, vector or component take no part, a shorter vector is padded with
     zeros, and a repeated id counts once, with its greatest vector. If either table is empty, so is the result.
-    ``shard_rows`` and ``block_rows`` size the tasks and do not affect the result.
+    ``part_size``, the number of components in a shard or a block, bounds a task's memory and affects no result.
     """
-    if min(k, shard_rows, block_rows) < 1:
-        raise ValueError("k, shard_rows and block_rows must be positive")
-    blocks, n_blocks = _dealt(queries, "block", block_rows)
-    shards, n_shards = _dealt(candidates, "shard", shard_rows)
+    if min(k, part_size) < 1:
+        raise ValueError("k and part_size must be positive")
+    blocks, n_blocks = _dealt(queries, "block", part_size)
+    shards, n_shards = _dealt(candidates, "shard", part_size, shuffle_partitions(queries.sparkSession) // n_blocks)
 
     def meeting(rows: DataFrame, other_part: str, n_others: int):
         copies = rows.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))))

@@ -22,7 +22,7 @@ def full_scan(asking, candidates, k):
 
 def test_many_ties_over_many_shards_and_blocks(spark):
     rows = list(enumerate([[0, 0, 0], *np.random.default_rng(1).integers(-2, 3, (300, 3)).tolist()], -50))
-    found = top_k(vectors(spark, rows[::10]), vectors(spark, rows), k=7, shard_rows=70, block_rows=11)
+    found = top_k(vectors(spark, rows[::10]), vectors(spark, rows), k=7, part_size=300)
     assert rows_of(found) == list(full_scan(rows[::10], rows, 7))
 
 
