@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm import language, lines, mixing, pieces
+from stockledger.llm.columns import WORD
 from stockledger.llm.jaccard import JaccardJoin
 from stockledger.llm.queries import fit_production_mixture, piece_model_path, read
 from stockledger.sources.scratch import materialize
@@ -26,9 +27,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a document with a smaller id has, and count ``n_chars`` again.
 
-    Every row stays. One that loses all its lines is left with an empty text, which the mixing stage never draws.
+    A document that is then without a word, as an exact copy is, or one whose text was null, goes altogether.
     """
-    return lines.deduplicate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    shortened = lines.deduplicate(docs).where(F.col("text").rlike(WORD))
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
