@@ -44,9 +44,10 @@ def test_only_unidentifiable_documents_are_rejected(outputs):
     assert {-1, -2, -3} <= rejected and len(rejected) < 0.01 * len(outputs[0])
 
 
-def test_a_copy_loses_its_lines(outputs):
-    lengths = {row["doc_id"]: row["n_chars"] for row in outputs[2]}
-    assert len(outputs[2]) == len(outputs[1]) and lengths[-10] == 0 < lengths[-11]
+def test_no_long_line_is_left_in_two_documents(outputs):
+    held = {(line.strip(), row["doc_id"]) for row in outputs[2] for line in row["text"].split("\n") if len(line) > 20}
+    assert len(dict(held)) == len(held)
+    assert -11 in ids_of(outputs[2]) and -10 not in ids_of(outputs[2])
     assert all(row["n_chars"] == len(row["text"]) for row in outputs[2])
 
 
