@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.frames import join_summary
+from stockledger.llm.blocks import comparisons
 from stockledger.llm.buffers import text_chunks
 from stockledger.llm.columns import text_hash
 from stockledger.llm.pigeonhole import candidate_blocks, shared_segments
 from stockledger.llm.rows import filter_by_keys
 from stockledger.llm.shingles import Bands, ShingleSets, overlaps
 from stockledger.operators.components import component_roots
-from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 _ROWS_PER_BATCH = 50_000
@@ -38,11 +38,11 @@ class _Links(NamedTuple):
     n_either: np.ndarray
 
 
-def _verify(sets: pa.StructArray, width: int, percent: int) -> _Links:
-    """Compare the left sets with the right ones, or with each other if there are no right ones."""
+def _verify(sets: pa.StructArray, with_itself: bool, width: int, percent: int) -> _Links:
+    """Compare the left sets with the right ones, or else with each other."""
     on_right = np.asarray(sets.field("on_right"))
     sets, n_left = sets.take(np.argsort(on_right)), len(sets) - on_right.sum()
-    right = slice(n_left if on_right.any() else 0, len(sets))
+    right = slice(0 if with_itself else n_left, len(sets))
     shared, either = overlaps(sets.field("text"), width, slice(0, n_left), right)
     linked = np.triu(100 * shared >= percent * either, 1 - right.start)
     one, other = np.nonzero(linked)
@@ -96,31 +96,6 @@ def _collapse_copies(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
     return materialize(join_summary(documents, copies, "digest", "left").withColumns(alone).drop("digest"))
 
 
-def _gather(members: DataFrame, block_pairs: DataFrame, block_bytes: int) -> DataFrame:
-    """A row of ``sets`` per comparison: of a block with itself, or with a bundle of its lighter partners.
-
-    A heavy block thus travels once per ``block_bytes`` of partners, however many light blocks those are.
-    """
-    weights = block_pairs.groupBy("left").agg(F.sum("right.weight").alias("weight"))
-    bundle = F.pmod("right.number", F.ceil(F.col("weight") / block_bytes))
-    sides = (
-        join_summary(block_pairs, weights, "left")
-        .select(
-            F.col("left.number").alias("left"),
-            F.when(F.col("left") != F.col("right"), bundle).otherwise(-1).alias("bundle"),
-            F.explode(F.array("left.number", "right.number")).alias("number"),
-        )
-        .distinct()
-    )
-    entry = F.struct("set_id", "n_copies", "text", (F.col("number") != F.col("left")).alias("on_right"))
-    return (
-        sides.join(members.withColumn("number", F.col("block.number")), "number")
-        .repartition(shuffle_partitions(members.sparkSession), "left", "bundle")
-        .groupBy("left", "bundle")
-        .agg(F.collect_list(entry).alias("sets"))
-    )
-
-
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have at least ``percent`` in common, of their union.
 
@@ -135,12 +110,12 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = 1 << 20) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
-        self.docs, self.width, self.percent = docs, width, percent
+        self.docs, self.width, self.percent, self.block_bytes = docs, width, percent, block_bytes
         bands = Bands(percent)
         self._members = _collapse_copies(docs, width, bands)
-        sets = self._sets_that_may_link(bands)
-        blocks, block_pairs = candidate_blocks(sets, width, bands, block_bytes)
-        self._comparisons = _gather(sets.join(blocks, "set_id"), materialize(block_pairs), block_bytes)
+        self._sets = self._sets_that_may_link(bands)
+        self._blocks, block_pairs = candidate_blocks(self._sets, width, bands, block_bytes)
+        self._block_pairs = materialize(block_pairs)
 
     def _one_row_each(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
@@ -158,13 +133,13 @@ class JaccardJoin:
         found = self._one_row_each(texts, wanted).join(wanted, "doc_id")
         return materialize(found.select(F.col("doc_id").alias("set_id"), "n_copies", "text"))
 
-    def _verified(self, report: Callable[[_Links], list[np.ndarray]], names: list[str]) -> DataFrame:
+    def _verified(self, block_pairs: DataFrame, report: Callable[[_Links], list], names: list[str]) -> DataFrame:
         width, percent = self.width, self.percent
 
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, n_found = [], 0
-            for sets in (sets for batch in batches for sets in batch["sets"]):
-                found.append(report(_verify(sets.values, width, percent)))
+            for sets, with_itself in (task for batch in batches for task in zip(batch["sets"], batch["with_itself"])):
+                found.append(report(_verify(sets.values, with_itself.as_py(), width, percent)))
                 n_found += len(found[-1][0]) + 1
                 if n_found >= _ROWS_PER_BATCH:
                     yield pa.record_batch(list(np.hstack(found)), names)
@@ -172,7 +147,8 @@ class JaccardJoin:
             if found:
                 yield pa.record_batch(list(np.hstack(found)), names)
 
-        return self._comparisons.mapInArrow(verify, ", ".join(f"{name} long" for name in names))
+        tasks = comparisons(self._sets.join(self._blocks, "set_id"), block_pairs, self.block_bytes)
+        return tasks.mapInArrow(verify, ", ".join(f"{name} long" for name in names))
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``set_id``: the smallest id with the same set, which stands for it."""
@@ -180,10 +156,12 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``set_id < other_set_id``, with ``n_shared`` and ``n_either`` shingles."""
-        return self._verified(_as_pairs, ["set_id", "other_set_id", "n_shared", "n_either"])
+        return self._verified(self._block_pairs, _as_pairs, ["set_id", "other_set_id", "n_shared", "n_either"])
 
     def _classes(self) -> DataFrame:
-        forest = materialize(self._verified(_as_forest, ["set_id", "anchor", "n_links"]))
+        open_pairs = self._block_pairs.where((F.col("left") != F.col("right")) | ~F.col("left.is_clique"))
+        cliques = self._blocks.where("block.is_clique").select("set_id", "group", "clique_links")
+        forest = materialize(self._verified(open_pairs, _as_forest, ["set_id", "anchor", "n_links"]).union(cliques))
         roots = component_roots(forest, "set_id", "anchor").toDF("set_id", "root")
         linked = forest.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(roots, "set_id", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1

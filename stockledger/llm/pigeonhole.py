@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import join_summary, stack
 from stockledger.functions.numbers import or_zero
+from stockledger.llm.blocks import form_blocks
 from stockledger.llm.buffers import binary_array, offsets_of, scramble, text_bytes, text_chunks
 from stockledger.llm.shingles import Bands, ShingleSets
 from stockledger.session import shuffle_partitions
@@ -95,23 +96,6 @@ def _signatures(sets: DataFrame, width: int, bands: Bands, deletions: bool) -> D
     return sets.select("set_id", "text").mapInArrow(unfold, columns)
 
 
-def _form_blocks(sets: DataFrame, subsets: DataFrame, block_bytes: int) -> DataFrame:
-    """The ``group``, ``group_size`` and ``block`` of each set that shares any subset.
-
-    A set's leader heads most of its lists, and its group is its leader's leader, which keeps near copies together.
-    Groups are cut into blocks of at most about ``block_bytes`` and 1,000 sets, each with a ``weight`` and a ``number``.
-    """
-    shared = subsets.where(F.col("length") > 1)
-    leaders = materialize(shared.groupBy("set_id").agg(F.mode("head", deterministic=True).alias("leader")))
-    weights = sets.select("set_id", F.greatest(F.octet_length("text"), F.lit(block_bytes // 1000)).alias("weight"))
-    grouped = leaders.join(leaders.toDF("leader", "group"), "leader").join(weights, "set_id")
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("group_size"), F.sum("weight").alias("group_weight"))
-    n_blocks = F.ceil(F.col("group_weight") / block_bytes)
-    number = F.xxhash64("group", F.pmod(F.xxhash64("set_id"), n_blocks))
-    block = F.struct(F.ceil(F.col("group_weight") / n_blocks).alias("weight"), number.alias("number")).alias("block")
-    return materialize(join_summary(grouped, sizes, "group").select("set_id", "group", "group_size", block))
-
-
 def _mixing_cost() -> Column:
     """Aggregate over a list: its cost beyond its length. Each further group in it has to meet the largest one whole."""
     return (F.count_distinct("group") - 1) * F.max("group_size")
@@ -154,7 +138,7 @@ def _allocate(subsets: DataFrame, neighbours: DataFrame, crowded: DataFrame) ->
 
 
 def candidate_blocks(sets: DataFrame, width: int, bands: Bands, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Deal stored sets into blocks; returns each set's ``block``, and the pairs ``left >= right`` to be compared.
+    """The result of ``form_blocks`` for stored sets, and the pairs of blocks, ``left >= right``, to be compared.
 
     Every similar pair of sets lies in exactly one such pair of blocks. Lists are joined by block instead of by set,
     so a large group of near copies yields a few pairs of blocks and never its pairs of documents.
@@ -162,7 +146,7 @@ def candidate_blocks(sets: DataFrame, width: int, bands: Bands, block_bytes: int
     unlisted = _signatures(sets, width, bands, deletions=False)
     lists = unlisted.groupBy("signature").agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
     listed = materialize(join_summary(unlisted, lists, "signature"))
-    blocks = _form_blocks(sets, listed, block_bytes)
+    blocks = form_blocks(sets, listed.where(F.col("length") > 1), width, bands.percent, block_bytes)
     placed = listed.join(blocks, "set_id")
     mixed = placed.where(F.col("length") > 1).groupBy("signature").agg(_mixing_cost().alias("mixing_cost"))
     subsets = join_summary(placed, mixed.where(F.col("mixing_cost") > 0), "signature", "left")
@@ -180,4 +164,4 @@ def candidate_blocks(sets: DataFrame, width: int, bands: Bands, block_bytes: int
     readers = by_block(_allocate(subsets, neighbours, crowded), "reader")
     met = readers.join(by_block(index, "holder"), ["signature", "is_deletion"])
     ends = [F.greatest("reader", "holder").alias("left"), F.least("reader", "holder").alias("right")]
-    return blocks.select("set_id", "block"), met.select(*ends).distinct()
+    return blocks, met.select(*ends).distinct()

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from stockledger import frames
-from stockledger.llm import definitions, pigeonhole, queries
+from stockledger.llm import definitions, jaccard, pigeonhole, queries
+from stockledger.llm.blocks import comparisons
 from stockledger.llm.jaccard import JaccardJoin
 from stockledger.llm.shingles import Bands, ShingleSets, overlaps
 from tests.llm.support import ascii_lower, documents, run_sql, words_of
@@ -58,11 +59,21 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
         assert rows_of(join.pairs()) == [link for link in links if originals.issuperset(link[:2])]
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    words = [f"w{number}" for number in range(100)]
+    texts = [" ".join([*words, f"page{number}"]) for number in range(3000)] + [" ".join(words[:85])]
+    compared = []
+    monkeypatch.setattr(jaccard, "comparisons", lambda *args: compared.append(comparisons(*args)) or compared[0])
+    classes = JaccardJoin(documents(spark, enumerate(texts)), block_bytes=20_000).components()
+    assert rows_of(classes, "component_id", "n_links") == [(0, 3000)] * 3001
+    assert compared[0].selectExpr("sum(size(sets))").first()[0] < 1.1 * len(texts)
+
+
 def candidate_pairs(spark, texts, width, percent):
-    sets = documents(spark, enumerate(texts)).toDF("set_id", "text")
+    sets = documents(spark, enumerate(texts)).selectExpr("doc_id AS set_id", "1L AS n_copies", "text")
     blocks, pairs = pigeonhole.candidate_blocks(sets, width, Bands(percent), block_bytes=1)
     members = {}
-    for set_id, block in blocks.collect():
+    for set_id, block in blocks.select("set_id", "block").collect():
         members.setdefault(block, []).append(set_id)
     met = (frozenset(pair) for left, right in pairs.collect() for pair in product(members[left], members[right]))
     return {pair for pair in met if len(pair) == 2}
