@@ -49,16 +49,16 @@ def _without_dot_segments(path: Column) -> Column:
     return F.when(path.contains("/."), followed).otherwise(path)
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The URL that a reference on the page at ``base`` leads to (RFC 3986), without its fragment."""
+def resolve(base: Column, href: Column) -> Column:
+    """The URL that a link on the page at ``base`` leads to (RFC 3986), without its fragment."""
     scheme, folder = F.substring_index(base, "://", 1), F.regexp_extract(path_of(base), r"(?s)\A(.*)/", 1)
     origin = F.concat(scheme, F.lit("://"), _part(base, 1))
     prefix = (
-        F.when(reference.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), "")
-        .when(reference.startswith("//"), F.concat(scheme, F.lit(":")))
-        .when(reference.startswith("/"), origin)
-        .when(reference.startswith("?"), F.concat(origin, path_of(base)))
-        .when(reference.startswith("#") | (reference == ""), F.substring_index(base, "#", 1))
+        F.when(href.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), "")
+        .when(href.startswith("//"), F.concat(scheme, F.lit(":")))
+        .when(href.startswith("/"), origin)
+        .when(href.startswith("?"), F.concat(origin, path_of(base)))
+        .when(href.startswith("#") | (href == ""), F.substring_index(base, "#", 1))
         .otherwise(F.concat(origin, folder, F.lit("/")))
     )
 
@@ -66,7 +66,7 @@ def resolve(base: Column, reference: Column) -> Column:
         start = F.regexp_substr(url, F.lit(r"\A[^:/?#]+://[^/?#]+"))
         return F.concat(start, _without_dot_segments(path_of(url)), _part(url, 3))
 
-    return bind(F.concat(prefix, reference), tidy)
+    return bind(F.concat(prefix, href), tidy)
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -84,13 +84,13 @@ def declared_links(pages: DataFrame) -> DataFrame:
     is_canonical = _attribute(tag, "rel").rlike(r"(?i)(\A|\s)canonical(\s|\z)")
     is_redirect = F.lower(_attribute(tag, "http-equiv")) == "refresh"
     moved_to = F.regexp_extract(_attribute(tag, "content"), r"""(?is)[;,]\s*(?:url\s*=\s*)?['"]?(.*)""", 1)
-    references = tags.where(tag.rlike("(?i)canonical|refresh")).select(
+    hrefs = tags.where(tag.rlike("(?i)canonical|refresh")).select(
         "url",
-        F.when(is_canonical, _attribute(tag, "href")).when(is_redirect, moved_to).alias("reference"),
+        F.when(is_canonical, _attribute(tag, "href")).when(is_redirect, moved_to).alias("href"),
         F.when(is_canonical, "canonical").otherwise("redirect").alias("kind"),
     )
-    target = resolve(F.col("url"), F.col("reference")).alias("target")
-    return references.where(F.col("reference") != "").select("url", target, "kind").dropna()
+    target = resolve(F.col("url"), F.col("href")).alias("target")
+    return hrefs.where(F.col("href") != "").select("url", target, "kind").dropna()
 
 
 def implied_links(pages: DataFrame) -> DataFrame:

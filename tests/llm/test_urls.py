@@ -61,13 +61,13 @@ def test_blocks_reach_all_aliases_but_the_allowed_ones(spark):
     ]
 
 
-def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//other.test/g", "?y", "#s", "g?y#s", ".", "..", "../g", "../../../../g"]
-    references += ["/a/./b/../.hidden", "https://other.test"]
-    cases = [(base, reference) for base in ("http://a.test/b/c/d?q#f", "http://a.test") for reference in references]
-    table = small_table(spark, cases, "base string, reference string")
-    for base, reference, url in table.select("*", urls.resolve(F.col("base"), F.col("reference"))).collect():
-        assert url == urldefrag(urljoin(base, reference)).url
+def test_relative_links_resolve_as_in_the_standard_library(spark):
+    hrefs = ["g", "./g", "g/", "/g", "//other.test/g", "?y", "#s", "g?y#s", ".", "..", "../g", "../../../../g"]
+    hrefs += ["/a/./b/../.hidden", "https://other.test"]
+    cases = [(base, href) for base in ("http://a.test/b/c/d?q#f", "http://a.test") for href in hrefs]
+    table = small_table(spark, cases, "base string, href string")
+    for base, href, url in table.select("*", urls.resolve(F.col("base"), F.col("href"))).collect():
+        assert url == urldefrag(urljoin(base, href)).url
 
 
 def test_links_are_read_from_the_markup(spark):
