@@ -19,6 +19,8 @@ _PLAN_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _SETTINGS = {
