@@ -83,8 +83,9 @@ def _members(family: Side) -> list[Side]:
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, tolerance: float = 0.01) -> np.ndarray:
     """The weights of a linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    signed = features * signs[:, None].astype(features.dtype)
-    curvature = (signed @ signed.T).astype(np.float64)
+    curvature = features @ features.T
+    curvature *= signs
+    curvature *= signs[:, None]
     curvature[np.diag_indices(len(signs))] += 0.5 / cost
     duals, gradient, order = np.zeros(len(signs)), np.full(len(signs), -1.0), np.random.default_rng(0)
     while len(unsettled := np.flatnonzero((gradient < -tolerance) | (duals > 0) & (gradient > tolerance))):
@@ -92,7 +93,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, tolerance: flo
             step = max(-duals[row], -gradient[row] / curvature[row, row])
             duals[row] += step
             gradient += step * curvature[row]
-    return duals.astype(features.dtype) @ signed
+    return (duals * signs).astype(features.dtype) @ features
 
 
 def fit_language_model(

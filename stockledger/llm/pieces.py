@@ -22,7 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from stockledger.llm.buffers import binary_array, list_array, offsets_of, ranges, slices, text_bytes, text_chunks
 from stockledger.llm.normalizer import SPACE, SPACE_SIGN, Aligned, CharacterMap, Normalizer
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 _CHUNK_IDS = 1 << 19
 _CACHE_BYTES = 64 << 20
 _CACHE_ENTRY_BYTES = 150
