@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockledger.llm.columns import WHITESPACE
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 # Short texts count as this long, which bounds the rows of a chunk as well as its bytes.
 _MIN_ROW_BYTES = 1 << 11
 
@@ -104,7 +104,8 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of the same length as the rows of a matrix."""
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+    chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
+    return np.concatenate([chunk.flatten() for chunk in chunks]).reshape(len(lists), -1)
 
 
 def find_runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

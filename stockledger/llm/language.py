@@ -134,11 +134,12 @@ def fit_language_model(
     )
 
     def fit_duel(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("lang", "ascending"), ("place", "ascending")])
         weights = fit_svm(as_matrix(rows["features"]), rows["sign"].to_numpy(), cost)
         return pa.table({"duel": rows["duel"][:1], "weights": matrix_rows(weights[None])})
 
-    fitted = examples.groupBy("duel").applyInArrow(fit_duel, "duel int, weights array<float>").toArrow().sort_by("duel")
+    # A fixed order of the examples makes the fit repeatable.
+    ordered = examples.repartition("duel").sortWithinPartitions("duel", "lang", "place")
+    fitted = ordered.groupBy("duel").applyInArrow(fit_duel, "duel int, weights array<float>").toArrow().sort_by("duel")
     return LanguageModel(present, dict(zip(duels, as_matrix(fitted["weights"]), strict=True)))
 
 

@@ -22,9 +22,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from stockledger.llm.buffers import binary_array, list_array, offsets_of, ranges, slices, text_bytes, text_chunks
 from stockledger.llm.normalizer import SPACE, SPACE_SIGN, Aligned, CharacterMap, Normalizer
 
-_CHUNK_BYTES = 1 << 19
-_CHUNK_IDS = 1 << 19
-_CACHE_BYTES = 64 << 20
+_CHUNK_IDS = 1 << 18
+_CACHE_BYTES = 40 << 20
 _CACHE_ENTRY_BYTES = 150
 
 
@@ -172,7 +171,7 @@ def encode(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFr
         return [ids, offsets, codec.decode(ids)] if round_trip else [ids, offsets]
 
     added = "ids array<int>, offsets array<int>" + (", decoded string" if round_trip else "")
-    return _add_columns(docs, model_path, added, lambda batches: text_chunks(batches, _CHUNK_BYTES), compute)
+    return _add_columns(docs, model_path, added, text_chunks, compute)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:

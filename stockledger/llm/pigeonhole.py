@@ -25,7 +25,9 @@ from stockledger.sources.scratch import materialize
 
 # What looking up a neighbourhood costs by itself, in sets compared. Lists that cost less are *cheap*.
 NEIGHBOURHOOD_COST = 16
-_SHINGLES_PER_SHARD = 2_000_000
+_SHINGLES_PER_SHARD = 500_000
+# The text whose postings are packed together. The more, the fuller each shard's row.
+_PACKED_BYTES = 1 << 21
 _ONE = np.uint64(1)
 
 
@@ -66,7 +68,7 @@ def shared_segments(sets: DataFrame, width: int, bands: Bands, n_shingles: int)
     """
     n_shards = max(shuffle_partitions(sets.sparkSession), n_shingles // _SHINGLES_PER_SHARD)
     postings = sets.select("set_id", "text").mapInArrow(
-        lambda batches: (_pack_postings(chunk, width, bands, n_shards) for chunk in text_chunks(batches)),
+        lambda rows: (_pack_postings(chunk, width, bands, n_shards) for chunk in text_chunks(rows, _PACKED_BYTES)),
         "shard long, signatures binary, holders binary",
     )
     counted = postings.groupBy("shard").applyInArrow(_count_shared, "set_id long, home long, guest long")

@@ -22,7 +22,7 @@ from stockledger.llm.buffers import (
     text_bytes,
 )
 
-_CELLS_AT_ONCE = 1 << 21
+_CELLS_AT_ONCE = 1 << 19
 # A matrix product handles about this many cells in the time that listing one pair takes.
 _CELLS_PER_LISTED_PAIR = 256
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
