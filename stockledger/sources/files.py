@@ -39,6 +39,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The time and the size of the file or folder at the path, if there is one."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    status = system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, in name order, without the names that Spark hides. A file lists itself.
 

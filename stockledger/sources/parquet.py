@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockledger.schemas import COLUMNS, check_schema, ddl
 from stockledger.session import apply_plan_settings, run_together
-from stockledger.sources.files import literal_pattern, mark_complete
+from stockledger.sources.files import literal_pattern, mark_complete, stamp
 
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> Da
     return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
 
 
+@lru_cache(maxsize=1024)
+def _check_once(spark: SparkSession, path: str, name: str, version: object) -> None:
+    """Looking a schema up takes a Spark job, so a table that has passed is checked again only in a new version."""
+    check_schema(spark.read.parquet(literal_pattern(path)), name)
+
+
 class Tables:
     """The input tables in a folder, each a file or folder ``NAME.parquet``, read as ``tables[NAME]``.
 
@@ -29,7 +35,6 @@ class Tables:
         apply_plan_settings(spark)
         self.spark = spark
         self.folder = folder
-        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where the table is stored."""
@@ -40,14 +45,12 @@ class Tables:
         return self.spark.read.parquet(literal_pattern(self.path(name)))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._checked:
-            check_schema(self.as_stored(name), name)
-            self._checked.add(name)
+        _check_once(self.spark, self.path(name), name, stamp(self.spark, self.path(name)))
         return read_table(self.spark, ddl(COLUMNS[name]), self.path(name))
 
     def read(self, *names: str) -> list[DataFrame]:
-        """Several tables, checked side by side."""
-        return run_together(self.spark, [partial(self.__getitem__, name) for name in names])
+        """Several tables."""
+        return [self[name] for name in names]
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

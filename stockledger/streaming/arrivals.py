@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import broadcast_if_few
 from stockledger.schemas import COLUMNS, check_schema, ddl
+from stockledger.session import shuffle_partitions
 from stockledger.sources import files
 from stockledger.sources.parquet import Tables, read_table, write_table
 
 REPLAY_BATCHES = 3
 MAX_BATCH_BYTES = 8 << 30
 
-_FILE_BYTES = 64 << 20
+# A table is not cut into files much smaller than this.
+_MIN_FILE_BYTES = 128 << 10
 
 
 def _stream(spark: SparkSession, pattern: str, table_name: str, max_batch_bytes: int) -> DataFrame:
@@ -49,15 +51,13 @@ def _copy_changes(tables: Tables, table_name: str, copies: str) -> None:
     ).first()
     if not n_files:
         return
-    recent = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
-    name, n_copies = f"{len(earlier):010d}", REPLAY_BATCHES * math.ceil(n_bytes / _FILE_BYTES)
-    (
-        recent.select("*", "_metadata.file_path")
-        .join(broadcast_if_few(changed, n_files), "file_path", "left_semi")
-        .drop("file_path")
-        .write.option("maxRecordsPerFile", math.ceil(recent.count() / n_copies))
-        .parquet(f"{copies}/{name}")
-    )
+    if taken:
+        recent = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+        traced = recent.select("*", "_metadata.file_path")
+        rows = traced.join(broadcast_if_few(changed, n_files), "file_path", "left_semi").drop("file_path")
+    files_per_batch = min(1 + n_bytes // (REPLAY_BATCHES * _MIN_FILE_BYTES), shuffle_partitions(spark))
+    name, n_copies = f"{len(earlier):010d}", REPLAY_BATCHES * files_per_batch
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_copies)).parquet(f"{copies}/{name}")
     write_table(changed, f"{sources}/{name}")
 
 
