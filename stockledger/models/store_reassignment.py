@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ STORES_PER_GROUP = 1000
 
 # Gains in tonne-kilometres below this are rounding noise.
 _NO_GAIN = 1e-6
+# A rotation is sought among this many of the stores with the most to gain on each of its legs.
+_ROTATION_CHOICES = 8
 
 
 def _traffic(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFrame, period: Period) -> DataFrame:
@@ -112,11 +115,37 @@ def _applications(options: DataFrame) -> DataFrame:
     return _admitted(applicants, "target_id", F.coalesce(saving, F.lit(1e12)))
 
 
+def _rotate(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room: np.ndarray) -> bool:
+    """Let three stores of three warehouses each take the next one's place, if that pays; returns whether any did."""
+    gains = costs[np.arange(len(places)), places, None] - costs
+
+    @cache
+    def keenest(source: int, target: int) -> np.ndarray:
+        there = np.flatnonzero(places == source)
+        return there[np.argsort(-gains[there, target], kind="stable")[:_ROTATION_CHOICES]]
+
+    for sources in permutations(np.unique(places).tolist(), 3):
+        targets = (*sources[1:], sources[0])
+        choices = list(map(keenest, sources, targets))
+        movers = np.ix_(*choices)
+        total = sum(
+            np.where(loads[mover] - loads[ousted] <= room[target], gains[mover, target], -np.inf)
+            for mover, ousted, target in zip(movers, (*movers[1:], movers[0]), targets)
+        )
+        if total.max() > _NO_GAIN:
+            chosen = [stores[best] for stores, best in zip(choices, np.unravel_index(total.argmax(), total.shape))]
+            room[list(sources)] += loads[chosen]
+            room[list(targets)] -= loads[chosen]
+            places[chosen] = targets
+            return True
+    return False
+
+
 def trade_places(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Improve an assignment until no step lowers its ``costs``, which have a row per store and a column per warehouse.
 
     In a step, a store takes free room, or takes the place of another store, which goes wherever there is room for it.
-    That includes the place just left, so two stores in full warehouses can swap.
+    That includes the place just left, so two stores in full warehouses can swap. Rotations are tried last.
     """
     places, room, stores, is_settled = places.copy(), room.copy(), np.arange(len(places)), False
     while not is_settled:
@@ -137,6 +166,7 @@ def trade_places(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room:
             elif alone.max() > _NO_GAIN:
                 places[store], is_settled = alone.argmax(), False
             room[places[store]] -= loads[store]
+        is_settled = is_settled and not _rotate(costs, loads, places, room)
     return places
 
 

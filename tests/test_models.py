@@ -255,7 +255,7 @@ def test_trading_places_comes_close_to_the_best_assignment():
         found = trade_places(costs, loads, start, np.full(3, 15))
         assert (np.bincount(found, loads, 3) <= used + 15).all()
         gaps.append(costs[stores, found].sum() / costs[stores, plans[fits]].sum(axis=1).min() - 1)
-    assert np.median(gaps) == 0 and np.mean(gaps) < 0.01 and max(gaps) < 0.16
+    assert np.median(gaps) == 0 and np.mean(gaps) < 0.01 and max(gaps) < 0.15
 
 
 def plan_for_two_suppliers(spark, folder, lead_days, order_costs):
