@@ -20,9 +20,12 @@ _PLAN_SETTINGS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch on its way to Python is held several times over, all outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
+# Vectored reads of a mounted file run on a pool of threads, whose buffers pile up outside the executor's heap.
+_READER_SETTINGS = {"parquet.hadoop.vectored.io.enabled": "false"}
+
 _SETTINGS = {
     **_PLAN_SETTINGS,
     "spark.ui.enabled": "false",
@@ -38,12 +41,14 @@ _SETTINGS = {
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("stockledger").config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_plan_settings(spark)
+    return spark
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Set those of the settings that the session leaves open, and return their keys."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    """Set those of the settings that the session leaves open, also under ``spark.hadoop``, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, spark.conf.get(f"spark.hadoop.{key}", None)) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
@@ -51,7 +56,7 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
 
 def apply_plan_settings(spark: SparkSession) -> None:
     """Give a session the settings that the library's plans rely on, unless it has chosen otherwise."""
-    apply_defaults(spark, _PLAN_SETTINGS)
+    apply_defaults(spark, _PLAN_SETTINGS | _READER_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
