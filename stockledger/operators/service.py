@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.frames import join_summary
+from stockledger.frames import join_summary, stack
 from stockledger.functions.dates import days_between, month_start
 from stockledger.functions.numbers import or_zero, value_at_cost
 from stockledger.operators.allocation import POSITION_DAY, allocate_orders
 from stockledger.operators.deliveries import delay_days
-from stockledger.operators.ledger import Ledger
+from stockledger.operators.ledger import ORDER_COLUMNS, Ledger, demand_orders
 from stockledger.operators.lookups import attach_product
 from stockledger.operators.orders import is_served, tracked_orders
 from stockledger.operators.purchasing import otif_rates, overdue_days
+from stockledger.operators.running import accumulate, id_cuts, total_before
 from stockledger.operators.series import total_to_date
 from stockledger.operators.stock import stock_days
 from stockledger.schemas import POSITION
@@ -77,17 +78,40 @@ def order_outcomes(ledger: Ledger, delivery_events: DataFrame, stores: DataFrame
     )
 
 
-def stockout_episodes(ledger: Ledger) -> DataFrame:
-    """Each unbroken run of days that a position ended without stock, with the demand lost in it."""
-    short_orders = _short_orders(ledger).select(
-        *POSITION, F.col("order_date").alias("day"), F.lit(1).alias("n_short_orders")
+def _filled_before_running_out(ledger: Ledger, empty_days: DataFrame) -> DataFrame:
+    """The orders, with their ``episode``, that were still filled in full on a day that lost demand."""
+    running_out = empty_days.where((F.col("fulfilled_qty") > 0) & (F.col("lost_qty") > 0) & (F.col("n_orders") > 1))
+    days = running_out.select(*POSITION, F.col("day").alias("order_date"), "episode", "fulfilled_qty")
+    sales = ledger.sales_orders.select(*ORDER_COLUMNS)
+    queued = accumulate(
+        demand_orders(sales.join(days, POSITION_DAY), ledger.period, "episode", "fulfilled_qty"),
+        POSITION_DAY,
+        order=["order_id"],
+        cuts=id_cuts("order_id"),
+        census=sales,
+        requested_before=total_before(F.col("requested_qty")),
     )
+    return queued.where(F.col("requested_before") + F.col("requested_qty") <= F.col("fulfilled_qty"))
+
+
+def stockout_episodes(ledger: Ledger) -> DataFrame:
+    """Each unbroken run of days that a position ended without stock, with the demand lost in it.
+
+    On a day that loses demand all orders are short, less those served before the stock ran out. So only the orders
+    of days that run out part of the way through have to be put in sequence.
+    """
     is_stocked = F.col("theoretical_stock") > 0
-    first, last = F.min("day"), F.max("last_day")
-    return (
-        stock_days(ledger, short_orders)
+    empty_days = materialize(
+        stock_days(ledger)
         .withColumn("episode", total_to_date(is_stocked.cast("int")))
         .where(~is_stocked)
+        .select(*POSITION, "episode", "day", "last_day", "n_orders", "fulfilled_qty", "lost_qty")
+    )
+    all_short = empty_days.withColumn("n_short_orders", F.when(F.col("lost_qty") > 0, F.col("n_orders")))
+    spared = _filled_before_running_out(ledger, empty_days).select(*POSITION, "episode")
+    first, last = F.min("day"), F.max("last_day")
+    return (
+        stack([all_short, spared.withColumn("n_short_orders", F.lit(-1))])
         .groupBy(*POSITION, "episode")
         .agg(
             first.alias("start_date"),
