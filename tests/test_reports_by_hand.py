@@ -202,3 +202,109 @@ def test_transfer_proposals(report):
         sales_orders=[(at, 1, 1, at, day(on), units) for at, on, units in demand],
         purchase_orders=[(1, 1, 1, 4, day(360), None, None, 2, None)],
     ) == [(1, 1, 3, 6), (1, 2, 3, 2), (1, 2, 4, 4)]
+
+
+# Ten units run out on day 2, after order 2. Four more are sold on day 5, as they arrive, and six last for days 8 and 9.
+SHORTAGES = {
+    "opening_stock": [(1, 1, 10)],
+    "purchase_orders": [
+        *[(1, 7, 1, 1, day(1), day(2), day(5), 4, 4)] * 2,
+        (2, 8, 1, 1, day(1), day(3), day(8), 6, 6),
+        (3, 9, 1, 1, day(1), day(3), day(8), 1, 0),
+        (4, 9, 1, 1, day(1), None, None, 50, None),
+    ],
+    "sales_orders": [
+        *[(1, 1, 1, 1, day(2), 4)] * 2,
+        (2, 1, 1, 1, day(2), 6),
+        (3, 1, 1, 1, day(2), 3),
+        (4, 1, 1, 1, day(3), 2),
+        (5, 1, 1, 1, day(5), 4),
+        (6, 1, 1, 1, day(10), 7),
+        (7, 1, 1, 1, day(10), 1),
+        (8, 1, 1, 1, day(10), 0),
+    ],
+}
+
+
+def test_stockout_episodes(report):
+    assert report("stockout_episodes", **SHORTAGES) == [
+        (1, 1, day(2), day(7), 6, 5, 2, False),
+        (1, 1, day(10), day(365), 356, 2, 2, True),
+    ]
+
+
+def test_stockout_episodes_when_a_crowded_day_runs_out(report, short_segments):
+    orders = [(order_id, 1, 1, 1, day(365), 2) for order_id in range(50)]
+    found = report("stockout_episodes", opening_stock=[(1, 1, 41)], sales_orders=orders)
+    assert found == [(1, 1, day(365), day(365), 1, 59, 30, True)]
+
+
+def test_lost_sales_attribution(report):
+    assert report("lost_sales_attribution", **SHORTAGES) == [
+        (3, 3, 1, 4, 1, 7),
+        (4, 2, 3, 11, 2, 8),
+        (6, 1, 0, 0, None, None),
+        (7, 1, 0, 0, None, None),
+    ]
+
+
+def test_top_lost_skus(report):
+    products = [*((sku_id, "", "", 1, 0.125) for sku_id in range(1, 12)), (12, "", "", 1, None), (13, "", "", 1, 1.17)]
+    orders = [(sku_id, sku_id, 1, 1, day(31), 1) for sku_id in range(1, 15)]
+    found = report("top_lost_skus", products=products, sales_orders=orders)
+    tied = [(1, day(1), sku_id + 1, sku_id, 1, Decimal("0.13"), pytest.approx(0.05)) for sku_id in range(1, 10)]
+    assert found == [(1, day(1), 1, 13, 1, Decimal("1.17"), pytest.approx(0.45)), *tied]
+
+
+def test_open_po_aging(report):
+    overdue = [(late, 1, 1, 1, day(-late), day(31 - late), day(32), 10) for late in (0, 1, 7, 8, 30, 31)]
+    others = [
+        (40, None, 1, 1, day(31), None, day(60), 5),
+        (41, 2, 1, 1, day(1), day(2), day(31), 5),
+        (42, 2, 1, 1, day(1), day(2), None, 0),
+    ]
+    assert report("open_po_aging", purchase_orders=2 * overdue + others) == [
+        (day(31), None, 1, 5, 0, 0, 0, day(31)),
+        (day(31), 1, 6, 60, 2, 2, 1, day(-31)),
+        (day(59), None, 1, 5, 0, 0, 0, day(31)),
+    ]
+
+
+def test_order_outcomes(report):
+    assert report("order_outcomes", stores=[(1, "", "North", 1)], **DELIVERIES) == [
+        (None, day(1), 2, 0, 0, 1, 1, 0, 0.0),
+        ("North", day(1), 2, 0, 0, 0, 1, 1, 0.5),
+        ("North", day(32), 2, 1, 1, 0, 0, 0, 0.0),
+    ]
+
+
+def test_delivery_reconciliation(report):
+    orders = [(order_id, 1, 1, 1, day(2), 1) for order_id in range(1, 7)]
+    events = [
+        (1, 1, 5, day(2), day(2), 9.0, moment(2)),
+        (2, 3, 5, day(1), None, 9.0, moment(2)),
+        *[(3, 4, 5, day(2), day(3), 9.0, moment(3))] * 2,
+        (4, 4, 6, day(2), None, 9.0, moment(3)),
+        (5, 5, 5, day(3), day(2), 9.0, moment(3)),
+        (6, 99, None, day(2), day(3), 9.0, moment(3)),
+    ]
+    found = report("delivery_reconciliation", opening_stock=[(1, 1, 4)], sales_orders=orders, delivery_events=events)
+    assert found == [
+        (2, "no_report", 0, None, None),
+        (3, "reversed_dates", 1, 2, 5),
+        (4, "not_delivered", 2, 4, 6),
+        (5, "not_served", 1, 5, 5),
+        (99, "unknown_order", 1, 6, None),
+    ]
+
+
+def test_route_orders(report):
+    stores = [(1, "", "", 1), (2, "", "", 99), (3, "", "", None)]
+    orders = [(order_id, 1, store_id, 1, day(0), None) for order_id, store_id in enumerate([1, 2, 3, 77, None])]
+    assert report("route_orders", stores=stores, sales_orders=2 * orders) == [
+        (0, 1, 1, 1, "same"),
+        (1, 2, 1, 99, "moved"),
+        (2, 3, 1, None, "no_warehouse"),
+        (3, 77, 1, None, "unknown_store"),
+        (4, None, 1, None, "unknown_store"),
+    ]
