@@ -1,11 +1,14 @@
 """From raw documents to token ids for training: filter by language, deduplicate, mix and encode.
 
 Every stage takes all that the one before it kept, and all but the last return the columns that they were given.
-An empty table passes through all of them.
+An empty table passes through all of them. Run it as ``spark-submit corpus_pipeline.py --data FOLDER --out FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from stockledger.llm import language, lines, mixing, pieces
 from stockledger.llm.columns import WORD
 from stockledger.llm.jaccard import JaccardJoin
 from stockledger.llm.queries import fit_production_mixture, piece_model_path, read
-from stockledger.session import apply_plan_settings
+from stockledger.llm.stages import funnel, resume_stages
+from stockledger.session import apply_plan_settings, get_session
 from stockledger.sources.scratch import materialize
 
 
@@ -83,3 +87,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder still lacks, then print where each one's rows are, and how many."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, metavar="FOLDER", help="keeps every stage's output, for restarts too")
+    options = parser.parse_args(argv)
+    outputs = resume_stages(get_session(), STAGES, options.data, options.out)
+    for output in outputs:
+        print(f"{output.name}: {output.path}")
+    funnel(outputs).orderBy("place").show()
+
+
+if __name__ == "__main__":
+    main()
