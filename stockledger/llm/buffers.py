@@ -57,23 +57,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES, row_bytes: int = _MIN_ROW_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``limit`` bytes each."""
-    return slices(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _MIN_ROW_BYTES), limit)
+    return slices(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), row_bytes), limit)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, row_bytes: int = _MIN_ROW_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each has about ``limit`` bytes in its column ``text``."""
     for batch in batches:
-        for rows in text_slices(batch["text"], limit):
+        for rows in text_slices(batch["text"], limit, row_bytes):
             yield batch[rows]
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that applies a kernel to chunks of whole texts."""
+def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function that applies a kernel to chunks of whole texts, and to any further columns of their rows."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in text_slices(texts)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
 
     # The mark keeps the optimizer from copying the call into filters, which would compute it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()

@@ -46,3 +46,9 @@ def in_fold(row_id: str, folds: int, fold: int) -> Column:
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that depends on the values alone, so that a repeated task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def hashed_draws(seed: int, row_id: str, count: int) -> list[Column]:
+    """Up to eight 32-bit numbers that any system can draw again: the start of the SHA-256 of ``SEED:ID``."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), or_empty(F.col(row_id).cast("string"))), 256)
+    return [F.conv(F.substring(digest, 8 * place + 1, 8), 16, 10).cast("long") for place in range(count)]

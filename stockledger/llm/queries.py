@@ -8,8 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.frames import small_table
-from stockledger.llm import language, lines, mixing, pieces, quality, search, toxicity, urls, warc
+from stockledger.llm import (
+    infilling,
+    language,
+    lines,
+    mixing,
+    pieces,
+    quality,
+    search,
+    substrings,
+    toxicity,
+    urls,
+    warc,
+)
 from stockledger.llm.columns import in_fold, or_empty
+from stockledger.llm.importance import ImportanceSampler
 from stockledger.llm.jaccard import JaccardJoin
 from stockledger.sources.parquet import Tables
 from stockledger.sources.scratch import materialize, scratch_folder
@@ -125,3 +138,36 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
     identified = language.identify(docs, language.fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of its output and of the text restored from it."""
+    examples = infilling.transform(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return infilling.restore(examples.drop("text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the quarter that is drawn."""
+    sampler = ImportanceSampler(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return sampler.draw().select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each document loses to earlier ones, in strings of 50 or more, with a digest of those left."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    return substrings.remove_spans(docs, substrings.repeated_spans(docs)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

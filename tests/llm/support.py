@@ -30,7 +30,7 @@ def stored(data_dir, name):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
