@@ -55,6 +55,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def rows_digest(*columns: str) -> Column:
+    """Aggregate: a number that depends on the rows' values in these columns and on repeats, but not on order."""
+    # The hash passes over nulls, so it is also told where they are.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by its own keys, in a way that lets Spark split a hot key.
 

@@ -91,6 +91,7 @@ COLUMNS: dict[str, dict[str, str]] = {
 }
 
 MASTER_TABLES = ["suppliers", "products", "warehouses", "stores", "carriers"]
+LEDGER_TABLES = ["opening_stock", "purchase_orders", "sales_orders"]
 
 # The ten tables that a rebuild exports and loads. Its sales orders are the resolved ones.
 EXPORTED_COLUMNS: dict[str, dict[str, str]] = {
@@ -157,13 +158,13 @@ class SchemaError(ValueError):
     """A table or file does not have the columns it should."""
 
 
-def ddl(columns: dict[str, str]) -> str:
+def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def check_schema(rows: DataFrame, table_name: str) -> None:
-    """Raise ``SchemaError`` if a declared column is missing or has another type; extra ones may stay."""
+def check_schema(rows: DataFrame, table_name: str, file: str) -> None:
+    """Raise ``SchemaError`` if a file lacks a declared column or has it as another type; extra ones may stay."""
     found = dict(rows.dtypes)
     faults = [
         f"{name} should be {data_type} but is {found.get(name, 'missing')}"
@@ -171,7 +172,7 @@ def check_schema(rows: DataFrame, table_name: str) -> None:
         if found.get(name) != data_type
     ]
     if faults:
-        raise SchemaError(f"{table_name}: {'; '.join(faults)}")
+        raise SchemaError(f"{table_name}: {'; '.join(faults)} in {file}")
 
 
 def conforming_columns(rows: DataFrame, table_name: str, columns: Mapping[str, str] | None = None) -> list[str]:

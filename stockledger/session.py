@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,6 +70,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@lru_cache(maxsize=64)
 def java_class(spark: SparkSession, name: str):
     """A class in the session's JVM, for the file system and JDBC calls that PySpark does not wrap."""
     return getattr(spark._jvm, name)

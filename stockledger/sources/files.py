@@ -8,6 +8,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockledger.session import java_class
 
@@ -39,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file, and not a folder or nothing."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """The time and the size of the file or folder at the path, if there is one."""
     system, location = _locate(spark, path)
@@ -85,6 +92,13 @@ def fingerprint(*facts: object) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:20]
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A fingerprint that changes whenever a data file at or below the path is added, removed or rewritten."""
+    if is_file(spark, path):
+        return fingerprint(qualified(spark, path), stamp(spark, path))
+    return fingerprint(*listing(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
 def literal_pattern(path: str) -> str:
     """The pattern that matches just this path, for readers that would expand its wildcard characters."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
@@ -128,6 +142,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that does not exist yet, so that it appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    write_text(spark, f"{folder}/_{name}.new", text)
+    rename(spark, f"{folder}/_{name}.new", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small text file, or None if there is none."""
     system, location = _locate(spark, path)

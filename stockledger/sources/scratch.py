@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.session import is_local
 from stockledger.sources import files
-from stockledger.sources.parquet import write_table
+from stockledger.sources.manifests import measured_write
+from stockledger.sources.parquet import read_table, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +36,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which the write itself counts."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    measures = measured_write(rows, lambda counted: write_table(counted, path))
+    return read_table(rows.sparkSession, rows.schema, path), measures["n_rows"]
+
+
 def materialize_in_order(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a checkpoint, which keeps the partitions and their order and so spares a sort."""
     spark = rows.sparkSession

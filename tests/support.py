@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
@@ -26,6 +27,14 @@ few_examples = hypothesis.settings(
 )
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*args, **options):
+    raise Stop
+
+
 def day(number):
     """Day 1 is the first of January 2026."""
     return date(2025, 12, 31) + timedelta(days=number)
@@ -51,6 +60,32 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def jobs_started(spark):
+    """A list that ends up with the ids of the Spark jobs started within the block."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame):
+    """How many rows the file readers hand over to compute the frame."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.exchange.reuse": "false"}):
+        planned = frame.select("*")
+        planned.collect()
+    leaves = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
 def arrow_table(name, rows):
     """An input table from rows given as dicts, or as tuples of its leading columns; the rest is null."""
     schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in COLUMNS[name].items()})
@@ -62,10 +97,10 @@ def table(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), ddl(COLUMNS[name]))
 
 
-def write_inputs(folder, **tables):
-    """Write all input tables, empty unless given, and return the folder."""
+def write_inputs(folder, without=(), **tables):
+    """Write all input tables but some, empty unless given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in COLUMNS:
+    for name in COLUMNS.keys() - without:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
