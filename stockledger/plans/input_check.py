@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import stack
 from stockledger.operators.lookups import UnlistedIdError
+from stockledger.operators.profiles import column_profiles
 from stockledger.operators.validation import REFERENCES, RULES, failing_rows, rule_summary
-from stockledger.sources.parquet import Tables, write_table
+from stockledger.schemas import COLUMNS, ddl
+from stockledger.sources.footers import lacking_columns
+from stockledger.sources.parquet import Tables, read_table, write_table
 
 
 def validate_inputs(tables: Tables, folder: str, strict: bool = False) -> DataFrame:
@@ -20,3 +26,23 @@ def validate_inputs(tables: Tables, folder: str, strict: bool = False) -> DataFr
     if strict and not failures.where(F.col("rule_name").isin(*REFERENCES)).isEmpty():
         raise UnlistedIdError(f"the inputs have broken references; see {folder}/failing_rows")
     return rule_summary(tables, failures)
+
+
+def audit_files(tables: Tables, names: Sequence[str]) -> DataFrame:
+    """For each declared column of these tables: the nulls that are stored, and the rows and files that lack it.
+
+    Other jobs refuse a table at its first such files; this shows how far the damage goes.
+    """
+    spark = tables.spark
+    unchecked = {name: read_table(spark, ddl(COLUMNS[name]), tables.path(name)) for name in names}
+    lacking = stack(
+        lacking_columns(spark, tables.path(name), COLUMNS[name]).withColumn("table_name", F.lit(name)) for name in names
+    )
+    damage = lacking.groupBy("table_name", "column_name").agg(
+        F.sum("n_rows").alias("n_rows_lacking"),
+        F.count("*").alias("n_files_lacking"),
+        F.min("file_path").alias("first_file_lacking"),
+    )
+    audit = column_profiles(spark, unchecked).join(damage, ["table_name", "column_name"], "left").fillna(0)
+    n_stored_nulls = (F.col("n_nulls") - F.col("n_rows_lacking")).alias("n_stored_nulls")
+    return audit.select("table_name", "column_name", "n_rows", n_stored_nulls, *damage.columns[2:])

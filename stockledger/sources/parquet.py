@@ -8,9 +8,10 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockledger.schemas import COLUMNS, check_schema, ddl
+from stockledger.schemas import COLUMNS, ddl
 from stockledger.session import apply_plan_settings, run_together
-from stockledger.sources.files import literal_pattern, mark_complete, stamp
+from stockledger.sources.files import literal_pattern, mark_complete, stamp, version
+from stockledger.sources.footers import check_files
 
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
@@ -19,15 +20,15 @@ def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> Da
 
 
 @lru_cache(maxsize=1024)
-def _check_once(spark: SparkSession, path: str, name: str, version: object) -> None:
-    """Looking a schema up takes a Spark job, so a table that has passed is checked again only in a new version."""
-    check_schema(spark.read.parquet(literal_pattern(path)), name)
+def _check_once(spark: SparkSession, path: str, name: str, files_version: str) -> None:
+    """Reading footers takes Spark jobs, so a table that has passed is checked again only once its files change."""
+    check_files(spark, path, name)
 
 
 class Tables:
     """The input tables in a folder, each a file or folder ``NAME.parquet``, read as ``tables[NAME]``.
 
-    A table that lacks a declared column, or stores it as another type, raises ``SchemaError`` when it is first read.
+    A table of which any file lacks a declared column, or has it as another type, raises ``SchemaError`` when read.
     Opening the tables is also where a session that the library did not create gets its plan settings.
     """
 
@@ -35,6 +36,7 @@ class Tables:
         apply_plan_settings(spark)
         self.spark = spark
         self.folder = folder
+        self._checked: set[tuple] = set()
 
     def path(self, name: str) -> str:
         """Where the table is stored."""
@@ -45,8 +47,11 @@ class Tables:
         return self.spark.read.parquet(literal_pattern(self.path(name)))
 
     def __getitem__(self, name: str) -> DataFrame:
-        _check_once(self.spark, self.path(name), name, stamp(self.spark, self.path(name)))
-        return read_table(self.spark, ddl(COLUMNS[name]), self.path(name))
+        path = self.path(name)
+        if (seen := (name, stamp(self.spark, path))) not in self._checked:
+            _check_once(self.spark, path, name, version(self.spark, path))
+            self._checked.add(seen)
+        return read_table(self.spark, ddl(COLUMNS[name]), path)
 
     def read(self, *names: str) -> list[DataFrame]:
         """Several tables."""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.frames import broadcast_if_few
-from stockledger.schemas import COLUMNS, check_schema, ddl
+from stockledger.schemas import COLUMNS
 from stockledger.session import shuffle_partitions
 from stockledger.sources import files
+from stockledger.sources.footers import check_files, refuse_stand_ins, with_stand_ins
 from stockledger.sources.parquet import Tables, read_table, write_table
 
 REPLAY_BATCHES = 3
@@ -21,8 +22,8 @@ _MIN_FILE_BYTES = 128 << 10
 
 
 def _stream(spark: SparkSession, pattern: str, table_name: str, max_batch_bytes: int) -> DataFrame:
-    reader = spark.readStream.schema(ddl(COLUMNS[table_name]))
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(with_stand_ins(COLUMNS[table_name]))
+    return refuse_stand_ins(reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern), table_name)
 
 
 def read_arrivals(
@@ -30,10 +31,11 @@ def read_arrivals(
 ) -> DataFrame:
     """The files that arrive in a folder, as a stream with the table's declared schema, in batches of bounded size.
 
-    If the folder already holds files, they must have the declared columns, or ``SchemaError`` is raised.
+    If the folder already holds files, they must all have the declared columns, or ``SchemaError`` is raised. A file
+    that arrives later without one stops the stream, before its batch is stored.
     """
     if files.list_names(spark, folder):
-        check_schema(spark.read.parquet(files.literal_pattern(folder)), table_name)
+        check_files(spark, folder, table_name)
     return _stream(spark, files.literal_pattern(folder), table_name, max_batch_bytes)
 
 
