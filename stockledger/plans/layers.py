@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators.stock import monthly_roll_forward
 from stockledger.period import Period
-from stockledger.schemas import COLUMNS
+from stockledger.plans.models import INTERMEDIATE, MARTS, STAGING, Model, publish
+from stockledger.schemas import COLUMNS, LEDGER_TABLES
 from stockledger.session import run_together
 from stockledger.sources.catalog import Schema
 from stockledger.sources.parquet import Tables
 
-# The layers in the order they build on each other.
-STAGING, INTERMEDIATE, MARTS = LAYERS = ("staging", "intermediate", "marts")
-
-LEDGER_TABLES = ["opening_stock", "purchase_orders", "sales_orders"]
-
 ACTIVE_POSITIONS_VIEW = """
 SELECT DISTINCT sku_id, warehouse_id FROM staging.input_purchase_orders
 UNION
@@ -41,32 +35,12 @@ WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}' AND requested_qty > 0
 """
 
 
-@dataclass(frozen=True)
-class Model:
-    """A result in one of the ``LAYERS``, defined in SQL over the catalog. A mart may be a function instead."""
-
-    layer: str
-    name: str
-    definition: str | Callable[[SparkSession], DataFrame]
-
-
-def publish(spark: SparkSession, models: Iterable[Model], folder: str | None = None) -> None:
-    """Replace the models layer by layer, and in the given order within one: marts as tables, the rest as views."""
-    schemas = {layer: Schema(spark, layer, folder) for layer in LAYERS}
-    for model in sorted(models, key=lambda model: LAYERS.index(model.layer)):
-        if model.layer == MARTS:
-            rows = model.definition(spark) if callable(model.definition) else spark.sql(model.definition)
-            schemas[MARTS].replace_table(rows, model.name)
-        else:
-            schemas[model.layer].replace_view(model.definition, model.name)
-
-
 def stock_models(period: Period) -> list[Model]:
     """Staging drops repeated rows, intermediate lists positions and their movements, and the mart rolls them up."""
+    rolled = ["intermediate.active_positions", "intermediate.stock_movements"]
 
     def roll_forward(spark: SparkSession) -> DataFrame:
-        positions, movements = spark.table("intermediate.active_positions"), spark.table("intermediate.stock_movements")
-        return monthly_roll_forward(positions, movements, period)
+        return monthly_roll_forward(*map(spark.table, rolled), period)
 
     return [
         *(
@@ -75,7 +49,7 @@ def stock_models(period: Period) -> list[Model]:
         ),
         Model(INTERMEDIATE, "active_positions", ACTIVE_POSITIONS_VIEW),
         Model(INTERMEDIATE, "stock_movements", STOCK_MOVEMENTS_VIEW.format(start=period.start, end=period.end)),
-        Model(MARTS, "stock_roll_forward", roll_forward),
+        Model(MARTS, "stock_roll_forward", roll_forward, reads=rolled),
     ]
 
 
