@@ -18,12 +18,20 @@ _BOOLEAN = r"(?i:true|false)"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
-# The types of the raw layer, in the order they are tried. A set of them is held as bits in this order.
-RAW_TYPES = ["bigint", "double", "boolean", "timestamp", "string"]
+# The types that a column of text may turn out to have, in the order they are tried. A set of them is held as bits.
+RAW_TYPES = ["bigint", "double", "boolean", "timestamp", "date", "string"]
 ALL_TYPES = (1 << len(RAW_TYPES)) - 1
+# The raw layer keeps dates as text.
+ALL_BUT_DATE = ALL_TYPES - (1 << RAW_TYPES.index("date"))
 
 # Unquoted fields that fit a type beyond doubt. A timestamp may name a day that does not exist, so none does.
-_SURE_FITS = {"bigint": r"-?[0-9]{1,18}+", "double": _DECIMAL, "boolean": _BOOLEAN, "string": r'[^,"]++'}
+_SURE_FITS = {
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": _DECIMAL,
+    "boolean": _BOOLEAN,
+    "date": r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    "string": r'[^,"]++',
+}
 
 
 def quoted(name: str) -> str:
@@ -77,6 +85,7 @@ def fitting_types(value: Column) -> Column:
         .when(_matches(value, _DECIMAL), _type_bits("double"))
         .when(_matches(value, _BOOLEAN), _type_bits("boolean"))
         .when(_matches(value, _TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull(), _type_bits("timestamp"))
+        .when(read_date(value).isNotNull(), _type_bits("date"))
         .otherwise(_type_bits())
     )
 

@@ -1,7 +1,9 @@
-"""Reading landed sales order files against their declared schema."""
+"""Reading landed files against their declared columns."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -10,31 +12,51 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import small_table, stack
 from stockledger.functions.text import csv_fields, read_date, read_integer
-from stockledger.schemas import COLUMNS, SchemaError
-from stockledger.sources.landing import read_landing
+from stockledger.schemas import COLUMNS, POSITION, SchemaError
+from stockledger.sources.landing import RECORD_SCHEMA, read_landing
 from stockledger.sources.parquet import write_tables
 from stockledger.sources.scratch import materialize
 
 FILE_COLUMNS = {name: data_type for name, data_type in COLUMNS["sales_orders"].items() if name != "recorded_at"}
-REQUIRED_COLUMNS = ["order_id", "sku_id", "warehouse_id", "order_date", "requested_qty"]
 
 _READERS = {"bigint": read_integer, "date": read_date}
 
 
-def conform_order_records(records: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class FileLayout:
+    """The typed ``columns`` of a landed table, which its ``ignored`` ones follow, and the rules for a good record."""
+
+    name: str
+    columns: Mapping[str, str]
+    required: Sequence[str]
+    positive: Sequence[str] = ()
+    ignored: Sequence[str] = ()
+
+    @property
+    def header(self) -> list[str]:
+        """The first line that each file must have."""
+        return [*self.columns, *self.ignored]
+
+
+SALES_ORDER_FILES = FileLayout(
+    "sales_orders", FILE_COLUMNS, ["order_id", *POSITION, "order_date", "requested_qty"], positive=["requested_qty"]
+)
+
+
+def conform_records(records: DataFrame, layout: FileLayout) -> DataFrame:
     """Add the typed columns of each ``raw_text`` and its first ``reject_reason``, null for a good record."""
     fields = F.col("fields")
-    is_whole = F.size(fields) == len(FILE_COLUMNS)
+    is_whole = F.size(fields) == len(layout.header)
     texts = {
         name: F.when(is_whole, F.nullif(F.trim(F.get(fields, place)), F.lit("")))
-        for place, name in enumerate(FILE_COLUMNS)
+        for place, name in enumerate(layout.columns)
     }
-    values = {name: _READERS[data_type](F.col(name)) for name, data_type in FILE_COLUMNS.items()}
+    values = {name: _READERS[data_type](F.col(name)) for name, data_type in layout.columns.items()}
     reason = (
         F.when(~is_whole, "field_count")
         .when(reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in values.items())), "bad_value")
-        .when(reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS)), "missing_value")
-        .when(values["requested_qty"] <= 0, "bad_quantity")
+        .when(reduce(or_, (F.col(name).isNull() for name in layout.required)), "missing_value")
+        .when(reduce(or_, (values[name] <= 0 for name in layout.positive), F.lit(False)), "bad_quantity")
     )
     return (
         records.withColumn("fields", csv_fields(F.col("raw_text")))
@@ -44,20 +66,27 @@ def conform_order_records(records: DataFrame) -> DataFrame:
     )
 
 
+def read_conformed(spark: SparkSession, landing: str, *layouts: FileLayout) -> list[DataFrame]:
+    """``conform_records`` of each layout's files, if there are any. Another header raises ``SchemaError``."""
+    landed = {table.name: table for table in read_landing(spark, landing, only=[layout.name for layout in layouts])}
+    conformed = []
+    for layout in layouts:
+        table = landed.get(layout.name)
+        if table and table.header != layout.header:
+            raise SchemaError(f"the files of {layout.name} have header {table.header} instead of {layout.header}")
+        conformed.append(conform_records(table.records if table else small_table(spark, [], RECORD_SCHEMA), layout))
+    return conformed
+
+
 def conform_order_files(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Store the good records as ``accepted_orders`` and the others, with their text, as ``quarantined_orders``.
+    """Store the good sales orders as ``accepted_orders`` and the others, with their text, as ``quarantined_orders``.
 
     Returns both together. A file whose header is not the declared one raises ``SchemaError``.
     """
-    records = small_table(spark, [], "file_path string, raw_text string")
-    for table in read_landing(spark, landing, only=["sales_orders"]):
-        if table.header != list(FILE_COLUMNS):
-            raise SchemaError(f"sales order files have header {table.header} instead of {list(FILE_COLUMNS)}")
-        records = table.records
-    conformed = materialize(conform_order_records(records))
-    is_good = F.col("reject_reason").isNull()
+    conformed = materialize(*read_conformed(spark, landing, SALES_ORDER_FILES))
+    is_good, evidence = F.col("reject_reason").isNull(), ["source", "byte_offset", "raw_text"]
     outputs = {
-        "accepted_orders": conformed.where(is_good).drop("raw_text", "reject_reason"),
+        "accepted_orders": conformed.where(is_good).drop(*evidence, "reject_reason"),
         "quarantined_orders": conformed.where(~is_good),
     }
-    return stack(write_tables(outputs, folder).values()).drop("raw_text")
+    return stack(write_tables(outputs, folder).values()).drop(*evidence)

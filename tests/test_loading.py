@@ -20,6 +20,7 @@ from stockledger.sources.catalog import Schema
 from stockledger.sources.csv import read_csv_inferred, widen_raw_types
 from stockledger.sources.jdbc import URL_VARIABLE, embedded_database, open_database
 from stockledger.sources.landing import infer_types, read_landing
+from stockledger.sources.lines import read_lines
 from tests.support import rows_of, run_sql, settings, table
 
 HEADER = "id,Note.Text,score,ok,seen,blank"
@@ -101,7 +102,13 @@ def test_the_database_holds_every_value_uncut(spark, sample_dir, archive):
     assert rows_of(loading.load_database(spark, sample_dir)) == sorted(expected)
 
 
-def test_dirty_files_load_what_fits_and_quarantine_the_rest(spark, tmp_path):
+@pytest.fixture(params=["128m", "23"])
+def split_size(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_dirty_files_load_what_fits_and_quarantine_the_rest(spark, tmp_path, split_size):
     assert rows_of(ingest(spark, tmp_path, DIRTY_FILES)) == [("notes", 3, 3, 3, 6, 6), ("words", 1, 4, 0, 1, 1)]
     assert rows_of(spark.table("raw.notes")) == [
         (1, ' a,"b"\n\nc\\', 1.0, True, datetime(2027, 1, 2, 3, 4, 5), None),
@@ -142,7 +149,7 @@ def test_a_failed_catalog_load_leaves_the_earlier_table_and_can_be_repeated(spar
 
 def test_inferred_types_widen_to_the_raw_layer(spark, tmp_path):
     landing = land(tmp_path, {"mixed.csv": 'day,n,x,flag,note.text\n2026-01-01,1,98.0,True,NA\n,,,,"a\nb"\n'})
-    raw = widen_raw_types(read_csv_inferred(spark, landing, multi_line=True))
+    raw = widen_raw_types(read_csv_inferred(spark, landing))
     assert [data_type for _, data_type in raw.dtypes] == ["string", "bigint", "double", "boolean", "string"]
     assert rows_of(raw) == [(None, None, None, None, "a\nb"), ("2026-01-01", 1, 98.0, True, "NA")]
 
@@ -212,6 +219,38 @@ def test_multi_line_records_survive_any_split_of_their_file(spark, tmp_path):
     assert rows_of(landed.typed(infer_types([landed])["long"])) == records
 
 
+def test_records_are_found_at_their_byte_offsets_however_a_file_is_split(spark, tmp_path, split_size):
+    content = '\ufeffid,text\r\n1,é€\r\n\r\n2,"two\nlines"\nid,text\n3,\r😀\n4,last'
+    [landed] = read_landing(spark, land(tmp_path, {"notes.csv": content}))
+    found = rows_of(landed.records, "byte_offset", "raw_text")
+    assert landed.header == ["id", "text"] and [text[0] for _, text in found] == list("12i34")
+    assert all(content.encode()[offset:].startswith(text.encode()) for offset, text in found)
+
+
+def test_landed_lines_are_read_where_they_lie(spark, tmp_path, monkeypatch):
+    store, stored = landing_reader.materialize, []
+    monkeypatch.setattr(landing_reader, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    [landed] = read_landing(spark, land(tmp_path, {"long.csv": "\n".join(["id,text", *['1,"a, b"'] * 5000])}))
+    assert [rows.count() for rows in stored] == [1]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
+        assert landed.records.count() == 5000
+
+
+def test_one_file_with_line_breaks_is_typed_by_many_tasks(spark, tmp_path):
+    records = [(number, "a\nb" * (number % 3) or None, date(2027, 1, 1 + number % 31)) for number in range(3000)]
+    with (tmp_path / "notes.txt").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "text", "day"), *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        assert read_lines(spark, str(tmp_path / "notes.txt")).select(F.spark_partition_id()).distinct().count() > 5
+        assert rows_of(read_csv_inferred(spark, str(tmp_path / "notes.txt"))) == records
+
+
+def test_reading_without_a_schema_loses_no_record_silently(spark, tmp_path):
+    assert read_csv_inferred(spark, land(tmp_path, {"days.csv": "day\n2027-01-31\n2027-02-30"})).dtypes[0][1] == "string"
+    with pytest.raises(Exception, match="days.csv: the record at byte 6 does not have 1 fields"):
+        read_csv_inferred(spark, land(tmp_path, {"days.csv": "day\n1\n2,3\n"})).collect()
+
+
 def test_a_file_restored_in_chunks_is_still_one_file(spark):
     lines = [(0, "big.csv/é +1%.csv", 1, "id,text")]
     lines += [(number, "big.csv/é +1%.csv", number + 1, f'{number},"a\nb"') for number in range(1, 200)]
@@ -220,7 +259,7 @@ def test_a_file_restored_in_chunks_is_still_one_file(spark):
     [landed] = read_landing(spark, folder)
     assert len(spark.read.text(folder, recursiveFileLookup=True).inputFiles()) > 1
     assert (landed.n_files, landed.header) == (1, ["id", "text"])
-    assert rows_of(landed.records) == sorted((path, text) for _, path, _, text in lines[1:])
+    assert rows_of(landed.records, "file_path", "raw_text") == sorted((path, text) for _, path, _, text in lines[1:])
 
 
 @pytest.mark.parametrize(
