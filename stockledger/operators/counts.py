@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from stockledger.functions.counting import (
 from stockledger.functions.dates import days_between, month_start
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_curve
-from stockledger.operators.numbering import number_sorted
-from stockledger.operators.running import earlier_rows
+from stockledger.operators.numbering import number_by_key
+from stockledger.operators.running import earlier_rows, id_cuts
 from stockledger.operators.series import (
     by_day,
     cover_period,
@@ -134,20 +136,20 @@ def counted_days(ledger: Ledger, count_observations: DataFrame) -> DataFrame:
 
 
 def sorted_ledger_days(
-    ledger: Ledger, products: DataFrame, count_observations: DataFrame, with_transit: bool = False
+    ledger: Ledger, products: DataFrame, count_observations: DataFrame, history: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    """``stock_days`` with ``counted_qty`` and the SKU's ``curve``, in order of position and day.
+    """``stock_days`` with transit events, ``counted_qty`` and the SKU's ``curve``, in order of position and day.
 
     The positions are spread by range instead of by hash, so the ledger's own shuffle also sorts the table.
     """
-    counts = count_events(count_observations, ledger.period)
-    totals = attach_curve(movement_totals(ledger, counts, readings=COUNT_READINGS, with_transit=with_transit), products)
+    events = [count_events(count_observations, ledger.period), *history]
+    totals = attach_curve(movement_totals(ledger, *events, readings=COUNT_READINGS, with_transit=True), products)
     days = with_stock(cover_period(totals.repartitionByRange(*POSITION), ledger.period))
     return days.sortWithinPartitions(*POSITION, "day")
 
 
-def physical_counts(days: DataFrame) -> DataFrame:
-    """The numbered table of counts, from ``sorted_ledger_days``."""
+def physical_counts(days: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """The numbered table of counts, from ledger days with their ``curve``. ``census`` may list the counted days."""
     counts = days.where(F.col("counted_qty").isNotNull()).select(
         F.col("day").alias("count_date"),
         *POSITION,
@@ -155,12 +157,18 @@ def physical_counts(days: DataFrame) -> DataFrame:
         F.col("theoretical_stock").alias("theoretical_qty_at_count"),
         count_type(F.col("curve")).alias("count_type"),
     )
-    return number_sorted(counts, "count_id")
+    return number_by_key(counts, POSITION, ["count_date"], id_cuts("sku_id"), "count_id", census)
 
 
 def record_counts(ledger: Ledger, products: DataFrame, count_observations: DataFrame) -> DataFrame:
-    """Every usable count of an active position, on schedule or not, beside the books and with a gap-free id."""
-    return physical_counts(sorted_ledger_days(ledger, products, count_observations))
+    """Every usable count of an active position, on schedule or not, beside the books and with a gap-free id.
+
+    How many counts a position has is known without its stock, so the ledger is computed once, and numbered in place.
+    """
+    counts = count_events(count_observations, ledger.period)
+    census = counts.select(*POSITION, "day").distinct().join(ledger.mentions().distinct(), POSITION)
+    totals = attach_curve(movement_totals(ledger, counts, readings=COUNT_READINGS), products)
+    return physical_counts(with_stock(cover_period(totals, ledger.period)), census)
 
 
 def rejected_counts(count_observations: DataFrame, positions: DataFrame, period: Period) -> DataFrame:

@@ -1,21 +1,58 @@
-"""Sorting and gap-free numbering of whole tables, without a single-task window."""
+"""Sorting and gap-free numbering of whole tables, without a single-task window.
+
+``number_by_key`` suits an order whose leading columns divide the rows into small groups: it needs only their sizes.
+``assign_ids`` takes any order, at the price of a sampled range sort and a stored copy of the rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import broadcast_if_few
+from stockledger.operators.running import accumulate_table, id_block, id_cuts, total_before
 from stockledger.schemas import POSITION
-from stockledger.sources.scratch import materialize
+from stockledger.sources.scratch import materialize, materialize_counted
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits and puts the partition above them.
 _ROW_BITS = 33
 
 
-def number_sorted(rows: DataFrame, id_column: str) -> DataFrame:
+def number_by_key(
+    rows: DataFrame,
+    keys: list[str],
+    order: Sequence[Column | str],
+    cuts: Sequence[Column],
+    id_column: str,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Prepend a column that numbers the rows from 1 without gaps: by their ``keys``, ascending, and then in ``order``.
+
+    An exact histogram of the keys is stored, and its prefix sums say where each key's ids begin. Nothing is sampled,
+    so a repeated task gives the same ids. A key's rows must fit one task, and ``cuts`` say where a large histogram may
+    be divided, as in ``accumulate``. ``census`` may give the rows' keys more cheaply than the rows themselves. A row
+    that the histogram does not account for, as one with a null key, fails the job.
+    """
+    counted = (rows if census is None else census).groupBy(*keys).agg(F.count("*").alias("_size"))
+    histogram, n_keys = materialize_counted(counted)
+    offsets = accumulate_table(histogram, n_keys, keys, cuts, _offset=total_before(F.col("_size")))
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    uncounted = F.raise_error(F.concat(F.lit(f"no {id_column} was set aside for "), F.to_json(F.struct(*keys))))
+    number = F.when(F.col("_rank") <= F.col("_size"), F.col("_offset") + F.col("_rank")).otherwise(uncounted)
+    return ranked.join(broadcast_if_few(offsets, n_keys), keys, "left").select(number.alias(id_column), *rows.columns)
+
+
+def number_events(events: DataFrame, keys: list[str], cuts: Sequence[Column], old_id: str, id_column: str) -> DataFrame:
+    """``number_by_key`` for keys with any number of rows. Those go by a unique ``old_id``, counted in blocks."""
+    blocks = events.withColumn("_block", id_block(old_id))
+    finer = [*cuts, F.shiftright("_block", 24)]
+    return number_by_key(blocks, [*keys, "_block"], [old_id], finer, id_column).drop("_block")
+
+
+def _number_sorted(rows: DataFrame, id_column: str) -> DataFrame:
     """Prepend a column that numbers rows, already sorted across their partitions, from 1 without gaps.
 
     The boundaries of a range sort are sampled and may differ from one run to the next, so the rows are stored
@@ -32,13 +69,14 @@ def number_sorted(rows: DataFrame, id_column: str) -> DataFrame:
 
 def assign_ids(rows: DataFrame, order_by: Sequence[Column | str], id_column: str) -> DataFrame:
     """Number the rows from 1 in a total order. The range sort spreads them evenly, whatever their keys."""
-    return number_sorted(rows.orderBy(*order_by), id_column)
+    return _number_sorted(rows.orderBy(*order_by), id_column)
 
 
 def renumber(events: DataFrame, id_column: str) -> DataFrame:
     """New gap-free ids for the distinct rows of an order table, by SKU, order date and old id."""
     distinct = events.select(F.col(id_column).alias("old_id"), "sku_id", "order_date").distinct()
-    numbered = assign_ids(distinct, ["sku_id", "order_date", "old_id"], "new_id")
+    cuts = [*id_cuts("sku_id"), F.struct("sku_id", "order_date")]
+    numbered = number_events(distinct, ["sku_id", "order_date"], cuts, "old_id", "new_id")
     return numbered.select("old_id", "new_id", "sku_id", "order_date")
 
 

@@ -9,7 +9,7 @@ from stockledger.frames import latest_per_key
 from stockledger.operators.allocation import allocate_orders
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import look_up
-from stockledger.operators.numbering import assign_ids
+from stockledger.operators.numbering import number_events
 from stockledger.schemas import EXPORTED_COLUMNS
 
 # Carriers restate a whole shipment in every report, so the latest report alone describes it.
@@ -76,4 +76,4 @@ def resolve_orders(ledger: Ledger, tracked: DataFrame) -> DataFrame:
 def build_shipments(tracked: DataFrame) -> DataFrame:
     """One shipment per served order among the ``tracked_orders``, numbered by order date and order id."""
     shipments = shippable_orders(tracked).select(*SHIPMENT_COLUMNS, "order_date")
-    return assign_ids(shipments, ["order_date", "order_id"], "shipment_id").drop("order_date")
+    return number_events(shipments, ["order_date"], [F.col("order_date")], "order_id", "shipment_id").drop("order_date")

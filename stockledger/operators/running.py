@@ -144,3 +144,13 @@ def accumulate(
     segments = {f"_cut_{level}": F.when(F.col("_crowded"), cut) for level, cut in enumerate(cuts)}
     marked = valued.join(crowded, keys, "left").withColumns(segments)
     return _accumulate_segments(marked, keys, list(segments), order, values).select(*valued.columns)
+
+
+def accumulate_table(
+    rows: DataFrame, n_rows: int, order: Sequence[Column | str], cuts: Sequence[Column], **values: Running
+) -> DataFrame:
+    """``accumulate`` over a whole table of counted size as one group, which is cut if it is larger than a segment."""
+    segments = {f"_cut_{level}": cut for level, cut in enumerate(cuts) if n_rows > segment_rows()}
+    valued = rows.withColumns({name: each.value for name, each in values.items()})
+    marked = valued.withColumns({"_group": F.lit(0), "_crowded": F.lit(True), **segments})
+    return _accumulate_segments(marked, ["_group"], list(segments), order, values).select(*valued.columns)

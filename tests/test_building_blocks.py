@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockledger.frames import small_table
 from stockledger.operators import running
 from stockledger.operators.components import component_roots
-from stockledger.operators.numbering import assign_ids
+from stockledger.operators.numbering import assign_ids, number_by_key, number_events
 from stockledger.operators.queues import match_queues
 from stockledger.operators.running import accumulate, balance_before, id_block, latest_before, total_before
 from tests.support import few_examples, rows_of
@@ -75,6 +75,23 @@ def test_ids_have_no_gaps_across_partitions(spark, n_rows):
     assert numbered.where(F.col("place") == n_rows - F.col("id")).count() == n_rows
 
 
+@few_examples
+@given(movements)
+def test_ids_from_a_histogram_follow_the_order_and_store_no_row(spark, short_segments, drawn):
+    rows = sorted((key, day, row_id) for row_id, (key, day, _) in drawn.items())
+    events = small_table(spark, rows[::-1], "key int, day int, id bigint").withColumn("payload", F.hex("id"))
+    numbered = number_events(events, ["key", "day"], [F.col("key"), F.col("day")], "id", "place")
+    assert rows_of(numbered.drop("payload")) == [(place, *row) for place, row in enumerate(rows, 1)]
+    assert spark.read.parquet(*numbered.inputFiles()).columns == ["key", "day", "_block", "_size"]
+
+
+def test_a_row_that_the_histogram_lacks_gets_no_id(spark):
+    rows = spark.range(6).withColumn("key", F.col("id") % 2)
+    with pytest.raises(Exception, match='no place was set aside for {"key":1}'):
+        number_by_key(rows, ["key"], ["id"], [], "place", census=rows.where("id < 5")).collect()
+    assert number_by_key(rows.limit(0), ["key"], ["id"], [], "place").isEmpty()
+
+
 def test_components_span_long_chains_stars_and_cycles(spark):
     nodes = random.Random(3).sample(range(-500, 500), 400)
     chain, star, cycle = nodes[:300], nodes[300:380], nodes[380:]
