@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockledger.operators import allocation, lots, orders, service, whole_orders
 from stockledger.period import DEFAULT_PERIOD, Period
 from stockledger.plans import derive, restatement
+from stockledger.plans.clustered import CLUSTERED_SCHEMA, ClusteredOrders
 from stockledger.queries._inputs import output_folder, read, read_ledger
+from stockledger.sources.catalog import Schema
+from stockledger.sources.parquet import Tables
 
 
 def route_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -49,6 +52,26 @@ def resolve_orders(
     )
 
 
+def _clustered(spark: SparkSession, data_dir: str, out_dir: str | None) -> ClusteredOrders:
+    stored = ClusteredOrders(Schema(spark, CLUSTERED_SCHEMA, out_dir))
+    stored.refresh(Tables(spark, data_dir))
+    return stored
+
+
+def allocate_clustered_orders(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
+    """The allocation of any period, without a shuffle, from orders that are stored in sequence once per extract."""
+    return _clustered(spark, data_dir, out_dir).allocate_orders(period)
+
+
+def resolve_clustered_orders(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
+    """Every sales order with its outcome, from the orders and reports that are stored in buckets once per extract."""
+    return _clustered(spark, data_dir, out_dir).resolve_orders(period)
+
+
 def restate_late_orders(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
