@@ -28,6 +28,11 @@ def validate_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return input_check.validate_inputs(Tables(spark, data_dir), output_folder(spark, out_dir), strict)
 
 
+def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every declared input column, the files that lack it, and how many of its nulls are really stored."""
+    return input_check.audit_files(Tables(spark, data_dir), export.INPUT_TABLES)
+
+
 def entity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and labels under which products, warehouses and stores are shown."""
     return masters.entity_labels(*read(spark, data_dir, "products", "warehouses", "stores"))
@@ -53,15 +58,16 @@ def sorted_event_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_csv_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the input tables unchanged as CSV, and count the rows in the written files."""
+    """Export the input tables unchanged as CSV, and count the rows as they are written."""
     tables = dict(zip(export.INPUT_TABLES, read(spark, data_dir, *export.INPUT_TABLES)))
-    return frames.row_counts(csv.write_csv_tables(spark, tables, output_folder(spark, out_dir)))
+    return csv.write_csv_tables(spark, tables, output_folder(spark, out_dir))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the products as CSV and return them as read back; only empty text changes, to null."""
-    products = {"products": Tables(spark, data_dir)["products"]}
-    return csv.write_csv_tables(spark, products, output_folder(spark, out_dir))["products"]
+    products, path = Tables(spark, data_dir)["products"], csv.csv_path(output_folder(spark, out_dir), "products")
+    csv.write_csv(products, path)
+    return csv.read_csv(spark, path, products.schema)
 
 
 def derive_and_export_tables(
@@ -113,3 +119,27 @@ def rebuild_and_publish(
     rebuild_and_load(spark, data_dir, period, out_dir, strict)
     scorecard.stage_raw_tables(spark, out_dir)
     return scorecard.publish_scorecard(spark, period, out_dir)
+
+
+def refresh_tables(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Take in an extract: derive and load only the raw tables whose inputs have changed, and report on all ten."""
+    refreshes = rebuild.Refreshes(spark, output_folder(spark, out_dir), Schema(spark, folder=out_dir))
+    return refreshes.history(since=refreshes.take_in(Tables(spark, data_dir), period, strict))
+
+
+def refresh_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Take in an extract, and compute the warehouses' scorecard again only if a table below it has changed."""
+    refresh_tables(spark, data_dir, period, out_dir, strict)
+    return scorecard.refresh_scorecard(spark, period, out_dir)
