@@ -5,7 +5,8 @@ and writing the last batch a second time changes nothing.
 
 Rows are divided into parts, such as ranges of ids or weeks, and the index says which batches hold each part. A job
 thus reads only the parts that it touches. A part that has spread over ``max_batches`` folders is gathered into the
-next batch; the others are never rewritten.
+next batch; the others are never rewritten. Within a part the rows are sorted by key, so a job that names a few keys
+reads only their pages.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ SKUS_PER_PART = 1 << 12
 # Part numbers wrap around, which bounds the index however the ids are scattered.
 MAX_PARTS = 4096
 
+# Up to this many keys are handed to the Parquet reader. More would be spread over most pages anyway.
+MAX_PUSHED_KEYS = 2000
+ROWS_PER_PAGE = 1024
+
 _PART = "part"
 _INDEX = "_index"
 
@@ -45,15 +50,27 @@ def weeks(column: str) -> str:
     return f"unix_date({column}) DIV 7"
 
 
+def months(column: str) -> str:
+    """Parts that are the calendar months of a date column."""
+    return f"year({column}) * 12 + month({column})"
+
+
 class _BatchedTable:
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, part: str = "0", max_batches: int | None = MAX_BATCHES
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        part: str = "0",
+        max_batches: int | None = MAX_BATCHES,
+        key: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = f"{schema}, {BATCH_NO} bigint"
         self.part = part
         self.max_batches = max_batches
+        self.key = list(key)
 
     def _path(self, batch_no: int) -> str:
         return f"{self.folder}/batch-{batch_no:010d}"
@@ -74,6 +91,16 @@ class _BatchedTable:
         folders = (f"{self._path(number)}/{_PART}={part}" for part in wanted for number in index[part])
         return read_table(self.spark, self.schema, *folders)
 
+    def _scan_matching(self, index: Index, keys: DataFrame) -> DataFrame:
+        leading = keys.columns[0]
+        named = keys.select(self.part_number(), leading).distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(named) > MAX_PUSHED_KEYS:
+            rows = self._scan(index, self.parts_of(keys))
+        else:
+            values = ", ".join(f"'{value}'" for _, value in named if value is not None) or "NULL"
+            rows = self._scan(index, {part for part, _ in named}).where(f"{leading} IN ({values})")
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -89,11 +116,11 @@ class _BatchedTable:
         if scattered := [part for part in index if self.max_batches and len(index[part]) >= self.max_batches]:
             numbered = self._merge(stack([numbered, self._scan({part: index.pop(part) for part in scattered})]))
         divided = numbered.withColumn(_PART, self.part_number()).hint("rebalance", _PART)
-        divided.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=_PART)
+        writer = divided.sortWithinPartitions(_PART, *self.key).write.option("partitionOverwriteMode", "static")
+        writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path, "overwrite", partitionBy=_PART)
         for name in files.list_names(self.spark, path):
             index.setdefault(int(name.removeprefix(f"{_PART}=")), []).append(batch_no)
-        files.write_text(self.spark, f"{path}/{_INDEX}.new", json.dumps([self.part, list(index.items())]))
-        files.rename(self.spark, f"{path}/{_INDEX}.new", f"{path}/{_INDEX}")
+        files.write_once(self.spark, f"{path}/{_INDEX}", json.dumps([self.part, list(index.items())]))
 
     def next_batch_no(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
@@ -123,6 +150,10 @@ class AppendTable(_BatchedTable):
         """The rows now or ``before`` a batch; with ``near``, only the parts that those rows would belong to."""
         return self.read_numbered(before, None if near is None else self.parts_of(near)).drop(BATCH_NO)
 
+    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows, now or ``before`` a batch, that equal one of the keys, which are ids or dates."""
+        return self._scan_matching(self._latest(before)[1], keys).drop(BATCH_NO)
+
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
         own = {part: [batch_no] for part, numbers in self._latest(batch_no + 1)[1].items() if batch_no in numbers}
@@ -145,8 +176,7 @@ class UpsertTable(_BatchedTable):
         part: str = "0",
         max_batches: int = MAX_BATCHES,
     ) -> None:
-        super().__init__(spark, folder, f"{schema}, {IS_DELETED} boolean", part, max_batches)
-        self.key = list(key)
+        super().__init__(spark, folder, f"{schema}, {IS_DELETED} boolean", part, max_batches, key)
         self.version = [*version, BATCH_NO]
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -159,9 +189,7 @@ class UpsertTable(_BatchedTable):
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now or ``before`` a batch; ``matching`` narrows them, and the parts read, down by key columns."""
         index = self._latest(before)[1]
-        rows = self._scan(index, None if matching is None else self.parts_of(matching))
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+        rows = self._scan(index) if matching is None else self._scan_matching(index, matching)
         if any(len(numbers) > 1 for numbers in index.values()):
             rows = self._merge(rows)
         return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED, BATCH_NO)

@@ -56,7 +56,7 @@ class OpenPurchaseBalance(PurchaseOrderMerge):
         super().__init__(spark, folder, purchase_orders)
         totals = "sku_id bigint, warehouse_id bigint, n_open bigint, open_qty bigint"
         by_sku, balance = id_ranges("sku_id", SKUS_PER_PART), f"{totals}, next_promised_date date"
-        self.postings = AppendTable(spark, f"{folder}/postings", f"{totals}, promised_date date", part=by_sku)
+        self.postings = AppendTable(spark, f"{folder}/postings", f"{totals}, promised_date date", by_sku, key=POSITION)
         self.balances = UpsertTable(spark, f"{folder}/open_balance", balance, POSITION, part=by_sku)
         if self.balances.next_batch_no() == 0:
             self._post(_postings(self.orders.read(before=1), +1), 0)
@@ -65,7 +65,7 @@ class OpenPurchaseBalance(PurchaseOrderMerge):
         self.postings.append(_net(postings), table_batch_no)
         touched = self.postings.read_batch(table_batch_no).select(*POSITION)
         balances = (
-            _net(self.postings.read(near=touched).join(touched, POSITION, "left_semi"))
+            _net(self.postings.read_matching(touched))
             .groupBy(*POSITION)
             .agg(
                 F.sum("n_open").alias("n_open"),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.frames import stack
-from stockledger.operators.ledger import Ledger
+from stockledger.operators.ledger import ORDER_COLUMNS, Ledger
 from stockledger.operators.snapshots import inventory_snapshots, snapshot_days
 from stockledger.schemas import EXPORTED_COLUMNS, POSITION, ddl
-from stockledger.sources.batches import BATCH_NO, IS_DELETED, SKUS_PER_PART, UpsertTable, id_ranges
+from stockledger.session import run_together
+from stockledger.sources.batches import BATCH_NO, IS_DELETED, SKUS_PER_PART, AppendTable, UpsertTable, id_ranges
 from stockledger.sources.parquet import write_table
 from stockledger.streaming.purchasing import PurchaseOrderMerge
 
@@ -28,28 +31,45 @@ class SnapshotRestatement(PurchaseOrderMerge):
 
     A change takes effect on its order's own dates. Only the positions that an order has left or entered are derived
     again, and only their days that differ are written. An order without a position or a date counts as cancelled.
+
+    At the start, the job stores the ledger's other tables in order of position, and a list of each position's purchase
+    orders. A batch then reads the pages of its own positions, and none of the input tables but the products.
     """
 
     def __init__(self, folder: str, ledger: Ledger, products: DataFrame, count_observations: DataFrame) -> None:
         super().__init__(products.sparkSession, folder, ledger.purchase_orders)
-        self.ledger, self.products, self.count_observations = ledger, products, count_observations
+        self.period, self.products = ledger.period, products
         by_sku = id_ranges("sku_id", SKUS_PER_PART)
         self.snapshots = UpsertTable(self.spark, f"{folder}/inventory_snapshots", ddl(_COLUMNS), _KEY, part=by_sku)
+        starts = {
+            "opening_stock": ledger.opening_stock,
+            "sales_orders": ledger.sales_orders.select(*ORDER_COLUMNS),
+            "count_observations": count_observations.drop("recorded_at"),
+            "purchase_ids": ledger.purchase_orders.select(*POSITION, "po_id"),
+        }
+        self.by_position = {
+            name: AppendTable(self.spark, f"{folder}/by_position/{name}", rows.schema.toDDL(), by_sku, key=POSITION)
+            for name, rows in starts.items()
+        }
+        unstored = {name: table for name, table in self.by_position.items() if table.next_batch_no() == 0}
+        run_together(self.spark, [partial(table.append, starts[name], 0) for name, table in unstored.items()])
         if self.snapshots.next_batch_no() == 0:
             self.snapshots.upsert(inventory_snapshots(snapshot_days(ledger, products, count_observations)), 0)
 
     def _derive(self, positions: DataFrame, table_batch_no: int) -> DataFrame:
-        def own(rows: DataFrame) -> DataFrame:
-            return rows.join(positions, POSITION, "left_semi")
-
-        purchases = self.orders.read_positions(positions, before=table_batch_no + 1).dropna(subset="order_date")
-        narrowed = Ledger(own(self.ledger.opening_stock), purchases, own(self.ledger.sales_orders), self.ledger.period)
-        return inventory_snapshots(snapshot_days(narrowed, self.products, own(self.count_observations)))
+        reads = [partial(table.read_matching, positions) for table in self.by_position.values()]
+        opening, sales, counts, purchase_ids = run_together(self.spark, reads)
+        purchases = self.orders.read(table_batch_no + 1, matching=purchase_ids.select("po_id"))
+        own_purchases = purchases.join(positions, POSITION, "left_semi").dropna(subset="order_date")
+        narrowed = Ledger(opening, own_purchases, sales, self.period)
+        return inventory_snapshots(snapshot_days(narrowed, self.products, counts))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         super().write_batch(rows, batch_no)
         states = stack(self.orders.read(before=batch_no + shift, matching=rows.select("po_id")) for shift in (1, 2))
-        positions = write_table(states.select(*POSITION).dropna().distinct(), f"{self.folder}/touched_positions")
+        touched = write_table(states.select(*POSITION, "po_id").dropna().distinct(), f"{self.folder}/touched_positions")
+        self.by_position["purchase_ids"].append(touched, batch_no + 1)
+        positions = touched.select(*POSITION)
         stored = self.snapshots.read(before=batch_no + 1, matching=positions)
         values = [name for name in _COLUMNS if name not in _KEY]
         changed = _differences(stored, self._derive(positions, batch_no + 1), values)

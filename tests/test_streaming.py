@@ -15,9 +15,11 @@ from stockledger.operators.ledger import Ledger
 from stockledger.operators.snapshots import inventory_snapshots, snapshot_days
 from stockledger.queries.counts import expected_count
 from stockledger.queries.streams import stream_delivery_status
+from stockledger.schemas import POSITION
 from stockledger.sources import batches
 from stockledger.sources.batches import IDS_PER_PART, SKUS_PER_PART
 from stockledger.sources.parquet import Tables, read_table
+from stockledger.sources.scratch import materialize
 from stockledger.streaming.arrivals import read_arrivals, replay
 from stockledger.streaming.deliveries import DeliveryBreaches, DeliveryStatus
 from stockledger.streaming.orders import OrderIntake, OrderSessions, RollingDemand
@@ -31,6 +33,7 @@ from tests.support import (
     day,
     moment,
     rows_of,
+    rows_scanned,
     settings,
     write_inputs,
 )
@@ -246,3 +249,14 @@ def test_a_breach_waits_for_its_deadline_and_a_delayed_report_lifts_it(spark, tm
     just_timely, too_late = moment(5, hours=23), moment(6)
     arrive("delivery_events", (2, 1, 1, day(2), day(5), 50.0, just_timely), (3, 2, 1, None, day(5), 9.0, too_late))
     assert rows_of(job.finish(), "order_id", "breach") == [(2, "undelivered"), (3, "silent")]
+
+
+def test_ten_scattered_changes_read_a_small_share_of_the_stored_rows(spark, large_sample_dir, tmp_path):
+    inputs = Tables(spark, large_sample_dir)
+    others = inputs.read("products", "count_observations")
+    job = SnapshotRestatement(str(tmp_path), Ledger.of(inputs, DEFAULT_PERIOD), *others)
+    scattered = inputs["po_changes"].dropna(subset=POSITION).orderBy(F.xxhash64("change_id")).limit(10)
+    positions = materialize(scattered.select(*POSITION))
+    assert rows_scanned(job.snapshots.read(matching=positions)) < 0.03 * job.snapshots.read().count()
+    for name in ("sales_orders", "count_observations"):
+        assert rows_scanned(job.by_position[name].read_matching(positions)) < 0.08 * inputs[name].count()
