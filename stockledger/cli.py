@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from stockledger.operators.lookups import UnlistedIdError
 from stockledger.period import DEFAULT_PERIOD, Period
+from stockledger.plans.posting import ClosedBooksError
 from stockledger.queries import (
     counts,
     demand,
@@ -28,6 +29,7 @@ from stockledger.queries import (
 )
 from stockledger.schemas import SchemaError
 from stockledger.session import get_session
+from stockledger.sources.manifests import IncompleteError
 
 _MODULES = [
     tables,
@@ -61,6 +63,8 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
     source.add_argument("--data", dest="data_dir", metavar="FOLDER", help="the input tables, as NAME.parquet")
     if "landing_dir" in takes:
         source.add_argument("--landing", dest="landing_dir", metavar="FOLDER", help="the landed tables, as NAME.csv")
+    if "inbox_dir" in takes:
+        command.add_argument("--inbox", dest="inbox_dir", metavar="FOLDER", help="the files to post, as NAME.csv")
     if "out_dir" in takes:
         command.add_argument("--out", dest="out_dir", metavar="FOLDER", required=True, help="where the job writes")
     if "period" in takes:
@@ -97,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = query(get_session(), **options)
-    except (SchemaError, UnlistedIdError) as error:
+    except (ClosedBooksError, IncompleteError, SchemaError, UnlistedIdError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
         result.write.parquet(save)

@@ -17,7 +17,10 @@ DEFINED_QUERIES = sorted(commands().keys() & set(defined_names()))
 AS_IF_LARGE = {SEGMENT_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # These replace the same tables of the catalog, so they take turns.
-CATALOG_QUERIES = {"publish_layers", "rebuild_and_publish", "replace_table"}
+CATALOG_QUERIES = {
+    *("publish_layers", "rebuild_and_publish", "refresh_and_publish", "refresh_tables", "replace_table"),
+    *("allocate_clustered_orders", "resolve_clustered_orders"),
+}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
