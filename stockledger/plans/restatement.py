@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.frames import rows_digest, stack
 from stockledger.operators.allocation import allocate_orders
 from stockledger.operators.ledger import ORDER_COLUMNS, Ledger, is_demand
 from stockledger.schemas import POSITION
-from stockledger.sources.batches import BATCH_NO, AppendTable, UpsertTable, id_ranges
+from stockledger.sources.batches import IS_DELETED, UpsertTable, id_ranges
+from stockledger.sources.parquet import read_table, write_table
 from stockledger.sources.scratch import materialize
 
 # An order is late if it was recorded more than this many days after its date.
@@ -18,69 +20,83 @@ GRACE_DAYS = 2
 
 _ALLOCATION_SCHEMA = (
     "order_id bigint, sku_id bigint, warehouse_id bigint, order_date date, "
-    "requested_qty bigint, available_qty bigint, fulfilled_qty bigint"
+    "requested_qty bigint, available_qty bigint, fulfilled_qty bigint, fulfilled_before bigint"
 )
 
 
 class StoredAllocation:
-    """A stored first-come, first-served allocation, with the trail of its corrections."""
+    """A stored first-come, first-served allocation, beside what each order would get if no order had come late.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        by_order, correction = id_ranges("order_id"), f"{_ALLOCATION_SCHEMA}, fulfilled_before bigint"
+    A digest of every position's orders and supply is stored with each batch. A correction allocates only the positions
+    whose digest has changed, whether by late orders, by orders on time or in any other way.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS) -> None:
+        self.spark, self.folder, self.grace_days = spark, folder, grace_days
+        by_order = id_ranges("order_id")
         self.orders = UpsertTable(spark, f"{folder}/allocation", _ALLOCATION_SCHEMA, ["order_id"], part=by_order)
-        self.corrections = AppendTable(spark, f"{folder}/corrections", correction, part=by_order)
+
+    def _is_late(self) -> Column:
+        return (F.datediff(F.col("recorded_at").cast("date"), "order_date") > self.grace_days).eqNullSafe(True)
+
+    def _digests_path(self, batch_no: int) -> str:
+        """Two folders take turns, so the digests of the last complete batch outlast a stop during the next."""
+        return f"{self.folder}/digests.{batch_no % 2}"
+
+    def _store_digests(self, ledger: Ledger, batch_no: int) -> DataFrame:
+        orders = ledger.sales_orders.where(is_demand(ledger.period))
+        moves = stack([orders.select(*ORDER_COLUMNS, self._is_late().alias("is_late")), ledger.lots()])
+        digests = moves.groupBy(*POSITION).agg(rows_digest(*moves.columns).alias("digest"))
+        return write_table(digests, self._digests_path(batch_no))
 
     def start(self, ledger: Ledger) -> None:
-        """Store the first allocation, unless there is one."""
+        """Store the first allocation, that of the orders recorded on time, unless there is one."""
         if self.orders.next_batch_no() == 0:
-            self.orders.upsert(allocate_orders(ledger), 0)
+            on_time = replace(ledger, sales_orders=ledger.sales_orders.where(~self._is_late()))
+            self._store_digests(on_time, 0)
+            self.orders.upsert(allocate_orders(on_time).withColumn("fulfilled_before", F.col("fulfilled_qty")), 0)
 
-    def correct(self, ledger: Ledger, late_orders: DataFrame) -> None:
-        """Allocate the late orders' positions again, from a ledger that includes them, and upsert what differs."""
-        positions = materialize(late_orders.where(is_demand(ledger.period)).select(*POSITION).distinct())
+    def correct(self, ledger: Ledger) -> None:
+        """Make the stored allocation that of the whole ledger, by upserting the orders whose outcome differs."""
+        batch_no = self.orders.next_batch_no()
+        digests = self._store_digests(ledger, batch_no)
+        earlier = read_table(self.spark, digests.schema, self._digests_path(batch_no - 1))
+        agreeing = stack([digests, earlier]).groupBy(*digests.columns).count()
+        positions = materialize(agreeing.where(F.col("count") == 1).select(*POSITION).distinct())
 
         def affected(rows: DataFrame) -> DataFrame:
-            return rows.join(positions, POSITION, "left_semi")
-
-        sales_orders = materialize(affected(ledger.sales_orders.select(*ORDER_COLUMNS)))
-        narrowed = Ledger(affected(ledger.opening_stock), affected(ledger.purchase_orders), sales_orders, ledger.period)
-        before = affected(self.orders.read()).select(
-            "order_id",
-            F.col("available_qty").alias("available_before"),
-            F.col("fulfilled_qty").alias("fulfilled_before"),
+            return rows.join(positions, POSITION, "left_semi").select(*rows.columns)
+
+        sales = materialize(affected(ledger.sales_orders.select(*ORDER_COLUMNS, "recorded_at")))
+        whole = Ledger(affected(ledger.opening_stock), affected(ledger.purchase_orders), sales, ledger.period)
+        on_time = allocate_orders(replace(whole, sales_orders=sales.where(~self._is_late())))
+        before = on_time.select("order_id", F.col("fulfilled_qty").alias("fulfilled_before"))
+        stored = affected(self.orders.read())
+        old, new = (
+            rows.select("order_id", F.struct(*stored.columns[1:]).alias(name))
+            for name, rows in (("old", stored), ("new", allocate_orders(whole).join(before, "order_id", "left")))
         )
-        differences = (
-            allocate_orders(narrowed)
-            .join(before, "order_id", "left")
-            .where(~F.col("available_qty").eqNullSafe(F.col("available_before")))
-        )
-        batch_no = self.orders.next_batch_no()
-        self.corrections.append(differences.drop("available_before"), batch_no)
-        self.orders.upsert(self.corrections.read_batch(batch_no).drop("fulfilled_before"), batch_no)
+        changed = old.join(new, "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        self.orders.upsert(changed.select("order_id", "new.*", F.col("new").isNull().alias(IS_DELETED)), batch_no)
+
+    def read(self) -> DataFrame:
+        """The stored allocation."""
+        return self.orders.read().drop("fulfilled_before")
 
     def changed_outcomes(self) -> DataFrame:
-        """Each order that the corrections, taken together, have added or given another fulfilled quantity."""
+        """Each late order, and each order to which the late ones leave another quantity."""
         before, after = F.col("fulfilled_before"), F.col("fulfilled_qty")
-        return (
-            self.corrections.read_numbered()
-            .groupBy("order_id", *POSITION, "order_date")
-            .agg(F.min_by(before, BATCH_NO).alias("fulfilled_before"), F.max_by(after, BATCH_NO).alias("fulfilled_qty"))
-            .where(~after.eqNullSafe(before))
-            .select(
-                "order_id",
-                *POSITION,
-                "order_date",
-                before.isNull().alias("is_late"),
-                before,
-                after.alias("fulfilled_after"),
-            )
-        )
+        changed = self.orders.read().where(~after.eqNullSafe(before))
+        outcome = [before.isNull().alias("is_late"), before, after.alias("fulfilled_after")]
+        return changed.select("order_id", *POSITION, "order_date", *outcome)
 
 
 def restate_late_orders(ledger: Ledger, folder: str, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Store the allocation of the orders recorded on time, correct it for the late ones, and report what changed."""
-    is_late = F.datediff(F.col("recorded_at").cast("date"), "order_date") > grace_days
-    allocation = StoredAllocation(ledger.sales_orders.sparkSession, folder)
-    allocation.start(replace(ledger, sales_orders=ledger.sales_orders.where(~is_late)))
-    allocation.correct(ledger, ledger.sales_orders.where(is_late))
+    """Store the allocation of the orders recorded on time, correct it for the late ones, and report what changed.
+
+    A later run on the same folder takes in whatever is new, and reports what a first run on that ledger would.
+    """
+    allocation = StoredAllocation(ledger.sales_orders.sparkSession, folder, grace_days)
+    allocation.start(ledger)
+    allocation.correct(ledger)
     return allocation.changed_outcomes()

@@ -17,7 +17,7 @@ from stockledger.frames import small_table
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import UnlistedIdError
 from stockledger.plans import export, scorecard
-from stockledger.plans.layers import Model, publish
+from stockledger.plans.models import Model, publish
 from stockledger.plans.month_close import MonthCloses
 from stockledger.plans.purchase_order_table import PurchaseOrderTable
 from stockledger.plans.restatement import StoredAllocation
@@ -28,27 +28,22 @@ from stockledger.sources.batches import AppendTable, UpsertTable, id_ranges
 from stockledger.sources.catalog import Schema
 from stockledger.sources.parquet import Tables
 from tests.support import (
+    Stop,
     assert_matches_definition,
     assert_same_rows,
     day,
     defined_rows,
+    jobs_started,
     moment,
     rows_of,
     run_sql,
+    stop,
     write_inputs,
 )
 
 RAW_TYPES = {pa.int64(): "bigint", pa.float64(): "double", pa.bool_(): "boolean"}
 
 
-class Stop(Exception):
-    """Stands in for a crash."""
-
-
-def stop(*args):
-    raise Stop
-
-
 def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
@@ -83,9 +78,12 @@ def test_a_stopped_rebuild_resumes_and_a_finished_one_starts_afresh(spark, awkwa
     def rebuild():
         return rows_of(tables.rebuild_and_load(spark, awkward_dir, out_dir=str(tmp_path)))
 
+    def load_all_but_shipments(schema, rows, name, **options):
+        return (stop if name == "shipments" else load)(schema, rows, name, **options)
+
     load = Schema.replace_table
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Schema, "replace_table", lambda *args: (stop if args[-1] == "shipments" else load)(*args))
+        patch.setattr(Schema, "replace_table", load_all_but_shipments)
         rebuild()
     before = file_times(tmp_path)
     assert rebuild() == raw_profile(awkward_dir)
@@ -153,6 +151,14 @@ def test_exported_files_are_standard_csv_and_bad_rows_are_listed(spark, awkward_
     assert ("stores", "warehouse_id", 99, 1) in unlisted
 
 
+def test_an_export_counts_its_rows_without_reading_them_again(spark, awkward_dir, tmp_path):
+    Tables(spark, awkward_dir).read(*export.INPUT_TABLES)
+    with jobs_started(spark) as jobs:
+        written = tables.write_csv_tables(spark, awkward_dir, str(tmp_path))
+    assert len(jobs) == len(export.INPUT_TABLES)
+    assert_matches_definition(written, awkward_dir, "row_counts")
+
+
 def test_a_stopped_export_does_not_count_as_complete(spark, awkward_dir, tmp_path, monkeypatch):
     (tmp_path / "_export_status").write_text("complete")
     monkeypatch.setattr(export, "derive_tables", stop)
@@ -281,11 +287,25 @@ def test_two_waves_of_late_orders_give_one_row_per_order(spark, tmp_path):
     assert rows_of(report) == rows_of(orders.restate_late_orders(spark, data_dir))
 
 
+def test_a_second_run_also_takes_in_orders_on_time_and_cancellations(spark, tmp_path):
+    def report(name, *sales):
+        rows = [(order_id, sku, 1, 1, day(placed), qty, None, moment(seen)) for order_id, sku, placed, qty, seen in sales]
+        data_dir = write_inputs(tmp_path / name, opening_stock=[(1, 1, 10), (2, 1, 10)], sales_orders=rows)
+        changed = orders.restate_late_orders(spark, data_dir, out_dir=str(tmp_path / "job"))
+        assert_matches_definition(StoredAllocation(spark, str(tmp_path / "job")).read(), data_dir, "allocate_orders")
+        return rows_of(changed, "order_id", "is_late", "fulfilled_before", "fulfilled_after")
+
+    late, on_time = (11, 1, 2, 3, 20), (10, 1, 5, 6, 5)
+    assert report("first", late, on_time, (9, 3, 1, 1, 1)) == [(11, True, None, 3)]
+    second = report("second", late, on_time, (12, 1, 30, 4, 30), (13, 2, 30, 4, 30))
+    assert second == [(11, True, None, 3), (12, False, 4, 1)]
+
+
 def test_a_restated_allocation_is_the_full_one_however_often_it_is_corrected(spark, awkward_dir, tmp_path):
     for _ in range(2):
         report = orders.restate_late_orders(spark, awkward_dir, out_dir=str(tmp_path))
         assert_matches_definition(report, awkward_dir, "restate_late_orders")
-        assert_matches_definition(StoredAllocation(spark, str(tmp_path)).orders.read(), awkward_dir, "allocate_orders")
+        assert_matches_definition(StoredAllocation(spark, str(tmp_path)).read(), awkward_dir, "allocate_orders")
 
 
 def test_changes_merge_in_any_order_and_a_failed_merge_changes_nothing(spark, awkward_dir, tmp_path):
