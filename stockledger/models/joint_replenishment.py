@@ -132,7 +132,7 @@ def _weekly_fill(cycles: DataFrame, capacities: DataFrame, settings: PlanSetting
     )
 
 
-def joint_replenishment_plan(
+def next_quarter_purchases(
     ledger: Ledger,
     products: DataFrame,
     suppliers: DataFrame,

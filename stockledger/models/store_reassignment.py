@@ -1,213 +1,103 @@
 """Assigning stores to nearer warehouses without filling any beyond its capacity.
 
-A store takes up ``cover_days`` of its demand in its warehouse. Starting from today's assignment, overfull warehouses
-first give up stores. Two kinds of pass then alternate until neither finds anything:
+A store takes up ``cover_days`` of its demand in its warehouse. From today's assignment, two kinds of pass alternate:
 
-- In an exchange, stores are dealt into groups of bounded size. Each group holds the room that its stores take up and
-  a share of the free room, and trades places within that.
-- In a pass of applications, every store applies to its nearest warehouse with room, and each warehouse admits those
-  with the most to gain until it is full.
+- All stores are dealt, afresh each time, into groups of bounded size. Each group holds the room that its stores take
+  up and a share of the free room, and trades places within that. This does the bulk of the work.
+- The *champions* trade, with all the free room. Those are the stores with the most to gain from one warehouse to
+  another, among all that take up as much room. If any stores at all could gain by a move, a swap or a rotation, then
+  so could their champions, and the number of those depends on the different loads, not on the number of stores.
 
-Every pass leaves a valid plan and either places a store or shortens the freight, so the search ends by itself.
+Every pass leaves a valid plan that costs no more than the last. The search ends when the champions find nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import cache, partial
-from itertools import permutations
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.frames import stack
 from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up, whole_quotient
+from stockledger.models.placement import trade_places
 from stockledger.operators.ledger import demand_orders
 from stockledger.operators.lookups import attach_product
-from stockledger.operators.orders import latest_reports
-from stockledger.operators.running import accumulate, id_cuts, total_before
 from stockledger.period import Period
-from stockledger.sources.scratch import materialize
+from stockledger.sources.scratch import materialize, materialize_counted
 
 COVER_DAYS = 30
 STORES_PER_GROUP = 1000
 
-# Gains in tonne-kilometres below this are rounding noise.
-_NO_GAIN = 1e-6
-# A rotation is sought among this many of the stores with the most to gain on each of its legs.
-_ROTATION_CHOICES = 8
-
 
 def _traffic(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFrame, period: Period) -> DataFrame:
-    """Units, tonnes and median reported ``km`` between each store and each warehouse it has ordered from."""
+    """Units, tonnes and the shortest reported ``km`` between each store and each warehouse it has ordered from."""
     orders = demand_orders(sales_orders, period, "store_id").where(F.col("store_id").isNotNull())
-    measured = orders.join(latest_reports(delivery_events, "distance_km"), "order_id", "left")
-    weight_kg = F.col("requested_qty") * at_least_zero("weight_kg").cast("decimal(15,3)")
+    reported = delivery_events.where(F.col("distance_km") > 0).groupBy("order_id").agg(F.min("distance_km").alias("km"))
     return (
-        attach_product(measured, products, "weight_kg")
+        attach_product(orders.join(reported, "order_id", "left"), products, "weight_kg")
         .groupBy("store_id", "warehouse_id")
         .agg(
             F.sum("requested_qty").alias("units"),
-            (F.sum(weight_kg).cast("double") / 1000).alias("tonnes"),
-            F.percentile_approx(F.when(F.col("distance_km") > 0, F.col("distance_km")), 0.5).alias("km"),
+            (F.sum(F.col("requested_qty") * at_least_zero("weight_kg")) / 1000).alias("tonnes"),
+            F.min("km").alias("km"),
         )
     )
 
 
-def _routes(stores: DataFrame, store_lanes: DataFrame, traffic: DataFrame, min_saving: float) -> DataFrame:
-    """The ``km`` of each lane, as listed or else as reported, and its ``weighed_km``, longer for all but today's."""
-    listed = store_lanes.select("store_id", "warehouse_id", F.col("distance_km").alias("km"), F.lit(0).alias("rank"))
-    lanes = (
-        stack([listed, traffic.withColumn("rank", F.lit(1))])
-        .where(F.col("km") > 0)
-        .groupBy("store_id", F.col("warehouse_id").alias("target_id"))
-        .agg(F.min_by("km", "rank").alias("km"))
-    )
-    weighed = F.when(F.col("target_id") == F.col("warehouse_id"), F.col("km")).otherwise(F.col("km") / (1 - min_saving))
-    return lanes.join(stores, "store_id").select("store_id", "target_id", "km", weighed.alias("weighed_km"))
-
-
-def _admitted(applicants: DataFrame, warehouse: str, merit: Column) -> DataFrame:
-    """The applicants that fit into the ``room`` of their warehouse, taken by merit in steps of about 10 percent."""
-    queued = accumulate(
-        applicants.withColumn("turn", -F.floor(10 * F.log1p(1000 * merit))),
-        [warehouse],
-        order=["turn", "store_id"],
-        cuts=[F.col("turn"), *id_cuts("store_id")],
-        units_ahead=total_before(F.col("load_units")),
-    )
-    return queued.where(F.col("units_ahead") + F.col("load_units") <= F.col("room"))
+def _lanes(warehouses: DataFrame, store_lanes: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The ``km`` from each listed warehouse to each store, where they are known: as listed, or else as reported."""
+    known = stack([store_lanes.where(F.col("distance_km") > 0), traffic.dropna(subset="km")])
+    lanes = known.groupBy("store_id", "warehouse_id").agg(F.coalesce(F.min("distance_km"), F.min("km")).alias("km"))
+    return lanes.join(warehouses, "warehouse_id", "left_semi")
 
 
 def _loads(sites: DataFrame) -> DataFrame:
     return sites.groupBy("warehouse_id").agg(F.sum("load_units").alias("used"))
 
 
-def _within_capacity(sites: DataFrame, limits: DataFrame) -> DataFrame:
-    """Unassign the stores of unlisted warehouses, and the farthest ones of those that are overfull."""
-    present = sites.join(limits.withColumnRenamed("capacity_units", "room"), "warehouse_id")
-    kept = _admitted(present, "warehouse_id", 1 / (1 + or_zero("km"))).select("store_id", "warehouse_id", "km")
-    return sites.drop("warehouse_id", "km").join(kept, "store_id", "left")
-
-
-def _options(sites: DataFrame, routes: DataFrame, limits: DataFrame) -> DataFrame:
-    """Each store beside every listed warehouse that it has a lane to, with the ``room`` that is free there."""
-    rooms = limits.join(_loads(sites), "warehouse_id", "left").select(
-        F.col("warehouse_id").alias("target_id"), (F.col("capacity_units") - or_zero("used")).alias("room")
-    )
-    targets = routes.select("store_id", "target_id", F.col("weighed_km").alias("target_km"))
-    return sites.join(targets, "store_id").join(rooms, "target_id")
-
-
-def _applications(options: DataFrame) -> DataFrame:
-    """The moves of one pass. Stores without a warehouse come first, then those that save most per unit of room."""
-    is_better = F.col("warehouse_id").isNull() | (F.col("target_km") < F.col("km"))
-    applicants = materialize(
-        options.where(is_better & (F.col("load_units") <= F.col("room")))
-        .groupBy("store_id", "load_units", "tonnes", "km")
-        .agg(F.min(F.struct("target_km", "target_id", "room")).alias("choice"))
-        .select("store_id", "load_units", "tonnes", "km", "choice.*")
-    )
-    saving = F.col("tonnes") * (F.col("km") - F.col("target_km")) / F.greatest("load_units", F.lit(1))
-    return _admitted(applicants, "target_id", F.coalesce(saving, F.lit(1e12)))
-
-
-def _rotate(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room: np.ndarray) -> bool:
-    """Let three stores of three warehouses each take the next one's place, if that pays; returns whether any did."""
-    gains = costs[np.arange(len(places)), places, None] - costs
-
-    @cache
-    def keenest(source: int, target: int) -> np.ndarray:
-        there = np.flatnonzero(places == source)
-        return there[np.argsort(-gains[there, target], kind="stable")[:_ROTATION_CHOICES]]
-
-    for sources in permutations(np.unique(places).tolist(), 3):
-        targets = (*sources[1:], sources[0])
-        choices = list(map(keenest, sources, targets))
-        movers = np.ix_(*choices)
-        total = sum(
-            np.where(loads[mover] - loads[ousted] <= room[target], gains[mover, target], -np.inf)
-            for mover, ousted, target in zip(movers, (*movers[1:], movers[0]), targets)
-        )
-        if total.max() > _NO_GAIN:
-            chosen = [stores[best] for stores, best in zip(choices, np.unravel_index(total.argmax(), total.shape))]
-            room[list(sources)] += loads[chosen]
-            room[list(targets)] -= loads[chosen]
-            places[chosen] = targets
-            return True
-    return False
+def _options(sites: DataFrame, lanes: DataFrame, limits: DataFrame, min_saving: float) -> DataFrame:
+    """Each store that may move, beside every warehouse in its reach, with the ``cost`` and the free ``room`` there."""
+    rooms = limits.join(_loads(sites), "warehouse_id", "left").withColumn("room", F.col("limit") - or_zero("used"))
+    targets = lanes.join(rooms, "warehouse_id").withColumnRenamed("warehouse_id", "target_id")
+    upheaval = F.when(F.col("target_id") == F.col("current_warehouse_id"), 1.0).otherwise(1 / (1 - min_saving))
+    # The last digits of the tonnes depend on the order of their sum, and must not sway the plan.
+    cost = F.col("tonnes").cast("float") * F.col("km") * upheaval
+    movable = sites.dropna(subset="current_km").join(targets, "store_id")
+    return movable.select("store_id", "warehouse_id", "load_units", "target_id", "room", cost.alias("cost"))
 
 
-def trade_places(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Improve an assignment until no step lowers its ``costs``, which have a row per store and a column per warehouse.
-
-    In a step, a store takes free room, or takes the place of another store, which goes wherever there is room for it.
-    That includes the place just left, so two stores in full warehouses can swap. Rotations are tried last.
-    """
-    places, room, stores, is_settled = places.copy(), room.copy(), np.arange(len(places)), False
-    while not is_settled:
-        is_settled = True
-        for store in np.argsort(costs.min(axis=1) - costs[stores, places], kind="stable"):
-            gains = costs[store, places[store]] - costs[store]
-            room[places[store]] += loads[store]
-            alone = np.where(room >= loads[store], gains, -np.inf)
-            others = np.flatnonzero((gains[places] > _NO_GAIN) & (room[places] + loads >= loads[store]))
-            ousting = (gains[places[others]] + costs[others, places[others]])[:, None] - costs[others]
-            ousting[room < loads[others, None]] = -np.inf
-            ousting[np.arange(len(others)), places[others]] = -np.inf
-            if ousting.max(initial=0) > max(alone.max(), _NO_GAIN):
-                other, refuge = np.unravel_index(ousting.argmax(), ousting.shape)
-                other, is_settled = others[other], False
-                room[[places[other], refuge]] += [loads[other], -loads[other]]
-                places[store], places[other] = places[other], refuge
-            elif alone.max() > _NO_GAIN:
-                places[store], is_settled = alone.argmax(), False
-            room[places[store]] -= loads[store]
-        is_settled = is_settled and not _rotate(costs, loads, places, room)
-    return places
+def _champions(options: DataFrame) -> DataFrame:
+    """The options of the stores that gain most, or lose least, for some pair of warehouses and some load."""
+    stays = F.col("target_id") == F.col("warehouse_id")
+    present = options.where(stays).select("store_id", F.col("cost").alias("present_cost"))
+    keenest = F.min(F.struct(F.col("cost") - F.col("present_cost"), "store_id"))["store_id"].alias("store_id")
+    chosen = options.where(~stays).join(present, "store_id").groupBy("warehouse_id", "target_id", "load_units")
+    return options.join(chosen.agg(keenest), "store_id", "left_semi")
 
 
 def _trade_in_group(options: pa.Table) -> pa.Table:
     column = {name: options[name].to_numpy() for name in options.column_names}
-    _, own_row, store = np.unique(column["store_id"], return_index=True, return_inverse=True)
+    stores, own_row, store = np.unique(column["store_id"], return_index=True, return_inverse=True)
     targets, target_row, target = np.unique(column["target_id"], return_index=True, return_inverse=True)
-    costs = np.full((len(own_row), len(targets)), np.inf)
-    costs[store, target] = column["tonnes"] * column["target_km"]
+    costs = np.full((len(stores), len(targets)), np.inf)
+    costs[store, target] = column["cost"]
     before = np.searchsorted(targets, column["warehouse_id"][own_row])
     after = trade_places(costs, column["load_units"][own_row], before, column["room"][target_row])
-    return options.filter((target == after[store]) & (target != before[store]))
-
-
-def _exchanges(options: DataFrame, n_groups: int) -> DataFrame:
-    """The moves of one exchange, among the placed stores whose lane is known."""
-    shares = options.where(F.col("km").isNotNull()).select(
-        *("store_id", "warehouse_id", "load_units", "tonnes", "target_id", "target_km"),
-        whole_quotient(F.col("room"), n_groups).alias("room"),
-        F.pmod(F.xxhash64("store_id"), F.lit(n_groups)).alias("group"),
-    )
-    return shares.groupBy("group").applyInArrow(_trade_in_group, shares.schema.toNullable())
+    return pa.table({"store_id": stores, "target_id": targets[after]}).filter(after != before)
 
 
-def _settle(sites: DataFrame, routes: DataFrame, limits: DataFrame, n_groups: int) -> DataFrame:
-    """Place the stores without a warehouse, and then alternate the two kinds of pass until neither moves a store."""
-
-    def advance(find_moves: Callable[[DataFrame], DataFrame]) -> bool:
-        nonlocal sites
-        moves = materialize(find_moves(_options(sites, routes, limits)).select("store_id", "target_id", "target_km"))
-        if moves.isEmpty():
-            return False
-        moved = {"warehouse_id": F.coalesce("target_id", "warehouse_id"), "km": F.coalesce("target_km", "km")}
-        sites = materialize(sites.join(moves, "store_id", "left").withColumns(moved).select(*sites.columns))
-        return True
-
-    while advance(lambda options: _applications(options.where(F.col("warehouse_id").isNull()))):
-        pass
-    while advance(partial(_exchanges, n_groups=n_groups)) | advance(_applications):
-        pass
-    return sites
+def _traded(sites: DataFrame, options: DataFrame, n_groups: int = 1, deal: int = 0) -> DataFrame | None:
+    """The stores after one pass over these options; None if none has moved."""
+    group = F.pmod(F.xxhash64("store_id", F.lit(deal)), F.lit(n_groups))
+    shares = options.withColumns({"room": whole_quotient(F.col("room"), n_groups), "group": group})
+    by_group = shares.repartition(2 * n_groups, "group").groupBy("group")
+    moves, n_moves = materialize_counted(by_group.applyInArrow(_trade_in_group, "store_id long, target_id long"))
+    moved = sites.join(moves, "store_id", "left").withColumn("warehouse_id", F.coalesce("target_id", "warehouse_id"))
+    return materialize(moved.drop("target_id")) if n_moves else None
 
 
 def store_reassignment(
@@ -222,50 +112,41 @@ def store_reassignment(
     min_saving: float = 0.0,
     stores_per_group: int = STORES_PER_GROUP,
 ) -> DataFrame:
-    """Every store's current and proposed warehouse, with the route length and tonne-kilometres of both.
+    """Every store's current and proposed warehouse, with its load, its yearly tonnes and the length of both lanes.
 
-    A lane is as long as ``store_lanes`` says, or else as carriers have reported; one of unknown length is not opened,
-    and a store on such a lane stays if it can. ``decision`` is ``stays``, ``moves``, or ``unplaced`` where no warehouse
-    in reach has room. A warehouse of unknown capacity may keep its load but take no more. ``min_saving`` prices the
-    upheaval of a move: a new lane must be shorter by this share to count as equal to the present one.
+    A lane is as long as ``store_lanes`` says, or else as carriers have reported. One of unknown length is not opened,
+    and a store on such a lane stays. A warehouse that is overfull, or of unknown capacity, may keep its present load
+    but take no more. ``min_saving`` prices the upheaval of a move: a new lane must be shorter by this share to count
+    as equal to the present one.
     """
     if not 0 <= min_saving < 1:
         raise ValueError("min_saving must be at least 0 and below 1")
     traffic = materialize(_traffic(sales_orders, delivery_events, products, period))
     needs = traffic.groupBy("store_id").agg(
         quotient_up(exact(F.sum("units")) * cover_days, period.n_days).alias("load_units"),
-        F.round(F.sum("tonnes"), 6).alias("tonnes"),
+        F.sum("tonnes").alias("tonnes"),
     )
-    routes = materialize(_routes(stores, store_lanes, traffic, min_saving))
-    lengths = routes.select("store_id", F.col("target_id").alias("warehouse_id"), "km")
-    current = materialize(
-        stores.select("store_id", "warehouse_id")
+    lanes, lane = materialize(_lanes(warehouses, store_lanes, traffic)), ["store_id", "warehouse_id"]
+    sites, n_stores = materialize_counted(
+        stores.select(*lane, F.col("warehouse_id").alias("current_warehouse_id"))
         .join(needs, "store_id", "left")
-        .join(lengths, ["store_id", "warehouse_id"], "left")
+        .join(lanes.withColumnRenamed("km", "current_km"), lane, "left")
         .fillna({"load_units": 0, "tonnes": 0.0})
-        .withColumns({"current_warehouse_id": F.col("warehouse_id"), "current_km": F.col("km")})
-    )
-    limits = materialize(
-        warehouses.join(_loads(current), "warehouse_id", "left").select(
-            "warehouse_id", F.coalesce("capacity_units", "used", F.lit(0)).alias("capacity_units")
-        )
     )
-    n_groups = max(1, math.ceil(current.count() / stores_per_group))
-    sites = _settle(materialize(_within_capacity(current, limits)), routes, limits, n_groups)
-    proposed = F.col("warehouse_id")
-    decision = (
-        F.when(proposed.isNull(), "unplaced")
-        .when(proposed == F.col("current_warehouse_id"), "stays")
-        .otherwise("moves")
-    )
-    return sites.drop("km").join(lengths, ["store_id", "warehouse_id"], "left").select(
+    limit = F.greatest("capacity_units", "used", F.lit(0)).alias("limit")
+    limits = materialize(warehouses.join(_loads(sites), "warehouse_id", "left").select("warehouse_id", limit))
+    n_groups = max(1, math.ceil(n_stores / stores_per_group))
+    for deal in count():
+        sites = _traded(sites, _options(sites, lanes, limits, min_saving), n_groups, deal) or sites
+        if (improved := _traded(sites, _champions(_options(sites, lanes, limits, min_saving)))) is None:
+            break
+        sites = improved
+    return sites.join(lanes, lane, "left").select(
         "store_id",
-        "load_units",
         "current_warehouse_id",
-        proposed.alias("new_warehouse_id"),
-        decision.alias("decision"),
+        F.col("warehouse_id").alias("new_warehouse_id"),
+        "load_units",
+        "tonnes",
         "current_km",
         F.col("km").alias("new_km"),
-        (F.col("tonnes") * F.col("current_km")).alias("current_tonne_km"),
-        (F.col("tonnes") * F.col("km")).alias("new_tonne_km"),
     )

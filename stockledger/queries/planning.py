@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.models import joint_replenishment
+from stockledger.models import joint_replenishment, order_cycles
 from stockledger.models import store_reassignment as reassignment
 from stockledger.operators import backtests, inventory, policy
 from stockledger.period import DEFAULT_PERIOD, Period
@@ -46,6 +46,12 @@ def store_reassignment(
 
 
 def joint_replenishment_plan(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The period's purchases planned anew for its real demand, on shared order dates and within warehouse capacity."""
+    masters = read(spark, data_dir, "products", "suppliers", "supplier_costs", "warehouses")
+    return order_cycles.joint_replenishment_plan(read_ledger(spark, data_dir, period), *masters)
+
+
+def next_quarter_purchases(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The next quarter's purchases, on dates that each supplier's SKUs share and within warehouse capacity."""
     masters = read(spark, data_dir, "products", "suppliers", "supplier_costs", "warehouses")
-    return joint_replenishment.joint_replenishment_plan(read_ledger(spark, data_dir, period), *masters)
+    return joint_replenishment.next_quarter_purchases(read_ledger(spark, data_dir, period), *masters)

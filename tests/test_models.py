@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stockledger import DEFAULT_PERIOD, Period
 from stockledger.models import demand_forecast, late_delivery, lead_time, stockout_risk, store_segments
-from stockledger.models.store_reassignment import store_reassignment, trade_places
+from stockledger.models.placement import room_prices, trade_places
+from stockledger.models.store_reassignment import store_reassignment
 from stockledger.operators.ledger import Ledger
 from stockledger.queries import planning, predictions
 from stockledger.sources.parquet import Tables
@@ -189,18 +190,53 @@ def test_every_different_profile_can_have_its_own_segment(spark, tmp_path, garde
     assert max(distances) == pytest.approx(0)
 
 
-@pytest.mark.parametrize("source", ["large_sample_dir", "awkward_dir"])
-def test_reassignment_keeps_every_warehouse_within_capacity(spark, request, source):
+STORE_NEEDS = """
+SELECT store_id, ceil(sum(requested_qty) * 30 / 365) AS load_units, sum(requested_qty * greatest(weight_kg, 0)) / 1000
+FROM (SELECT DISTINCT * FROM sales_orders WHERE year(order_date) = 2026 AND requested_qty > 0)
+LEFT JOIN products USING (sku_id)
+GROUP BY ALL
+"""
+
+LANE_LENGTHS = """
+SELECT store_id, warehouse_id, coalesce(min(distance_km) FILTER (is_listed), min(distance_km)) AS km
+FROM (
+    SELECT *, true AS is_listed FROM store_lanes
+    UNION ALL
+    SELECT store_id, warehouse_id, distance_km, false FROM sales_orders JOIN delivery_events USING (order_id)
+    WHERE year(order_date) = 2026 AND requested_qty > 0
+)
+SEMI JOIN warehouses USING (warehouse_id)
+WHERE distance_km > 0 AND store_id IS NOT NULL
+GROUP BY ALL
+"""
+
+
+@pytest.mark.parametrize("source", ["sample_dir", "large_sample_dir", "awkward_dir"])
+def test_reassignment_keeps_within_capacity_and_comes_close_to_a_proven_bound(spark, request, source):
     folder = request.getfixturevalue(source)
-    plan = planning.store_reassignment(spark, folder).toPandas()
-    capacity = run_sql(folder, "FROM warehouses").to_pandas().set_index("warehouse_id").capacity_units
-    capacity = capacity.fillna(plan.groupby("current_warehouse_id").load_units.sum())
-    assert sorted(plan.store_id) == sorted(run_sql(folder, "FROM stores")["store_id"].to_pylist())
-    assert all(load <= capacity[at] for at, load in plan.groupby("new_warehouse_id").load_units.sum().items())
-    if source == "large_sample_dir":
-        measured = plan.dropna()
-        assert measured.new_tonne_km.sum() < 0.85 * measured.current_tonne_km.sum()
-        assert "unplaced" not in set(plan.decision)
+    plan = planning.store_reassignment(spark, folder).toPandas().set_index("store_id").sort_index()
+    assert list(plan.index) == sorted(run_sql(folder, "FROM stores")["store_id"].to_pylist())
+    needs = run_sql(folder, STORE_NEEDS).to_pandas().set_index("store_id").reindex(plan.index).fillna(0)
+    np.testing.assert_allclose(plan[["load_units", "tonnes"]], needs)
+    km = run_sql(folder, LANE_LENGTHS).to_pandas().set_index(["store_id", "warehouse_id"]).km
+    for when in ("current", "new"):
+        lanes = zip(plan.index, plan[f"{when}_warehouse_id"])
+        np.testing.assert_array_equal(plan[f"{when}_km"], [km.get(lane, np.nan) for lane in lanes])
+    stuck, movable = plan[plan.current_km.isna()], plan.dropna(subset="current_km")
+    assert stuck.new_warehouse_id.equals(stuck.current_warehouse_id) and movable.new_km.notna().all()
+
+    capacity = run_sql(folder, "FROM warehouses").to_pandas().set_index("warehouse_id").capacity_units.fillna(0)
+    before, after = (
+        plan.groupby(f"{when}_warehouse_id").load_units.sum().reindex(capacity.index, fill_value=0)
+        for when in ("current", "new")
+    )
+    limit, freight = np.maximum(capacity, before), movable.tonnes @ movable.new_km
+    assert (after <= limit).all() and freight <= movable.tonnes @ movable.current_km
+    if source != "awkward_dir":
+        costs = km.unstack().reindex(movable.index, columns=capacity.index).mul(movable.tonnes, axis=0).fillna(np.inf)
+        places = capacity.index.get_indexer(movable.new_warehouse_id)
+        _, bound = room_prices(costs.to_numpy(), movable.load_units.to_numpy(), places, (limit - after).to_numpy())
+        assert freight < 1.02 * bound and freight < 0.85 * movable.tonnes @ movable.current_km
 
 
 def test_stores_move_into_the_room_that_others_leave(spark, tmp_path):
@@ -215,7 +251,7 @@ def test_stores_move_into_the_room_that_others_leave(spark, tmp_path):
         delivery_events=[(number, number, 1, None, None, km, moment(6)) for number, (*_, km) in enumerate(trips)],
     )
     plan = rows_of(planning.store_reassignment(spark, data_dir), "store_id", "load_units", "new_warehouse_id")
-    assert plan == [(1, 60, 2), (2, 60, 3), (3, 60, 1), (4, 60, 4), (5, 60, 1)]
+    assert plan == [(1, 60, 2), (2, 60, 3), (3, 60, 1), (4, 60, 4), (5, 60, 4)]
 
 
 def reassign(spark, folder, lanes, capacities, **options):
@@ -245,6 +281,22 @@ def test_stores_in_full_warehouses_swap_and_small_savings_may_be_forgone(spark,
     assert reassign(spark, tmp_path, lanes, [30] * 4, min_saving=min_saving) == expected
 
 
+@pytest.mark.parametrize("n_stores", [1001, 5000])
+def test_stores_swap_and_rotate_among_any_number_of_others(spark, tmp_path, n_stores):
+    lanes = [{0: 900, 1: 20}, {1: 900, 0: 20}, {2: 900, 3: 20}, {3: 900, 4: 20}, {4: 900, 2: 20}]
+    content = [{store % 5: 10, (store + 1) % 5: 2000} for store in range(5, n_stores)]
+    found = reassign(spark, tmp_path, lanes + content, [0] * 5)
+    assert found == [1, 0, 3, 4, 2, *(store % 5 for store in range(5, n_stores))]
+
+
+def test_a_rotation_is_found_behind_keener_stores_that_do_not_fit():
+    places, costs = np.repeat(np.arange(3), 21), np.full((63, 3), np.inf)
+    is_small = np.arange(63) % 21 == 0
+    costs[np.arange(63), places], costs[np.arange(63), (places + 1) % 3] = 900, np.where(is_small, 800, 20)
+    found = trade_places(costs, np.where(is_small, 1, 1000 + 7 * places), places, np.zeros(3))
+    assert (found == np.where(is_small, (places + 1) % 3, places)).all()
+
+
 def test_trading_places_comes_close_to_the_best_assignment():
     draw, gaps = np.random.default_rng(4), []
     plans, stores = np.array(list(product(range(3), repeat=9))), np.arange(9)
@@ -254,7 +306,9 @@ def test_trading_places_comes_close_to_the_best_assignment():
         fits = np.all([(plans == at) @ loads <= used[at] + 15 for at in range(3)], axis=0)
         found = trade_places(costs, loads, start, np.full(3, 15))
         assert (np.bincount(found, loads, 3) <= used + 15).all()
-        gaps.append(costs[stores, found].sum() / costs[stores, plans[fits]].sum(axis=1).min() - 1)
+        least = costs[stores, plans[fits]].sum(axis=1).min()
+        assert room_prices(costs, loads, start, np.full(3, 15))[1] <= least * (1 + 1e-12)
+        gaps.append(costs[stores, found].sum() / least - 1)
     assert np.median(gaps) == 0 and np.mean(gaps) < 0.01 and max(gaps) < 0.15
 
 
@@ -267,7 +321,7 @@ def plan_for_two_suppliers(spark, folder, lead_days, order_costs):
         warehouses=[(1, "", "", 10_000)],
         sales_orders=[(number, number, 1, 1, day(360), 910) for number in range(2)],
     )
-    plan = planning.joint_replenishment_plan(spark, data_dir)
+    plan = planning.next_quarter_purchases(spark, data_dir)
     return [rows_of(plan.where(f"sku_id = {number}"), "order_date", "arrival_date") for number in range(2)]
 
 
@@ -308,7 +362,7 @@ def replay_plan(data_dir, plan):
 @pytest.mark.parametrize("source", ["sample_dir", "awkward_dir"])
 def test_planned_purchases_share_dates_and_fit_their_warehouses(spark, request, source):
     folder = request.getfixturevalue(source)
-    plan = planning.joint_replenishment_plan(spark, folder).collect()
+    plan = planning.next_quarter_purchases(spark, folder).collect()
     held, fill_rate = replay_plan(folder, plan)
     capacity = {row["warehouse_id"]: row["capacity_units"] for row in run_sql(folder, "FROM warehouses").to_pylist()}
     assert plan
