@@ -71,11 +71,14 @@ def text_chunks(
             yield batch[rows]
 
 
-def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[..., pa.Array], result_type: str, row_bytes: int = _MIN_ROW_BYTES
+) -> Callable[..., Column]:
     """A column function that applies a kernel to chunks of whole texts, and to any further columns of their rows."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
+        chunks = text_slices(columns[0], row_bytes=row_bytes)
+        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in chunks])
 
     # The mark keeps the optimizer from copying the call into filters, which would compute it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()

@@ -12,15 +12,15 @@ import pyarrow.compute as pc
 
 from stockledger.llm.buffers import offsets_of, text_bytes
 
-STEM_MARK = "*"
 NO_TERM = -1
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
+_NONE_OWED = -1
 _MAX_TRANSITIONS = 1 << 24
 
 
 class Term(NamedTuple):
-    """A word in lower case that may be misspelled by ``max_edits``, or a stem, ending in ``*``, that starts words."""
+    """A word in lower case that may be misspelled by ``max_edits``: letters added, left out, replaced or swapped."""
 
     text: str
     weight: float
@@ -33,15 +33,15 @@ class _Node:
 
     children: dict[int, int] = field(default_factory=dict)
     term: int = NO_TERM
-    stem: int = NO_TERM
     max_edits: int = 0
 
 
 class Matcher:
     """The intersection of a Levenshtein automaton with the trie of a lexicon.
 
-    A state is the set of trie nodes that the characters so far can reach, each with its fewest edits. States are
-    worked out as words first need them and kept in a table, so that a known prefix costs one lookup per character.
+    A state is the set of trie nodes that the characters so far can reach, each with its fewest edits. Halfway
+    through two swapped letters, a node also has the letter that is still *owed*. States are worked out as words first
+    need them and kept in a table, so that a known prefix costs one lookup per character.
     """
 
     def __init__(self, terms: Sequence[Term]) -> None:
@@ -56,40 +56,36 @@ class Matcher:
 
     def _insert(self, number: int, term: Term) -> None:
         path = [self.nodes[0]]
-        for character in term.text.removesuffix(STEM_MARK):
+        for character in term.text:
             child = path[-1].children.setdefault(int(self.symbols[ord(character)]), len(self.nodes))
             if child == len(self.nodes):
                 self.nodes.append(_Node())
             path.append(self.nodes[child])
-        if term.text.endswith(STEM_MARK):
-            path[-1].stem = number
-        else:
-            path[-1].term = number
-            for node in path:
-                node.max_edits = max(node.max_edits, term.max_edits)
+        path[-1].term = number
+        for node in path:
+            node.max_edits = max(node.max_edits, term.max_edits)
 
     def _forget_states(self) -> None:
         self.states, self.numbers, self.outcomes = [], {}, []
         self.transitions = np.full((1024, self.n_symbols), _UNKNOWN, np.int32)
-        self._state([], NO_TERM)
-        self._state([(0, 0)], NO_TERM)
+        self._state([])
+        self._state([(0, _NONE_OWED, 0)])
 
-    def _state(self, moves: list[tuple[int, int]], stem: int) -> int:
-        """The number of the state with these nodes and edits, and all that skipping a term's letters leads to."""
-        reached: dict[int, int] = {}
-        for place, edits in moves:
+    def _state(self, moves: list[tuple[int, int, int]]) -> int:
+        """The number of the state with these nodes, owed letters and edits, and all that skipping letters leads to."""
+        reached: dict[tuple[int, int], int] = {}
+        for place, owed, edits in moves:
             node = self.nodes[place]
-            if edits < reached.get(place, node.max_edits + 1):
-                reached[place] = edits
-                if edits < node.max_edits:
-                    moves.extend((child, edits + 1) for child in node.children.values())
-                if edits == 0 and node.stem != NO_TERM:
-                    stem = self._best([(0, stem), (0, node.stem)])[0]
-        state = (tuple(sorted(reached.items())), stem)
+            if edits < reached.get((place, owed), node.max_edits + 1):
+                reached[place, owed] = edits
+                if edits < node.max_edits and owed == _NONE_OWED:
+                    moves.extend((child, owed, edits + 1) for child in node.children.values())
+        state = tuple(sorted((*key, edits) for key, edits in reached.items()))
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
-            self.outcomes.append(self._best([(0, stem), *((edits, self.nodes[at].term) for at, edits in state[0])]))
+            ended = [(edits, self.nodes[place].term) for place, owed, edits in state if owed == _NONE_OWED]
+            self.outcomes.append(self._best(ended))
             if len(self.states) > len(self.transitions):
                 self.transitions = np.vstack([self.transitions, np.full_like(self.transitions, _UNKNOWN)])
         return self.numbers[state]
@@ -105,16 +101,20 @@ class Matcher:
         return term, edits
 
     def _step(self, state: int, symbol: int) -> int:
-        reached, stem = self.states[state]
         moves = []
-        for place, edits in reached:
+        for place, owed, edits in self.states[state]:
             node = self.nodes[place]
-            if edits < node.max_edits:
-                moves.append((place, edits + 1))
-                moves.extend((child, edits + (letter != symbol)) for letter, child in node.children.items())
+            if owed != _NONE_OWED:
+                moves += [(place, _NONE_OWED, edits)] * (owed == symbol)
+            elif edits < node.max_edits:
+                moves.append((place, owed, edits + 1))
+                for letter, child in node.children.items():
+                    moves.append((child, owed, edits + (letter != symbol)))
+                    if symbol in self.nodes[child].children:
+                        moves.append((self.nodes[child].children[symbol], letter, edits + 1))
             elif symbol in node.children:
-                moves.append((node.children[symbol], edits))
-        return self._state(moves, stem)
+                moves.append((node.children[symbol], owed, edits))
+        return self._state(moves)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its closest term or ``NO_TERM``, and the edit distance to that term."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stockledger.frames import broadcast_if_few
@@ -50,12 +50,18 @@ def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column
     return rows.join(broadcast_if_few(renamed, listed.count()), same, how)
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All the rows. More than ``limit`` of them raise ``ValueError``, and are never cut short."""
+    found = rows.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return found
+
+
 def label_counts(rows: DataFrame, label: str, max_labels: int) -> dict:
     """The number of documents of each non-null label, in label order. More labels than ``max_labels`` are an error."""
     labelled = rows.where(F.col(label).isNotNull()).select("doc_id", label).distinct()
-    counts = labelled.groupBy(label).count().limit(max_labels + 1).collect()
-    if len(counts) > max_labels:
-        raise ValueError(f"{label} has more than {max_labels} different values")
+    counts = collect_at_most(labelled.groupBy(label).count(), max_labels, f"different values of {label}")
     return dict(sorted(map(tuple, counts)))
 
 

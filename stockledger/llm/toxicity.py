@@ -1,20 +1,22 @@
 """Toxicity scores from a lexicon that tolerates misspellings and tells quotation from abuse.
 
-The lexicon holds given terms and those learned from labelled documents. Each match is weighed by its term, its edit
-distance and the words around it, and a logistic regression turns a document's evidence into a score.
+The lexicon holds whole words: given ones, and those learned from labelled documents. Each match is weighed by its
+term, its edit distance and the words around it, and a logistic regression turns a document's evidence into a score.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.buffers import (
@@ -30,8 +32,9 @@ from stockledger.llm.buffers import (
     text_chunks,
     text_function,
 )
-from stockledger.llm.lexicon import NO_TERM, STEM_MARK, Matcher, Term
-from stockledger.llm.rows import label_counts, labelled_texts, with_fields
+from stockledger.llm.lexicon import NO_TERM, Matcher, Term
+from stockledger.llm.rows import collect_at_most, label_counts, labelled_texts, with_fields
+from stockledger.llm.terms import learn_terms
 from stockledger.sources.scratch import materialize
 
 # Common English insults, to start from where there are no labels.
@@ -39,23 +42,44 @@ SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "l
 # Words that report speech or speak about words, and words that address the reader.
 REPORTING_WORDS = ("called", "insult", "phrase", "quote", "quoted", "reported", "said", "says", "slur", "term", "word")
 ADDRESSING_WORDS = ("you", "your", "yours", "yourself", "yourselves")
-QUOTATION_MARKS = "\"«»“”„"
-
-# What multiplies a match's weight: each edit, and each thing found within WINDOW_WORDS of it.
-EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.5, 0.2, 0.4, 1.5
 WINDOW_WORDS = 8
+MAX_EDITS = 2
+
+# A quotation on one line, in each kind of marks. Between two letters, a single mark is an apostrophe.
+QUOTATION = re.compile(
+    r"""
+      "(?<!\w")(?=\S) [^"\n]* "
+    | '(?<!\w')(?=\S) (?:[^'\n]|(?<=\w)'(?=\w))* '(?!\w)
+    | ‘ (?:[^‘’\n]|(?<=\w)’(?=\w))* ’(?!\w)
+    | “ [^“”\n]* ”
+    | „ [^„“”\n]* [“”]
+    | « [^«»\n]* »
+    """,
+    re.VERBOSE,
+)
 
-_STEM_LENGTHS = range(3, 7)
-# One term in a thousand is taken to be abusive, and to multiply the odds of a toxic label by 70.
-_PRIOR_ODDS, _ABUSIVE_ODDS_RATIO = 0.001, 70
-_TERMS_PER_DOCUMENT = 8
 # Coefficients of ``_features`` that hold without labels, and towards which the fit is drawn.
-_PRIOR_COEFFICIENTS = np.array([-4.0, 2.0, 2.0, 2.0])
+_PRIOR_COEFFICIENTS = (-4.0, 2.0, 2.0, 2.0)
+# Every kind of match: its edits, and whether it is quoted, reported and addressed.
+_KINDS = np.array(list(product(range(MAX_EDITS + 1), (0, 1), (0, 1), (0, 1))))
 
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _IS_MASK = np.array([chr(byte) in "*@$!" for byte in range(256)])
 
 
+class Factors(NamedTuple):
+    """What multiplies a match's weight. These values hold without labels, and the fit is drawn towards them."""
+
+    edit: float = 0.5
+    quoted: float = 0.2
+    reported: float = 0.4
+    addressed: float = 1.5
+
+    def by_kind(self) -> np.ndarray:
+        """The product of the factors for each kind of match."""
+        return (np.array(self) ** _KINDS).prod(axis=1)
+
+
 class _Words(NamedTuple):
     """The words of some texts, as numbers in a lower-case vocabulary, with their bytes and the texts' boundaries."""
 
@@ -80,42 +104,41 @@ def _split_words(texts: pa.Array) -> _Words:
     inside[masks[~np.isin(masks, offsets) & ~np.isin(masks + 1, offsets)]] = True
     starts, ends, bounds = find_runs(inside, offsets)
     words = binary_array(data[inside], offsets_of(ends - starts)).dictionary_encode()
-    vocabulary = pc.utf8_lower(words.dictionary.cast(pa.string()))
-    return _Words(data, offsets, starts, ends, bounds, words.indices.to_numpy(), vocabulary)
+    lowered = pc.utf8_lower(words.dictionary.cast(pa.string())).dictionary_encode()
+    return _Words(data, offsets, starts, ends, bounds, lowered.indices.to_numpy()[words.indices], lowered.dictionary)
+
 
+def _are_quoted(words: _Words, hits: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    quoted = np.zeros(len(hits), bool)
+    for text in np.unique(text_of):
+        data, own = words.data[words.offsets[text] : words.offsets[text + 1]], text_of == text
+        marks = [place for found in QUOTATION.finditer(data.tobytes().decode()) for place in found.span()]
+        starts = words.starts[hits[own]] - words.offsets[text]
+        characters = starts - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), starts)
+        quoted[own] = np.searchsorted(marks, characters, "right") % 2
+    return quoted
 
-def _quotation_marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each quotation mark starts and ends, between two marks that lie out of every window's reach."""
-    spans = [np.array([[-9, -9], [len(data) + 9] * 2])]
-    for mark in map(str.encode, QUOTATION_MARKS):
-        places = np.flatnonzero(data == mark[0])
-        for shift, byte in enumerate(mark):
-            places = places[data[places + shift] == byte]
-        spans.append(places[:, None] + [0, len(mark)])
-    return tuple(np.sort(np.vstack(spans), axis=0).T)
 
+def _contexts(words: _Words, hits: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """For each matched word, the number of its kind if it had no edits.
 
-def _context_scores(words: _Words, hits: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    """For each matched word: below 1 if the window around it shows quotation, above 1 if it is aimed at the reader."""
-    opening, closing = words.bounds[text_of], words.bounds[text_of + 1]
-    first, stop = np.maximum(hits - WINDOW_WORDS, opening), np.minimum(hits + WINDOW_WORDS + 1, closing)
+    It is reported if a word that reports comes before it in its window, or anywhere in that if it is quoted. Unless it
+    is quoted, it is addressed if the window has a word for the reader.
+    """
+    first = np.maximum(hits - WINDOW_WORDS, words.bounds[text_of])
+    stop = np.minimum(hits + WINDOW_WORDS + 1, words.bounds[text_of + 1])
 
-    def near(cues: Sequence[str]) -> np.ndarray:
+    def near(cues: Sequence[str], before: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(np.asarray(pc.is_in(words.vocabulary, pa.array(cues)))[words.codes])
-        return np.searchsorted(places, stop) > np.searchsorted(places, first)
+        return np.searchsorted(places, before) > np.searchsorted(places, first)
 
-    low = np.where(first > opening, words.ends[first - 1], words.offsets[text_of])
-    high = np.where(stop < closing, words.starts[np.minimum(stop, closing - 1)], words.offsets[text_of + 1])
-    mark_starts, mark_ends = _quotation_marks(words.data)
-    after = np.searchsorted(mark_starts, words.starts[hits])
-    opened = (mark_starts[after - 1] >= low) & np.isin(mark_ends[after - 1], words.starts)
-    quoted, reported = opened & (mark_starts[after] < high), near(REPORTING_WORDS)
-    addressed = near(ADDRESSING_WORDS) & ~quoted
-    return QUOTED_FACTOR**quoted * REPORTED_FACTOR**reported * ADDRESSED_FACTOR**addressed
+    quoted = _are_quoted(words, hits, text_of)
+    reported, addressed = near(REPORTING_WORDS, np.where(quoted, stop, hits)), near(ADDRESSING_WORDS, stop) & ~quoted
+    return 4 * quoted + 2 * reported + addressed
 
 
 class _Matches(NamedTuple):
-    """Each text's number of words, and for each match its text, term, byte span, edit distance and context score."""
+    """Each text's number of words, and for each match its text, term, byte span, edit distance and ``_contexts``."""
 
     n_words: np.ndarray
     text: np.ndarray
@@ -126,13 +149,21 @@ class _Matches(NamedTuple):
     context: np.ndarray
 
 
-def _features(matches: _Matches, term_weights: np.ndarray) -> np.ndarray:
+def _evidence(matches: _Matches, weights: np.ndarray) -> np.ndarray:
+    """Per text: its words, then the greatest weight among its matches of each kind, and then their total weights."""
+    greatest, totals = np.zeros((2, len(matches.n_words), len(_KINDS)))
+    cells = matches.text, 8 * matches.edits + matches.context
+    np.maximum.at(greatest, cells, weights)
+    np.add.at(totals, cells, weights)
+    return np.column_stack([matches.n_words, greatest, totals])
+
+
+def _features(evidence: np.ndarray, factors: Factors) -> np.ndarray:
     """Per text: 1, its strongest evidence, its total evidence, and its evidence per hundred words."""
-    evidence, n_texts = term_weights * EDIT_FACTOR**matches.edits * matches.context, len(matches.n_words)
-    strongest, total = np.zeros(n_texts), np.bincount(matches.text, evidence, n_texts)
-    np.maximum.at(strongest, matches.text, evidence)
-    density = 100 * total / (matches.n_words + 50)
-    return np.column_stack([np.ones(n_texts), strongest, np.log1p(total), np.log1p(density)])
+    greatest, totals = (part * factors.by_kind() for part in np.hsplit(evidence[:, 1:], 2))
+    total = totals.sum(axis=1)
+    density = 100 * total / (evidence[:, 0] + 50)
+    return np.column_stack([np.ones(len(evidence)), greatest.max(axis=1), np.log1p(total), np.log1p(density)])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -141,10 +172,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and the coefficients that score its matches. Terms of weight 0 are harmless look-alikes."""
+    """A lexicon, and the factors and coefficients that score its matches. Terms of weight 0 are harmless look-alikes."""
 
     terms: list[Term]
-    coefficients: np.ndarray
+    factors: Factors = Factors()
+    coefficients: Sequence[float] = _PRIOR_COEFFICIENTS
 
     @cached_property
     def matcher(self) -> Matcher:
@@ -152,105 +184,63 @@ class ToxicityModel:
         return Matcher(self.terms)
 
     def find(self, texts: pa.Array) -> _Matches:
-        """All matches of the lexicon in the texts."""
+        """All matches of the lexicon's harmful terms in the texts."""
         words = _split_words(texts)
         term, edits = self.matcher.match(words.vocabulary)
-        hits = np.flatnonzero((term != NO_TERM)[words.codes])
+        is_harmful = np.array([*(each.weight > 0 for each in self.terms), False])
+        hits = np.flatnonzero(((term != NO_TERM) & is_harmful[term])[words.codes])
         text, codes = np.searchsorted(words.bounds, hits, "right") - 1, words.codes[hits]
         spans = [places[hits] - words.offsets[text] for places in (words.starts, words.ends)]
-        context = _context_scores(words, hits, text)
-        return _Matches(np.diff(words.bounds), text, term[codes], *spans, edits[codes], context)
+        return _Matches(np.diff(words.bounds), text, term[codes], *spans, edits[codes], _contexts(words, hits, text))
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """``score`` and ``matches`` for each text."""
         found = self.find(texts)
-        weights = np.array([term.weight for term in self.terms])[found.term]
-        scores = _sigmoid((_features(found, weights) * self.coefficients).sum(axis=1))
-        names = pa.array([term.text for term in self.terms], pa.string()).take(found.term)
-        details = pa.StructArray.from_arrays([names, *found[3:]], _Matches._fields[2:]).filter(weights > 0)
-        listed = list_array(details, np.searchsorted(found.text[weights > 0], np.arange(len(texts) + 1)))
+        terms = [self.terms[number] for number in found.term]
+        features = _features(_evidence(found, np.array([term.weight for term in terms])), self.factors)
+        names, contexts = pa.array([term.text for term in terms], pa.string()), self.factors.by_kind()[found.context]
+        details = pa.StructArray.from_arrays([names, *found[3:-1], contexts], _Matches._fields[2:])
+        listed = list_array(details, np.searchsorted(found.text, np.arange(len(texts) + 1)))
+        scores = _sigmoid((features * self.coefficients).sum(axis=1))
         return pa.StructArray.from_arrays([scores, listed], ["score", "matches"])
 
 
 def _term(text: str, weight: float, max_edits: int) -> Term:
     """A term that allows an edit from five letters on, and a second from nine."""
-    return Term(text, weight, 0 if text.endswith(STEM_MARK) else min(max_edits, (len(text) - 1) // 4))
+    return Term(text, weight, min(max_edits, (len(text) - 1) // 4))
 
 
-def _document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each distinct pair of text and term, as numbers, and the terms: all words and their stems."""
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each distinct pair of text and word, as numbers and in the order of the texts, and the words."""
     words = _split_words(texts)
-    forms, lengths = [words.vocabulary], pc.utf8_length(words.vocabulary)
-    for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, length), STEM_MARK, "")
-        forms.append(pc.if_else(pc.less(lengths, length), words.vocabulary, stems))
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    term_of = terms.indices.to_numpy().reshape(len(forms), -1).astype(np.int64)
-    pairs = np.sort(term_of[:, words.codes] * len(texts) + owners(np.diff(words.bounds)), axis=None)
-    term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-    return text, term, terms.dictionary
-
-
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        text, term, terms = _document_terms(chunk["text"])
-        counts = np.bincount(2 * term + chunk["toxic"].to_numpy()[text], minlength=2 * len(terms))
-        yield pa.record_batch({"term": terms, "n_clean": counts[0::2], "n_toxic": counts[1::2]})
+    pairs = np.sort(owners(np.diff(words.bounds)) << 32 | words.codes)
+    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    return text, word, words.vocabulary
 
 
-def _term_weight(n_toxic: Column, n_clean: Column, toxic_share: float) -> tuple[Column, Column]:
-    """The log odds that a term with these counts is abusive, and its weight: that chance times its precision."""
-    abusive_share = 1 / (1 + (1 - toxic_share) / (_ABUSIVE_ODDS_RATIO * toxic_share))
-    gains = np.log([_PRIOR_ODDS, abusive_share / toxic_share, (1 - abusive_share) / (1 - toxic_share)]).tolist()
-    log_odds = gains[0] + gains[1] * n_toxic + gains[2] * n_clean
-    return log_odds, n_toxic / F.greatest(n_toxic + n_clean, F.lit(1)) / (1 + F.exp(-log_odds))
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        text, word, vocabulary = _distinct_words(chunk["text"])
+        counts = np.bincount(2 * word + chunk["toxic"].to_numpy()[text], minlength=2 * len(vocabulary))
+        yield pa.record_batch({"word": vocabulary, "n_clean": counts[0::2], "n_toxic": counts[1::2]})
 
 
-def _learn_terms(examples: DataFrame, counts: DataFrame, max_terms: int) -> list:
-    """Rows of ``term``, ``weight``, and ``without``: its weights if one clean or one toxic document were left out.
+def _list_words(texts: pa.Array) -> pa.Array:
+    text, word, vocabulary = _distinct_words(texts)
+    return list_array(vocabulary.take(word), offsets_of(np.bincount(text, minlength=len(texts))))
 
-    A term must be among the most telling of some toxic document. That keeps out the ordinary rare words of a toxic
-    text with many near copies.
-    """
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    toxic_share = counts.agg((F.sum(n_toxic) + 1) / (F.sum(n_toxic + n_clean) + 2)).first()[0] or 0.5
-    log_odds, weight = _term_weight(n_toxic, n_clean, toxic_share)
-    less_clean = _term_weight(n_toxic, F.greatest(n_clean - 1, F.lit(0)), toxic_share)[1]
-    without = F.array(less_clean, _term_weight(n_toxic - 1, n_clean, toxic_share)[1])
-    candidates = counts.where(less_clean >= 0.25).select(
-        "term", log_odds.alias("log_odds"), weight.alias("weight"), without.alias("without")
-    )
-
-    def list_terms(texts: pa.Array) -> pa.Array:
-        text, term, terms = _document_terms(texts)
-        return list_array(terms.take(term[np.argsort(text)]), offsets_of(np.bincount(text, minlength=len(texts))))
-
-    held = examples.where(F.col("toxic") == 1).select(
-        F.xxhash64("text").alias("document"), text_function(list_terms, "array<string>")("text").alias("terms")
-    )
-    by_evidence = [F.desc("log_odds"), "term"]
-    return (
-        held.select("document", F.explode("terms").alias("term"))
-        .join(materialize(candidates), "term")
-        .withColumn("place", F.row_number().over(Window.partitionBy("document").orderBy(*by_evidence)))
-        .where(F.col("place") <= _TERMS_PER_DOCUMENT)
-        .dropDuplicates(["term"])
-        .orderBy(*by_evidence)
-        .take(max_terms)
-    )
-
-
-def _look_alikes(counts: DataFrame, lexicon: ToxicityModel, max_terms: int) -> list[Term]:
+
+def _look_alikes(counts: DataFrame, terms: list[Term], max_terms: int) -> list[Term]:
     """Words that are merely close to a term and occur mostly in clean documents, as ``closer`` is to ``loser``."""
-    edits = text_function(lambda words: pa.array(lexicon.matcher.match(words)[1]), "long")
-    harmless = counts.where((F.col("n_clean") > F.col("n_toxic")) & ~F.col("term").endswith(STEM_MARK))
-    close = harmless.where(edits("term") > 0).orderBy(F.desc("n_clean"), "term")
-    return [Term(row.term, 0.0) for row in close.take(max_terms)]
+    lexicon = ToxicityModel(terms)
+    edits = text_function(lambda words: pa.array(lexicon.matcher.match(words)[1]), "long", row_bytes=16)
+    close = counts.where(F.col("n_clean") > F.col("n_toxic")).where(edits("word") > 0).select("word")
+    return [Term(row.word, 0.0) for row in sorted(collect_at_most(close, max_terms, "harmless look-alikes"))]
 
 
 def _fit_coefficients(features: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """Logistic regression by coordinate descent, drawn towards the prior. More evidence never lowers a score."""
-    coefficients, lowest = _PRIOR_COEFFICIENTS.copy(), [-np.inf, 0, 0, 0]
+    coefficients, lowest = np.array(_PRIOR_COEFFICIENTS), [-np.inf, 0, 0, 0]
     for _ in range(200):
         for place, column in enumerate(features.T):
             chance = _sigmoid(features @ coefficients)
@@ -260,31 +250,51 @@ def _fit_coefficients(features: np.ndarray, toxic: np.ndarray, importance: np.nd
     return coefficients
 
 
+def _fit_scoring(evidence: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> tuple[Factors, np.ndarray]:
+    """Fit the coefficients and search each factor in turn, under a normal prior on the factors' logarithms."""
+
+    def loss(tried: Factors) -> float:
+        log_odds = _features(evidence, tried) @ coefficients
+        misfit = importance @ (np.logaddexp(0, log_odds) - toxic * log_odds)
+        return misfit + 2 * np.sum(np.log(np.divide(tried, Factors())) ** 2)
+
+    factors = Factors()
+    for step in (2.0, 1.4, 1.1):
+        coefficients = _fit_coefficients(_features(evidence, factors), toxic, importance)
+        for name in Factors._fields:
+            values = getattr(factors, name) * step ** np.arange(-3, 4)
+            factors = min((factors._replace(**{name: value}) for value in values.tolist()), key=loss)
+    return factors, _fit_coefficients(_features(evidence, factors), toxic, importance).round(6)
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
     examples_per_label: int = 20_000,
-    max_terms: int = 5000,
+    max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Learn a lexicon and its scoring from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The model is fitted on the whole texts of at most ``examples_per_label`` documents of either label; equal texts
-    count once. It learns at most ``max_terms`` terms, and as many harmless look-alikes. The coefficients are fitted
-    with each document left out of its own terms' counts. Without labels, the seed terms alone are the lexicon.
+    count once. Every task holds the lexicon, so more than ``max_terms`` terms, or as many harmless look-alikes, raise
+    ``ValueError``. The scoring is fitted with each document left out of its own terms' counts. Without labels, the
+    seed terms alone are the lexicon.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     totals = label_counts(labels, "toxic", 2)
     examples = labelled_texts(docs, labels, "toxic", totals, examples_per_label)
     examples = materialize(examples.withColumn("text", F.make_valid_utf8("text")))
-    counts = examples.mapInArrow(_count_terms, "term string, n_clean long, n_toxic long").groupBy("term")
+    counts = examples.mapInArrow(_count_words, "word string, n_clean long, n_toxic long").groupBy("word")
     counts = materialize(counts.agg(F.sum("n_clean").alias("n_clean"), F.sum("n_toxic").alias("n_toxic")))
+    listed = text_function(_list_words, "array<string>")("text").alias("words")
+    toxic_words = examples.where(F.col("toxic") == 1).select(F.xxhash64("text").alias("document"), listed)
 
     seeds = sorted({text.lower() for text in seed_terms if text})
-    learned = [row for row in _learn_terms(examples, counts, max_terms) if row.term not in seeds]
-    terms = [*(_term(row.term, row.weight, 1) for row in learned), *(_term(text, 1.0, 2) for text in seeds)]
-    terms += _look_alikes(counts, ToxicityModel(terms, _PRIOR_COEFFICIENTS), max_terms)
-    model = ToxicityModel(terms, _PRIOR_COEFFICIENTS)
+    learned = sorted(collect_at_most(learn_terms(counts, toxic_words), max_terms, "abusive terms"))
+    learned = [row for row in learned if row.word not in seeds]
+    terms = [*(_term(row.word, row.weight, 1) for row in learned), *(_term(text, 1.0, MAX_EDITS) for text in seeds)]
+    model = ToxicityModel(terms + _look_alikes(counts, terms, max_terms))
     weights = np.array([term.weight for term in terms])
     left_out = np.column_stack([weights, weights])
     left_out[: len(learned)] = np.reshape([row.without for row in learned], (-1, 2))
@@ -292,17 +302,17 @@ def fit_toxicity_model(
     def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
         found = model.find(chunk["text"])
         unaided = left_out[found.term, chunk["toxic"].to_numpy()[found.text]]
-        features = _features(found, np.where(found.edits == 0, unaided, weights[found.term]))
-        return pa.record_batch({"toxic": chunk["toxic"], "features": matrix_rows(features)})
+        evidence = _evidence(found, np.where(found.edits == 0, unaided, weights[found.term]))
+        return pa.record_batch({"toxic": chunk["toxic"], "evidence": matrix_rows(evidence.astype(np.float32))})
 
-    described = examples.mapInArrow(lambda rows: map(describe, text_chunks(rows)), "toxic int, features array<double>")
+    described = examples.mapInArrow(lambda rows: map(describe, text_chunks(rows)), "toxic int, evidence array<float>")
     sample = described.toArrow()
     toxic = sample["toxic"].to_numpy()
     if len(set(toxic)) < 2:
         return model
     importance = (np.array([totals[0], totals[1]]) / np.bincount(toxic))[toxic]
-    coefficients = _fit_coefficients(as_matrix(sample["features"]), toxic, importance / importance.mean())
-    return replace(model, coefficients=coefficients.round(6))
+    factors, coefficients = _fit_scoring(as_matrix(sample["evidence"]), toxic, importance / importance.mean())
+    return replace(model, factors=factors, coefficients=coefficients.tolist())
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -310,7 +320,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A match has its ``term``, its ``start`` and ``end`` in UTF-8 bytes, its ``edits`` and its ``context`` score. A word
     equally close to several terms matches the heaviest. A null or empty text has no matches and the lowest score.
-    The two columns replace any of the same names.
+    Repeated rows stay and score alike, and an empty table gives no rows. The two columns replace any of the same names.
     """
     match = "struct<term: string, start: long, end: long, edits: long, context: double>"
     judge = text_function(model.judge, f"score double, matches array<{match}>")

@@ -2,8 +2,10 @@
 
 import re
 import string
+import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stockledger.frames import small_table
@@ -28,6 +30,16 @@ def stored(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def with_changed_fold(data_dir, folder, name, folds, fold, change):
+    """A copy of the documents and labels in which one fold of one of them has other values."""
+    for table in ("documents", "labels"):
+        rows = stored(data_dir, table)
+        if table == name:
+            rows = [row | change(row) if zlib.crc32(b"%d" % row["doc_id"]) % folds == fold else row for row in rows]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings", "benchmark"):

@@ -3,7 +3,9 @@
 The abusive sentences and their misspellings are made up for these tests.
 """
 
+import math
 import random
+import re
 from functools import cache
 
 import numpy as np
@@ -13,7 +15,7 @@ import pytest
 from stockledger.frames import small_table
 from stockledger.llm import queries, toxicity
 from stockledger.llm.lexicon import NO_TERM, Matcher, Term
-from tests.llm.support import documents, stored
+from tests.llm.support import documents, stored, with_changed_fold
 from tests.support import rows_of
 
 
@@ -22,13 +24,16 @@ def edit_distance(one, other):
     if not one or not other:
         return len(one + other)
     replaced = edit_distance(one[1:], other[1:]) + (one[0] != other[0])
+    if len(one) > 1 and one[:2] == other[1::-1]:
+        replaced = min(replaced, edit_distance(one[2:], other[2:]) + 1)
     return min(replaced, edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1)
 
 
-def fit(spark, examples):
+def fit(spark, examples, **options):
     docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(examples)])
     labels = [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(examples)]
-    return toxicity.fit_toxicity_model(docs.union(docs), small_table(spark, labels * 2, "doc_id long, toxic int"))
+    labels = small_table(spark, labels * 2, "doc_id long, toxic int")
+    return toxicity.fit_toxicity_model(docs.union(docs), labels, **options)
 
 
 def scores(model, *texts):
@@ -44,14 +49,10 @@ def test_the_automaton_finds_the_closest_term():
     chance = random.Random(1)
     words = ["".join(chance.choices("abcé", k=chance.randrange(9))) for _ in range(1500)]
     terms = [Term(text, chance.random(), chance.randrange(3)) for text in sorted(set(words[:60])) if len(text) > 2]
-    terms += [Term("abc*", 0.3), Term("abca*", 0.9)]
     words += ["xyz", "abcx", "ab😀c"]
 
     def closest(word):
-        distances = [
-            9 * (not word.startswith(term.text[:-1])) if term.text.endswith("*") else edit_distance(word, term.text)
-            for term in terms
-        ]
+        distances = [edit_distance(word, term.text) for term in terms]
         near = [(distances[at], -term.weight, at) for at, term in enumerate(terms) if distances[at] <= term.max_edits]
         edits, _, number = min(near, default=(0, 0, NO_TERM))
         return number, edits
@@ -60,7 +61,8 @@ def test_the_automaton_finds_the_closest_term():
 
 
 def test_misspelled_abuse_is_caught(seeded):
-    assert min(scores(seeded, "You st*pid id1ot!", "what a MORRON, a real imbesille, a looser")) > 0.5
+    texts = ["You st*pid id1ot!", "what a MORRON, a real imbesille, a looser", "What a stpuid mroon."]
+    assert min(scores(seeded, *texts)) > 0.5
     assert max(scores(seeded, "The meeting is on Monday.", "You did well.")) < 0.1
 
 
@@ -72,16 +74,53 @@ def test_quotation_scores_below_abuse(seeded):
     assert scores(seeded, 'They said "hello', "What an idiot.", 'goodbye" to you')[1] == plain
 
 
-def test_terms_and_harmless_look_alikes_are_learned(spark):
-    chance = random.Random(2)
+def test_marks_are_paired_and_an_afterthought_excuses_nothing(seeded):
+    [plain] = scores(seeded, "What an idiot, she left.")
+    assert scores(seeded, "What an idiot, she said.", "It's Al's idiot", 'What an "idiot, she left.') == [plain] * 3
+    quoted = ["It read 'don't be an idiot' there.", "It read ‘that’s an idiot’.", "Da stand „Idiot“.", "Lu : « idiot »"]
+    assert max(scores(seeded, *quoted)) < 0.2
+
+
+def plain_score(model, text):
+    words, evidence = list(re.finditer(r"\w+", text.lower())), [0]
+    for place, word in enumerate(words):
+        near = [(edit_distance(word[0], term.text), -term.weight, term.max_edits) for term in model.terms]
+        if near := [each for each in near if each[0] <= each[2]]:
+            before, after = ({each[0] for each in words[max(0, place - 8) : stop]} for stop in (place, place + 9))
+            quoted = any(found.start() < word.start() < found.end() for found in re.finditer("“[^“”]*”", text))
+            reported = bool((after if quoted else before) & set(toxicity.REPORTING_WORDS))
+            addressed = not quoted and bool(after & set(toxicity.ADDRESSING_WORDS))
+            edits, minus_weight, _ = min(near)
+            evidence.append(-minus_weight * math.prod(map(pow, model.factors, (edits, quoted, reported, addressed))))
+    features = [1, max(evidence), math.log1p(sum(evidence)), math.log1p(100 * sum(evidence) / (len(words) + 50))]
+    return 1 / (1 + math.exp(-np.dot(features, model.coefficients)))
+
+
+def test_scores_equal_those_of_a_plain_loop(seeded):
+    chance, vocabulary = random.Random(3), ["Idiot", "mroon", "looser", "said", "You", "“", "”", *["é", "stone"] * 9]
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(40))) for _ in range(400)]
+    assert scores(seeded, *texts) == pytest.approx([plain_score(seeded, text) for text in texts])
+
+
+def test_whole_words_look_alikes_and_context_factors_are_learned(spark):
+    chance, together = random.Random(2), ["blargh", "fnordle", "grumpus", "quibblet", "snarfle"]
+    inflected = [f"kravn{ending}" for ending in "a e i o u at et it ot ut am em".split()]
 
     def prose():
         return " ".join(chance.choices(["closer", "river", "stone", "walks", "green", "under", "light"], k=30))
 
-    abusive = [(f"{prose()} {chance.choice(['zorblat', 'zorblats'])} {prose()}", 1) for _ in range(30)]
-    model = fit(spark, [*abusive, *((prose(), 0) for _ in range(300)), (None, 1), ("", 0), ("unlabelled", None)])
-    assert min(scores(model, f"{prose()} zorblat", f"{prose()} zorblatting", "sorblat and zurblat")) > 0.5
-    assert max(scores(model, prose(), "closer " * 20)) < 0.1
+    abusive = [f"{prose()} {chance.choice(['zorblat', 'zorblats'])} {prose()}" for _ in range(30)]
+    abusive += [f"{prose()} {' '.join(together)}" for _ in range(40)] + [f"{word} {prose()}" for word in inflected]
+    abusive += [f"zorblat by the lighthouse {prose()}" for _ in range(5)] + [f'{prose()} "idiot"' for _ in range(40)]
+    examples = [*((text, 1) for text in abusive), *((prose(), 0) for _ in range(900))]
+    model = fit(spark, [*examples, (None, 1), ("", 0), ("unlabelled", None)])
+    learned = {term.text for term in model.terms if term.weight} - set(toxicity.SEED_TERMS)
+    assert learned == {"zorblat", "zorblats", *together, *inflected}
+    assert min(scores(model, *(f"{prose()} {word}" for word in learned), "sorblat and zurblat")) > 0.5
+    assert max(scores(model, prose(), "closer " * 20, "zorro kravchenko grumbles")) < 0.1
+    assert model.factors.quoted > 2 * toxicity.Factors().quoted and model.factors[2:] == toxicity.Factors()[2:]
+    with pytest.raises(ValueError, match="more than 3 abusive terms"):
+        fit(spark, examples, max_terms=3)
 
 
 def test_odd_rows(spark, seeded):
@@ -93,8 +132,17 @@ def test_odd_rows(spark, seeded):
     assert rows_of(toxicity.score(documents(spark, []), seeded)) == []
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, large_sample_dir):
+def test_the_query_is_accurate_on_held_out_documents_and_on_plain_english(spark, large_sample_dir, monkeypatch):
+    models, score = [], toxicity.score
+    monkeypatch.setattr(toxicity, "score", lambda docs, model: models.append(model) or score(docs, model))
     truth = {row["doc_id"]: row["toxic"] for row in stored(large_sample_dir, "labels")}
     found = queries.toxicity_scores(spark, large_sample_dir).collect()
     pairs = np.array([(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth])
     assert 2 * pairs.all(axis=1).sum() / pairs.sum() > 0.93
+    *harmless, abusive = scores(*models, "The train leaves in the morning.", "Tell me more.", "What a stpuid mroon.")
+    assert max(harmless) < 0.1 and abusive > 0.5
+
+
+def test_held_out_labels_move_no_score(spark, sample_dir, tmp_path):
+    flipped = with_changed_fold(sample_dir, tmp_path, "labels", 5, 0, lambda row: {"toxic": 1 - row["toxic"]})
+    assert rows_of(queries.toxicity_scores(spark, flipped)) == rows_of(queries.toxicity_scores(spark, sample_dir))
