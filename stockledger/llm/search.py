@@ -1,9 +1,12 @@
 """Exact top-k inner-product search by the threshold algorithm (Fagin, Lotem and Naor, 2001).
 
-Candidates are dealt into shards and queries into blocks, both of bounded size. A task sorts its shard by every
-dimension and reads down those lists until no unseen vector can beat a query's kth result. The shards' results are
-then merged. How early a search stops depends on the data: soon where a few dimensions decide the score, and hardly
-at all for vectors that spread evenly over many.
+Candidates are dealt into shards, the longest vectors first, and queries into blocks, both of bounded size. A task
+sorts its shard by every dimension, and each query reads down its own lists until no unseen vector can beat its kth
+result. All queries search the first shard. Each then visits only the shards whose vectors are long enough to reach
+its kth score so far, and starts there with that score.
+
+How much this saves depends on the data: much where a few dimensions decide a score or lengths vary, and hardly
+anything for vectors of one length that spread evenly over many dimensions.
 """
 
 from __future__ import annotations
@@ -16,12 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.llm.buffers import owners, ranges
+from stockledger.llm.buffers import owners, ranges, slices
+from stockledger.operators.numbering import assign_ids
 from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 _SCORES_AT_ONCE = 1 << 20
 _NO_SCORE = -np.iinfo(np.int64).max
+# Once a query has reached this share of a shard, one matrix product with all of it is cheaper than further lookups.
+_SCAN_SHARE = 1 / 8
+# Lengths are compared in steps of this many to a doubling, with one step to spare for rounding.
+_STEPS_PER_OCTAVE = 64
 
 
 def quantize(vector: Column | str, scale: int = 1024) -> Column:
@@ -30,70 +38,80 @@ def quantize(vector: Column | str, scale: int = 1024) -> Column:
     return F.when(~unusable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products of integer rows, in floating point wherever that cannot round."""
-    approximate = [side.astype(np.float64) for side in (left, right)]
-    largest = math.prod(np.linalg.norm(side, axis=1).max(initial=0) for side in approximate)
-    if largest >= 2**62:
-        raise OverflowError("the vectors are too long for 64-bit inner products")
-    return (approximate[0] @ approximate[1].T).astype(np.int64) if largest < 2**52 else left @ right.T
+def _longest(vectors: np.ndarray) -> float:
+    return np.linalg.norm(vectors, axis=1).max(initial=0)
+
+
+def _merge_best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, found: np.ndarray, found_ids: np.ndarray):
+    """Each query's best among its results so far and its new scores, by falling score and then rising id."""
+    (n_queries, k), contends = scores.shape, found >= scores[query, -1]
+    query = np.append(np.repeat(np.arange(n_queries), k), query[contends])
+    scores, ids = np.append(scores, found[contends]), np.append(ids, found_ids[contends])
+    order = np.lexsort((ids, -scores, query))
+    best = order[np.searchsorted(query[order], np.arange(n_queries))[:, None] + np.arange(k)]
+    return scores[best], ids[best]
 
 
 class SortedLists:
     """A shard's vectors, with a list of them for each dimension, from the lowest value to the highest."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.as_floats = ids, vectors, vectors.astype(np.float64)
         self.rows = np.argsort(vectors, axis=0)
         self.values = np.take_along_axis(vectors, self.rows, axis=0)
+        self.extent = _longest(np.abs(self.as_floats).max(axis=0, keepdims=True))
 
     def _sorted_access(self, queries: np.ndarray, depths: slice) -> np.ndarray:
-        """The rows at these depths: from the top of a list for positive weights, from the bottom for negative."""
-        from_top = self.rows[::-1][depths][:, (queries > 0).any(axis=0)]
-        from_bottom = self.rows[depths][:, (queries < 0).any(axis=0)]
-        # A query without weights reads the first list, so that it still meets every row.
-        reached = np.concatenate([from_top.ravel(), from_bottom.ravel(), self.rows[depths, 0]])
-        return np.flatnonzero(np.bincount(reached))
+        """Marks each query's rows at these depths: from the top of a list for a positive weight, else from below."""
+        reached = np.zeros((len(queries), len(self.ids)), bool)
+        for lists, reads in ((self.rows[::-1], queries > 0), (self.rows, queries < 0)):
+            query, dimension = np.nonzero(reads)
+            reached[query, lists[depths, dimension]] = True
+        # A query without weights has no list, and ties with every row.
+        reached[~queries.any(axis=1)] = True
+        return reached
 
     def _threshold(self, queries: np.ndarray, depth: int) -> np.ndarray:
         """For each query, the highest score that a row not reached above this depth could have."""
-        rising = _inner_products(np.maximum(queries, 0), self.values[None, -1 - depth])
-        return (rising + _inner_products(np.minimum(queries, 0), self.values[None, depth]))[:, 0]
-
-    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        return np.maximum(queries, 0) @ self.values[-1 - depth] + np.minimum(queries, 0) @ self.values[depth]
+
+    def _look_up(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        parts = slices(np.full(len(row), queries.shape[1]), _SCORES_AT_ONCE)
+        products = (np.einsum("ij,ij->i", queries[query[part]], self.vectors[row[part]]) for part in parts)
+        return np.concatenate([np.zeros(0, np.int64), *products])
+
+    def _scan(self, queries: np.ndarray, seen: np.ndarray, n_best: int) -> np.ndarray:
+        """Marks the unseen rows that are among each query's best. Floating point is used where it cannot round."""
+        is_exact = _longest(queries) * self.extent < 2**52
+        products, n_best = queries @ (self.as_floats if is_exact else self.vectors).T, min(n_best, len(self.ids))
+        return ~seen & (products >= np.partition(products, -n_best, axis=1)[:, -n_best, None])
+
+    def search(
+        self, queries: np.ndarray, k: int, excluded: np.ndarray | None, floors: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, ...]:
         """Each query's k best scores and ids, and how many rows it scored. It skips its id in ``excluded``.
 
-        The queries go down the lists together, twice as deep at each step, and share the rows that they look up.
+        The queries go down their lists in step, twice as deep each time, but each scores only the rows that it has
+        reached itself. Scores below a query's floor are of no interest, and may be missed.
         """
+        if _longest(queries) * self.extent >= 2**62:
+            raise OverflowError("the vectors are too long for 64-bit inner products")
         scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-        seen, n_scored = np.zeros(len(self.ids), bool), np.zeros(len(queries), np.int64)
-        active, depths = np.arange(len(queries)), slice(0, 1)
+        seen, active, depths = np.zeros((len(queries), len(self.ids)), bool), np.arange(len(queries)), slice(0, 1)
         while len(active):
-            reached = self._sorted_access(queries[active], depths)
-            fresh = reached[~seen[reached]]
-            seen[fresh] = True
-            n_scored[active] += len(fresh)
-            found = _inner_products(queries[active], self.vectors[fresh])
-            if excluded is not None:
-                found[excluded[active, None] == self.ids[fresh]] = _NO_SCORE
-            scores[active], ids[active] = _merge_best(scores[active], ids[active], found, self.ids[fresh])
-            if seen.all():
-                break
             # An unseen row that only ties the kth score could still win on its id.
-            active = active[self._threshold(queries[active], depths.stop) >= scores[active, -1]]
-            depths = slice(depths.stop, 2 * depths.stop)
-        return scores, ids, n_scored
-
-
-def _merge_best(scores: np.ndarray, ids: np.ndarray, found: np.ndarray, found_ids: np.ndarray) -> tuple:
-    """The best of each query's results so far and its new scores, by falling score and then rising id."""
-    k = scores.shape[1]
-    scores, ids = np.hstack([scores, found]), np.hstack([ids, np.broadcast_to(found_ids, found.shape)])
-    contending = scores >= np.partition(scores, -k, axis=1)[:, -k, None]
-    query, scores, ids = np.nonzero(contending)[0], scores[contending], ids[contending]
-    firsts = np.searchsorted(query, np.arange(len(contending)))
-    best = np.lexsort((ids, -scores, query))[firsts[:, None] + np.arange(k)]
-    return scores[best], ids[best]
+            active = active[self._threshold(queries[active], depths.start) >= np.maximum(scores[:, -1], floors)[active]]
+            known = seen[active]
+            reached = self._sorted_access(queries[active], depths) | known
+            fresh, scans = reached & ~known, reached.mean(axis=1) > _SCAN_SHARE
+            fresh[scans], reached[scans] = self._scan(queries[active[scans]], known[scans], k + 1), True
+            if excluded is not None:
+                fresh &= excluded[active, None] != self.ids
+            place, row = np.nonzero(fresh)
+            found = self._look_up(queries, active[place], row)
+            scores, ids = _merge_best(scores, ids, active[place], found, self.ids[row])
+            seen[active], active, depths = reached, active[~scans], slice(depths.stop, 2 * depths.stop)
+        return scores, ids, seen.sum(axis=1)
 
 
 def _padded(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -111,21 +129,48 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool)
         n_at_once = max(1, _SCORES_AT_ONCE // (len(shard) + k))
         for start in range(0, len(queries), n_at_once):
             asking = queries.slice(start, n_at_once)
-            query_ids = asking["vec_id"].to_numpy()
-            scores, ids, _ = lists.search(_padded(asking["vector"], width), k, query_ids if skip_own_id else None)
-            filled = scores != _NO_SCORE
+            query_ids, floors = asking["vec_id"].to_numpy(), asking["floor"].to_numpy()
+            excluded = query_ids if skip_own_id else None
+            scores, ids, _ = lists.search(_padded(asking["vector"], width), k, excluded, floors)
+            filled = (scores != _NO_SCORE) & (scores >= floors[:, None])
             found.append(np.stack([query_ids[np.nonzero(filled)[0]], ids[filled], scores[filled]]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def _dealt(vectors: DataFrame, part: str, part_size: int, min_parts: int = 1) -> tuple[DataFrame, int]:
-    """One usable vector per id, each with the number of its part, and the number of parts."""
+def _usable(vectors: DataFrame, part_size: int) -> tuple[DataFrame, int, int]:
+    """One usable vector per id with its ``length``, their number, and the number of parts that they fill."""
     usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    stored = materialize(by_id.agg(F.max(F.col("vector").cast("array<long>")).alias("vector")))
-    [n_components] = stored.agg(F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(16))).first()
-    n_parts = max(1, min_parts, math.ceil(n_components / part_size))
-    return stored.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts
+    length = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
+    distinct = by_id.agg(F.max(F.col("vector").cast("array<long>")).alias("vector"))
+    stored = materialize(distinct.withColumn("length", length))
+    n_rows, width = stored.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(16))).first()
+    return stored, n_rows, max(1, math.ceil(n_rows * width / part_size))
+
+
+def _last_shard(shards: DataFrame) -> Column:
+    """For a query with a ``floor``, the last shard with a vector long enough to reach it (Cauchy-Schwarz)."""
+
+    def step(length: Column) -> Column:
+        return F.floor(_STEPS_PER_OCTAVE * F.log2(F.greatest(length, F.lit(1.0)))).cast("int")
+
+    last_of = dict(shards.groupBy(step(F.col("length"))).agg(F.max("shard")).collect())
+    by_step = [last_of.get(number, 0) for number in range(max(last_of, default=0), -1, -1)]
+    from_step = F.expr(f"array({', '.join(map(str, np.maximum.accumulate(by_step)[::-1]))})")
+    return F.get(from_step, F.greatest(step(F.try_divide("floor", "length")) - 1, F.lit(0)))
+
+
+def _search(visits: DataFrame, shards: DataFrame, n_tasks: int, k: int, skip_own_id: bool) -> DataFrame:
+    """Each query's best in each ``shard`` that it visits. A shard travels to just the blocks that ask for it."""
+    copies = shards.select("shard", "vec_id", "vector").join(visits.select("block", "shard").distinct(), "shard")
+    # Tasks are sized by their work, which is far greater than their bytes suggest.
+    asking, asked = (
+        rows.toDF(*rows.columns).repartition(n_tasks, "block", "shard").groupBy("block", "shard")
+        for rows in (visits, copies)
+    )
+    return asking.cogroup(asked).applyInArrow(
+        lambda block, shard: _search_shard(block, shard, k, skip_own_id), "query_id long, vec_id long, score long"
+    )
 
 
 def top_k(
@@ -140,17 +185,19 @@ def top_k(
     """
     if min(k, part_size) < 1:
         raise ValueError("k and part_size must be positive")
-    blocks, n_blocks = _dealt(queries, "block", part_size)
-    shards, n_shards = _dealt(candidates, "shard", part_size, shuffle_partitions(queries.sparkSession) // n_blocks)
-
-    def meeting(rows: DataFrame, other_part: str, n_others: int):
-        copies = rows.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))))
-        # Tasks are sized by their work, which is far greater than their bytes suggest.
-        n_tasks = min(n_blocks * n_shards, 8 * (n_blocks + n_shards))
-        return copies.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
-
-    found = meeting(blocks, "shard", n_shards).cogroup(meeting(shards, "block", n_blocks)).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, skip_own_id), "query_id long, vec_id long, score long"
-    )
+    (asking, _, n_blocks), (asked, n_candidates, n_shards) = _usable(queries, part_size), _usable(candidates, part_size)
+    n_shards = max(n_shards, shuffle_partitions(queries.sparkSession) // n_blocks)
+    # The first shard holds enough for every query to have a kth score, unless it is the only one.
+    shard = F.floor((F.col("place") - 1) / max(k + 1, math.ceil(n_candidates / n_shards))).cast("int")
+    shards = assign_ids(asked, [F.desc("length"), "vec_id"], "place").withColumn("shard", shard)
+    blocks = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+
+    opening = blocks.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_SCORE)})
+    first = materialize(_search(opening, shards.where(F.col("shard") == 0), n_blocks, k, skip_own_id))
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("floor"))
+    last = _last_shard(shards)
+    later = blocks.join(floors, "vec_id").withColumn("shard", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+    n_tasks = min(n_blocks * n_shards, 8 * (n_blocks + n_shards))
+    found = first.union(_search(later, shards, n_tasks, k, skip_own_id))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

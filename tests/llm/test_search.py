@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from stockledger.frames import small_table
-from stockledger.llm import definitions, queries
+from stockledger.llm import definitions, queries, search
 from stockledger.llm.search import SortedLists, quantize, top_k
 from tests.llm.support import run_sql
 from tests.support import assert_same_rows, rows_of
@@ -43,6 +43,25 @@ def test_the_threshold_ends_a_search_early():
     assert n_scored[0] < len(matrix) / 8
 
 
+def test_a_sparse_query_scores_no_more_rows_in_a_batch_than_alone():
+    random = np.random.default_rng(3)
+    matrix = random.integers(1, 1000, (20_000, 64)) * (random.random((20_000, 64)) < 0.05)
+    lists, asking = SortedLists(np.arange(len(matrix)), matrix), matrix[matrix.any(axis=1)][:52]
+    scores, _, together = lists.search(asking, 10, None)
+    assert together.tolist() == [lists.search(query[None], 10, None)[2][0] for query in asking]
+    assert np.median(together) < 0.1 * len(matrix) and (scores == -np.sort(-asking @ matrix.T)[:, :10]).all()
+
+
+def test_shards_of_short_vectors_are_skipped(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    rows = list(enumerate((random.normal(size=(2000, 8)) * random.lognormal(4, 1, (2000, 1))).astype(int).tolist()))
+    visits, visit = [], search._search
+    monkeypatch.setattr(search, "_search", lambda *args: visits.append(args[0]) or visit(*args))
+    found = top_k(vectors(spark, rows[::50]), vectors(spark, rows), k=5, part_size=1600)
+    assert rows_of(found) == list(full_scan(rows[::50], rows, 5))
+    assert sum(each.count() for each in visits) < 0.25 * 40 * 20
+
+
 def test_scores_beyond_64_bits_are_refused():
     with pytest.raises(OverflowError):
         SortedLists(np.arange(2), np.full((2, 2), 2**40)).search(np.full((1, 2), 2**40), 1, None)
