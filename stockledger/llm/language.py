@@ -6,6 +6,7 @@ that sees just two related languages spends all its weight on what tells them ap
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -21,6 +22,8 @@ from stockledger.llm.buffers import as_matrix, matrix_rows, text_function
 from stockledger.llm.profiles import profile, profiles
 from stockledger.llm.rows import label_counts, sample_per_label, with_fields
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # ISO 639-1 codes by family. Labels that are not listed form one more family together.
@@ -147,13 +150,27 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with the ``lang_pred`` of its whole ``text`` and a ``score`` from 0 to 1, without a shuffle.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    An exact tie goes to the language that sorts first. The two columns replace any of the same names.
+    An exact tie goes to the language that sorts first. Repeated rows stay and fare alike, and an empty table gives no
+    rows. The two columns replace any of the same names.
     """
     predict = text_function(model.predict, "lang_pred string, score double")
     return with_fields(docs, predict("text"), ["lang_pred", "score"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least this score. Those that are ``und`` go."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, strict: bool = True) -> DataFrame:
+    """The rows, unchanged, that have a letter and are clearly closer to one known language than to the others.
+
+    The score compares the known languages only, so it does not tell text from noise. A model that knows no language
+    can reject no text that has a letter. If there is one, that raises ``ValueError``; unless ``strict``, all of them
+    are kept instead, with a warning.
+    """
+    if not model.families:
+        lettered = docs.where(F.col("text").rlike(_LETTER))
+        if not lettered.isEmpty():
+            problem = "no language was learned, as no text has a lang; pass a model that was fitted elsewhere"
+            if strict:
+                raise ValueError(problem)
+            _log.warning("Keeping every text with a letter: %s", problem)
+        return lettered
     score = text_function(lambda texts: model.predict(texts).field("score"), "double")
     return docs.where(score("text") >= max(min_score, np.finfo(float).tiny.item()))

@@ -8,6 +8,7 @@ expected tokens and their targets. Each step is one pass over a narrow table, wh
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -104,11 +105,12 @@ class Descent:
 
 
 class Mixture(NamedTuple):
-    """Fitted rates, and a ``report`` of each domain's available, target and expected tokens."""
+    """Fitted rates, a ``report`` of each domain's tokens, and the largest ``gap`` to a target, as a share of all."""
 
     model: DomainModel
     descent: Descent
     report: DataFrame
+    gap: float
 
 
 def _expected_tokens(memberships: DataFrame, descent: Descent, n_domains: int) -> np.ndarray:
@@ -125,21 +127,29 @@ def _expected_tokens(memberships: DataFrame, descent: Descent, n_domains: int) -
     return np.reshape(memberships.mapInArrow(add_up, "totals array<double>").agg(*sums).first(), (2, n_domains))
 
 
+def _target_tokens(weights: np.ndarray, available: np.ndarray) -> np.ndarray:
+    """The available tokens, shared anew among the domains whose weight is a number."""
+    is_weighted = ~np.isnan(weights) & (available > 0)
+    if not (total := weights[is_weighted].sum()):
+        return np.where(is_weighted, 0, available)
+    return np.where(is_weighted, available[is_weighted].sum() * weights / total, available)
+
+
 def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
     weights: Mapping[str, float],
     budget: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 0.001,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` over all documents, for ``budget`` times their tokens in the given weights.
+    """Fit rates over all documents, for ``budget`` times their tokens in the given weights, up to any ``max_rate``.
 
-    Weights count in proportion among the domains that have tokens, and a domain without a weight has a target of 0.
-    If no weighted domain has tokens, as in an empty table, every rate is the budget. Each domain's squared gap is
-    divided by its tokens, which makes 1 a safe step length. The descent starts from equal rates and ends when every
-    gap is within ``tolerance`` of the total. Targets that are out of reach end it when the totals stop moving, with
-    a warning; the report shows what was reached.
+    A domain without a weight keeps its present share; only a weight of 0 removes one. The weighted domains that have
+    tokens divide the rest in proportion. If there are none, as in an empty table, every rate is the budget. Each
+    domain's squared gap is divided by its tokens, which makes 1 a safe step length. The descent starts from equal rates
+    and ends when every gap is within ``tolerance`` of the total. Targets that are out of reach end it when the totals
+    stop moving, with a warning; the mixture's ``gap`` and ``report`` show what was reached.
     """
     if min(budget, max_rate, tolerance) <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("budget, max_rate and tolerance must be positive, and weights must not be negative")
@@ -152,21 +162,21 @@ def fit_mixture(
     if n_domains:
         memberships = materialize(docs.select(text_function(measure, _MEMBERSHIP)("text").alias("of")).select("of.*"))
         available = _expected_tokens(memberships, Descent(1, 1), n_domains)[0]
-    shares = np.array([weights.get(domain, 0.0) for domain in model.domains]) * (available > 0)
     expected = ahead = min(budget, max_rate) * available
-    targets = budget * available.sum() * shares / shares.sum() if shares.any() else expected
+    targets = budget * _target_tokens(np.array([weights.get(domain, np.nan) for domain in model.domains]), available)
     allowed_gap = tolerance * targets.sum()
     while np.abs(targets - expected).max(initial=0) > allowed_gap:
         pull = np.divide(targets - ahead, available, out=np.zeros(n_domains), where=available > 0)
         descent, before = replace(descent, pulls=(*descent.pulls, pull)), expected
         expected, ahead = _expected_tokens(memberships, descent, n_domains)
         if np.abs(expected - before).max() < allowed_gap / 20 < np.abs(targets - expected).max() / 20:
-            log.warning("The target weights are out of reach with rates of at most %s", max_rate)
+            log.warning("The target weights are out of reach with rates from 0 to %s", max_rate)
             break
 
     totals = zip(model.domains, available.tolist(), targets.tolist(), expected.tolist())
     columns = "domain string, available_tokens double, target_tokens double, expected_tokens double"
-    return Mixture(model, descent, small_table(docs.sparkSession, totals, columns))
+    gap = np.abs(targets - expected).max(initial=0) / max(targets.sum(), 1)
+    return Mixture(model, descent, small_table(docs.sparkSession, totals, columns), float(gap))
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockledger.llm import language, queries
-from tests.llm.support import documents, stored
+from stockledger.llm.profiles import profiles
+from tests.llm.support import documents, stored, with_changed_fold
 from tests.support import rows_of
 
 # Made-up syllables for this test. The two Scandinavian sets differ in a single one, as do the two Iberian ones.
@@ -43,6 +45,28 @@ def test_close_languages_are_told_apart(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)
 
 
+def test_predictions_equal_those_of_plain_duels(model):
+    def winner(features, sides):
+        def leads(side):
+            duels = [(duel, weights) for duel, weights in model.machines.items() if side in duel and {*duel} <= {*sides}]
+            return [float(features @ weights) * (1 if duel[0] == side else -1) for duel, weights in duels] or [np.inf]
+
+        best = max(sides, key=lambda side: (sum(lead > 0 for lead in leads(side)), min(leads(side))))
+        return best, 1 / (1 + np.exp(-4 * min(leads(best))))
+
+    chance, syllables = random.Random(4), sorted({each for known in SYLLABLES.values() for each in known})
+    texts = pa.array([" ".join(chance.choices(syllables, k=8)) for _ in range(200)])
+    for features, found in zip(profiles(texts, 12), model.predict(texts).to_pylist()):
+        family, family_score = winner(features, model.families)
+        (lang,), score = winner(features, [(each,) for each in family])
+        assert found == {"lang_pred": lang, "score": pytest.approx(family_score * score, abs=1e-5)}
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    undecided = language.LanguageModel([("da", "no")], {(("da",), ("no",)): np.zeros(1 << 12)})
+    assert undecided.predict(pa.array(["ord"])).to_pylist() == [{"lang_pred": "da", "score": 0.5}]
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 + 3 😀", "кора", "кора", "lamo " * 20 + "корани " * 400_000]
     docs = documents(spark, enumerate(texts)).selectExpr("*", "'x' AS score", "'y' AS _record")
@@ -68,8 +92,10 @@ def test_the_machine_minimizes_its_loss():
     np.testing.assert_allclose(weights, (slack * signs) @ features, atol=1e-5)
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
+def test_the_query_is_accurate_on_held_out_documents_whose_labels_it_ignores(spark, sample_dir, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in stored(sample_dir, "documents")}
     found = queries.languages(spark, sample_dir).collect()
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and 0.2 < len(right) / len(found) < 0.3 and np.mean(right) > 0.97
+    relabelled = with_changed_fold(sample_dir, tmp_path, "documents", 4, 2, lambda row: {"lang": "xx"})
+    assert sorted(queries.languages(spark, relabelled).collect()) == sorted(found)

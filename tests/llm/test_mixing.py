@@ -49,15 +49,34 @@ def test_expected_and_drawn_tokens_meet_the_targets(corpus):
 
 def test_rates_stay_within_their_bounds_when_targets_are_out_of_reach(corpus, caplog):
     docs, model = corpus
-    mixture = mixing.fit_mixture(docs, model, {"poem": 9, "code": 1}, max_rate=2)
+    mixture = mixing.fit_mixture(docs, model, {"poem": 9, "code": 1, "news": 0}, max_rate=2)
     rates = np.array(rows_of(mixing.assign_rates(docs, mixture), "rate"))
-    assert (rates.min(), rates.max()) == (0, 2) and "out of reach" in caplog.text
+    assert (rates.min(), rates.max()) == (0, 2) and "out of reach" in caplog.text and mixture.gap > 0.5
     code, news, poem = mixture.report.orderBy("domain").collect()
     assert code.expected_tokens == pytest.approx(code.target_tokens, rel=0.05)
     assert poem.expected_tokens == pytest.approx(2 * poem.available_tokens, rel=0.05)
     assert news.expected_tokens < 0.02 * news.available_tokens
 
 
+def test_rates_held_by_their_bounds_reach_the_totals_of_a_plain_descent(corpus):
+    mixture = mixing.fit_mixture(*corpus, {"poem": 9, "code": 1, "news": 0}, max_rate=2, tolerance=1e-4)
+    rated = mixing.assign_rates(corpus[0], mixture).toArrow().to_pydict()
+    tokens, posteriors = np.array(rated["n_tokens"]), np.array(rated["posteriors"])
+    targets, rates = tokens.sum() * np.array([0.1, 0, 0.9]), np.ones(len(tokens))
+    for _ in range(3000):
+        rates = np.clip(rates + posteriors @ ((targets - tokens * rates @ posteriors) / (tokens @ posteriors)), 0, 2)
+    # Many sets of rates are best, but they all give the same totals.
+    reached, best = (tokens * each @ posteriors for each in (np.array(rated["rate"]), rates))
+    np.testing.assert_allclose(reached, best, atol=0.002 * tokens.sum())
+
+
+def test_a_domain_without_a_weight_keeps_its_share(corpus):
+    mixture = mixing.fit_mixture(*corpus, {"code": 1, "poem": 2})
+    code, news, poem = mixture.report.orderBy("domain").collect()
+    assert news.expected_tokens == pytest.approx(news.available_tokens, rel=0.002) and mixture.gap <= 0.001
+    assert poem.expected_tokens == pytest.approx(2 * code.expected_tokens, rel=0.02)
+
+
 def test_odd_rows(spark, corpus):
     texts = [None, "", "moon sigh", "moon sigh", "city vote " * 300_000]
     docs = documents(spark, [(None, text) for text in texts]).selectExpr("*", "'x' AS rate", "'y' AS row")
