@@ -16,6 +16,8 @@ from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
 _MAX_SETS_PER_BLOCK = 1000
+# A block is heavy if fewer than this many of its weight fill a comparison.
+_HEAVY_SHARE = 4
 
 
 def _close_to_leader(rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -95,3 +97,43 @@ def comparisons(members: DataFrame, block_pairs: DataFrame, block_bytes: int) ->
         .groupBy("left", "bundle")
         .agg(F.collect_list(entry).alias("sets"), (F.col("bundle") == -1).alias("with_itself"))
     )
+
+
+def split_heavy_pairs(block_pairs: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs of blocks to compare first if only connections matter, and those that may then be needless.
+
+    Pairs of two heavy blocks are what grows with the square of a large group. At first, each heavy block meets only
+    its lowest such partner, and of a clique only one piece.
+    """
+    left, right = F.col("left"), F.col("right")
+    is_heavy = (left != right) & (right["weight"] * _HEAVY_SHARE > block_bytes)
+    heavy = block_pairs.where(is_heavy)
+    spanning = heavy.groupBy("left").agg(F.min("right").alias("right"))
+    in_part = spanning.select(*(F.col(side).withField("n_pieces", F.lit(1)).alias(side) for side in ("left", "right")))
+    return block_pairs.where(~is_heavy).union(in_part), heavy.join(in_part, ["left", "right"], "anti")
+
+
+def unsettled_pairs(blocks: DataFrame, block_pairs: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``set_id`` and ``block``, and pairs of blocks, that cover all pairs of sets not yet known to share a ``root``.
+
+    Where two blocks lie mostly in the same component, each is compared with just the other's *strays*.
+    """
+    placed = blocks.join(roots, "set_id", "left").select("set_id", "block", F.coalesce("root", "set_id").alias("root"))
+    size, n_sets, n_strays = F.col("count"), F.sum("count"), F.sum("count") - F.max("count")
+    strays = (
+        F.col("block")
+        .withField("weight", F.ceil(F.col("block.weight") * n_strays / n_sets))
+        .withField("number", F.xxhash64("block.number", F.lit("strays")))
+    )
+    outline = [F.max(F.struct(size, "root"))["root"].alias("main"), F.when(n_strays > 0, strays).alias("strays")]
+    outlines = materialize(placed.groupBy("block", "root").count().groupBy("block").agg(*outline))
+    for side in ("left", "right"):
+        block_pairs = block_pairs.join(outlines.toDF(side, f"{side}_main", f"{side}_strays"), side)
+
+    def pair(heavier: str, lighter: str) -> Column:
+        return F.struct(F.col(heavier).alias("left"), F.col(lighter).alias("right"))
+
+    with_strays = F.array(pair("left", "right_strays"), pair("right", "left_strays"))
+    needed = F.when(F.col("left_main") == F.col("right_main"), with_strays).otherwise(F.array(pair("left", "right")))
+    strayed = placed.join(outlines, "block").where(F.col("root") != F.col("main")).select("set_id", "strays")
+    return blocks.select("set_id", "block").union(strayed), block_pairs.select(F.inline(needed)).dropna()

@@ -58,8 +58,7 @@ WITH RECURSIVE worded AS (
     SELECT other_id, source_id FROM reached JOIN links USING (doc_id)
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(source_id) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(source_id) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 

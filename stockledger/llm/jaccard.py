@@ -1,7 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents with equal sets are collapsed first. The pigeonhole filter then names blocks of sets that may be similar,
-and those are compared word by word.
+and those are compared word by word. Components need only enough links to span them, so for those the blocks of a large
+group are compared in two rounds, and the second skips the sets that the first has connected.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.frames import join_summary
-from stockledger.llm.blocks import comparisons
+from stockledger.frames import join_summary, stack
+from stockledger.llm.blocks import comparisons, split_heavy_pairs, unsettled_pairs
 from stockledger.llm.buffers import text_chunks
 from stockledger.llm.columns import text_hash
 from stockledger.llm.pigeonhole import candidate_blocks, shared_segments
 from stockledger.llm.rows import filter_by_keys
 from stockledger.llm.shingles import Bands, ShingleSets, overlaps
 from stockledger.operators.components import component_roots
-from stockledger.sources.scratch import materialize
+from stockledger.sources.scratch import materialize, materialize_counted
 
 _ROWS_PER_BATCH = 50_000
 
@@ -66,6 +67,10 @@ def _as_forest(links: _Links) -> list[np.ndarray]:
     return [column[n_links > 0] for column in (links.set_ids, links.set_ids[anchors], n_links)]
 
 
+def _roots(forest: DataFrame) -> DataFrame:
+    return component_roots(forest, "set_id", "anchor").toDF("set_id", "root")
+
+
 def _describe(chunk: pa.RecordBatch, width: int, bands: Bands) -> pa.RecordBatch:
     sets = ShingleSets.of(chunk["text"], width)
     return pa.record_batch(
@@ -133,7 +138,9 @@ class JaccardJoin:
         found = self._one_row_each(texts, wanted).join(wanted, "doc_id")
         return materialize(found.select(F.col("doc_id").alias("set_id"), "n_copies", "text"))
 
-    def _verified(self, block_pairs: DataFrame, report: Callable[[_Links], list], names: list[str]) -> DataFrame:
+    def _verified(
+        self, blocks: DataFrame, block_pairs: DataFrame, report: Callable[[_Links], list], names: list[str]
+    ) -> DataFrame:
         width, percent = self.width, self.percent
 
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +154,7 @@ class JaccardJoin:
             if found:
                 yield pa.record_batch(list(np.hstack(found)), names)
 
-        tasks = comparisons(self._sets.join(self._blocks, "set_id"), block_pairs, self.block_bytes)
+        tasks = comparisons(self._sets.join(blocks, "set_id"), block_pairs, self.block_bytes)
         return tasks.mapInArrow(verify, ", ".join(f"{name} long" for name in names))
 
     def membership(self) -> DataFrame:
@@ -156,25 +163,52 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``set_id < other_set_id``, with ``n_shared`` and ``n_either`` shingles."""
-        return self._verified(self._block_pairs, _as_pairs, ["set_id", "other_set_id", "n_shared", "n_either"])
+        names = ["set_id", "other_set_id", "n_shared", "n_either"]
+        return self._verified(self._blocks, self._block_pairs, _as_pairs, names)
+
+    def _forest(self, blocks: DataFrame, block_pairs: DataFrame) -> DataFrame:
+        open_pairs = block_pairs.where((F.col("left") != F.col("right")) | ~F.col("left.is_clique"))
+        return self._verified(blocks, open_pairs, _as_forest, ["set_id", "anchor", "n_links"])
 
-    def _classes(self) -> DataFrame:
-        open_pairs = self._block_pairs.where((F.col("left") != F.col("right")) | ~F.col("left.is_clique"))
+    def _forest_with_cliques(self, block_pairs: DataFrame) -> DataFrame:
         cliques = self._blocks.where("block.is_clique").select("set_id", "group", "clique_links")
-        forest = materialize(self._verified(open_pairs, _as_forest, ["set_id", "anchor", "n_links"]).union(cliques))
-        roots = component_roots(forest, "set_id", "anchor").toDF("set_id", "root")
-        linked = forest.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(roots, "set_id", "left")
+        return materialize(self._forest(self._blocks, block_pairs).union(cliques))
+
+    def _spanned_roots(self) -> DataFrame:
+        at_once, put_off = split_heavy_pairs(self._block_pairs, self.block_bytes)
+        roots, (put_off, n_put_off) = _roots(self._forest_with_cliques(at_once)), materialize_counted(put_off)
+        if not n_put_off:
+            return roots
+        further = self._forest(*unsettled_pairs(self._blocks, put_off, roots))
+        return _roots(materialize(further.drop("n_links").union(roots)))
+
+    def _classes(self, by_set: DataFrame) -> DataFrame:
+        classes = join_summary(self._members, by_set, "set_id", "left")
+        return classes.withColumn("component_id", F.coalesce("root", "set_id"))
+
+    def components(self, count_links: bool = False) -> DataFrame:
+        """Per ``doc_id``: ``n_shingles``, and the smallest id that links reach as ``component_id``.
+
+        ``count_links`` adds the exact ``n_links``, for which all loosely similar sets of a group must be compared.
+        """
+        columns = ["doc_id", "n_shingles", "component_id"]
+        if not count_links:
+            return self._classes(self._spanned_roots()).select(*columns)
+        forest = self._forest_with_cliques(self._block_pairs)
+        linked = forest.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(_roots(forest), "set_id", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
-        classes = join_summary(self._members, linked, "set_id", "left")
-        return classes.withColumns({"component_id": F.coalesce("root", "set_id"), "n_links": n_links})
-
-    def components(self) -> DataFrame:
-        """Per ``doc_id``: ``n_shingles``, the smallest id that links reach as ``component_id``, and ``n_links``."""
-        return self._classes().select("doc_id", "n_shingles", "component_id", "n_links")
-
-    def deduplicated(self) -> DataFrame:
-        """The input with one unchanged row per component, that of its smallest id. Rows without an id all stay."""
-        stays = F.col("doc_id") == F.col("component_id")
-        affected = materialize(self._classes().where(~stays | (F.col("n_rows") > 1)))
+        return self._classes(linked).select(*columns, n_links.alias("n_links"))
+
+    def deduplicated(self, also_linked: DataFrame | None = None) -> DataFrame:
+        """The input with one unchanged row per component, that of its smallest id. Rows without an id all stay.
+
+        ``also_linked`` may hold further links among these documents, from ``doc_id`` to ``component_id``.
+        """
+        links = self.components().select("doc_id", "component_id")
+        links = stack([links] if also_linked is None else [links, also_linked.select(*links.columns)])
+        links = materialize(links.where(F.col("doc_id") != F.col("component_id")).distinct())
+        gone = component_roots(links, *links.columns).select(F.col("node").alias("doc_id"))
+        repeated = materialize(self._members.where(F.col("n_rows") > 1).join(gone, "doc_id", "anti"))
+        affected = gone.union(repeated.select("doc_id"))
         untouched = filter_by_keys(self.docs, affected, {"doc_id": F.col("doc_id")}, "anti")
-        return untouched.union(self._one_row_each(self.docs, affected.where(stays)))
+        return untouched.union(self._one_row_each(self.docs, repeated))

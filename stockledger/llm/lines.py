@@ -1,7 +1,8 @@
 """Removing lines that repeat across documents.
 
-Only hashes of lines are shuffled. They are range-partitioned and sorted by document and position, so the first
-occurrence of a line is the first row of its run. The outcome is a run-length bitmap per document, not text.
+To decide, only hashes of lines are shuffled. They are range-partitioned and sorted by document and position, so the
+first occurrence of a line is the first row of its run. The outcome is a run-length bitmap per document, not text.
+Applying the bitmaps is a join, which shuffles the texts once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.columns import WHITESPACE, ascii_lower, bind, or_empty, text_hash
-from stockledger.llm.rows import attach, unused_name
+from stockledger.llm.rows import attach, filter_by_keys, unused_name
 from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 
@@ -101,3 +102,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, details: Sequence[str] =
 def deduplicate(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """Every row, without the lines that ``keep_bitmaps`` takes from it."""
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars))
+
+
+def uncut_versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the originals that have every line of a document with their id, judged by hashes."""
+    hashes = F.transform(_lines(), lambda line: F.xxhash64(line))
+    whole = originals.select("doc_id", text_hash().alias("text_hash"), hashes.alias("all_lines"))
+    cut = docs.select(F.col("doc_id").alias("cut_id"), hashes.alias("kept_lines"))
+    is_origin = (F.col("doc_id") == F.col("cut_id")) & (F.size(F.array_except("kept_lines", "all_lines")) == 0)
+    unrelated = materialize(whole.join(cut, is_origin, "anti").drop("all_lines"))
+    keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    return filter_by_keys(originals.select("doc_id", "text"), unrelated, keys, "anti")

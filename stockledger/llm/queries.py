@@ -36,7 +36,7 @@ URL_RULES = [
 ]
 
 LOW_QUALITY = "low_quality"
-# Shares of the mixed corpus's tokens: good prose by language, and a little of everything else.
+# Shares of the mixed corpus's tokens: good prose by language, and a little poor text. Other languages keep theirs.
 DOMAIN_WEIGHTS = {"en": 0.46, "de": 0.18, "fr": 0.18, "es": 0.15, LOW_QUALITY: 0.03}
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -75,10 +75,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to earlier ones, with a digest of the text that is left."""
+    """How many lines each document loses to earlier ones, a digest of the text that is left, and its bitmap."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    kept = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs), details=["n_lines", "n_dropped"])
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
+    kept = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs), details=["n_lines", "n_dropped", "keep_runs"])
+    digest = F.sha2(or_empty("text"), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest, "keep_runs")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,13 +100,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of SentencePiece tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of SentencePiece tokens, with digests of their ids, decoded text and byte offsets."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.encode(docs, piece_model_path(tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("offsets").alias("offsets_hash"),
     )
 
 
@@ -125,11 +127,12 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     mixture = fit_production_mixture(docs, read(spark, data_dir, "labels"))
     domains = F.array(*map(F.lit, mixture.model.domains)).cast("array<string>").alias("domain")
     membership = F.arrays_zip(domains, F.col("posteriors").alias("posterior")).alias("membership")
-    return mixing.assign_rates(docs, mixture).select("doc_id", "source", "n_tokens", "rate", "n_copies", membership)
+    rated = mixing.assign_rates(docs, mixture).withColumn("target_gap", F.lit(mixture.gap))
+    return rated.select("doc_id", "source", "n_tokens", "rate", "n_copies", membership, "target_gap")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and number of links, where documents link at 85% of their four-word shingles."""
+    """Each document's component, where documents link at 85% of their four-word shingles."""
     return JaccardJoin(read(spark, data_dir, "documents"), width=4, percent=85).components()
 
 

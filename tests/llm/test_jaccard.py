@@ -55,7 +55,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         join = JaccardJoin(documents(spark, enumerate(texts)), width, percent, block_bytes)
-        assert rows_of(join.components()) == list(zip(range(len(texts)), map(len, sets), roots, n_links))
+        expected = list(zip(range(len(texts)), map(len, sets), roots, n_links))
+        assert rows_of(join.components(count_links=True)) == expected
+        assert rows_of(join.components()) == [row[:3] for row in expected]
         assert rows_of(join.pairs()) == [link for link in links if originals.issuperset(link[:2])]
 
 
@@ -64,11 +66,32 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spa
     texts = [" ".join([*words, f"page{number}"]) for number in range(3000)] + [" ".join(words[:85])]
     compared = []
     monkeypatch.setattr(jaccard, "comparisons", lambda *args: compared.append(comparisons(*args)) or compared[0])
-    classes = JaccardJoin(documents(spark, enumerate(texts)), block_bytes=20_000).components()
+    classes = JaccardJoin(documents(spark, enumerate(texts)), block_bytes=20_000).components(count_links=True)
     assert rows_of(classes, "component_id", "n_links") == [(0, 3000)] * 3001
     assert compared[0].selectExpr("sum(size(sets))").first()[0] < 1.1 * len(texts)
 
 
+def test_twice_the_pages_of_one_template_take_about_twice_the_comparisons(spark, monkeypatch):
+    def page(number, n_changed):
+        changed = random.Random(number).sample(range(200), n_changed)
+        return " ".join(f"p{number}x{place}" if place in changed else f"w{place}" for place in range(200))
+
+    def n_compared(n_pages):
+        texts, tasks = [page(number, 2 if number % 100 else 4) for number in range(n_pages)], []
+        monkeypatch.setattr(jaccard, "comparisons", lambda *args: tasks.append(comparisons(*args)) or tasks[-1])
+        found = JaccardJoin(documents(spark, enumerate(texts)), 4, 85, block_bytes=50_000).components()
+        shared, either = overlaps(pa.array(texts), 4, slice(0, n_pages), slice(0, n_pages))
+        roots, linked = np.arange(n_pages), 100 * shared >= 85 * either
+        while (roots != (lowest := np.where(linked, roots, n_pages).min(axis=1))).any():
+            roots = lowest
+        assert rows_of(found, "doc_id", "component_id") == list(enumerate(roots))
+        sides = frames.stack(tasks).selectExpr("size(sets) AS n", "size(filter(sets, s -> s.on_right)) AS n_right")
+        return sum(n_right * (n - n_right) if n_right else n * (n - 1) / 2 for n, n_right in sides.collect())
+
+    fewer, more = n_compared(1000), n_compared(2000)
+    assert more < 2.4 * fewer and more < 0.15 * 2000 * 1999 / 2
+
+
 def candidate_pairs(spark, texts, width, percent):
     sets = documents(spark, enumerate(texts)).selectExpr("doc_id AS set_id", "1L AS n_copies", "text")
     blocks, pairs = pigeonhole.candidate_blocks(sets, width, Bands(percent), block_bytes=1)
@@ -127,7 +150,7 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     ]
     docs = documents(spark, table).selectExpr("*", "'x' AS set_id", "'y' AS component_id")
     join = JaccardJoin(docs)
-    assert rows_of(join.components()) == [
+    assert rows_of(join.components(count_links=True)) == [
         *[(1, 5, 1, 1), (2, 4, 1, 1), (3, 3, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1)],
         *[(6, 0, 6, 0), (7, 0, 7, 0), (8, 0, 8, 0), (9, 299_996, 9, 1), (10, 299_997, 9, 1)],
     ]

@@ -4,8 +4,10 @@ import pytest
 
 import corpus_pipeline
 from stockledger.frames import small_table
+from stockledger.llm.language import LanguageModel
 from stockledger.llm.queries import read
 from stockledger.sources.scratch import materialize
+from tests.llm.test_jaccard import all_links
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["score", "n_lines", "set_id", "component_id", "rate", "n_copies", "ids", "domain"]
@@ -18,9 +20,11 @@ def outputs(spark, sample_dir):
     words = " ".join(row.text for row in sample.where("lang = 'de'").orderBy("doc_id").take(20)).split()
     words = [word for word in words if word.isalpha()]
     first, second, third = (" ".join(words[start::3][:300]) for start in range(3))
+    lines = [" ".join(words[start::7][:30]) for start in range(6)]
     added = [
         *[(-1, None), (-2, ""), (-3, "12 34"), (None, third), (-4, " ".join(words * 60))],
         *[(-11, first), (-10, first), (-9, f"{first} und"), (-20, second), (-20, second)],
+        *[(-31, "\n".join(lines)), (-30, "\n".join([*lines[:-1], f"{lines[-1]} und"]))],
     ]
     docs = sample.union(small_table(spark, [(*row, None, None, None) for row in added], COLUMNS))
     tables = [docs.selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING))]
@@ -55,6 +59,23 @@ def test_one_document_of_each_group_stays(outputs):
     assert [ids_of(outputs[3]).count(doc_id) for doc_id in (-11, -9, -20, None, -4)] == [1, 0, 1, 1, 1]
 
 
+def test_a_near_copy_goes_although_its_shared_lines_were_cut_first(outputs):
+    assert [(-31 in ids_of(rows), -30 in ids_of(rows)) for rows in outputs[2:4]] == [(True, True), (True, False)]
+    kept = set(ids_of(outputs[3])) - {None}
+    for rows in (outputs[0], outputs[3]):
+        texts = {row["doc_id"]: row["text"] for row in rows if row["doc_id"] in kept}
+        assert not all_links(list(texts.values()), 5, 80)[1]
+
+
+def test_a_corpus_without_any_lang_is_never_emptied(spark, sample_dir, caplog):
+    docs = small_table(spark, [(1, "some words", None, None, None), (2, "12", None, None, None)], COLUMNS)
+    assert ids_of(corpus_pipeline.filter_languages(spark, docs, sample_dir).collect()) == [1]
+    assert "no language was learned" in caplog.text
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.filter_languages(spark, docs, sample_dir, strict=True)
+    assert corpus_pipeline.filter_languages(spark, docs, sample_dir, LanguageModel([("en",)], {}), True).count() == 1
+
+
 def test_mixing_drops_and_repeats_documents(outputs):
     def spanish_share(rows):
         return sum(row["n_chars"] for row in rows if row["lang"] == "es") / sum(row["n_chars"] for row in rows)
