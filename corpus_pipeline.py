@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter by language, deduplicate, mix and encode.
 
 Every stage takes all that the one before it kept, and all but the last return the columns that they were given.
-An empty table passes through all of them. Run it as ``spark-submit corpus_pipeline.py --data FOLDER --out FOLDER``.
+Extra columns pass through those unchanged, whatever their names. Texts of any length are read whole, and an empty
+table passes through all stages. Run it as ``spark-submit corpus_pipeline.py --data FOLDER --out FOLDER``.
 """
 
 from __future__ import annotations
@@ -18,22 +19,28 @@ from stockledger.llm.jaccard import JaccardJoin
 from stockledger.llm.queries import fit_production_mixture, piece_model_path, read
 from stockledger.llm.stages import funnel, resume_stages
 from stockledger.session import apply_plan_settings, get_session
+from stockledger.sources import files
 from stockledger.sources.scratch import materialize
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, null and empty ones included, and those in no recognizable language.
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None, strict: bool = False
+) -> DataFrame:
+    """Drop the documents without a letter, null and empty ones included, and those that no language clearly wins.
 
-    The languages are learned from the documents' own ``lang``; one without it is judged by its text like any other.
+    Without a ``model``, the languages are learned from the documents' own ``lang``; one without it is judged by its
+    text like any other, and so is each repeated row. If none has a ``lang``, all with a letter stay, with a warning,
+    or in ``strict`` mode this raises ``ValueError``.
     """
     apply_plan_settings(spark)
-    return language.keep_identified(docs, language.fit_language_model(docs))
+    return language.keep_identified(docs, model or language.fit_language_model(docs), strict=strict)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a document with a smaller id has, and count ``n_chars`` again.
 
-    A document that is then without a word, as an exact copy is, or one whose text was null, goes altogether.
+    A document that is then without a word, as an exact copy is, or one whose text was null, goes altogether. Rows with
+    the same id take no lines from each other, so repeated rows all stay.
     """
     apply_plan_settings(spark)
     shortened = lines.deduplicate(docs).where(F.col("text").rlike(WORD))
@@ -43,16 +50,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group linked at 80% of their five-word shingles.
 
-    Documents without words or without an id are in no group, and stay.
+    Near copies share most of their lines, so the stage before has cut them apart. Documents therefore also link if
+    they did as they stand in the folder's ``documents``. Repeated rows are one group. Documents without words or
+    without an id are in no group, and stay.
     """
     apply_plan_settings(spark)
-    return JaccardJoin(docs, width=5, percent=80).deduplicated()
+    before_cuts = None
+    if files.exists(spark, f"{sf_dir}/documents.parquet"):
+        uncut = lines.uncut_versions(docs, read(spark, sf_dir, "documents"))
+        before_cuts = JaccardJoin(uncut, width=5, percent=80).components()
+    return JaccardJoin(docs, width=5, percent=80).deduplicated(also_linked=before_cuts)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat rows, so that the domains have their target weights among as many tokens as before.
 
-    The domains are learned from ``labels``. Documents without words are left out.
+    The domains are learned from ``labels``, and one without a target keeps its share. Documents without words are left
+    out, and repeated rows fare alike.
     """
     return mixing.resample(docs, fit_production_mixture(docs, read(spark, sf_dir, "labels")))
 
