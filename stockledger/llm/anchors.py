@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.llm.buffers import binary_array, offsets_of, ranges, scramble, text_bytes, text_chunks, text_slices
+from stockledger.llm.buffers import binary_array, ranges, scramble, text_bytes, text_chunks, text_slices
 from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize
 

@@ -163,7 +163,7 @@ def encode(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFr
     Piece i came from the UTF-8 bytes ``offsets[i]`` up to ``offsets[i + 1]`` of the original text. Where one source
     character yields several pieces, the last one has its bytes and the others are empty. A null or empty text has no
     ids. With ``round_trip``, the same pass also adds what ``decode`` would. Rows are independent and nothing is
-    shuffled; the new columns replace any of the same names.
+    shuffled; the new columns replace any of the same names. An empty table gives no rows.
     """
 
     def compute(codec: Codec, chunk: pa.RecordBatch) -> list[pa.Array]:

@@ -65,7 +65,7 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50)
     They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines with a word),
     ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words`` (words in a three-word window that occurs
     twice or more). ``base_failed`` marks texts with too few words or too many repeated ones. A null or empty text
-    measures 0 throughout.
+    measures 0 throughout. Repeated rows are each measured, and an empty table gives no rows.
     """
     tokens, windows = unused_name(docs, "_words"), unused_name(docs, "_windows")
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
@@ -163,6 +163,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str, rules:
     """Every measured row with ``failed_rules`` and ``kept``, which replace columns of the same names.
 
     A row is kept unless it fails the base rules or is above a cutoff of its stratum; one exactly at a cutoff stays.
+    Repeated rows fare alike. No rows give no rows, and without cutoffs only the base rules apply.
     """
     held = unused_name(measured, "_cutoffs")
     by_stratum = cutoffs.groupBy("stratum").agg(

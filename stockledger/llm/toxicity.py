@@ -172,7 +172,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the factors and coefficients that score its matches. Terms of weight 0 are harmless look-alikes."""
+    """A lexicon, with factors and coefficients that score its matches. Terms of weight 0 are harmless look-alikes."""
 
     terms: list[Term]
     factors: Factors = Factors()

@@ -141,7 +141,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     that it fits, but does not clear their aliases. ``alias_group`` is the first address among the aliases.
 
     A URL that is null or has no ``://`` has an empty host and path, and no aliases. Rules without a host or a known
-    action are ignored. Repeated rows are each judged, and the new columns replace those of the same names.
+    action are ignored. Repeated rows are each judged, and the new columns replace those of the same names. No pages
+    give no rows, and without rules every page is allowed.
     """
     hosted = links.where((host_of(F.col("url")) != "") & (host_of(F.col("target")) != ""))
     edges = materialize(hosted.select(*(address_of(F.col(end)).alias(end) for end in ("url", "target"))))

@@ -48,8 +48,8 @@ def test_close_languages_are_told_apart(spark, model):
 def test_predictions_equal_those_of_plain_duels(model):
     def winner(features, sides):
         def leads(side):
-            duels = [(duel, weights) for duel, weights in model.machines.items() if side in duel and {*duel} <= {*sides}]
-            return [float(features @ weights) * (1 if duel[0] == side else -1) for duel, weights in duels] or [np.inf]
+            duels = [duel for duel in model.machines if side in duel and {*duel} <= {*sides}]
+            return [float(features @ model.machines[duel]) * (-1) ** duel.index(side) for duel in duels] or [np.inf]
 
         best = max(sides, key=lambda side: (sum(lead > 0 for lead in leads(side)), min(leads(side))))
         return best, 1 / (1 + np.exp(-4 * min(leads(best))))

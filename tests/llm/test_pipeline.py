@@ -14,7 +14,7 @@ CLASHING = ["score", "n_lines", "set_id", "component_id", "rate", "n_copies", "i
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, sample_dir):
+def outputs(spark, sample_dir, tmp_path_factory):
     """The rows before the first stage and after each, for a sample to which odd rows and copies are added."""
     sample = read(spark, sample_dir, "documents")
     words = " ".join(row.text for row in sample.where("lang = 'de'").orderBy("doc_id").take(20)).split()
@@ -27,9 +27,12 @@ def outputs(spark, sample_dir):
         *[(-31, "\n".join(lines)), (-30, "\n".join([*lines[:-1], f"{lines[-1]} und"]))],
     ]
     docs = sample.union(small_table(spark, [(*row, None, None, None) for row in added], COLUMNS))
-    tables = [docs.selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING))]
+    data_dir = str(tmp_path_factory.mktemp("corpus"))
+    docs.selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING)).write.parquet(f"{data_dir}/documents.parquet")
+    read(spark, sample_dir, "labels").write.parquet(f"{data_dir}/labels.parquet")
+    tables = [read(spark, data_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], sample_dir)))
+        tables.append(materialize(stage(spark, tables[-1], data_dir)))
     return [table.toArrow().to_pylist() for table in tables]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import small_table
 from stockledger.llm import quality, queries
-from tests.llm.support import documents, plan_of, runs_python, stored, words_of
+from tests.llm.support import documents, plan_of, runs_python, stored, with_changed_fold, words_of
 from tests.support import rows_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -70,6 +70,22 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_certify(spark):
     assert Counter(rows_of(judged.where("NOT kept"), "site")) == {("clean",): 30, ("noisy",): 30, (None,): 6}
 
 
+def test_the_chosen_cutoffs_equal_those_of_a_plain_search(spark):
+    chance, groups, expected = random.Random(6), Counter(), []
+    for site in map(str, range(10, 40)):
+        scale = chance.uniform(0.1, 1)
+        good, bad = ([chance.expovariate(1 / mean) for _ in range(n)] for mean, n in ((scale, 400), (2, 60)))
+        groups.update([(site, 1, noise) for noise in good] + [(site, 0, noise) for noise in bad])
+        certified = []
+        for cutoff in NOISE.cutoffs:
+            lost, caught = (sum(noise > cutoff for noise in side) for side in (good, bad))
+            tail = sum(math.comb(400, k) * NOISE.risk**k * (1 - NOISE.risk) ** (400 - k) for k in range(lost + 1))
+            certified += [(caught - lost, cutoff)] * (caught > lost and tail <= 0.05 / 30)
+        expected += [(site, max(certified)[1])] if certified else []
+    cutoffs = quality.select_cutoffs(*holdout(spark, groups), "site", [NOISE])
+    assert rows_of(cutoffs, "stratum", "cutoff") == expected and 5 < len(expected) < 30
+
+
 def test_more_strata_need_more_evidence(spark):
     def n_certified(n_strata):
         groups = {(str(site), good, 9.0 * (1 - good)): 60 for site in range(n_strata) for good in (0, 1)}
@@ -98,9 +114,11 @@ def test_measuring_needs_neither_python_nor_a_shuffle(spark, sample_dir):
     assert not runs_python(measured) and "Exchange" not in plan_of(measured)
 
 
-def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, large_sample_dir):
-    good = {row["doc_id"]: row["quality"] for row in stored(large_sample_dir, "labels")}
-    rows = queries.quality_verdicts(spark, large_sample_dir).collect()
+def test_the_query_keeps_good_and_rejects_bad_documents_whose_labels_it_never_saw(spark, large_sample_dir, tmp_path):
+    data_dir = with_changed_fold(large_sample_dir, tmp_path, "labels", 4, 1, lambda row: {"quality": None})
+    labels = zip(stored(large_sample_dir, "labels"), stored(data_dir, "labels"))
+    good = {row["doc_id"]: row["quality"] for row, given in labels if given["quality"] is None}
+    rows = queries.quality_verdicts(spark, data_dir).collect()
     assert not any(row.kept and row.base_failed for row in rows)
     outcomes = Counter((good.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert outcomes[1, False] < 0.01 * outcomes[1, True] and outcomes[0, True] < 0.05 * outcomes[0, False]

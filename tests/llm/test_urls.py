@@ -1,5 +1,6 @@
 """URL rules, link extraction and the spread of blocks to aliases."""
 
+import random
 from urllib.parse import urldefrag, urljoin, urlsplit
 
 from pyspark.sql import functions as F
@@ -117,3 +118,19 @@ def test_the_query_matches_a_plain_loop_without_python(spark, sample_dir):
     assert not runs_python(judged)
     expected = sorted((page["page_id"], *plain(page["url"])) for page in stored(sample_dir, "pages"))
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == expected
+
+
+def test_blocks_spread_as_in_a_plain_search_of_the_links(spark):
+    chance = random.Random(1)
+    sites = [f"https://{chance.choices(['bad', 'good', 'any'], [1, 2, 12])[0]}.test/{page}" for page in range(200)]
+    links = [tuple(chance.sample(sites, 2)) for _ in range(90)]
+
+    def verdict(url):
+        aliases = [url]
+        for alias in aliases:
+            aliases += {end for link in links if alias in link for end in link} - set(aliases)
+        return "block" if "//good" not in url and any("//bad" in alias for alias in aliases) else "allow"
+
+    judged = judge(spark, sites[:150], [("bad.test", "/", "block"), ("good.test", "/", "allow")], links)
+    assert rows_of(judged, "url", "verdict") == sorted((url, verdict(url)) for url in sites[:150])
+    assert {verdict(url) for url in sites[:150] if "//any" in url} == {"allow", "block"}

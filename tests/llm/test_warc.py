@@ -99,3 +99,14 @@ def test_the_query_returns_every_page(spark, sample_dir):
     found = rows_of(queries.archive_round_trip(spark, sample_dir), "page_id", "payload_bytes", "payload_digest")
     expected = [(row["page_id"], len(row["html"].encode()), digest(row["html"])) for row in stored(sample_dir, "pages")]
     assert found == sorted(expected)
+
+
+def test_responses_and_revisits_equal_those_of_a_dictionary(spark, tmp_path):
+    chance = random.Random(7)
+    rows = [(page_id, "http://a.test/", "x" * chance.randrange(60)) for page_id in chance.sample(range(999), 200)]
+    latest = {html: page_id for page_id, _, html in sorted(rows)}
+    warc.write_archives(pages(spark, rows).repartition(3), str(tmp_path))
+    assert rows_of(warc.index_pages(warc.read_archives(spark, str(tmp_path)))) == sorted(
+        (page_id, len(html), digest(html), *(("revisit", latest[html]), ("response", None))[latest[html] == page_id])
+        for page_id, _, html in rows
+    )
