@@ -40,7 +40,7 @@ def room_prices(costs: np.ndarray, loads: np.ndarray, places: np.ndarray, room:
 
 
 def _fill_by_regret(charged: np.ndarray, loads: np.ndarray, capacities: np.ndarray) -> np.ndarray | None:
-    """A new assignment, in which the stores that most prefer their first choice pick first; None if one finds no room."""
+    """A new assignment, in which stores that most prefer their first choice go first; None if one finds no room."""
     choices, places, room = np.sort(charged, axis=1)[:, :2], np.zeros(len(loads), np.int64), capacities.copy()
     for store in np.argsort(choices[:, 0] - choices[:, -1], kind="stable"):
         open_to_it = np.where(room >= loads[store], charged[store], np.inf)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockledger.frames import broadcast_if_few
 from stockledger.operators.running import accumulate_table, id_block, id_cuts, total_before
 from stockledger.schemas import POSITION
-from stockledger.sources.scratch import materialize, materialize_counted
+from stockledger.sources.scratch import materialize, materialize_counted, sharing_shuffles
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits and puts the partition above them.
 _ROW_BITS = 33
@@ -76,7 +76,7 @@ def renumber(events: DataFrame, id_column: str) -> DataFrame:
     """New gap-free ids for the distinct rows of an order table, by SKU, order date and old id."""
     distinct = events.select(F.col(id_column).alias("old_id"), "sku_id", "order_date").distinct()
     cuts = [*id_cuts("sku_id"), F.struct("sku_id", "order_date")]
-    numbered = number_events(distinct, ["sku_id", "order_date"], cuts, "old_id", "new_id")
+    numbered = number_events(sharing_shuffles(distinct), ["sku_id", "order_date"], cuts, "old_id", "new_id")
     return numbered.select("old_id", "new_id", "sku_id", "order_date")
 
 

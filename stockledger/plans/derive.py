@@ -11,6 +11,7 @@ from stockledger.operators.lookups import require_listed, unlisted_ids
 from stockledger.operators.policy import SAFETY_STOCK_DAYS
 from stockledger.operators.validation import bad_quantities
 from stockledger.sources.parquet import write_table, write_tables
+from stockledger.sources.scratch import sharing_shuffles
 
 
 def write_snapshots(
@@ -52,7 +53,7 @@ def write_physical_counts(ledger: Ledger, products: DataFrame, count_observation
 
 def write_shipments(ledger: Ledger, delivery_events: DataFrame, carriers: DataFrame, folder: str) -> DataFrame:
     """Store ``shipments`` and the ``unlisted_carriers`` that they name."""
-    tracked = orders.tracked_orders(ledger, delivery_events, *orders.REPORT_COLUMNS)
+    tracked = sharing_shuffles(orders.tracked_orders(ledger, delivery_events, *orders.REPORT_COLUMNS))
     shipments = write_table(orders.build_shipments(tracked), f"{folder}/shipments")
     carried = shipments.where(F.col("carrier_id").isNotNull())
     write_table(unlisted_ids(carried, carriers, "carrier_id"), f"{folder}/unlisted_carriers")

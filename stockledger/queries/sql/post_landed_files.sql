@@ -12,7 +12,8 @@ WITH RECURSIVE readable AS (
 ), sales AS MATERIALIZED (
     SELECT DISTINCT ON (order_id) *
     FROM (
-        SELECT '' AS file_path, 0 AS line_no, order_id, sku_id, warehouse_id, order_date, requested_qty FROM sales_orders
+        SELECT '' AS file_path, 0 AS line_no, order_id, sku_id, warehouse_id, order_date, requested_qty
+        FROM sales_orders
         UNION ALL
         SELECT file_path, line_no, numbers[1], numbers[2], numbers[4], dates[5], numbers[6]
         FROM readable
@@ -34,7 +35,8 @@ WITH RECURSIVE readable AS (
 ), counts AS (
     SELECT DISTINCT ON (sku_id, warehouse_id, day) sku_id, warehouse_id, day, counted_qty
     FROM (
-        SELECT '' AS file_path, 0 AS line_no, sku_id, warehouse_id, count_date AS day, counted_qty FROM count_observations
+        SELECT '' AS file_path, 0 AS line_no, sku_id, warehouse_id, count_date AS day, counted_qty
+        FROM count_observations
         UNION ALL
         SELECT file_path, line_no, numbers[1], numbers[2], dates[3], numbers[4]
         FROM readable
@@ -67,8 +69,8 @@ WITH RECURSIVE readable AS (
     WHERE l.day < DATE '2027-01-31'
 ), january AS (
     SELECT sku_id, warehouse_id, day, stock,
-           greatest(0, sum(ordered_qty * ((order_date <= day)::INTEGER - coalesce(received_date <= day, false)::INTEGER))
-               FILTER (ordered_qty > 0))::BIGINT AS in_transit_qty
+           greatest(0, sum(ordered_qty * ((order_date <= day)::INTEGER
+               - coalesce(received_date <= day, false)::INTEGER)) FILTER (ordered_qty > 0))::BIGINT AS in_transit_qty
     FROM ledger LEFT JOIN purchases USING (sku_id, warehouse_id)
     WHERE year(day) = 2027
     GROUP BY sku_id, warehouse_id, day, stock

@@ -49,3 +49,12 @@ def materialize_in_order(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(scratch_folder(spark))
     return rows.checkpoint()
+
+
+def sharing_shuffles(rows: DataFrame) -> DataFrame:
+    """The rows for several jobs to read, of which each repeats only the last stage. No row is stored.
+
+    This is ``createDataFrame(rows.rdd)`` within the JVM. The lineage stays, so a lost shuffle file is made again.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)

@@ -28,7 +28,8 @@ def in_parts(folder, *parts):
 @pytest.mark.parametrize("n_rows", [500, 0])
 def test_one_file_without_a_column_is_named(spark, tmp_path, column, n_rows):
     data_dir = in_parts(tmp_path, EVENTS, EVENTS[:0], EVENTS[:n_rows].drop(column), EVENTS)
-    with pytest.raises(SchemaError, match=rf"^delivery_events: {column} should be \w+ but is missing in \S+part-2.parquet$"):
+    message = rf"^delivery_events: {column} should be \w+ but is missing in \S+part-2.parquet$"
+    with pytest.raises(SchemaError, match=message):
         Tables(spark, data_dir)["delivery_events"]
 
 

@@ -289,7 +289,7 @@ def test_two_waves_of_late_orders_give_one_row_per_order(spark, tmp_path):
 
 def test_a_second_run_also_takes_in_orders_on_time_and_cancellations(spark, tmp_path):
     def report(name, *sales):
-        rows = [(order_id, sku, 1, 1, day(placed), qty, None, moment(seen)) for order_id, sku, placed, qty, seen in sales]
+        rows = [(order_id, sku, 1, 1, day(at), qty, None, moment(seen)) for order_id, sku, at, qty, seen in sales]
         data_dir = write_inputs(tmp_path / name, opening_stock=[(1, 1, 10), (2, 1, 10)], sales_orders=rows)
         changed = orders.restate_late_orders(spark, data_dir, out_dir=str(tmp_path / "job"))
         assert_matches_definition(StoredAllocation(spark, str(tmp_path / "job")).read(), data_dir, "allocate_orders")

@@ -246,7 +246,8 @@ def test_one_file_with_line_breaks_is_typed_by_many_tasks(spark, tmp_path):
 
 
 def test_reading_without_a_schema_loses_no_record_silently(spark, tmp_path):
-    assert read_csv_inferred(spark, land(tmp_path, {"days.csv": "day\n2027-01-31\n2027-02-30"})).dtypes[0][1] == "string"
+    landing = land(tmp_path, {"days.csv": "day\n2027-01-31\n2027-02-30"})
+    assert read_csv_inferred(spark, landing).dtypes == [("day", "string")]
     with pytest.raises(Exception, match="days.csv: the record at byte 6 does not have 1 fields"):
         read_csv_inferred(spark, land(tmp_path, {"days.csv": "day\n1\n2,3\n"})).collect()
 

@@ -22,18 +22,19 @@ GIVEN = {
 
 # Deliberately damaged and repeated records, made up for the test.
 RECORDS = {
-    (SALES_ORDER_FILES.name, "b"): ["3,1,1,1,2027-01-03,999,", "4,2,1,1,2027-01-02,15.0,"],
-    (SALES_ORDER_FILES.name, "a"): ["2,1,1,1,2027-01-01,5,", "3,1,1,1,2027-01-03,0,", "3,1,1,1,2027-01-03,90,"]
+    ("sales_orders", "b"): ["3,1,1,1,2027-01-03,999,", "4,2,1,1,2027-01-02,15.0,"],
+    ("sales_orders", "a"): ["2,1,1,1,2027-01-01,5,", "3,1,1,1,2027-01-03,0,", "3,1,1,1,2027-01-03,90,"]
     + ["3,1,1,1,2027-01-03,1,", "5,1,1,1,2026-12-31,9,"],
-    (PURCHASE_ORDER_FILES.name, "a"): ["3,,2,1,2027-01-02,,2027-01-04,8,6", "4,,2,1,2027-01-02,,2026-12-30,8,6", "5,,2"],
-    (COUNT_SHEETS.name, "a"): ["1,1,2027-01-01,39,true,", '1,1,2027-01-02,9,maybe,"torn,\nbox"', ",1,2027-01-02,9,,"],
+    ("purchase_orders", "a"): ["3,,2,1,2027-01-02,,2027-01-04,8,6", "4,,2,1,2027-01-02,,2026-12-30,8,6", "5,,2"],
+    ("count_sheets", "a"): ["1,1,2027-01-01,39,true,", '1,1,2027-01-02,9,maybe,"torn,\nbox"', ",1,2027-01-02,9,,"],
 }
 
 
 def landed(folder, records):
     headers = {layout.name: layout.header for layout in (SALES_ORDER_FILES, PURCHASE_ORDER_FILES, COUNT_SHEETS)}
     contents = {
-        f"{name}.csv/{file}.csv": "\n".join([",".join(headers[name]), *lines]) for (name, file), lines in records.items()
+        f"{name}.csv/{file}.csv": "\n".join([",".join(headers[name]), *lines])
+        for (name, file), lines in records.items()
     }
     return land(folder, contents | {"products.csv": "sku_id\n7"})
 
@@ -59,7 +60,7 @@ def test_postings_carry_the_closed_year_forward(spark, tmp_path, monkeypatch):
     stored = rows_of(books.snapshots.read())
     assert len(stored) == 365 + 2 * 4
 
-    more, commit = RECORDS | {(SALES_ORDER_FILES.name, "c"): ["6,2,1,1,2027-01-03,45,"]}, files.write_once
+    more, commit = RECORDS | {("sales_orders", "c"): ["6,2,1,1,2027-01-03,45,"]}, files.write_once
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(files, "write_once", lambda *args: (stop if "inventory_snapshots" in args[1] else commit)(*args))
         post(more)
