@@ -27,9 +27,15 @@ WITH lines AS (
     FROM lines
 ), judged AS (
     SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed
+), runs AS (
+    SELECT doc_id, {'start': (min(place) - 1)::INTEGER, 'length': count(*)::INTEGER} AS run
+    FROM (SELECT *, count_if(dropped) OVER (PARTITION BY doc_id ORDER BY place) AS n_gone FROM judged)
+    WHERE NOT dropped
+    GROUP BY doc_id, n_gone
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256,
+    (SELECT coalesce(list(run ORDER BY run), []) FROM runs WHERE runs.doc_id = judged.doc_id) AS keep_runs
 FROM judged
 GROUP BY doc_id
 """

@@ -26,7 +26,7 @@ def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
 
 
 def _keyed(rows: DataFrame, other: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, dict, list[Column]]:
-    names = {name: unused_name(rows, f"_{name}") for name in other.columns}
+    names = {name: unused_name(rows, f"_other_{name}") for name in other.columns}
     return other.toDF(*names.values()), names, [value.eqNullSafe(F.col(names[name])) for name, value in keys.items()]
 
 

@@ -54,4 +54,6 @@ def test_a_very_long_document(spark):
 def test_the_query_matches_its_sql_without_python(spark, sample_dir):
     found = queries.repeated_lines(spark, sample_dir)
     assert not runs_python(found)
-    assert_same_rows(found.toArrow(), run_sql(sample_dir, definitions.REPEATED_LINES))
+    actual, expected = found.toArrow(), run_sql(sample_dir, definitions.REPEATED_LINES)
+    assert_same_rows(actual.drop("keep_runs"), expected.drop("keep_runs"))
+    assert actual.sort_by("doc_id")["keep_runs"].to_pylist() == expected.sort_by("doc_id")["keep_runs"].to_pylist()

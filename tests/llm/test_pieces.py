@@ -79,4 +79,7 @@ def test_the_query_digests_what_the_library_gives(spark, sample_dir):
 
     found = queries.piece_round_trip(spark, sample_dir)
     assert "Exchange" not in plan_of(found)
-    assert rows_of(found) == sorted((row["doc_id"], *plain(row["text"])) for row in stored(sample_dir, "documents"))
+    expected = sorted((row["doc_id"], *plain(row["text"])) for row in stored(sample_dir, "documents"))
+    assert rows_of(found.drop("offsets_hash")) == expected
+    encoded = pieces.encode(queries.read(spark, sample_dir, "documents"), queries.piece_model_path())
+    assert rows_of(found, "doc_id", "offsets_hash") == rows_of(encoded.selectExpr("doc_id", "xxhash64(offsets)"))
