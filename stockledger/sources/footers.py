@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -63,7 +64,8 @@ def _every_footer_has(spark: SparkSession, path: str, columns: Mapping[str, str]
     """Whether the columns' values can be counted from the footers alone, which takes their statistics in every file."""
     session = spark.newSession()
     for key, value in (spark.conf.getAll | _COUNT_FROM_FOOTERS).items():
-        if session.conf.get(key, None) != value:
+        # The settings that a session may not change are the application's, which the new one has already.
+        with suppress(AnalysisException):
             session.conf.set(key, value)
     try:
         session.read.schema(ddl(columns)).parquet(files.literal_pattern(path)).agg(*map(F.count, columns)).collect()
