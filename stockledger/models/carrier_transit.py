@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockledger.frames import join_summary
 from stockledger.operators.deliveries import transit_days
 from stockledger.operators.orders import reported_orders
-from stockledger.sources.scratch import materialize
+from stockledger.sources.scratch import materialize, materialize_measured
 
 STORE_PENALTY = 10
 
@@ -23,26 +23,40 @@ _RELATIVE_RESIDUAL = 1e-11
 _PATIENCE = 25
 
 
+def _with_image(lanes: DataFrame, state: DataFrame) -> DataFrame:
+    """The state with ``image``: the left side of the equations, for effects equal to its ``direction``."""
+    shift = F.sum(F.col("n") * F.col("direction") / F.col("store_weight")).alias("shift")
+    shifts = lanes.join(state, "carrier_id").groupBy("store_id").agg(shift)
+    pulls = lanes.join(shifts, "store_id").groupBy("carrier_id").agg(F.sum(F.col("n") * F.col("shift")).alias("pull"))
+    image = F.col("n_deliveries") * F.col("direction") - F.col("pull")
+    return state.join(pulls, "carrier_id").withColumn("image", image).drop("pull")
+
+
 def _solve(lanes: DataFrame, equations: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by the delivery counts, with every vector held as a column."""
+    """Conjugate gradients, preconditioned by the delivery counts, with every vector held as a column.
+
+    A step is one write, which also takes all its sums. The size of the next residual is predicted from those, and
+    measured by the next write, so that rounding errors do not add up (Chen and Carson, 2020).
+    """
     n_deliveries, residual, direction, image = map(F.col, ("n_deliveries", "residual", "direction", "image"))
-    state = equations.withColumns(
-        {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / n_deliveries}
-    )
-    sizes = [state.agg(F.sum(residual * residual / n_deliveries)).first()[0] or 0.0]
+    measures = {
+        "size": F.coalesce(F.sum(residual * residual / n_deliveries), F.lit(0.0)),
+        "curvature": F.sum(direction * image),
+        "overlap": F.sum(residual * image / n_deliveries),
+        "image_size": F.sum(image * image / n_deliveries),
+    }
+    start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / n_deliveries}
+    state, sums = materialize_measured(_with_image(lanes, equations.withColumns(start)), **measures)
+    sizes = [sums["size"]]
     while not sizes[-1] <= sizes[0] * _RELATIVE_RESIDUAL**2:
         if len(sizes) > _PATIENCE and not min(sizes[-_PATIENCE:]) < min(sizes[:-_PATIENCE]):
             raise ArithmeticError(f"the carrier effects have stopped converging after {len(sizes)} steps")
-        shift = F.sum(F.col("n") * direction / F.col("store_weight")).alias("shift")
-        shifts = lanes.join(state, "carrier_id").groupBy("store_id").agg(shift)
-        pull = F.sum(F.col("n") * F.col("shift")).alias("pull")
-        pulls = lanes.join(shifts, "store_id").groupBy("carrier_id").agg(pull)
-        state = state.join(pulls, "carrier_id").withColumn("image", n_deliveries * direction - F.col("pull"))
-        state = materialize(state.drop("pull"))
-        step = sizes[-1] / state.agg(F.sum(direction * image)).first()[0]
+        step = sizes[-1] / sums["curvature"]
+        predicted = max(sizes[-1] - 2 * step * sums["overlap"] + step**2 * sums["image_size"], 0.0)
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-        sizes.append(state.agg(F.sum(residual * residual / n_deliveries)).first()[0])
-        state = state.withColumn("direction", residual / n_deliveries + sizes[-1] / sizes[-2] * direction)
+        state = state.withColumn("direction", residual / n_deliveries + predicted / sizes[-1] * direction)
+        state, sums = materialize_measured(_with_image(lanes, state), **measures)
+        sizes.append(sums["size"])
     return state
 
 

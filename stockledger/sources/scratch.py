@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockledger.session import is_local
 from stockledger.sources import files
@@ -36,11 +37,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which the write itself counts."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and ``n_rows`` with any other aggregates over the rows, which the write itself takes."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    measures = measured_write(rows, lambda counted: write_table(counted, path))
-    return read_table(rows.sparkSession, rows.schema, path), measures["n_rows"]
+    measured = measured_write(rows, lambda observed: write_table(observed, path), **measures)
+    return read_table(rows.sparkSession, rows.schema, path), measured
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    stored, measured = materialize_measured(rows)
+    return stored, measured["n_rows"]
 
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:
