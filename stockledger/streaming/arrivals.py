@@ -16,13 +16,21 @@ from stockledger.sources.parquet import Tables, read_table, write_table
 
 REPLAY_BATCHES = 3
 MAX_BATCH_BYTES = 8 << 30
+# Names, with commas between them, the tables whose files are never rewritten.
+APPEND_ONLY_SETTING = "spark.stockledger.appendOnlyTables"
 
 # A table is not cut into files much smaller than this.
 _MIN_FILE_BYTES = 128 << 10
+# Spark would pass over a file that is a week older than the newest, as one moved in from an archive may be.
+_MAX_FILE_AGE = "36500d"
+
+
+class RewrittenFileError(RuntimeError):
+    """A file of a table that was declared append-only has changed."""
 
 
 def _stream(spark: SparkSession, pattern: str, table_name: str, max_batch_bytes: int) -> DataFrame:
-    reader = spark.readStream.schema(with_stand_ins(COLUMNS[table_name]))
+    reader = spark.readStream.schema(with_stand_ins(COLUMNS[table_name])).option("maxFileAge", _MAX_FILE_AGE)
     return refuse_stand_ins(reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern), table_name)
 
 
@@ -63,17 +71,43 @@ def _copy_changes(tables: Tables, table_name: str, copies: str) -> None:
     write_table(changed, f"{sources}/{name}")
 
 
+def _is_append_only(tables: Tables, table_name: str) -> bool:
+    declared = map(str.strip, tables.spark.conf.get(APPEND_ONLY_SETTING, "").split(","))
+    return table_name in declared and not files.is_file(tables.spark, tables.path(table_name))
+
+
+def _refuse_rewrites(tables: Tables, table_name: str, listings: str) -> None:
+    """Compare the table's files with their earlier listings, and list the new ones in the next numbered folder."""
+    spark, earlier = tables.spark, files.list_names(tables.spark, listings)
+    changed = files.listing(spark, tables.path(table_name))
+    if complete := [f"{listings}/{name}" for name in earlier if files.is_complete(spark, f"{listings}/{name}")]:
+        listed = read_table(spark, changed.schema, *complete)
+        changed = changed.join(listed, changed.columns, "left_anti")
+        if rewritten := changed.join(listed.select("file_path"), "file_path", "left_semi").first():
+            raise RewrittenFileError(f"{rewritten.file_path} has changed; take {table_name} off {APPEND_ONLY_SETTING}")
+    write_table(changed, f"{listings}/{len(earlier):010d}")
+
+
 def replay(tables: Tables, table_name: str, work_folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stored table as a stream of several batches of bounded size, to backfill a streaming job.
 
     The table's files are tracked by name, size and time. Whichever are new or changed since the last call with this
-    work folder are copied into it and streamed; the jobs take the rows that they have seen before as resends.
+    work folder are copied into it and streamed; the jobs take the rows that they have seen before as resends. With
+    the copy, a batch that is repeated after a stop has the same rows, whatever has become of the table.
+
+    A folder named in ``APPEND_ONLY_SETTING`` needs no copy, and its files are streamed whole from where they are. If
+    one of them has changed after all, this raises ``RewrittenFileError``; without the setting, the job then goes on.
     """
-    spark, copies = tables.spark, f"{work_folder}/arrivals/{table_name}"
-    _copy_changes(tables, table_name, copies)
+    spark, folder, below = tables.spark, f"{work_folder}/arrivals/{table_name}", "/*"
+    if _is_append_only(tables, table_name):
+        tables.read(table_name)
+        _refuse_rewrites(tables, table_name, f"{folder}.listings")
+        folder, below = tables.path(table_name), ""
+    else:
+        _copy_changes(tables, table_name, folder)
     # Files are not all of one size, so a batch may hold somewhat more than its even share.
-    share = math.ceil(1.3 * files.total_size(spark, copies) / REPLAY_BATCHES)
-    return _stream(spark, f"{files.literal_pattern(copies)}/*", table_name, min(share, max_batch_bytes))
+    share = max(1, math.ceil(1.3 * files.total_size(spark, folder) / REPLAY_BATCHES))
+    return _stream(spark, files.literal_pattern(folder) + below, table_name, min(share, max_batch_bytes))
 
 
 def drop_resends(stream: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result whatever the arrival order, and after being stopped in the middle of a batch."""
 
+import os
 from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
@@ -20,7 +21,7 @@ from stockledger.sources import batches
 from stockledger.sources.batches import IDS_PER_PART, SKUS_PER_PART
 from stockledger.sources.parquet import Tables, read_table
 from stockledger.sources.scratch import materialize
-from stockledger.streaming.arrivals import read_arrivals, replay
+from stockledger.streaming.arrivals import APPEND_ONLY_SETTING, RewrittenFileError, read_arrivals, replay
 from stockledger.streaming.deliveries import DeliveryBreaches, DeliveryStatus
 from stockledger.streaming.orders import OrderIntake, OrderSessions, RollingDemand
 from stockledger.streaming.purchasing import OpenPurchaseBalance
@@ -140,6 +141,39 @@ def test_a_second_catch_up_takes_in_just_the_rewritten_file(spark, tmp_path, n_f
     assert pq.read_table(tmp_path / "job" / "arrivals" / "delivery_events").num_rows == n_files + 3
 
 
+def test_an_append_only_table_is_streamed_in_place_until_a_file_is_rewritten(spark, tmp_path):
+    def write(number, delivered=None):
+        report = (number + 100 * bool(delivered), number, 1, day(2), delivered, 50.0, moment(2))
+        pq.write_table(arrow_table("delivery_events", [report]), tmp_path / "delivery_events.parquet" / f"{number}.pq")
+
+    def catch_up():
+        states = job.run(replay(Tables(spark, str(tmp_path)), "delivery_events", job.folder))
+        return [status for _, status in rows_of(states, "order_id", "delivery_status")]
+
+    job = DeliveryStatus(spark, str(tmp_path / "job"))
+    (tmp_path / "delivery_events.parquet").mkdir()
+    for number in range(6):
+        write(number)
+    with settings(spark, {APPEND_ONLY_SETTING: "sales_orders, delivery_events"}):
+        assert catch_up() == ["shipped"] * 6 and job.states.next_batch_no() == 3
+        write(6)
+        assert catch_up() == ["shipped"] * 7 and job.states.next_batch_no() == 4
+        assert not (tmp_path / "job" / "arrivals" / "delivery_events").exists()
+        write(0, day(4))
+        with pytest.raises(RewrittenFileError, match="0.pq has changed"):
+            catch_up()
+    assert catch_up() == ["delivered", *["shipped"] * 6]
+
+
+def test_a_file_that_arrives_with_an_old_time_is_taken_in(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "delivery_events"), DeliveryStatus(spark, str(tmp_path / "job"))
+    inbox.deliver("delivery_events", arrow_table("delivery_events", [(1, 1, 1, day(2), None, 50.0, moment(2))]))
+    assert job.run(*inbox.streams).count() == 1
+    inbox.deliver("delivery_events", arrow_table("delivery_events", [(2, 2, 1, day(2), None, 50.0, moment(2))]))
+    os.utime(inbox.folders["delivery_events"] / "1.parquet", (10**9, 10**9))
+    assert job.run(*inbox.streams).count() == 2
+
+
 @pytest.mark.parametrize("max_batch_bytes, n_batches", [(1 << 30, 3), (1000, 6)])
 def test_a_table_is_replayed_in_batches_of_bounded_size(spark, awkward_dir, tmp_path, max_batch_bytes, n_batches):
     Tables(spark, awkward_dir)["delivery_events"].repartition(6).write.parquet(f"{tmp_path}/delivery_events.parquet")
