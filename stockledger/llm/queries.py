@@ -66,11 +66,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by a rule of its own or through an alias."""
+def url_verdicts(spark: SparkSession, data_dir: str, guess_aliases: bool = True) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule of its own or through an alias.
+
+    Aliases are those that the pages declare, and with ``guess_aliases`` also the usual canonical form of each URL.
+    """
     pages = read(spark, data_dir, "pages")
     rules = small_table(spark, URL_RULES, "host string, path string, action string")
-    links = urls.declared_links(pages).unionByName(urls.implied_links(pages))
+    links = urls.declared_links(pages)
+    if guess_aliases:
+        links = links.unionByName(urls.implied_links(pages))
     return urls.judge_urls(pages.select("page_id", "url"), rules, links).drop("url")
 
 

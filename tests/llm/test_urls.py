@@ -120,6 +120,15 @@ def test_the_query_matches_a_plain_loop_without_python(spark, sample_dir):
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == expected
 
 
+def test_guessing_aliases_can_be_turned_off(spark, tmp_path):
+    tagged = "https://www.shop.test/a/?utm_source=mail"
+    rows = [(1, "https://spam.net/", '<link rel="canonical" href="https://shop.test/a">'), (2, tagged, None)]
+    small_table(spark, rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    for guess_aliases, verdict in ((True, "block"), (False, "allow")):
+        judged = queries.url_verdicts(spark, str(tmp_path), guess_aliases)
+        assert rows_of(judged, "page_id", "verdict") == [(1, "block"), (2, verdict)]
+
+
 def test_blocks_spread_as_in_a_plain_search_of_the_links(spark):
     chance = random.Random(1)
     sites = [f"https://{chance.choices(['bad', 'good', 'any'], [1, 2, 12])[0]}.test/{page}" for page in range(200)]
