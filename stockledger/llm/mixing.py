@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.frames import small_table
@@ -27,6 +27,8 @@ from stockledger.sources.scratch import materialize
 
 _PROFILE_BITS = 10
 _MEMBERSHIP = "n_tokens long, posteriors array<double>"
+# The rates are stored after this many steps, so that no pass has more of them to repeat.
+_STEPS_PER_STORE = 16
 
 log = logging.getLogger(__name__)
 
@@ -88,20 +90,56 @@ class Descent:
     """The steps taken so far, from which a task recomputes the rates of its documents.
 
     A document's gradient is its posteriors times one short vector that all documents share. Keeping those vectors
-    instead of the rates means that no step writes a table, and that a lost executor loses no state.
+    means that few steps write a table, and that the rate of any document can be found from its posteriors alone.
     """
 
     start: float
     max_rate: float
     pulls: tuple[np.ndarray, ...] = ()
 
-    def rates(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The documents' rates after all steps, and the point ahead of them where the next gradient is taken."""
-        rates = ahead = np.full(len(posteriors), min(self.start, self.max_rate), float)
-        for step, pull in enumerate(self.pulls):
+    def rates(self, posteriors: np.ndarray, n_taken: int = 0, reached: np.ndarray | None = None) -> np.ndarray:
+        """The documents' rates after all steps, and in a second row the point ahead where the next gradient is taken.
+
+        ``reached`` may give those two rows as they were after the first ``n_taken`` steps.
+        """
+        rates, ahead = reached if n_taken else np.full((2, len(posteriors)), min(self.start, self.max_rate), float)
+        for step, pull in enumerate(self.pulls[n_taken:], n_taken):
             rates, before = np.clip(ahead + posteriors @ pull, 0, self.max_rate), rates
             ahead = rates + step / (step + 3) * (rates - before)
-        return rates, ahead
+        return np.stack([rates, ahead])
+
+
+class Memberships(NamedTuple):
+    """Stored ``rows`` of each document's tokens and posteriors, and of what it had ``reached`` after ``n_steps``."""
+
+    rows: DataFrame
+    n_steps: int = 0
+
+    def advanced(self, descent: Descent) -> DataFrame:
+        """The rows with what they have ``reached`` after all steps of the descent."""
+        n_steps = self.n_steps
+
+        def advance(batch: pa.RecordBatch) -> pa.RecordBatch:
+            reached = matrix_rows(np.ascontiguousarray(_rates_of(batch, descent, n_steps).T))
+            return batch.select(["kept", "text_hash", "n_tokens", "posteriors"]).append_column("reached", reached)
+
+        schema = self.rows.drop("reached").withColumn("reached", F.lit(None).cast("array<double>")).schema
+        return self.rows.mapInArrow(lambda batches: map(advance, filter(len, batches)), schema)
+
+    def expected_tokens(self, descent: Descent, n_domains: int) -> np.ndarray:
+        """The domains' expected tokens at the descent's rates, and in a second row at the point ahead."""
+        n_steps = self.n_steps
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros((2, n_domains))
+            for batch in filter(len, batches):
+                tokens = _rates_of(batch, descent, n_steps) * batch["n_tokens"].to_numpy()
+                totals += tokens @ as_matrix(batch["posteriors"])
+            yield pa.record_batch({"totals": matrix_rows(totals.reshape(1, -1))})
+
+        partial_totals = self.rows.drop("kept", "text_hash").mapInArrow(add_up, "totals array<double>")
+        sums = [F.coalesce(F.sum(F.col("totals")[place]), F.lit(0.0)) for place in range(2 * n_domains)]
+        return np.reshape(partial_totals.agg(*sums).first() if sums else [], (2, n_domains))
 
 
 class Mixture(NamedTuple):
@@ -111,20 +149,22 @@ class Mixture(NamedTuple):
     descent: Descent
     report: DataFrame
     gap: float
+    memberships: Memberships
 
 
-def _expected_tokens(memberships: DataFrame, descent: Descent, n_domains: int) -> np.ndarray:
-    """The domains' expected tokens at the current rates, and in a second row at the point ahead."""
+def _rates_of(batch: pa.RecordBatch, descent: Descent, n_steps: int) -> np.ndarray:
+    reached = as_matrix(batch["reached"]).T if n_steps else None
+    return descent.rates(as_matrix(batch["posteriors"]), n_steps, reached)
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, n_domains))
-        for batch in filter(len, batches):
-            posteriors = as_matrix(batch["posteriors"])
-            totals += (np.stack(descent.rates(posteriors)) * batch["n_tokens"].to_numpy()) @ posteriors
-        yield pa.record_batch({"totals": matrix_rows(totals.reshape(1, -1))})
 
-    sums = [F.coalesce(F.sum(F.col("totals")[place]), F.lit(0.0)) for place in range(2 * n_domains)]
-    return np.reshape(memberships.mapInArrow(add_up, "totals array<double>").agg(*sums).first(), (2, n_domains))
+def _classify(docs: DataFrame, model: DomainModel, keep: Sequence[str]) -> Memberships:
+    def measure(texts: pa.Array) -> pa.Array:
+        n_tokens, posteriors = model.memberships(texts)
+        return pa.StructArray.from_arrays([n_tokens, matrix_rows(posteriors)], ["n_tokens", "posteriors"])
+
+    kept, measured = F.struct(*dict.fromkeys(["doc_id", *keep])), text_function(measure, _MEMBERSHIP)("text")
+    classified = docs.select(kept.alias("kept"), text_hash().alias("text_hash"), measured.alias("of"))
+    return Memberships(materialize(classified.select("kept", "text_hash", "of.*")))
 
 
 def _target_tokens(weights: np.ndarray, available: np.ndarray) -> np.ndarray:
@@ -142,6 +182,7 @@ def fit_mixture(
     budget: float = 1.0,
     max_rate: float = math.inf,
     tolerance: float = 0.001,
+    keep: Sequence[str] = (),
 ) -> Mixture:
     """Fit rates over all documents, for ``budget`` times their tokens in the given weights, up to any ``max_rate``.
 
@@ -150,25 +191,23 @@ def fit_mixture(
     domain's squared gap is divided by its tokens, which makes 1 a safe step length. The descent starts from equal rates
     and ends when every gap is within ``tolerance`` of the total. Targets that are out of reach end it when the totals
     stop moving, with a warning; the mixture's ``gap`` and ``report`` show what was reached.
+
+    The texts are read once. ``keep`` names the columns besides ``doc_id`` that ``fitted_rates`` is to return.
     """
     if min(budget, max_rate, tolerance) <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("budget, max_rate and tolerance must be positive, and weights must not be negative")
 
-    def measure(texts: pa.Array) -> pa.Array:
-        n_tokens, posteriors = model.memberships(texts)
-        return pa.StructArray.from_arrays([n_tokens, matrix_rows(posteriors)], ["n_tokens", "posteriors"])
-
-    descent, n_domains, available = Descent(budget, max_rate), len(model.domains), np.zeros(0)
-    if n_domains:
-        memberships = materialize(docs.select(text_function(measure, _MEMBERSHIP)("text").alias("of")).select("of.*"))
-        available = _expected_tokens(memberships, Descent(1, 1), n_domains)[0]
+    descent, n_domains, memberships = Descent(budget, max_rate), len(model.domains), _classify(docs, model, keep)
+    available = memberships.expected_tokens(Descent(1, 1), n_domains)[0]
     expected = ahead = min(budget, max_rate) * available
     targets = budget * _target_tokens(np.array([weights.get(domain, np.nan) for domain in model.domains]), available)
     allowed_gap = tolerance * targets.sum()
     while np.abs(targets - expected).max(initial=0) > allowed_gap:
+        if len(descent.pulls) - memberships.n_steps == _STEPS_PER_STORE:
+            memberships = Memberships(materialize(memberships.advanced(descent)), len(descent.pulls))
         pull = np.divide(targets - ahead, available, out=np.zeros(n_domains), where=available > 0)
         descent, before = replace(descent, pulls=(*descent.pulls, pull)), expected
-        expected, ahead = _expected_tokens(memberships, descent, n_domains)
+        expected, ahead = memberships.expected_tokens(descent, n_domains)
         if np.abs(expected - before).max() < allowed_gap / 20 < np.abs(targets - expected).max() / 20:
             log.warning("The target weights are out of reach with rates from 0 to %s", max_rate)
             break
@@ -176,7 +215,20 @@ def fit_mixture(
     totals = zip(model.domains, available.tolist(), targets.tolist(), expected.tolist())
     columns = "domain string, available_tokens double, target_tokens double, expected_tokens double"
     gap = np.abs(targets - expected).max(initial=0) / max(targets.sum(), 1)
-    return Mixture(model, descent, small_table(docs.sparkSession, totals, columns), float(gap))
+    return Mixture(model, descent, small_table(docs.sparkSession, totals, columns), float(gap), memberships)
+
+
+def _copies(seed: int, doc_id: str, hashed_text: Column) -> Column:
+    return F.floor(F.col("rate") + uniform(F.lit(seed), doc_id, hashed_text)).cast("int")
+
+
+def fitted_rates(mixture: Mixture, seed: int = 0) -> DataFrame:
+    """What ``assign_rates`` gives the fitted rows, beside their kept columns, without reading the texts again."""
+    rate = F.when(F.col("n_tokens") > 0, F.col("reached")[0]).otherwise(0.0)
+    rated = mixture.memberships.advanced(mixture.descent).withColumn("rate", rate)
+    added = ["n_tokens", "posteriors", "rate", "n_copies"]
+    kept = [F.col("kept")[name].alias(name) for name in rated.select("kept.*").columns if name.lower() not in added]
+    return rated.withColumn("n_copies", _copies(seed, "kept.doc_id", F.col("text_hash"))).select(*kept, *added)
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -194,7 +246,7 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
         return pa.StructArray.from_arrays([n_tokens, matrix_rows(posteriors), rates], names)
 
     rated = with_fields(docs, text_function(rate, f"{_MEMBERSHIP}, rate double")("text"), names)
-    return rated.withColumn("n_copies", F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id", "text")).cast("int"))
+    return rated.withColumn("n_copies", _copies(seed, "doc_id", text_hash()))
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

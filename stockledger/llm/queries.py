@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,12 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
-def fit_production_mixture(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
+def fit_production_mixture(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> mixing.Mixture:
     """Rates for ``DOMAIN_WEIGHTS``. A labelled document's domain is its language if its quality is good."""
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
     domains = docs.select("doc_id", "lang").join(labels.select("doc_id", "quality"), "doc_id")
     model = mixing.fit_domain_model(docs, domains.select("doc_id", domain.alias("domain")))
-    return mixing.fit_mixture(docs, model, DOMAIN_WEIGHTS)
+    return mixing.fit_mixture(docs, model, DOMAIN_WEIGHTS, keep=keep)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +130,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's posteriors over the domains, its sampling rate for the target weights, and the copies drawn."""
     docs = read(spark, data_dir, "documents")
-    mixture = fit_production_mixture(docs, read(spark, data_dir, "labels"))
+    mixture = fit_production_mixture(docs, read(spark, data_dir, "labels"), keep=["source"])
     domains = F.array(*map(F.lit, mixture.model.domains)).cast("array<string>").alias("domain")
     membership = F.arrays_zip(domains, F.col("posteriors").alias("posterior")).alias("membership")
-    rated = mixing.assign_rates(docs, mixture).withColumn("target_gap", F.lit(mixture.gap))
+    rated = mixing.fitted_rates(mixture).withColumn("target_gap", F.lit(mixture.gap))
     return rated.select("doc_id", "source", "n_tokens", "rate", "n_copies", membership, "target_gap")
 
 

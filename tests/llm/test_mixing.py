@@ -70,6 +70,18 @@ def test_rates_held_by_their_bounds_reach_the_totals_of_a_plain_descent(corpus):
     np.testing.assert_allclose(reached, best, atol=0.002 * tokens.sum())
 
 
+def test_storing_the_rates_between_steps_changes_none_of_them(corpus, monkeypatch):
+    def fit(steps_per_store):
+        monkeypatch.setattr(mixing, "_STEPS_PER_STORE", steps_per_store)
+        return mixing.fit_mixture(*corpus, {"poem": 9, "code": 1, "news": 0}, max_rate=2)
+
+    stored, replayed = fit(2), fit(10**6)
+    assert replayed.memberships.n_steps == 0 < len(stored.descent.pulls) - 2 <= stored.memberships.n_steps
+    columns = ["doc_id", "n_tokens", "rate", "n_copies"]
+    from_texts = rows_of(mixing.assign_rates(corpus[0], replayed), *columns)
+    np.testing.assert_allclose(rows_of(mixing.fitted_rates(stored), *columns), from_texts, atol=1e-6)
+
+
 def test_a_domain_without_a_weight_keeps_its_share(corpus):
     mixture = mixing.fit_mixture(*corpus, {"code": 1, "poem": 2})
     code, news, poem = mixture.report.orderBy("domain").collect()
@@ -80,9 +92,10 @@ def test_a_domain_without_a_weight_keeps_its_share(corpus):
 def test_odd_rows(spark, corpus):
     texts = [None, "", "moon sigh", "moon sigh", "city vote " * 300_000]
     docs = documents(spark, [(None, text) for text in texts]).selectExpr("*", "'x' AS rate", "'y' AS row")
-    mixture = mixing.fit_mixture(docs, corpus[1], {}, budget=2)
+    mixture = mixing.fit_mixture(docs, corpus[1], {}, budget=2, keep=["rate", "row"])
     rated = rows_of(mixing.assign_rates(docs, mixture), "n_tokens", "rate", "n_copies")
     assert rated == [(0, 0, 0), (0, 0, 0), (2, 2, 2), (2, 2, 2), (600_000, 2, 2)]
+    assert rows_of(mixing.fitted_rates(mixture).drop("posteriors")) == [(None, "y", *row) for row in rated]
     assert rows_of(mixing.resample(docs, mixture)) == [(None, text, "x", "y") for text in sorted(texts[2:] * 2)]
 
 
@@ -91,6 +104,8 @@ def test_empty_tables(spark, corpus):
     assert rows_of(mixing.resample(none, mixing.fit_mixture(none, corpus[1], {"news": 1}))) == []
     ignorant = mixing.fit_domain_model(one, labels(spark, []))
     assert rows_of(mixing.resample(one, mixing.fit_mixture(one, ignorant, {"news": 1}))) == [(1, "words")]
+    assert rows_of(mixing.fitted_rates(mixing.fit_mixture(one, ignorant, {}))) == [(1, 1, [], 1, 1)]
+    assert rows_of(mixing.fitted_rates(mixing.fit_mixture(none, corpus[1], {}))) == []
 
 
 def test_the_query_reaches_the_production_weights(spark, sample_dir):
