@@ -21,8 +21,6 @@ _TIMESTAMP = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 # The types that a column of text may turn out to have, in the order they are tried. A set of them is held as bits.
 RAW_TYPES = ["bigint", "double", "boolean", "timestamp", "date", "string"]
 ALL_TYPES = (1 << len(RAW_TYPES)) - 1
-# The raw layer keeps dates as text.
-ALL_BUT_DATE = ALL_TYPES - (1 << RAW_TYPES.index("date"))
 
 # Unquoted fields that fit a type beyond doubt. A timestamp may name a day that does not exist, so none does.
 _SURE_FITS = {
@@ -78,14 +76,14 @@ def _type_bits(*names: str) -> int:
     return sum(1 << RAW_TYPES.index(name) for name in (*names, "string"))
 
 
-def fitting_types(value: Column) -> Column:
-    """The set of ``RAW_TYPES`` that a trimmed value can be read as."""
+def fitting_types(value: Column, with_dates: bool = False) -> Column:
+    """The set of ``RAW_TYPES`` that a trimmed value can be read as. Unless asked for, dates are only text."""
     return (
         F.when(_matches(value, _INTEGER) & value.try_cast("bigint").isNotNull(), _type_bits("bigint", "double"))
         .when(_matches(value, _DECIMAL), _type_bits("double"))
         .when(_matches(value, _BOOLEAN), _type_bits("boolean"))
         .when(_matches(value, _TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull(), _type_bits("timestamp"))
-        .when(read_date(value).isNotNull(), _type_bits("date"))
+        .when(F.lit(with_dates) & read_date(value).isNotNull(), _type_bits("date"))
         .otherwise(_type_bits())
     )
 

@@ -66,3 +66,9 @@ def test_an_implausible_lead_time_gives_no_promise(spark):
 def test_the_first_type_that_a_value_fits(spark, data_type, values):
     fitting = evaluate(spark, *(text.fitting_types(F.lit(value)) for value in values))
     assert [text.first_fitting_type(bits) for bits in fitting] == [data_type] * len(values)
+
+
+def test_only_real_days_are_dates_where_dates_are_asked_for(spark):
+    values = ["2027-01-02", "2028-02-29", "2027-02-29", "0000-01-01", "2027-1-2", "2027"]
+    fitting = evaluate(spark, *(text.fitting_types(F.lit(value), with_dates=True) for value in values))
+    assert list(map(text.first_fitting_type, fitting)) == ["date", "date", "string", "string", "string", "bigint"]
