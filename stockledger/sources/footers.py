@@ -5,13 +5,16 @@ given a far-fetched value to stand in where it is absent, and the scan is asked
 columns is ruled out by the statistics in its footer, so none of its rows are read.
 
 Spark cannot rule out timestamps in that way. They are counted from the footers, and searched only if that fails.
+
+Types are compared by merging the schemas of all footers, as a scan would quietly convert some of them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -30,6 +33,7 @@ _STAND_INS = {
     "timestamp_ntz": "TIMESTAMP_NTZ '9999-11-23 05:08:13'",
 }
 _MISMATCH = r"while reading file (\S+)\. .*?column \[(\w+)\]\. Expected Spark type (\w+), actual Parquet type (\w+)"
+_FIELD_IN_ERROR = r"(?:STRUCT<|, )(\w+): ([A-Z_]+)"
 _COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _EXAMPLES = 5
 # A file without rows is little more than its footer, so larger ones need not be searched for them.
@@ -101,6 +105,36 @@ def _empty_files(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     return [row.path for row in empty.groupBy("digest").agg(F.min("path").alias("path")).toLocalIterator()]
 
 
+def _shows_other_type(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str]) -> bool:
+    """Whether a column has another type in the merged footers, or in the first two schemas that cannot be merged."""
+    try:
+        found = spark.read.parquet(*map(files.literal_pattern, paths), mergeSchema=True).dtypes
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        found = re.findall(_FIELD_IN_ERROR, str(error))
+    return any(columns[name] != data_type.lower() for name, data_type in found if name in columns)
+
+
+def retyped_file(spark: SparkSession, path: str, columns: Mapping[str, str]) -> str | None:
+    """A file of the folder that has one of the columns as another type.
+
+    A sound table takes one job over its footers. Otherwise the list of files is halved until one is left. Undeclared
+    columns may have any types, but where those conflict first, they hide a conflict among the declared ones.
+    """
+
+    def search(paths: Sequence[str]) -> str | None:
+        if not _shows_other_type(spark, paths, columns):
+            return None
+        half = len(paths) // 2
+        return (search(paths[:half]) or search(paths[half:])) if half else paths[0]
+
+    if not _shows_other_type(spark, [path], columns):
+        return None
+    table = spark.read.schema(ddl(columns)).parquet(files.literal_pattern(path))
+    return search(sorted(map(unquote, table.inputFiles())))
+
+
 def check_files(spark: SparkSession, path: str, table_name: str) -> None:
     """Raise ``SchemaError``, naming file and column, if any file lacks a declared column or has it as another type."""
     columns, is_one_file = COLUMNS[table_name], files.is_file(spark, path)
@@ -114,5 +148,6 @@ def check_files(spark: SparkSession, path: str, table_name: str) -> None:
     if faults:
         described = (f"{name} should be {columns[name]} but is missing in {file}" for file, name, _ in faults)
         raise SchemaError(f"{table_name}: {'; '.join(described)}")
-    for file in [path] if is_one_file else [*_empty_files(spark, path, columns), path]:
+    suspects = [] if is_one_file else [*_empty_files(spark, path, columns), retyped_file(spark, path, columns)]
+    for file in filter(None, [*suspects, path]):
         check_schema(spark.read.parquet(files.literal_pattern(file)), table_name, file)

@@ -39,6 +39,31 @@ def test_one_file_with_another_type_is_named(spark, tmp_path):
         Tables(spark, in_parts(tmp_path, EVENTS, retyped))["delivery_events"]
 
 
+def with_type(table, column, data_type):
+    return table.drop(column).append_column(column, table[column].cast(data_type, safe=False))
+
+
+@pytest.mark.parametrize(
+    "column, stored_as, called",
+    [
+        ("recorded_at", pa.timestamp("us", "UTC"), "timestamp"),
+        ("recorded_at", pa.date32(), "date"),
+        ("recorded_at", pa.int64(), "bigint"),
+        ("carrier_id", pa.int32(), "int"),
+    ],
+)
+def test_a_type_that_a_scan_would_convert_or_pass_over_is_named(spark, tmp_path, column, stored_as, called):
+    data_dir = in_parts(tmp_path / "with space", *[EVENTS] * 4, with_type(EVENTS, column, stored_as), EVENTS)
+    with pytest.raises(SchemaError, match=rf"{column} should be \w+ but is {called} in .+part-4.parquet$"):
+        Tables(spark, data_dir)["delivery_events"]
+
+
+def test_an_undeclared_column_may_differ_in_type_between_files(spark, tmp_path):
+    extended = EVENTS.append_column("extra", EVENTS["event_id"])
+    data_dir = in_parts(tmp_path, extended, with_type(extended, "extra", pa.string()))
+    assert Tables(spark, data_dir)["delivery_events"].count() == 1000
+
+
 def test_a_table_is_checked_again_once_a_file_is_rewritten_and_not_before(spark, tmp_path):
     inputs = Tables(spark, in_parts(tmp_path, EVENTS, EVENTS.append_column("extra", EVENTS["event_id"])))
     assert inputs["delivery_events"].count() == 1000
