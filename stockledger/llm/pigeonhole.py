@@ -3,7 +3,8 @@
 Similar sets differ in at most H shingles. If a set spends H + 1 units on its segments, at most two on each, then in
 some segment its partner has fewer differences than it has units. One unit finds the sets with the same subset there;
 two also find those one deletion away. Every set spends its units where the inverted lists cost least, which steers
-it around empty segments and passages that many documents share.
+it around empty segments and passages that many documents share. Lists that lie within the set's own block cost least
+of all, as one comparison reads them all; a set that has enough of those need not price any other.
 """
 
 from __future__ import annotations
@@ -103,13 +104,31 @@ def _mixing_cost() -> Column:
     return (F.count_distinct("group") - 1) * F.max("group_size")
 
 
+def _with_enough_matches(subsets: DataFrame) -> DataFrame:
+    """The sets that have as many of these subsets, at home or as a guest, as they must share with any partner."""
+    counted = subsets.groupBy("set_id", "is_guest", "min_matches").count()
+    return materialize(counted.where(F.col("count") >= F.col("min_matches")).select("set_id"))
+
+
+def _outgoing_subsets(listed: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets that could have a partner in another block, and all their subsets with the ``cost`` of each list."""
+    in_shared_lists = listed.where(F.col("length") > 1)
+    spans_blocks = (F.min("block.number") != F.max("block.number")).alias("spans_blocks")
+    lists = in_shared_lists.join(blocks, "set_id").groupBy("signature")
+    spanning = materialize(lists.agg(_mixing_cost().alias("mixing_cost"), spans_blocks).where("spans_blocks"))
+    outgoing = _with_enough_matches(in_shared_lists.join(spanning, "signature", "semi"))
+    subsets = listed.join(blocks.join(outgoing, "set_id", "semi"), "set_id").join(spanning, "signature", "left")
+    cost = (F.col("length") - 1 + or_zero("mixing_cost")).alias("cost")
+    columns = ["set_id", "block", "is_guest", "segment", "signature", "min_matches", "n_units"]
+    return outgoing, materialize(subsets.select(*columns, cost))
+
+
 def _crowded_sets(subsets: DataFrame) -> DataFrame:
     """The sets that could have a partner without sharing any cheap list with it.
 
     A set reads all its cheap lists before it spends a second unit anywhere, so no other neighbourhoods are needed.
     """
-    dear = subsets.where(F.col("cost") >= NEIGHBOURHOOD_COST).groupBy("set_id", "is_guest", "min_matches").count()
-    return materialize(dear.where(F.col("count") >= F.col("min_matches")).select("set_id"))
+    return _with_enough_matches(subsets.where(F.col("cost") >= NEIGHBOURHOOD_COST))
 
 
 def _allocate(subsets: DataFrame, neighbours: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -149,15 +168,12 @@ def candidate_blocks(sets: DataFrame, width: int, bands: Bands, block_bytes: int
     lists = unlisted.groupBy("signature").agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
     listed = materialize(join_summary(unlisted, lists, "signature"))
     blocks = form_blocks(sets, listed.where(F.col("length") > 1), width, bands.percent, block_bytes)
-    placed = listed.join(blocks, "set_id")
-    mixed = placed.where(F.col("length") > 1).groupBy("signature").agg(_mixing_cost().alias("mixing_cost"))
-    subsets = join_summary(placed, mixed.where(F.col("mixing_cost") > 0), "signature", "left")
-    subsets = materialize(subsets.withColumn("cost", F.col("length") - 1 + or_zero("mixing_cost")))
+    outgoing, subsets = _outgoing_subsets(listed, blocks)
 
     crowded = _crowded_sets(subsets)
-    costs = subsets.where(F.col("set_id") == F.col("head")).select("signature", "cost")
+    costs = subsets.select("signature", "cost").distinct()
     deletions = _signatures(sets.join(crowded, "set_id", "semi"), width, bands, deletions=True)
-    neighbours = materialize(deletions.join(costs, "signature").join(blocks, "set_id"))
+    neighbours = materialize(join_summary(deletions, costs, "signature").join(blocks, "set_id"))
 
     def by_block(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("signature", "is_deletion", F.col("block").alias(name)).distinct().hint("rebalance")
@@ -166,4 +182,5 @@ def candidate_blocks(sets: DataFrame, width: int, bands: Bands, block_bytes: int
     readers = by_block(_allocate(subsets, neighbours, crowded), "reader")
     met = readers.join(by_block(index, "holder"), ["signature", "is_deletion"])
     ends = [F.greatest("reader", "holder").alias("left"), F.least("reader", "holder").alias("right")]
-    return blocks, met.select(*ends).distinct()
+    with_themselves = blocks.join(outgoing, "set_id", "anti").select("block", "block")
+    return blocks, met.select(*ends).union(with_themselves).distinct()

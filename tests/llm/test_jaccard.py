@@ -115,6 +115,14 @@ def test_units_are_spent_around_a_passage_that_all_documents_share(spark):
     assert len(candidate_pairs(spark, texts, 1, 85)) < 0.05 * 150 * 149 / 2
 
 
+def test_sets_whose_lists_stay_within_their_block_price_no_lists(spark, monkeypatch):
+    families = [" ".join(f"f{family}w{number}" for number in range(120)) for family in range(30)]
+    texts, priced, allocate = [f"{text} end{end}" for text in families for end in range(3)], [], pigeonhole._allocate
+    monkeypatch.setattr(pigeonhole, "_allocate", lambda *tables: priced.append(tables[0].count()) or allocate(*tables))
+    assert rows_of(JaccardJoin(documents(spark, enumerate(texts))).pairs()) == all_links(texts, 5, 80)[1]
+    assert priced == [0]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_similar_sets_share_enough_segments(percent):
     texts, bands = edited_families(11, range(1, 90, 4), 12), Bands(percent)
