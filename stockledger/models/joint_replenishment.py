@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.frames import join_summary
+from stockledger.frames import broadcast_if_few, join_summary
 from stockledger.functions.numbers import at_least_zero, clamp, or_zero, whole_quotient
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_lead_days, attach_product, look_up
@@ -21,7 +21,8 @@ from stockledger.operators.policy import SAFETY_STOCK_DAYS
 from stockledger.operators.series import closing, whole_position
 from stockledger.operators.transit import stock_and_transit_days
 from stockledger.schemas import POSITION
-from stockledger.sources.scratch import materialize
+from stockledger.session import shuffle_partitions
+from stockledger.sources.scratch import materialize, materialize_counted
 
 # Top-ups are trimmed to one of these percentages.
 _FILL_STEPS = range(100, 0, -5)
@@ -150,6 +151,10 @@ def next_quarter_purchases(
     capacities = _usable_capacities(warehouses, positions.where(F.col("rate") == 0))
     needs = _needs(positions.where(F.col("rate") > 0), products, suppliers, supplier_costs, settings)
     cycles = materialize(_with_cycles(needs, capacities, settings))
+    # Spark takes the order lines to be as few as their positions. So the positions are spread before they grow into
+    # lines, and the fills are stored and counted, lest the lines look like the side to broadcast.
+    cycles = cycles.repartition(shuffle_partitions(cycles.sparkSession), *POSITION)
+    fills = broadcast_if_few(*materialize_counted(_weekly_fill(cycles, capacities, settings)))
     arrival, in_time = F.col("arrival_no"), whole_position().orderBy("arrival_no")
     previous_stock = F.coalesce(F.lag("stock_after").over(in_time), "start_qty")
     sold_since = _demand_before(arrival) - _demand_before(F.lag(arrival, 1, 0).over(in_time))
@@ -161,7 +166,8 @@ def next_quarter_purchases(
         cycles.withColumn("order_no", F.explode(F.sequence(F.lit(0), F.lit(settings.horizon_days - 1), "cycle_days")))
         .withColumn("arrival_no", F.col("order_no") + F.col("lead_days"))
         .withColumn("week", whole_quotient(arrival, 7))
-        .join(_weekly_fill(cycles, capacities, settings), ["warehouse_id", "week"])
+        .hint("merge")
+        .join(fills, ["warehouse_id", "week"])
         .withColumn("stock_after", _stock_after_top_up(arrival, F.col("fill_pct")))
         .withColumn("order_qty", F.col("stock_after") - at_least_zero(previous_stock - sold_since))
         .where(F.col("order_qty") > 0)
