@@ -1,6 +1,6 @@
 """Assigning stores to nearer warehouses without filling any beyond its capacity.
 
-A store takes up ``cover_days`` of its demand in its warehouse. From today's assignment, two kinds of pass alternate:
+A store takes up ``cover_days`` of its demand in its warehouse. Two kinds of pass improve today's assignment:
 
 - All stores are dealt, afresh each time, into groups of bounded size. Each group holds the room that its stores take
   up and a share of the free room, and trades places within that. This does the bulk of the work.
@@ -9,6 +9,10 @@ A store takes up ``cover_days`` of its demand in its warehouse. From today's ass
   so could their champions, and the number of those depends on the different loads, not on the number of stores.
 
 Every pass leaves a valid plan that costs no more than the last. The search ends when the champions find nothing.
+
+The more stores there are, the more passes it takes to find the last tiny gains. So where there are several groups, each
+of their passes is followed by a proof of how much any plan at all could still save. The search also ends once that is
+negligible, and the champions, who share one task, trade only when the groups no longer close the gap.
 """
 
 from __future__ import annotations
@@ -18,19 +22,25 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockledger.frames import stack
 from stockledger.functions.numbers import at_least_zero, exact, or_zero, quotient_up, whole_quotient
-from stockledger.models.placement import trade_places
+from stockledger.models.placement import room_prices, trade_places
 from stockledger.operators.ledger import demand_orders
 from stockledger.operators.lookups import attach_product
 from stockledger.period import Period
+from stockledger.session import shuffle_partitions
 from stockledger.sources.scratch import materialize, materialize_counted
 
 COVER_DAYS = 30
 STORES_PER_GROUP = 1000
+# A saving of this share of the freight is not worth searching for.
+MAX_GAP = 0.0005
+
+# The groups are still closing the gap if a pass leaves less than this share of it.
+_PROGRESS = 0.9
 
 
 def _traffic(sales_orders: DataFrame, delivery_events: DataFrame, products: DataFrame, period: Period) -> DataFrame:
@@ -79,22 +89,57 @@ def _champions(options: DataFrame) -> DataFrame:
     return options.join(chosen.agg(keenest), "store_id", "left_semi")
 
 
-def _trade_in_group(options: pa.Table) -> pa.Table:
+def _as_arrays(options: pa.Table) -> tuple[np.ndarray, ...]:
+    """The ids of a group's stores and warehouses, and then their costs, loads, places and room."""
     column = {name: options[name].to_numpy() for name in options.column_names}
     stores, own_row, store = np.unique(column["store_id"], return_index=True, return_inverse=True)
     targets, target_row, target = np.unique(column["target_id"], return_index=True, return_inverse=True)
     costs = np.full((len(stores), len(targets)), np.inf)
     costs[store, target] = column["cost"]
-    before = np.searchsorted(targets, column["warehouse_id"][own_row])
-    after = trade_places(costs, column["load_units"][own_row], before, column["room"][target_row])
+    places = np.searchsorted(targets, column["warehouse_id"][own_row])
+    return stores, targets, costs, column["load_units"][own_row], places, column["room"][target_row]
+
+
+def _trade_in_group(options: pa.Table) -> pa.Table:
+    stores, targets, costs, loads, before, room = _as_arrays(options)
+    after = trade_places(costs, loads, before, room)
     return pa.table({"store_id": stores, "target_id": targets[after]}).filter(after != before)
 
 
-def _traded(sites: DataFrame, options: DataFrame, n_groups: int = 1, deal: int = 0) -> DataFrame | None:
-    """The stores after one pass over these options; None if none has moved."""
+def _prices_in_group(options: pa.Table) -> pa.Table:
+    _, targets, *group = _as_arrays(options)
+    return pa.table({"target_id": targets, "price": room_prices(*group)[0]})
+
+
+def _dealt(options: DataFrame, n_groups: int, deal: int) -> GroupedData:
+    """The options in groups of whole stores, each with its share of the free room."""
     group = F.pmod(F.xxhash64("store_id", F.lit(deal)), F.lit(n_groups))
     shares = options.withColumns({"room": whole_quotient(F.col("room"), n_groups), "group": group})
-    by_group = shares.repartition(2 * n_groups, "group").groupBy("group")
+    return shares.repartition(min(2 * n_groups, shuffle_partitions(options.sparkSession)), "group").groupBy("group")
+
+
+def _proven_gap(options: DataFrame, n_groups: int, deal: int) -> float:
+    """The largest share of the present cost that any valid plan could save.
+
+    At any prices for room, that is no more than what all stores would gain by going to their cheapest warehouse, room
+    included, plus the worth of the free room. The prices taken are the medians of those that the groups find.
+    """
+    proposed = _dealt(options, n_groups, deal).applyInArrow(_prices_in_group, "target_id long, price double")
+    prices = materialize(proposed.groupBy("target_id").agg(F.median("price").alias("price")))
+    priced, stays = options.join(prices, "target_id"), F.col("target_id") == F.col("warehouse_id")
+    charged = F.col("cost") + F.col("load_units") * F.col("price")
+    of_stores = priced.groupBy("store_id").agg(
+        (F.max(F.when(stays, charged)) - F.min(charged)).alias("gap"), F.max(F.when(stays, F.col("cost"))).alias("cost")
+    )
+    of_rooms = priced.groupBy("target_id").agg(F.max(F.col("room") * F.col("price")).alias("gap"))
+    # As a float, the share does not depend on the order of the sums.
+    share = F.try_divide(F.sum("gap"), F.sum("cost")).cast("float")
+    return stack([of_stores, of_rooms]).agg(share).first()[0] or 0.0
+
+
+def _traded(sites: DataFrame, options: DataFrame, n_groups: int = 1, deal: int = 0) -> DataFrame | None:
+    """The stores after one pass over these options; None if none has moved."""
+    by_group = _dealt(options, n_groups, deal)
     moves, n_moves = materialize_counted(by_group.applyInArrow(_trade_in_group, "store_id long, target_id long"))
     moved = sites.join(moves, "store_id", "left").withColumn("warehouse_id", F.coalesce("target_id", "warehouse_id"))
     return materialize(moved.drop("target_id")) if n_moves else None
@@ -111,13 +156,15 @@ def store_reassignment(
     cover_days: int = COVER_DAYS,
     min_saving: float = 0.0,
     stores_per_group: int = STORES_PER_GROUP,
+    max_gap: float = MAX_GAP,
 ) -> DataFrame:
     """Every store's current and proposed warehouse, with its load, its yearly tonnes and the length of both lanes.
 
     A lane is as long as ``store_lanes`` says, or else as carriers have reported. One of unknown length is not opened,
     and a store on such a lane stays. A warehouse that is overfull, or of unknown capacity, may keep its present load
     but take no more. ``min_saving`` prices the upheaval of a move: a new lane must be shorter by this share to count
-    as equal to the present one.
+    as equal to the present one. With more stores than one group holds, the search ends once no plan could cost less
+    by more than the share ``max_gap``; at 0 it goes on until no move, swap or rotation is left.
     """
     if not 0 <= min_saving < 1:
         raise ValueError("min_saving must be at least 0 and below 1")
@@ -135,12 +182,20 @@ def store_reassignment(
     )
     limit = F.greatest("capacity_units", "used", F.lit(0)).alias("limit")
     limits = materialize(warehouses.join(_loads(sites), "warehouse_id", "left").select("warehouse_id", limit))
-    n_groups = max(1, math.ceil(n_stores / stores_per_group))
+    n_groups, gap = max(1, math.ceil(n_stores / stores_per_group)), math.inf
+    options = _options(sites, lanes, limits, min_saving)
     for deal in count():
-        sites = _traded(sites, _options(sites, lanes, limits, min_saving), n_groups, deal) or sites
-        if (improved := _traded(sites, _champions(_options(sites, lanes, limits, min_saving)))) is None:
+        sites = _traded(sites, options, n_groups, deal) or sites
+        options = materialize(_options(sites, lanes, limits, min_saving))
+        if n_groups > 1:
+            earlier_gap, gap = gap, _proven_gap(options, n_groups, deal + 1)
+            if gap < max_gap:
+                break
+            if gap < _PROGRESS * earlier_gap:
+                continue
+        if (improved := _traded(sites, _champions(options))) is None:
             break
-        sites = improved
+        sites, options = improved, _options(improved, lanes, limits, min_saving)
     return sites.join(lanes, lane, "left").select(
         "store_id",
         "current_warehouse_id",
