@@ -17,6 +17,7 @@ from stockledger.operators.ledger import (
 from stockledger.operators.series import first_day_mark, gap_fill, total_by_day
 from stockledger.period import Period
 from stockledger.schemas import POSITION
+from stockledger.tasks import spread
 
 
 def receipt_events(purchase_orders: DataFrame, period: Period) -> DataFrame:
@@ -34,7 +35,7 @@ def demand_events(sales_orders: DataFrame, period: Period) -> DataFrame:
 
 
 def _events(rows: DataFrame, variants: list[dict[str, Column]]) -> DataFrame:
-    return unfold(rows.distinct(), POSITION, variants).where(F.col("day").isNotNull())
+    return unfold(spread(rows, rows.columns).distinct(), POSITION, variants).where(F.col("day").isNotNull())
 
 
 def sales_activity(sales_orders: DataFrame, period: Period) -> DataFrame:

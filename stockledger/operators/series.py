@@ -8,7 +8,7 @@ is, it is then no longer than the period, so windows over it are safe. Quiet day
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from stockledger.operators.running import rows_so_far
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.session import shuffle_partitions
+from stockledger.tasks import spread
 
 
 def whole_position() -> WindowSpec:
@@ -46,18 +47,40 @@ def span_days() -> Column:
     return F.datediff("last_day", "day") + 1
 
 
-def total_by_day(events: Sequence[DataFrame], readings: Sequence[str] = ()) -> DataFrame:
+def total_by_day(events: Sequence[DataFrame], readings: Sequence[str] = (), labels: Sequence[str] = ()) -> DataFrame:
     """Sum each measure per position and day; it is null on a day without such an event.
 
-    ``readings`` name the measures that are not summed, because all their rows for a day are copies.
+    ``readings`` name the measures that are not summed, because all their rows for a day are copies. ``labels`` name
+    columns that are the same in all rows of a position, and are kept.
     """
-    rows = stack(events)
-    measures = [name for name in rows.columns if name not in (*POSITION, "day")]
-    return rows.groupBy(*POSITION, "day").agg(
+    rows, keys = stack(events), [*POSITION, "day", *labels]
+    measures = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(
         *((F.max(name) if name in readings else F.sum(name)).alias(name) for name in measures)
     )
 
 
+def deal_positions(rows: DataFrame) -> DataFrame:
+    """The rows in tasks of bounded size, each of which has whole positions."""
+    return spread(rows, POSITION)
+
+
+def position_totals(
+    events: Sequence[DataFrame], readings: Sequence[str] = (), deal: Callable[[DataFrame], DataFrame] = deal_positions
+) -> DataFrame:
+    """``total_by_day``, with each position's days brought together by ``deal``, which may also label the positions.
+
+    A position has one reading a day, so totalling those where they are read would only fill that task's memory. They
+    meet the totals of the other events in the task of their position.
+    """
+    summed = [rows for rows in events if set(rows.columns).isdisjoint(readings)]
+    read_off = [rows for rows in events if not set(rows.columns).isdisjoint(readings)]
+    rows = stack([total_by_day(summed), *read_off] if summed else read_off)
+    dealt = deal(rows)
+    labels = [name for name in dealt.columns if name not in rows.columns]
+    return total_by_day([dealt], readings, labels) if read_off else dealt
+
+
 def first_day_mark(period: Period) -> dict[str, Column]:
     """The event that marks a position as one to be covered."""
     return {"day": F.lit(period.start), "_wanted": F.lit(1)}
@@ -78,7 +101,7 @@ def position_days(
     ``positions`` may repeat. Events must lie within the period; those of other positions are dropped.
     """
     marks = positions.select(*POSITION).withColumns(first_day_mark(period))
-    return cover_period(total_by_day([marks, *events], readings), period)
+    return cover_period(position_totals([marks, *events], readings), period)
 
 
 def each_day(spans: DataFrame, name: str = "snapshot_date") -> DataFrame:

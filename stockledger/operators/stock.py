@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -12,18 +12,30 @@ from stockledger.functions.numbers import at_least_zero
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.movements import purchase_activity, sales_activity
 from stockledger.operators.running import earlier_rows, rows_so_far
-from stockledger.operators.series import by_day, closing, cover_period, each_day, position_days, total_by_day
+from stockledger.operators.series import (
+    by_day,
+    closing,
+    cover_period,
+    deal_positions,
+    each_day,
+    position_days,
+    position_totals,
+)
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 
 
 def movement_totals(
-    ledger: Ledger, *extra_events: DataFrame, readings: Sequence[str] = (), with_transit: bool = False
+    ledger: Ledger,
+    *extra_events: DataFrame,
+    readings: Sequence[str] = (),
+    with_transit: bool = False,
+    deal: Callable[[DataFrame], DataFrame] = deal_positions,
 ) -> DataFrame:
-    """Daily totals of opening stock, receipts, demand and any extras, with the active positions marked."""
+    """The ``position_totals`` of opening stock, receipts, demand and any extras, with the active positions marked."""
     purchases = purchase_activity(ledger.purchase_orders, ledger.period, with_transit)
     sales = sales_activity(ledger.sales_orders, ledger.period)
-    return total_by_day([ledger.opening(), purchases, sales, *extra_events], readings)
+    return position_totals([ledger.opening(), purchases, sales, *extra_events], readings, deal)
 
 
 def with_stock(days: DataFrame, window: WindowSpec | None = None) -> DataFrame:
