@@ -17,7 +17,7 @@ from stockledger.models.linear import LinearModel
 from stockledger.models.quality import classifier_quality
 from stockledger.operators.ledger import Ledger, placed_orders
 from stockledger.operators.running import earlier_rows
-from stockledger.operators.series import closing, total_to_date, whole_position
+from stockledger.operators.series import closing, deal_positions, total_to_date, whole_position
 from stockledger.operators.stock import stock_days
 from stockledger.schemas import POSITION
 from stockledger.sources.parquet import write_table
@@ -66,7 +66,9 @@ def _weeks(ledger: Ledger) -> DataFrame:
     """One row per active position and calendar week that touches the period."""
     period = ledger.period
     mondays = [day for day in (period.start + timedelta(days) for days in range(period.n_days)) if day.weekday() == 0]
-    week_marks = ledger.mentions().distinct().withColumn("day", F.explode(F.lit(mondays).cast("array<date>")))
+    # The positions would fit a few tasks, but each one grows into a row per week.
+    positions = deal_positions(ledger.mentions().distinct())
+    week_marks = positions.withColumn("day", F.explode(F.lit(mondays).cast("array<date>")))
     return (
         stock_days(ledger, week_marks, _promise_events(ledger))
         .withColumn("overdue_qty", total_to_date("overdue_change"))

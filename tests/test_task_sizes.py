@@ -6,6 +6,7 @@ import pytest
 
 from stockledger import DEFAULT_PERIOD, tasks
 from stockledger.cli import commands
+from stockledger.models.stockout_risk import stockout_examples
 from stockledger.operators.ledger import Ledger
 from stockledger.sources.parquet import Tables
 from tests.support import assert_matches_definition, assert_same_rows, day, plan_of, rows_of, table
@@ -35,3 +36,8 @@ def test_counts_meet_the_books_in_tasks_of_bounded_size(spark, sample_dir, monke
     assert_tasks_follow_the_input(monkeypatch, lambda: commands()[name](spark, sample_dir))
     monkeypatch.setattr(tasks, "STORED_BYTES_PER_TASK", 100_000)
     assert_matches_definition(commands()[name](spark, sample_dir), sample_dir, name)
+
+
+def test_positions_are_spread_before_they_grow_into_weeks(spark, sample_dir, monkeypatch):
+    ledger = Ledger.of(Tables(spark, sample_dir), DEFAULT_PERIOD)
+    assert_tasks_follow_the_input(monkeypatch, lambda: stockout_examples(ledger), n_shuffles=2)
