@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import unfold
 from stockledger.functions.numbers import MONEY, or_zero, value_at_cost
 from stockledger.operators.ledger import Ledger, placed_orders
 from stockledger.operators.lookups import attach_product
@@ -20,10 +21,10 @@ from stockledger.operators.series import (
     span_days,
     total_by_day,
     total_to_date,
-    whole_position,
 )
 from stockledger.operators.stock import stock_days, with_stock
 from stockledger.operators.transit import stock_and_transit_days
+from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.sources.scratch import materialize
 
@@ -76,23 +77,38 @@ def inventory_turnover(ledger: Ledger, dead_stock_days: int = DEAD_STOCK_DAYS) -
     )
 
 
+def _with_recent_demand(days: DataFrame, period: Period, recent_days: int) -> DataFrame:
+    """Spans of days with the same stock, transit and ``recent_qty``, the demand of the last ``recent_days``.
+
+    A day's demand enters that sum once and leaves it once, so the quiet days in between need not be sorted.
+    """
+    levels, demand = ("theoretical_stock", "in_transit_qty"), F.col("requested_qty")
+    enters = {"day": F.col("day"), "change_qty": demand, **{name: F.col(name) for name in levels}}
+    leaves = {"day": F.when(demand != 0, F.date_add("day", recent_days)), "change_qty": -demand}
+    changes = unfold(days, POSITION, [enters, leaves]).where(F.col("day") <= period.end)
+    spans = changes.select(
+        *POSITION,
+        "day",
+        F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), F.lit(period.end)).alias("last_day"),
+        total_to_date("change_qty").alias("recent_qty"),
+        *(F.last(name, ignorenulls=True).over(rows_so_far(by_day())).alias(name) for name in levels),
+    )
+    # Of two changes on one day, only the second has seen both.
+    return spans.where(F.col("last_day") >= F.col("day"))
+
+
 def days_of_cover(ledger: Ledger, recent_days: int = RECENT_DAYS) -> DataFrame:
     """For every position and day, how many days its stock would last at the recent rate of demand."""
-    days = stock_and_transit_days(ledger).withColumn("demand_to_date", total_to_date("requested_qty"))
-    earlier_demand = F.lag("demand_to_date", recent_days, 0).over(whole_position().orderBy("snapshot_date"))
+    days = _with_recent_demand(stock_and_transit_days(ledger), ledger.period, recent_days)
     n_days = F.least(F.datediff("snapshot_date", F.lit(ledger.period.eve)), F.lit(recent_days))
     stock = F.col("theoretical_stock")
-    return (
-        each_day(days)
-        .withColumn("recent_qty", F.col("demand_to_date") - earlier_demand)
-        .select(
-            *POSITION,
-            "snapshot_date",
-            stock,
-            "recent_qty",
-            F.try_divide(stock * n_days, "recent_qty").alias("cover_days"),
-            F.try_divide((stock + F.col("in_transit_qty")) * n_days, "recent_qty").alias("cover_with_transit_days"),
-        )
+    return each_day(days).select(
+        *POSITION,
+        "snapshot_date",
+        stock,
+        "recent_qty",
+        F.try_divide(stock * n_days, "recent_qty").alias("cover_days"),
+        F.try_divide((stock + F.col("in_transit_qty")) * n_days, "recent_qty").alias("cover_with_transit_days"),
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from stockledger import DEFAULT_PERIOD, tasks
 from stockledger.cli import commands
 from stockledger.models.stockout_risk import stockout_examples
+from stockledger.operators.inventory import days_of_cover
 from stockledger.operators.ledger import Ledger
 from stockledger.sources.parquet import Tables
 from tests.support import assert_matches_definition, assert_same_rows, day, plan_of, rows_of, table
@@ -41,3 +42,17 @@ def test_counts_meet_the_books_in_tasks_of_bounded_size(spark, sample_dir, monke
 def test_positions_are_spread_before_they_grow_into_weeks(spark, sample_dir, monkeypatch):
     ledger = Ledger.of(Tables(spark, sample_dir), DEFAULT_PERIOD)
     assert_tasks_follow_the_input(monkeypatch, lambda: stockout_examples(ledger), n_shuffles=2)
+
+
+def test_recent_demand_is_summed_before_the_quiet_days_are_filled_in(spark):
+    demand = {1: 5, 29: 7, 30: 1, 360: 2}
+    sales = table(spark, "sales_orders", [(on, 1, 1, 1, day(on), quantity) for on, quantity in demand.items()])
+    opening, purchases = table(spark, "opening_stock", [(1, 1, 100)]), table(spark, "purchase_orders", [])
+    cover = days_of_cover(Ledger(opening, purchases, sales, DEFAULT_PERIOD))
+    assert re.search("Generate|Sort|Window", plan_of(cover))[0] == "Generate"
+
+    def sold(first, last):
+        return sum(quantity for on, quantity in demand.items() if first <= on <= last)
+
+    expected = [(day(on), 100 - sold(1, on), sold(on - 27, on)) for on in range(1, 366)]
+    assert rows_of(cover, "snapshot_date", "theoretical_stock", "recent_qty") == expected
