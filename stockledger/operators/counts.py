@@ -32,6 +32,7 @@ from stockledger.operators.series import (
 from stockledger.operators.stock import each_day_of_stock, movement_totals, stock_days, with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
+from stockledger.tasks import spread
 
 COUNT_READINGS = ("counted_qty",)
 
@@ -142,9 +143,13 @@ def sorted_ledger_days(
 
     The positions are spread by range instead of by hash, so the ledger's own shuffle also sorts the table.
     """
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return spread(attach_curve(rows, products), POSITION, in_order=True)
+
     events = [count_events(count_observations, ledger.period), *history]
-    totals = attach_curve(movement_totals(ledger, *events, readings=COUNT_READINGS, with_transit=True), products)
-    days = with_stock(cover_period(totals.repartitionByRange(*POSITION), ledger.period))
+    totals = movement_totals(ledger, *events, readings=COUNT_READINGS, with_transit=True, deal=in_ranges)
+    days = with_stock(cover_period(totals, ledger.period))
     return days.sortWithinPartitions(*POSITION, "day")
 
 

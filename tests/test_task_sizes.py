@@ -9,6 +9,7 @@ from stockledger.cli import commands
 from stockledger.models.stockout_risk import stockout_examples
 from stockledger.operators.inventory import days_of_cover
 from stockledger.operators.ledger import Ledger
+from stockledger.operators.snapshots import inventory_snapshots, snapshot_days
 from stockledger.sources.parquet import Tables
 from tests.support import assert_matches_definition, assert_same_rows, day, plan_of, rows_of, table
 
@@ -39,6 +40,14 @@ def test_counts_meet_the_books_in_tasks_of_bounded_size(spark, sample_dir, monke
     assert_matches_definition(commands()[name](spark, sample_dir), sample_dir, name)
 
 
+def test_snapshots_are_sorted_in_tasks_of_bounded_size(spark, sample_dir, monkeypatch):
+    tables = Tables(spark, sample_dir)
+    inputs = [Ledger.of(tables, DEFAULT_PERIOD), *tables.read("products", "count_observations")]
+    assert_tasks_follow_the_input(monkeypatch, lambda: snapshot_days(*inputs))
+    monkeypatch.setattr(tasks, "STORED_BYTES_PER_TASK", 100_000)
+    assert_matches_definition(inventory_snapshots(snapshot_days(*inputs)), sample_dir, "inventory_snapshots")
+
+
 def test_positions_are_spread_before_they_grow_into_weeks(spark, sample_dir, monkeypatch):
     ledger = Ledger.of(Tables(spark, sample_dir), DEFAULT_PERIOD)
     assert_tasks_follow_the_input(monkeypatch, lambda: stockout_examples(ledger), n_shuffles=2)
