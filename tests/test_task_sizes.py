@@ -16,6 +16,7 @@ from tests.support import assert_matches_definition, assert_same_rows, day, plan
 COUNT_REPORTS = [
     "attach_counts",
     "count_adjusted_stock",
+    "count_anomalies",
 ]
 
 
