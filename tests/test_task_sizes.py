@@ -17,6 +17,7 @@ COUNT_REPORTS = [
     "attach_counts",
     "count_adjusted_stock",
     "count_anomalies",
+    "count_variance",
 ]
 
 
