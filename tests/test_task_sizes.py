@@ -7,6 +7,7 @@ import pytest
 from stockledger import DEFAULT_PERIOD, tasks
 from stockledger.cli import commands
 from stockledger.models.stockout_risk import stockout_examples
+from stockledger.operators.counts import count_losses
 from stockledger.operators.inventory import days_of_cover
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.snapshots import inventory_snapshots, snapshot_days
@@ -68,3 +69,12 @@ def test_recent_demand_is_summed_before_the_quiet_days_are_filled_in(spark):
 
     expected = [(day(on), 100 - sold(1, on), sold(on - 27, on)) for on in range(1, 366)]
     assert rows_of(cover, "snapshot_date", "theoretical_stock", "recent_qty") == expected
+
+
+def test_shrinkage_is_fitted_to_losses_from_tasks_of_bounded_size(spark, sample_dir, monkeypatch):
+    tables = Tables(spark, sample_dir)
+    inputs = [Ledger.of(tables, DEFAULT_PERIOD), tables["count_observations"]]
+    expected = count_losses(*inputs).toArrow()
+    assert_tasks_follow_the_input(monkeypatch, lambda: count_losses(*inputs))
+    monkeypatch.setattr(tasks, "STORED_BYTES_PER_TASK", 100_000)
+    assert_same_rows(count_losses(*inputs).toArrow(), expected)
