@@ -104,7 +104,7 @@ class _BatchedTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _store(self, rows: DataFrame, batch_no: int) -> None:
+    def _store(self, rows: DataFrame, batch_no: int, in_ranges: bool = False) -> None:
         (latest, index), path = self._latest(), self._path(batch_no)
         if batch_no < latest:
             raise ValueError(f"{self.folder} is past batch {batch_no}; has its stream's checkpoint been reset?")
@@ -115,7 +115,9 @@ class _BatchedTable:
         numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
         if scattered := [part for part in index if self.max_batches and len(index[part]) >= self.max_batches]:
             numbered = self._merge(stack([numbered, self._scan({part: index.pop(part) for part in scattered})]))
-        divided = numbered.withColumn(_PART, self.part_number()).hint("rebalance", _PART)
+        divided = numbered.withColumn(_PART, self.part_number())
+        if scattered or not in_ranges:
+            divided = divided.hint("rebalance", _PART)
         writer = divided.sortWithinPartitions(_PART, *self.key).write.option("partitionOverwriteMode", "static")
         writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path, "overwrite", partitionBy=_PART)
         for name in files.list_names(self.spark, path):
@@ -182,9 +184,12 @@ class UpsertTable(_BatchedTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.version)
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Apply rows with distinct keys, unless this batch has been applied already."""
-        self._store(rows, batch_no)
+    def upsert(self, rows: DataFrame, batch_no: int, in_ranges: bool = False) -> None:
+        """Apply rows with distinct keys, unless this batch has been applied already.
+
+        Rows that come ``in_ranges``, so that each task holds few parts, are written from where they are.
+        """
+        self._store(rows, batch_no, in_ranges)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now or ``before`` a batch; ``matching`` narrows them, and the parts read, down by key columns."""

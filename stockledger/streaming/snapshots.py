@@ -2,67 +2,130 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.frames import stack
-from stockledger.operators.ledger import ORDER_COLUMNS, Ledger
+from stockledger.frames import latest_per_key, small_table, stack
+from stockledger.operators.ledger import Ledger
+from stockledger.operators.movements import sales_activity
+from stockledger.operators.series import total_by_day
 from stockledger.operators.snapshots import inventory_snapshots, snapshot_days
-from stockledger.schemas import EXPORTED_COLUMNS, POSITION, ddl
+from stockledger.period import Period
+from stockledger.schemas import COLUMNS, EXPORTED_COLUMNS, POSITION, ddl
 from stockledger.session import run_together
 from stockledger.sources.batches import BATCH_NO, IS_DELETED, SKUS_PER_PART, AppendTable, UpsertTable, id_ranges
 from stockledger.sources.parquet import write_table
 from stockledger.streaming.purchasing import PurchaseOrderMerge
 
 _COLUMNS = EXPORTED_COLUMNS["inventory_snapshots"]
-_KEY = [*POSITION, "snapshot_date"]
+_FIXED = ["safety_stock", "reorder_point", "avg_daily_demand", "curve"]
+_DAILY = ["theoretical_stock", "in_transit_qty", "physical_stock"]
+_RECORD_SCHEMA = ddl({name: _COLUMNS[name] for name in (*POSITION, *_FIXED)} | dict.fromkeys(_DAILY, "array<bigint>"))
+_BY_SKU = id_ranges("sku_id", SKUS_PER_PART)
 
 
-def _differences(before: DataFrame, after: DataFrame, values: list[str]) -> DataFrame:
-    """The days on which two tables disagree, with the values ``before`` and ``after``; null where a day is absent."""
-    sides = [rows.select(*_KEY, F.struct(*values).alias(name)) for name, rows in (("before", before), ("after", after))]
-    return sides[0].join(sides[1], _KEY, "full").where(~F.col("before").eqNullSafe(F.col("after")))
+def _records(batches: Iterable[pa.RecordBatch], n_days: int) -> Iterator[pa.RecordBatch]:
+    """A record for every ``n_days`` rows, which must be the days of one position in the order of their ``day_no``."""
+    rest = []
+    for batch in filter(len, batches):
+        [rows] = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()
+        if not np.array_equal(rows["day_no"], np.arange(len(rows)) % n_days):
+            raise ValueError("snapshots must come in order of position and date")
+        bounds = np.arange(0, len(rows) + 1, n_days, dtype=np.int32)
+        rest = [rows.slice(bounds[-1])] if len(rows) % n_days else []
+        fixed = {name: rows[name].take(bounds[:-1]) for name in (*POSITION, *_FIXED)}
+        yield pa.record_batch(fixed | {name: pa.ListArray.from_arrays(bounds, rows[name]) for name in _DAILY})
+    if rest:
+        raise ValueError("snapshots must cover the whole period")
+
+
+class SnapshotTable:
+    """The stored daily inventory table of a period, in which a batch replaces or removes whole positions.
+
+    A position is one record, with an array for each measure that varies by day. Versions are thus merged and compared
+    position by position, and the days are spelled out after the last shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: Period) -> None:
+        self.period = period
+        self.records = UpsertTable(spark, folder, _RECORD_SCHEMA, POSITION, part=_BY_SKU)
+
+    def _each_day(self, records: DataFrame, series: dict[str, Column], *kept: str) -> DataFrame:
+        """A row for each position and day, with that day's value of each series; null for a series that is absent."""
+        days = F.arrays_zip(*(F.coalesce(values, F.array()).alias(name) for name, values in series.items()))
+        numbered = records.select(*POSITION, *kept, F.posexplode(days).alias("day_no", "values"))
+        snapshot_date = F.date_add(F.lit(self.period.start), F.col("day_no")).alias("snapshot_date")
+        return numbered.select(*POSITION, *kept, snapshot_date, "values.*")
+
+    def replace(self, snapshots: DataFrame, batch_no: int, vanished: DataFrame | None = None) -> None:
+        """Store the ``inventory_snapshots`` of some positions and remove others, unless this batch has been applied."""
+        day_no = F.datediff("snapshot_date", F.lit(self.period.start)).alias("day_no")
+        to_records = partial(_records, n_days=(self.period.end - self.period.start).days + 1)
+        records = snapshots.select(*POSITION, *_FIXED, *_DAILY, day_no).mapInArrow(to_records, _RECORD_SCHEMA)
+        if vanished is not None:
+            records = stack([records, vanished.repartitionByRange(*POSITION).withColumn(IS_DELETED, F.lit(True))])
+        self.records.upsert(records, batch_no, in_ranges=True)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The daily rows now or ``before`` a batch; ``matching`` narrows them down to some positions."""
+        days = self._each_day(self.records.read(before, matching), {name: F.col(name) for name in _DAILY}, *_FIXED)
+        return days.withColumn("is_counted", F.col("physical_stock").isNotNull()).select(*_COLUMNS)
+
+    def changed_days(self, **measures: str) -> DataFrame:
+        """The days on which a daily measure is not what batch 0 stored, with ``NAME_before`` and ``NAME_after``."""
+        values = F.struct(*measures.values())
+        first = self.records.read(before=1).select(*POSITION, values.alias("before"))
+        later = self.records.read_numbered().where(F.col(BATCH_NO) > 0)
+        latest = latest_per_key(later.select(*POSITION, BATCH_NO, values.alias("after")), POSITION, [BATCH_NO])
+        series = {
+            f"{name}_{side}": F.col(side)[column] for name, column in measures.items() for side in ("before", "after")
+        }
+        before, after = (F.struct(*(f"{name}_{side}" for name in measures)) for side in ("before", "after"))
+        return self._each_day(latest.join(first.hint("merge"), POSITION, "left"), series).where(before != after)
 
 
 class SnapshotRestatement(PurchaseOrderMerge):
     """Stores the ledger's ``inventory_snapshots``, and corrects them for each batch of purchase order changes.
 
     A change takes effect on its order's own dates. Only the positions that an order has left or entered are derived
-    again, and only their days that differ are written. An order without a position or a date counts as cancelled.
+    and written again. An order without a position or a date counts as cancelled.
 
-    At the start, the job stores the ledger's other tables in order of position, and a list of each position's purchase
-    orders. A batch then reads the pages of its own positions, and none of the input tables but the products.
+    At the start, the job stores the ledger's other tables in order of position, the sales orders as daily totals, and
+    a list of each position's purchase orders. A batch then reads the pages of its own positions, and none of the input
+    tables but the products.
     """
 
     def __init__(self, folder: str, ledger: Ledger, products: DataFrame, count_observations: DataFrame) -> None:
         super().__init__(products.sparkSession, folder, ledger.purchase_orders)
         self.period, self.products = ledger.period, products
-        by_sku = id_ranges("sku_id", SKUS_PER_PART)
-        self.snapshots = UpsertTable(self.spark, f"{folder}/inventory_snapshots", ddl(_COLUMNS), _KEY, part=by_sku)
+        self.snapshots = SnapshotTable(self.spark, f"{folder}/inventory_snapshots", self.period)
         starts = {
             "opening_stock": ledger.opening_stock,
-            "sales_orders": ledger.sales_orders.select(*ORDER_COLUMNS),
+            "sales_orders": total_by_day([sales_activity(ledger.sales_orders, self.period)]),
             "count_observations": count_observations.drop("recorded_at"),
             "purchase_ids": ledger.purchase_orders.select(*POSITION, "po_id"),
         }
         self.by_position = {
-            name: AppendTable(self.spark, f"{folder}/by_position/{name}", rows.schema.toDDL(), by_sku, key=POSITION)
+            name: AppendTable(self.spark, f"{folder}/by_position/{name}", rows.schema.toDDL(), _BY_SKU, key=POSITION)
             for name, rows in starts.items()
         }
         unstored = {name: table for name, table in self.by_position.items() if table.next_batch_no() == 0}
         run_together(self.spark, [partial(table.append, starts[name], 0) for name, table in unstored.items()])
-        if self.snapshots.next_batch_no() == 0:
-            self.snapshots.upsert(inventory_snapshots(snapshot_days(ledger, products, count_observations)), 0)
+        if self.snapshots.records.next_batch_no() == 0:
+            sales = self.by_position["sales_orders"].read()
+            first = self._derive(ledger.opening_stock, ledger.purchase_orders, sales, count_observations)
+            self.snapshots.replace(first, 0)
 
-    def _derive(self, positions: DataFrame, table_batch_no: int) -> DataFrame:
-        reads = [partial(table.read_matching, positions) for table in self.by_position.values()]
-        opening, sales, counts, purchase_ids = run_together(self.spark, reads)
-        purchases = self.orders.read(table_batch_no + 1, matching=purchase_ids.select("po_id"))
-        own_purchases = purchases.join(positions, POSITION, "left_semi").dropna(subset="order_date")
-        narrowed = Ledger(opening, own_purchases, sales, self.period)
-        return inventory_snapshots(snapshot_days(narrowed, self.products, counts))
+    def _derive(self, opening: DataFrame, purchases: DataFrame, sales: DataFrame, counts: DataFrame) -> DataFrame:
+        ledger = Ledger(opening, purchases, small_table(self.spark, [], ddl(COLUMNS["sales_orders"])), self.period)
+        # Like counts, the sales totals have one row a day. With that column, they too go straight to their position.
+        history = [sales.withColumn("counted_qty", F.lit(None).cast("bigint"))]
+        return inventory_snapshots(snapshot_days(ledger, self.products, counts, history=history))
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         super().write_batch(rows, batch_no)
@@ -70,19 +133,16 @@ class SnapshotRestatement(PurchaseOrderMerge):
         touched = write_table(states.select(*POSITION, "po_id").dropna().distinct(), f"{self.folder}/touched_positions")
         self.by_position["purchase_ids"].append(touched, batch_no + 1)
         positions = touched.select(*POSITION)
-        stored = self.snapshots.read(before=batch_no + 1, matching=positions)
-        values = [name for name in _COLUMNS if name not in _KEY]
-        changed = _differences(stored, self._derive(positions, batch_no + 1), values)
-        self.snapshots.upsert(changed.select(*_KEY, "after.*", F.col("after").isNull().alias(IS_DELETED)), batch_no + 1)
+        reads = [partial(table.read_matching, positions) for table in self.by_position.values()]
+        opening, sales, counts, purchase_ids = run_together(self.spark, reads)
+        listed = self.orders.read(batch_no + 2, matching=purchase_ids.select("po_id"))
+        still_there = listed.join(positions, POSITION, "left_semi").dropna(subset="order_date")
+        purchases = write_table(still_there, f"{self.folder}/touched_purchases")
+        # Every position with a sales order has a total on the period's first day.
+        sold = sales.where(F.col("day") == self.period.start)
+        vanished = positions.subtract(stack(each.select(*POSITION) for each in (purchases, sold)).hint("merge"))
+        self.snapshots.replace(self._derive(opening, purchases, sales, counts), batch_no + 1, vanished)
 
     def read(self) -> DataFrame:
         """The days whose stock or transit is no longer what was first stored. One changed and changed back is not."""
-        corrected = self.snapshots.read_numbered().where(F.col(BATCH_NO) > 0).select(*_KEY)
-        first, latest = (self.snapshots.read(before, matching=corrected) for before in (1, None))
-        measures = {"stock": "theoretical_stock", "transit": "in_transit_qty"}
-        compared = [
-            F.col(side)[column].alias(f"{name}_{side}")
-            for name, column in measures.items()
-            for side in ("before", "after")
-        ]
-        return _differences(first, latest, list(measures.values())).select(*_KEY, *compared)
+        return self.snapshots.changed_days(stock="theoretical_stock", transit="in_transit_qty")
