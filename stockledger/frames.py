@@ -36,6 +36,11 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def thin_out(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that match one of a few keys. With too many keys to broadcast, all rows stay and none is shuffled."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if n_keys <= MAX_BROADCAST_ROWS else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of a few facts about a run, such as one row per loaded table. Reading it starts no Python worker."""
     fields, rows = StructType.fromDDL(schema), list(rows)

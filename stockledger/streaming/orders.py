@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockledger.frames import join_summary, stack
+from stockledger.frames import stack, thin_out
 from stockledger.functions.dates import days_between, time_slot, week_start
 from stockledger.functions.numbers import at_least_zero, or_zero
 from stockledger.operators.ledger import ORDER_COLUMNS
@@ -18,6 +19,7 @@ from stockledger.sources.batches import BATCH_NO, IS_DELETED, SKUS_PER_PART, App
 from stockledger.sources.parquet import write_table
 from stockledger.streaming.arrivals import drop_resends
 from stockledger.streaming.job import StreamJob
+from stockledger.tasks import spread
 
 
 class OrderIntake(StreamJob):
@@ -102,23 +104,27 @@ class OrderSessions(StreamJob):
     """Groups each store's orders to a warehouse into sessions, separated by more than ``gap`` without an order.
 
     Spark's session windows drop what arrives behind the watermark, so sessions are built from time slots instead.
-    A slot is as long as the gap, so its orders always share a session, and a busy store has no more slots than a
-    quiet one. A session is stored under its first slot, and a batch rewrites only the sessions that it touches.
+    A slot is as long as the gap, so its orders always share a session. A session is stored under its first slot, and
+    a batch rewrites only the sessions that it touches.
+
+    A batch shuffles the stored orders once, by route and block of slots, so a busy store is spread over many tasks.
+    That yields *pieces* of sessions, of which only the few at the edge of a block have to be joined up.
     """
 
     _ROUTE = ["store_id", "warehouse_id"]
     _SLOTS_PER_PART = 1024
+    _MAX_SLOTS_PER_BLOCK = 128
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        span = (
-            "store_id bigint, warehouse_id bigint, slot bigint, "
-            "first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz, n_orders bigint"
+        key, by_time = "store_id bigint, warehouse_id bigint, slot bigint", id_ranges("slot", self._SLOTS_PER_PART)
+        order = f"{key}, recorded_at timestamp_ntz, sku_id bigint, requested_qty bigint"
+        session = (
+            f"{key}, first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz, "
+            "n_orders bigint, n_skus bigint, requested_qty bigint"
         )
-        by_time = id_ranges("slot", self._SLOTS_PER_PART)
-        self.slots = AppendTable(spark, f"{folder}/slots", f"{span}, sku_id bigint, requested_qty bigint", part=by_time)
-        session = f"{span}, n_skus bigint, requested_qty bigint"
+        self.orders = AppendTable(spark, f"{folder}/slots", order, part=by_time)
         self.sessions = UpsertTable(spark, f"{folder}/live_sessions", session, [*self._ROUTE, "slot"], part=by_time)
 
     def transform(self, sales_orders: DataFrame) -> DataFrame:
@@ -126,70 +132,90 @@ class OrderSessions(StreamJob):
         columns = ["order_id", *self._ROUTE, "sku_id", "recorded_at", "requested_qty"]
         return drop_resends(orders.select(*columns), ["order_id"])
 
-    def _parts_around(self, slots: DataFrame) -> set[int]:
-        neighbours = F.sequence(F.col("slot") - 1, F.col("slot") + 1)
-        return self.slots.parts_of(slots.select(F.explode(neighbours).alias("slot")))
-
-    def _affected(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        """The stored slots on the batch's routes and near its times, and the ``_touched_slots`` among them.
-
-        Only the parts around the batch's own slots are read, and more of them while a session reaches their edge.
-        """
-        batch = self.slots.read_batch(batch_no)
-        routes, parts = batch.select(*self._ROUTE).distinct(), self._parts_around(batch)
-        while True:
-            history = join_summary(self.slots.read_numbered(parts=parts), routes, self._ROUTE, "left_semi")
-            touched = write_table(self._touched_slots(history, batch_no), f"{self.folder}/touched_slots")
-            if (reached := self._parts_around(touched)) <= parts:
-                return history, touched
-            parts |= reached
-
-    def _touched_slots(self, history: DataFrame, batch_no: int) -> DataFrame:
-        """The slots of each session that has an order of this batch, with the session's ``first_slot``."""
-        in_time = Window.partitionBy(*self._ROUTE).orderBy("slot")
-        continues = F.col("first") <= F.lag("last").over(in_time) + F.lit(self.gap)
-        opening_slot = F.when(continues, None).otherwise(F.col("slot"))
-        is_touched = F.max("is_new").over(Window.partitionBy(*self._ROUTE, "first_slot"))
+    def _slot(self, moment: str) -> Column:
+        return time_slot(F.col(moment), int(self.gap.total_seconds()))
+
+    def _parts_around(self, rows: DataFrame, last: str) -> set[int]:
+        """The parts of the slots from just before each row's own to just after that of its ``last`` time."""
+        neighbours = F.sequence(F.col("slot") - 1, self._slot(last) + 1)
+        return self.orders.parts_of(rows.select(F.explode(neighbours).alias("slot")))
+
+    def _first_slot(self, keys: list[str], first: str, last: str) -> Column:
+        """For rows that last from ``first`` to ``last``: the slot in which their unbroken run within the keys began."""
+        in_time = Window.partitionBy(*keys).orderBy(first)
+        continues = F.col(first) <= F.lag(last).over(in_time) + F.lit(self.gap)
+        return F.max(F.when(continues, None).otherwise(self._slot(first))).over(rows_so_far(in_time))
+
+    def _pieces(self, history: DataFrame, batch_no: int) -> DataFrame:
+        """The pieces that have an order of this batch or lie at the edge of their block. Those list their ``skus``."""
+        width, keys = math.gcd(self._SLOTS_PER_PART, self._MAX_SLOTS_PER_BLOCK), ["block", *self._ROUTE]
+        marks = {"block": F.expr(id_ranges("slot", width)), "is_new": F.col(BATCH_NO) == batch_no}
+        at_edge = (F.col("slot") % width == 0) | (self._slot("last_recorded_at") % width == width - 1)
         return (
-            history.groupBy(*self._ROUTE, "slot")
+            spread(history.withColumns(marks).drop("slot", BATCH_NO), keys, in_order=True)
+            .withColumn("slot", self._first_slot(keys, "recorded_at", "recorded_at"))
+            .groupBy(*keys, "slot")
             .agg(
-                F.min("first_recorded_at").alias("first"),
-                F.max("last_recorded_at").alias("last"),
-                F.max(F.col(BATCH_NO) == batch_no).alias("is_new"),
+                F.min("recorded_at").alias("first_recorded_at"),
+                F.max("recorded_at").alias("last_recorded_at"),
+                F.count("*").alias("n_orders"),
+                F.collect_set("sku_id").alias("skus"),
+                F.sum("requested_qty").alias("requested_qty"),
+                F.max("is_new").alias("is_new"),
             )
-            .withColumn("first_slot", F.max(opening_slot).over(rows_so_far(in_time)))
-            .withColumn("is_touched", is_touched)
-            .where("is_touched")
-            .select(*self._ROUTE, "slot", "first_slot")
+            .withColumns({"at_edge": at_edge, "n_skus": F.size("skus").cast("bigint")})
+            .withColumn("skus", F.when(F.col("at_edge"), F.col("skus")))
+            .where(F.col("at_edge") | F.col("is_new"))
+            .drop("block")
         )
 
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        slot = time_slot(F.col("recorded_at"), int(self.gap.total_seconds())).alias("slot")
-        new_slots = rows.groupBy(*self._ROUTE, slot, "sku_id").agg(
-            F.min("recorded_at").alias("first_recorded_at"),
-            F.max("recorded_at").alias("last_recorded_at"),
-            F.count("*").alias("n_orders"),
-            F.sum("requested_qty").alias("requested_qty"),
-        )
-        self.slots.append(new_slots, batch_no)
-        history, touched = self._affected(batch_no)
-        sessions = (
-            history.join(touched, [*self._ROUTE, "slot"])
-            .groupBy(*self._ROUTE, F.col("first_slot").alias("slot"))
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """The sessions with a new order that are made of pieces at the edges of blocks."""
+        is_first_sku = or_zero("sku_no") == 0
+        return (
+            pieces.withColumn("slot", self._first_slot(self._ROUTE, "first_recorded_at", "last_recorded_at"))
+            .select("*", F.posexplode_outer("skus").alias("sku_no", "sku_id"))
+            .groupBy(*self._ROUTE, "slot")
             .agg(
                 F.min("first_recorded_at").alias("first_recorded_at"),
                 F.max("last_recorded_at").alias("last_recorded_at"),
-                F.sum("n_orders").alias("n_orders"),
+                F.sum(F.when(is_first_sku, F.col("n_orders"))).alias("n_orders"),
                 F.count_distinct("sku_id").alias("n_skus"),
-                F.sum("requested_qty").alias("requested_qty"),
+                F.sum(F.when(is_first_sku, F.col("requested_qty"))).alias("requested_qty"),
+                F.max("is_new").alias("is_new"),
             )
+            .where("is_new")
+            .drop("is_new")
         )
-        absorbed = touched.where(F.col("slot") != F.col("first_slot")).drop("first_slot")
-        self.sessions.upsert(stack([sessions, absorbed.withColumn(IS_DELETED, F.lit(True))]), batch_no)
+
+    def _touched_sessions(self, batch_no: int) -> DataFrame:
+        """The sessions that have an order of this batch.
+
+        Only the parts around the batch's own slots are read, and more of them while a session reaches their edge.
+        """
+        batch = self.orders.read_batch(batch_no)
+        routes = write_table(batch.select(*self._ROUTE).distinct(), f"{self.folder}/touched_routes")
+        n_routes, pieces, parts, unread = routes.count(), [], set(), self._parts_around(batch, "recorded_at")
+        while True:
+            history = thin_out(self.orders.read_numbered(parts=unread).dropna(subset=self._ROUTE), routes, n_routes)
+            pieces.append(write_table(self._pieces(history, batch_no), f"{self.folder}/pieces/{len(pieces)}"))
+            joined = write_table(self._join_up(stack(pieces).where("at_edge")), f"{self.folder}/joined_pieces")
+            parts |= unread
+            if not (unread := self._parts_around(joined, "last_recorded_at") - parts):
+                whole = stack(pieces).where(~F.col("at_edge")).select(*joined.columns)
+                return stack([whole, joined.repartitionByRange("slot")])
+
+    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self.orders.append(rows.drop("order_id").withColumn("slot", self._slot("recorded_at")), batch_no)
+        sessions = self._touched_sessions(batch_no)
+        first_slot, last_slot = F.col("slot"), self._slot("last_recorded_at")
+        later_slots = F.explode(F.when(last_slot > first_slot, F.sequence(first_slot + 1, last_slot)))
+        absorbed = sessions.select(*self._ROUTE, later_slots.alias("slot"), F.lit(True).alias(IS_DELETED))
+        self.sessions.upsert(stack([sessions, absorbed]), batch_no, in_ranges=True)
 
     def read(self) -> DataFrame:
         """The closed sessions: those that the latest order seen is more than the gap beyond."""
-        latest = self.slots.read().agg(F.max("last_recorded_at")).scalar()
+        latest = self.orders.read().agg(F.max("recorded_at")).scalar()
         is_closed = F.col("last_recorded_at") + F.lit(self.gap) < latest
         return self.sessions.read().where(is_closed).drop("slot")
 
