@@ -2,64 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockledger.frames import stack
-from stockledger.functions.numbers import at_least_zero, whole_quotient
+from stockledger.frames import stack, thin_out
+from stockledger.functions.numbers import at_least_zero
 from stockledger.operators.ledger import is_demand, is_receipt
-from stockledger.operators.series import by_day, closing
+from stockledger.operators.series import closing, deal_positions, total_by_day
 from stockledger.operators.stock import with_stock
 from stockledger.period import Period
 from stockledger.schemas import POSITION
-from stockledger.sources.batches import SKUS_PER_PART, AppendTable, UpsertTable, id_ranges, weeks
+from stockledger.sources.batches import BATCH_NO, SKUS_PER_PART, AppendTable, UpsertTable, id_ranges, weeks
+from stockledger.sources.parquet import write_table
 from stockledger.sources.scratch import scratch_folder
-from stockledger.streaming.arrivals import drop_resends
 from stockledger.streaming.job import StreamJob
+from stockledger.tasks import spread
 
 # Counting noise is normally one percent of book stock plus one unit; a count may be off by three times that.
 NOISE_PCT = 1
 NOISE_UNITS = 1
 NOISE_MULTIPLE = 3
 
-# Neighbouring SKUs share one state entry, which spreads the cost of a Python call over their positions.
-_SKUS_PER_STATE = 16
-
-_DAY = [*POSITION, "day_no"]
-_TOTALS = ["received_qty", "requested_qty"]
-_DAY_SCHEMA = "sku_id bigint, warehouse_id bigint, day_no bigint, received_qty bigint, requested_qty bigint"
-
-
-def _total_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total a task's events by day before the shuffle, so that a hot position reaches its state as few rows."""
-    for batch in batches:
-        totals = pa.table(batch).group_by(_DAY, use_threads=False).aggregate([(name, "sum") for name in _TOTALS])
-        yield from totals.rename_columns([*_DAY, *_TOTALS]).to_batches()
-
-
-def _remember_days(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new daily totals to those in the state, and emit all days of the positions that got any."""
-    columns = [*_DAY, *_TOTALS]
-    new = pd.concat(arrivals)[columns]
-    known = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(columns))
-    days = pd.concat([pd.DataFrame(known, columns=columns), new]).groupby(_DAY, as_index=False).sum()
-    state.update((days.to_numpy(dtype="<i8").tobytes(),))
-    yield days.merge(new[POSITION].drop_duplicates())
-
 
 class StockBalance(StreamJob):
     """Keeps the stock of every position that has moved, from the streams of purchase and sales orders.
 
-    A back-dated row changes all that follows it, so the state holds each position's daily totals, at most one per
-    day of the period. A batch runs the ledger again for just the positions that it touches.
+    A back-dated row changes all that follows it, so each batch stores its totals per position and day, and runs the
+    ledger again for the positions that it touches. Resends are recognized among the stored movements, a batch at a
+    time and within its own ranges of ids, so the job needs no state of its own.
     """
 
+    _IDS = ["po_id", "order_id"]
+
     def __init__(self, spark: SparkSession, folder: str, opening_stock: DataFrame, period: Period) -> None:
         super().__init__(spark, folder)
         self.opening_stock = opening_stock
@@ -68,7 +42,10 @@ class StockBalance(StreamJob):
             "sku_id bigint, warehouse_id bigint, stock_qty bigint, "
             "received_qty bigint, fulfilled_qty bigint, lost_qty bigint, last_event_date date"
         )
-        by_sku = id_ranges("sku_id", SKUS_PER_PART)
+        totals = "sku_id bigint, warehouse_id bigint, day date, received_qty bigint, requested_qty bigint"
+        by_sku, by_id = id_ranges("sku_id", SKUS_PER_PART), id_ranges("coalesce(po_id, order_id, 0)")
+        self.movements = AppendTable(spark, f"{folder}/movements", f"po_id bigint, order_id bigint, {totals}", by_id)
+        self.days = AppendTable(spark, f"{folder}/daily_totals", totals, by_sku)
         self.balances = UpsertTable(spark, f"{folder}/stock_balance", schema, POSITION, part=by_sku)
 
     def transform(self, purchase_orders: DataFrame, sales_orders: DataFrame) -> DataFrame:
@@ -78,29 +55,49 @@ class StockBalance(StreamJob):
         orders = sales_orders.where(is_demand(self.period)).select(
             "order_id", *POSITION, F.col("order_date").alias("day"), "requested_qty"
         )
+        return stack([receipts, orders])
+
+    def _drop_resends(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """One row for each id that no earlier batch has had."""
+        known = self.movements.read(before=batch_no, near=rows).select(*self._IDS, F.lit(True).alias("is_known"))
+        values = (F.first(name).alias(name) for name in rows.columns if name not in self._IDS)
         return (
-            drop_resends(stack([receipts, orders]), ["po_id", "order_id"])
-            .select(*POSITION, F.unix_date("day").cast("bigint").alias("day_no"), *_TOTALS)
-            .fillna(0, _TOTALS)
-            .mapInArrow(_total_locally, _DAY_SCHEMA)
-            .withColumn("sku_block", whole_quotient(F.col("sku_id"), _SKUS_PER_STATE))
-            .groupBy("sku_block")
-            .applyInPandasWithState(_remember_days, _DAY_SCHEMA, "days binary", "append", GroupStateTimeout.NoTimeout)
-            .withColumn("day", F.date_from_unix_date(F.col("day_no").cast("int")))
+            spread(stack([known, rows]), self._IDS)
+            .groupBy(*self._IDS)
+            .agg(*values, F.max("is_known").alias("is_known"))
+            .where(F.col("is_known").isNull())
+            .drop("is_known")
+        )
+
+    def _days_around(self, batch_no: int) -> DataFrame:
+        """The daily totals of the batch's positions, and maybe of others. Days that it adds to have ``n_new``."""
+        moved = self.days.read_batch(batch_no).select(*POSITION).distinct()
+        touched = write_table(moved, f"{self.folder}/touched_positions")
+        parts, is_new = self.days.parts_of(touched), F.col(BATCH_NO) == batch_no
+        days = self.days.read_numbered(parts=parts).withColumn("n_new", is_new.cast("int")).drop(BATCH_NO)
+        opening = (
+            self.opening_stock.dropna(subset=POSITION)
+            .where(self.days.part_number().isin(parts))
+            .select(*POSITION, F.lit(self.period.start).alias("day"), at_least_zero("opening_qty").alias("opening_qty"))
         )
+        # As a struct a position matches itself even where its warehouse is null.
+        position = F.struct(*POSITION).alias("position")
+        events = thin_out(stack([days, opening]).select("*", position), touched.select(position), touched.count())
+        return total_by_day([deal_positions(events.drop("position"))], readings=["opening_qty"])
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        opening = F.when(F.row_number().over(by_day()) == 1, at_least_zero("opening_qty"))
+        self.movements.append(self._drop_resends(rows, batch_no), batch_no)
+        self.days.append(total_by_day([self.movements.read_batch(batch_no).drop(*self._IDS)]), batch_no)
         balances = (
-            with_stock(rows.join(self.opening_stock, POSITION, "left").withColumn("opening_qty", opening))
+            with_stock(self._days_around(batch_no))
             .groupBy(*POSITION)
             .agg(
                 closing("theoretical_stock").alias("stock_qty"),
-                *(F.sum(name).alias(name) for name in ("received_qty", "fulfilled_qty", "lost_qty")),
+                *(F.sum(name).alias(name) for name in ("received_qty", "fulfilled_qty", "lost_qty", "n_new")),
                 F.max("day").alias("last_event_date"),
             )
         )
-        self.balances.upsert(balances, batch_no)
+        self.balances.upsert(balances.where(F.col("n_new") > 0).drop("n_new"), batch_no)
 
     def read(self) -> DataFrame:
         return self.balances.read()
