@@ -14,11 +14,15 @@ from stockledger.operators.ledger import (
     position_mentions,
     receipts,
 )
-from stockledger.operators.series import first_day_mark, gap_fill, total_by_day
+from stockledger.operators.running import id_block
+from stockledger.operators.series import gap_fill, marking_event, total_by_day
 from stockledger.period import Period
 from stockledger.schemas import POSITION
 from stockledger.tasks import spread
 
+# The orders of a busy position are totalled in this many parts, each of which passes on at most one row a day.
+_PARTS_PER_POSITION = 256
+
 
 def receipt_events(purchase_orders: DataFrame, period: Period) -> DataFrame:
     """One event per receipt, with the measures ``n_receipts`` and ``received_qty``."""
@@ -34,20 +38,23 @@ def demand_events(sales_orders: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _events(rows: DataFrame, variants: list[dict[str, Column]]) -> DataFrame:
-    return unfold(spread(rows, rows.columns).distinct(), POSITION, variants).where(F.col("day").isNotNull())
+def _subtotals(rows: DataFrame, id_column: str, variants: list[dict[str, Column]]) -> DataFrame:
+    """Daily totals for each part of a position's orders. The task that drops their copies also adds them up."""
+    keys, part = [*POSITION, "_part"], F.pmod(F.hash(id_block(id_column)), F.lit(_PARTS_PER_POSITION))
+    events = unfold(spread(rows.withColumn("_part", part), keys).distinct(), keys, variants)
+    return total_by_day([events.where(F.col("day").isNotNull())], labels=["_part"]).drop("_part")
 
 
 def sales_activity(sales_orders: DataFrame, period: Period) -> DataFrame:
-    """All that the ledger takes from the sales orders, in one scan: the active positions and the ``demand_events``.
+    """All that the ledger takes from the sales orders, in one scan: the active positions and subtotals of demand.
 
     Orders outside the period move no stock. They count on its first day, as ``n_other_orders`` and ``other_qty``.
     """
     quantity = F.col("requested_qty")
     is_other = (quantity > 0) & ~period.contains("order_date")
     others = {"n_other_orders": F.when(is_other, 1), "other_qty": F.when(is_other, quantity)}
-    demand = {"day": F.when(is_demand(period), F.col("order_date")), "n_orders": F.lit(1), "requested_qty": quantity}
-    return _events(sales_orders.select(*ORDER_COLUMNS), [first_day_mark(period) | others, demand])
+    demand = marking_event(is_demand(period), "order_date", period, n_orders=F.lit(1), requested_qty=quantity)
+    return _subtotals(sales_orders.select(*ORDER_COLUMNS), "order_id", [demand | others])
 
 
 def transit_measures(day: Column, delta: Column, period: Period) -> dict[str, Column]:
@@ -62,13 +69,12 @@ def transit_measures(day: Column, delta: Column, period: Period) -> dict[str, Co
 def purchase_activity(purchase_orders: DataFrame, period: Period, with_transit: bool = False) -> DataFrame:
     """All that the ledger takes from the purchase orders, in one scan: active positions, receipts and maybe transit."""
     columns = ["po_id", *POSITION, "received_date", "received_qty"]
-    receipt = {"day": F.when(is_receipt(period), F.col("received_date")), "received_qty": F.col("received_qty")}
-    variants = [first_day_mark(period), receipt]
+    variants = [marking_event(is_receipt(period), "received_date", period, received_qty=F.col("received_qty"))]
     if with_transit:
         columns, ordered = [*columns, "order_date", "ordered_qty"], F.col("ordered_qty")
         for day, delta in (("order_date", ordered), ("received_date", -ordered)):
             variants.append(transit_measures(F.when(ordered > 0, F.col(day)), delta, period))
-    return _events(purchase_orders.select(*columns), variants)
+    return _subtotals(purchase_orders.select(*columns), "po_id", variants)
 
 
 def daily_receipts(purchase_orders: DataFrame, period: Period) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockledger.frames import stack
+from stockledger.frames import stack, unfold
 from stockledger.functions.numbers import or_zero
 from stockledger.operators.running import rows_so_far
 from stockledger.period import Period
@@ -66,19 +66,22 @@ def deal_positions(rows: DataFrame) -> DataFrame:
 
 
 def position_totals(
-    events: Sequence[DataFrame], readings: Sequence[str] = (), deal: Callable[[DataFrame], DataFrame] = deal_positions
+    events: Sequence[DataFrame],
+    readings: Sequence[str] = (),
+    deal: Callable[[DataFrame], DataFrame] = deal_positions,
+    subtotals: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """``total_by_day``, with each position's days brought together by ``deal``, which may also label the positions.
 
     A position has one reading a day, so totalling those where they are read would only fill that task's memory. They
-    meet the totals of the other events in the task of their position.
+    meet the totals of the other events in the task of their position. So do ``subtotals``, which have few rows a day.
     """
     summed = [rows for rows in events if set(rows.columns).isdisjoint(readings)]
-    read_off = [rows for rows in events if not set(rows.columns).isdisjoint(readings)]
-    rows = stack([total_by_day(summed), *read_off] if summed else read_off)
+    as_given = [*subtotals, *(rows for rows in events if not set(rows.columns).isdisjoint(readings))]
+    rows = stack([total_by_day(summed), *as_given] if summed else as_given)
     dealt = deal(rows)
     labels = [name for name in dealt.columns if name not in rows.columns]
-    return total_by_day([dealt], readings, labels) if read_off else dealt
+    return total_by_day([dealt], readings, labels) if as_given else dealt
 
 
 def first_day_mark(period: Period) -> dict[str, Column]:
@@ -86,6 +89,21 @@ def first_day_mark(period: Period) -> dict[str, Column]:
     return {"day": F.lit(period.start), "_wanted": F.lit(1)}
 
 
+def marking_event(counts: Column, date_column: str, period: Period, **measures: Column) -> dict[str, Column]:
+    """An event that marks its position on its own date. Unless it ``counts``, it is just a ``first_day_mark``."""
+    mark = first_day_mark(period)
+    day = F.when(counts, F.col(date_column)).otherwise(mark["day"])
+    return mark | {"day": day} | {name: F.when(counts, value) for name, value in measures.items()}
+
+
+def mark_first_days(events: DataFrame, period: Period, labels: Sequence[str] = ()) -> DataFrame:
+    """Add a ``first_day_mark`` for each ``marking_event``. After the last shuffle, those cost next to nothing."""
+    keys = [*POSITION, *labels]
+    own = {name: F.col(name) for name in events.columns if name not in keys}
+    mark = {name: F.when(F.col("_wanted") > 0, value) for name, value in first_day_mark(period).items()}
+    return unfold(events, keys, [own, mark]).where(F.col("day").isNotNull())
+
+
 def cover_period(totals: DataFrame, period: Period) -> DataFrame:
     """Keep the daily totals of the positions that have a ``first_day_mark``, and let each row last until the next."""
     last_day = F.coalesce(F.date_sub(F.lead("day").over(by_day()), 1), F.lit(period.end))

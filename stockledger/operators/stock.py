@@ -18,6 +18,7 @@ from stockledger.operators.series import (
     cover_period,
     deal_positions,
     each_day,
+    mark_first_days,
     position_days,
     position_totals,
 )
@@ -33,9 +34,14 @@ def movement_totals(
     deal: Callable[[DataFrame], DataFrame] = deal_positions,
 ) -> DataFrame:
     """The ``position_totals`` of opening stock, receipts, demand and any extras, with the active positions marked."""
+
+    def deal_and_mark(rows: DataFrame) -> DataFrame:
+        dealt = deal(rows)
+        return mark_first_days(dealt, ledger.period, [name for name in dealt.columns if name not in rows.columns])
+
     purchases = purchase_activity(ledger.purchase_orders, ledger.period, with_transit)
     sales = sales_activity(ledger.sales_orders, ledger.period)
-    return position_totals([ledger.opening(), purchases, sales, *extra_events], readings, deal)
+    return position_totals(extra_events, readings, deal_and_mark, [ledger.opening(), purchases, sales])
 
 
 def with_stock(days: DataFrame, window: WindowSpec | None = None) -> DataFrame:
