@@ -44,3 +44,9 @@ def test_adjusted_stock_is_totalled_in_sized_tasks(tables, ledger):
     assert_sized(adjusted)
     expected = [(day(on), 500 if on < 5 else 300 if on < 17 else 250) for on in range(1, 366)]
     assert rows_of(adjusted, "snapshot_date", "adjusted_stock") == expected
+
+
+def test_anomalies_are_totalled_in_sized_tasks(tables, ledger):
+    anomalies = counts.count_anomalies(ledger, tables["count_observations"])
+    assert_sized(anomalies)
+    assert rows_of(anomalies) == [(1, 1, day(17), 250, -50, 0.0, 0.0)]
