@@ -50,3 +50,9 @@ def test_anomalies_are_totalled_in_sized_tasks(tables, ledger):
     anomalies = counts.count_anomalies(ledger, tables["count_observations"])
     assert_sized(anomalies)
     assert rows_of(anomalies) == [(1, 1, day(17), 250, -50, 0.0, 0.0)]
+
+
+def test_variances_are_totalled_in_sized_tasks(tables, ledger):
+    variances = counts.count_variance(ledger, *tables.read("products", "count_observations"))
+    assert_sized(variances)
+    assert rows_of(variances) == [(None, 8, 7, -50, 50, 50 / (300 * 17))]
