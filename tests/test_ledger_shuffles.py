@@ -56,3 +56,9 @@ def test_variances_are_totalled_in_sized_tasks(tables, ledger):
     variances = counts.count_variance(ledger, *tables.read("products", "count_observations"))
     assert_sized(variances)
     assert rows_of(variances) == [(None, 8, 7, -50, 50, 50 / (300 * 17))]
+
+
+def test_the_losses_behind_shrinkage_rates_are_totalled_in_sized_tasks(tables, ledger):
+    losses = counts.count_losses(ledger, tables["count_observations"])
+    assert_sized(losses)
+    assert rows_of(losses, "missing_qty", "exposure") == [*[(0, 300.0)] * 6, (0, 3000.0), (50, 300.0)]
