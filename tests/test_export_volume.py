@@ -43,3 +43,11 @@ def test_a_rebuild_hands_its_tables_over_as_gzipped_csv(spark, tables, tmp_path)
         assert [record[:2] for record in csv.reader(file)] == [["carrier_id", "carrier_name"], ["1", CARRIER_NAME]]
     assert rows_of(spark.table("raw.carriers"), "carrier_id", "carrier_name") == [(1, CARRIER_NAME)]
     assert spark.table("raw.inventory_snapshots").count() == 365
+
+
+@pytest.mark.parametrize("segment_rows", ["4", "1000"])
+def test_copies_of_orders_are_dropped_where_they_are_allocated(spark, tables, segment_rows):
+    with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):
+        allocated = allocate_orders(Ledger.of(tables, DEFAULT_PERIOD))
+    assert "hashpartitioning(order_id" not in plan_of(allocated)
+    assert rows_of(allocated, "order_id", "fulfilled_qty") == list(enumerate([3, 3, 3, 3, 3, 3, 2, 0, 0, 0]))
