@@ -51,3 +51,12 @@ def test_copies_of_orders_are_dropped_where_they_are_allocated(spark, tables, se
         allocated = allocate_orders(Ledger.of(tables, DEFAULT_PERIOD))
     assert "hashpartitioning(order_id" not in plan_of(allocated)
     assert rows_of(allocated, "order_id", "fulfilled_qty") == list(enumerate([3, 3, 3, 3, 3, 3, 2, 0, 0, 0]))
+
+
+def test_observations_are_not_shuffled_to_find_the_rejected_ones(spark, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        positions = Ledger.of(tables, DEFAULT_PERIOD).mentions()
+        rejected = rejected_counts(tables["count_observations"], positions, DEFAULT_PERIOD)
+        assert "SortMergeJoin" not in plan_of(rejected)
+    expected = [(*position, "inactive_position") for position in ((None, 1), (1, 2), (2, 1))]
+    assert rows_of(rejected, "sku_id", "warehouse_id", "reject_reason") == expected
