@@ -60,3 +60,9 @@ def test_observations_are_not_shuffled_to_find_the_rejected_ones(spark, tables):
         assert "SortMergeJoin" not in plan_of(rejected)
     expected = [(*position, "inactive_position") for position in ((None, 1), (1, 2), (2, 1))]
     assert rows_of(rejected, "sku_id", "warehouse_id", "reject_reason") == expected
+
+
+def test_exported_counts_are_numbered_without_another_sort(tables):
+    counts = derive_tables(tables, Ledger.of(tables, DEFAULT_PERIOD), ["physical_counts"])["physical_counts"]()
+    assert not re.search(r"Sort \[.*count_date", plan_of(counts))
+    assert rows_of(counts, "count_id", "count_date") == [(1, day(20)), (2, day(30))]
