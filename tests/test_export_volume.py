@@ -66,3 +66,9 @@ def test_exported_counts_are_numbered_without_another_sort(tables):
     counts = derive_tables(tables, Ledger.of(tables, DEFAULT_PERIOD), ["physical_counts"])["physical_counts"]()
     assert not re.search(r"Sort \[.*count_date", plan_of(counts))
     assert rows_of(counts, "count_id", "count_date") == [(1, day(20)), (2, day(30))]
+
+
+def test_exported_orders_are_not_stored_on_the_way(tables):
+    orders = derive_tables(tables, Ledger.of(tables, DEFAULT_PERIOD), ["sales_orders"])["sales_orders"]()
+    assert all(tables.folder in file for file in orders.inputFiles())
+    assert rows_of(orders, "order_id", "fulfilled_qty") == list(enumerate([3, 3, 3, 3, 3, 3, 2, 0, 0, 0]))
