@@ -138,8 +138,7 @@ class SnapshotRestatement(PurchaseOrderMerge):
         listed = self.orders.read(batch_no + 2, matching=purchase_ids.select("po_id"))
         still_there = listed.join(positions, POSITION, "left_semi").dropna(subset="order_date")
         purchases = write_table(still_there, f"{self.folder}/touched_purchases")
-        # Every position with a sales order has a total on the period's first day.
-        sold = sales.where(F.col("day") == self.period.start)
+        sold = sales.select(*POSITION).distinct()
         vanished = positions.subtract(stack(each.select(*POSITION) for each in (purchases, sold)).hint("merge"))
         self.snapshots.replace(self._derive(opening, purchases, sales, counts), batch_no + 1, vanished)
 
