@@ -218,17 +218,28 @@ def count_losses(ledger: Ledger, count_observations: DataFrame) -> DataFrame:
 
 
 def count_variance(ledger: Ledger, products: DataFrame, count_observations: DataFrame) -> DataFrame:
-    """How accurate the books are for each count type, and the daily shrinkage that the differences imply."""
+    """How accurate the books are for each count type, and the daily shrinkage that the differences imply.
+
+    A position's counts are totalled in the task that keeps its ledger, so only one row of it goes on to the products.
+    """
     missing = F.col("missing_qty")
+    totals = {
+        "n_counts": F.count("*"),
+        "n_exact": F.count_if(missing == 0),
+        "net_variance": F.sum(-missing),
+        "abs_variance": F.sum(F.abs(missing)),
+    }
+    positions = (
+        count_losses(ledger, count_observations)
+        .groupBy(*POSITION)
+        .agg(*(total.alias(name) for name, total in totals.items()), F.sum("exposure").alias("exposure"))
+    )
     return (
-        attach_count_type(count_losses(ledger, count_observations), products)
+        attach_count_type(positions, products)
         .groupBy("count_type")
         .agg(
-            F.count("*").alias("n_counts"),
-            F.count_if(missing == 0).alias("n_exact"),
-            F.sum(-missing).alias("net_variance"),
-            F.sum(F.abs(missing)).alias("abs_variance"),
-            F.try_divide(F.sum(missing), F.sum("exposure")).alias("daily_shrinkage"),
+            *(F.sum(name).alias(name) for name in totals),
+            F.try_divide(-F.sum("net_variance"), F.sum("exposure")).alias("daily_shrinkage"),
         )
     )
 
