@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.frames import join_summary
+from stockledger.frames import broadcast_if_few, join_summary
 from stockledger.operators.counts import count_losses
 from stockledger.operators.ledger import Ledger
 from stockledger.operators.lookups import attach_product
-from stockledger.sources.scratch import materialize
+from stockledger.sources.scratch import materialize, materialize_counted
+from stockledger.tasks import spread
 
 
 def shrinkage_rate_fit(ledger: Ledger, products: DataFrame, count_observations: DataFrame) -> DataFrame:
     """Per warehouse and category: the least-squares daily rate of missing units on exposure, and its mean error."""
     exposure, missing = F.col("exposure"), F.col("missing_qty")
+    # Left to itself, a join to many products would sort all counts in a fixed number of tasks.
+    losses = spread(count_losses(ledger, count_observations).where(exposure > 0), ["sku_id"])
     # As a struct the group joins to itself even where the category is null.
-    counts = materialize(
-        attach_product(count_losses(ledger, count_observations).where(exposure > 0), products, "category").select(
-            F.struct("warehouse_id", "category").alias("group"), exposure, missing
-        )
-    )
+    group = F.struct("warehouse_id", "category").alias("group")
+    counts = materialize(attach_product(losses, products, "category").select(group, exposure, missing))
     rates = counts.groupBy("group").agg((F.sum(exposure * missing) / F.sum(exposure * exposure)).alias("daily_rate"))
     error = F.avg(F.abs(missing - F.col("daily_rate") * exposure))
     return (
-        join_summary(counts, rates, "group")
+        join_summary(counts, broadcast_if_few(*materialize_counted(rates)), "group")
         .groupBy("group.warehouse_id", "group.category")
         .agg(
             F.count("*").alias("n_counts"),
